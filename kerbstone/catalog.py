@@ -16,6 +16,16 @@ Query = Callable[[SparkSession, str], DataFrame]
 PACKAGES = (
     "kerbstone.plans.reports",
     "kerbstone.plans.loading",
+    "kerbstone.plans.upkeep",
+    "kerbstone.plans.quality",
+    "kerbstone.plans.census",
+    "kerbstone.plans.geometry",
+    "kerbstone.plans.bikes",
+    "kerbstone.plans.network",
+    "kerbstone.plans.sketches",
+    "kerbstone.plans.models",
+    "kerbstone.streaming",
+    "kerbstone.plans.basics",
 )
 
 # A comment by which a SQL file names the shared subqueries in `kerbstone/sources` that it reads.

@@ -24,3 +24,13 @@ def distance_m(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
 def grid_cell(degrees: Column | str, cells_per_degree: Column | float) -> Column:
     """The row or column of a coordinate in a regular grid. Negative coordinates round down."""
     return F.floor((F.col(degrees) if isinstance(degrees, str) else degrees) * cells_per_degree)
+
+
+def z_order(cells_per_degree: int = 4096) -> Column:
+    """The place of `lat` and `lon` on a Z-shaped curve, along which neighbours on the ground mostly stay together."""
+
+    def spread_bits(degrees: Column) -> Column:
+        # Reading binary digits in base 4 puts a zero bit between each two.
+        return F.conv(F.bin(grid_cell(degrees, cells_per_degree)), 4, 10).cast("bigint")
+
+    return 2 * spread_bits(F.col("lat") + 90) + spread_bits(F.col("lon") + 180)

@@ -1,0 +1,118 @@
+"""What one task of `shortest_paths` does: advance a batch of searches through the arcs of one cell."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_NO_SEED = np.iinfo(np.int32).max
+
+
+class _Reach(NamedTuple):
+    """Per slot, which is one vertex in one search: its distance, the seed and the arc that gave it."""
+
+    distance: np.ndarray
+    seed: np.ndarray
+    arc: np.ndarray
+    cut_seeds: np.ndarray
+
+
+class _Cell:
+    """The arcs of a cell, sorted by tail, with vertices renumbered from 0."""
+
+    def __init__(self, arcs: pa.Table, directed: bool):
+        tails, heads, lengths = (arcs[name].to_numpy() for name in ("tail", "head", "length_m"))
+        if not directed:
+            tails, heads, lengths = np.append(tails, heads), np.append(heads, tails), np.tile(lengths, 2)
+        self.vertices, ends = np.unique(np.append(tails, heads), return_inverse=True)
+        order = np.lexsort((heads, tails))
+        self.tails, self.heads, self.lengths = ends[order], ends[len(tails) + order], lengths[order]
+        self.size = len(self.vertices)
+        self.degrees = np.bincount(self.tails, minlength=self.size)
+        self.arcs_end = np.cumsum(self.degrees)
+
+    def slots(self, search_numbers: np.ndarray, vertices: pa.ChunkedArray | np.ndarray) -> np.ndarray:
+        return search_numbers * self.size + np.searchsorted(self.vertices, vertices)
+
+    def search(self, slots: np.ndarray, distances: np.ndarray, radii: np.ndarray) -> _Reach:
+        """Relax arcs from the seed `slots` until nothing improves. At equal distances the earlier seed wins."""
+        slot_count = (slots.max() // self.size + 1) * self.size
+        distance = np.full(slot_count, np.inf)
+        seed, last_arc = np.full(slot_count, _NO_SEED, np.int32), np.full(slot_count, -1, np.int32)
+        distance[slots], seed[slots] = distances, np.arange(len(slots))
+        frontier, refused = slots, []
+        while len(frontier):
+            vertices = frontier % self.size
+            fanout = self.degrees[vertices]
+            arc = np.arange(fanout.sum()) + np.repeat(self.arcs_end[vertices] - np.cumsum(fanout), fanout)
+            target = np.repeat(frontier - vertices, fanout) + self.heads[arc]
+            offer, by = np.repeat(distance[frontier], fanout) + self.lengths[arc], np.repeat(seed[frontier], fanout)
+
+            too_far, known = offer > radii[by], distance[target]
+            refused.append((target[too_far], by[too_far]))
+            better = np.flatnonzero(~too_far & ((offer < known) | ((offer == known) & (by < seed[target]))))
+            arc, target, offer, by = arc[better], target[better], offer[better], by[better]
+
+            seed[target[offer < known[better]]] = _NO_SEED
+            np.minimum.at(distance, target, offer)
+            won = offer == distance[target]
+            np.minimum.at(seed, target[won], by[won])
+            won &= by == seed[target]
+            last_arc[target[won]] = arc[won]
+            frontier = target[last_arc[target] == arc]
+        beyond, by = map(np.concatenate, zip(*refused, strict=True))
+        return _Reach(distance, seed, last_arc, np.unique(by[np.isinf(distance[beyond])]))
+
+
+def advance(graph: pa.Table, requests: pa.Table, directed: bool, everywhere: bool) -> pa.Table:
+    """Search from the `requests` that have a distance, and report what they reach.
+
+    Reported are the vertices of the other requests, the portals (the rows of `graph` without a head)
+    and, if `everywhere`, all others. Each report is its seed's row plus the vertex `reached` and its
+    distance `reached_m`. A seed whose search was cut short by its radius also reports a null vertex.
+    """
+    cell = _Cell(graph.filter(pc.is_valid(graph["head"])), directed)
+    seeds = requests.filter(pc.is_valid(requests["distance_m"])).sort_by([("origin", "ascending"), ("vertex", "ascending")])
+    searches, search_numbers = np.unique(seeds["search"], return_inverse=True)
+    if not len(searches):
+        return _reports(seeds, np.array([], np.int64), np.array([], np.float64))
+    reach = cell.search(
+        cell.slots(search_numbers, seeds["vertex"]), seeds["distance_m"].to_numpy(), seeds["radius_m"].to_numpy()
+    )
+
+    wanted = np.full((len(searches), cell.size), everywhere)
+    wanted[:, cell.slots(0, graph.filter(pc.is_null(graph["head"]))["tail"])] = True
+    goals = requests.filter(pc.field("distance_m").is_null() & pc.field("search").isin(searches))
+    wanted.flat[cell.slots(np.searchsorted(searches, goals["search"]), goals["vertex"])] = True
+    slots = np.flatnonzero(wanted.ravel() & np.isfinite(reach.distance))
+    reporters = seeds.take(np.append(reach.seed[slots], reach.cut_seeds))
+    return _reports(reporters, cell.vertices[slots % cell.size], reach.distance[slots])
+
+
+def _reports(seeds: pa.Table, vertices: np.ndarray, distances: np.ndarray) -> pa.Table:
+    for name, values in (("reached", pa.array(vertices)), ("reached_m", pa.array(distances))):
+        seeds = seeds.append_column(name, pa.concat_arrays([values, pa.nulls(len(seeds) - len(values), values.type)]))
+    return seeds
+
+
+def trace(arcs: pa.Table, legs: pa.Table, directed: bool) -> pa.Table:
+    """Add to each leg its `path`: the vertices of a shortest way through the cell from `entry` to `exit`."""
+    if not len(legs):
+        return legs.append_column("path", pa.array([], pa.list_(pa.int64())))
+    cell = _Cell(arcs, directed)
+    entries, search_numbers = np.unique(legs["entry"], return_inverse=True)
+    radii = np.zeros(len(entries))
+    np.maximum.at(radii, search_numbers, legs["length_m"].to_numpy() + 1)
+    reach = cell.search(cell.slots(np.arange(len(entries)), entries), np.zeros(len(entries)), radii)
+
+    leg, slot, steps = np.arange(len(legs)), cell.slots(search_numbers, legs["exit"]), []
+    while len(leg):
+        steps.append((leg, slot % cell.size))
+        unfinished = reach.arc[slot] >= 0
+        leg, slot = leg[unfinished], slot[unfinished]
+        slot = slot - slot % cell.size + cell.tails[reach.arc[slot]]
+    leg, vertex = map(np.concatenate, zip(*reversed(steps), strict=True))
+    offsets = np.append(0, np.cumsum(np.bincount(leg)))
+    paths = pa.ListArray.from_arrays(offsets, cell.vertices[vertex[np.argsort(leg, kind="stable")]])
+    return legs.append_column("path", paths)

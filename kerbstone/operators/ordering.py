@@ -84,3 +84,19 @@ def with_running_total(
     )
     total = F.col("_offset") + F.sum(value).over(in_bucket)
     return bucketed.join(offsets, [*keys, "_bucket"]).select(*rows.columns, total.alias(name))
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, *columns: str, bucket_bits: int = 16) -> DataFrame:
+    """Add `previous`: a struct of `order` and `columns` from the row before within `keys`, or null.
+
+    `order` is an integer column that is unique within `keys`. A group is read in buckets of
+    2**bucket_bits neighbouring values, and only the buckets' first and last rows meet in one task.
+    """
+    bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    before = F.lag(F.struct(order, *columns)).over(bucket)
+    enclosed = F.lag(order).over(bucket).isNotNull() & F.lead(order).over(bucket).isNotNull()
+    return (
+        rows.withColumn("_bucket", F.shiftright(order, bucket_bits))
+        .withColumns({"previous": before, "_bucket": F.when(enclosed, F.col("_bucket"))})
+        .select(*rows.columns, F.coalesce("previous", before).alias("previous"))
+    )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kerbstone.functions.parsing import parse_double, parse_int, parse_iso_time, parse_utc_time
 from kerbstone.functions.tags import length_of
 from kerbstone.functions.xml_paths import all_attributes
-from kerbstone.operators.aggregates import total
 from kerbstone.operators.elements import union_all
 from kerbstone.operators.joins import lookup
 from kerbstone.sources.trip_files import data_rows, field_value, read_headers

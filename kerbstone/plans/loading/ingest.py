@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone import schemas
-from kerbstone.filesystem import list_names, published
+from kerbstone.filesystem import list_names
 from kerbstone.functions.tags import length_of
 from kerbstone.operators.aggregates import total
 from kerbstone.operators.joins import lookup
+from kerbstone.sinks.tables import write_tables
 from kerbstone.sources.xml_cutting import FILE_END, cut_records
 from kerbstone.sources.xml_parsing import elements_of, is_parsed, parse_records
 from kerbstone.workspace import materialize, read_folders
@@ -56,12 +57,12 @@ class ExtractWarehouse:
         rejected_text = F.when(reason.isNotNull(), F.col("xml_text"))
         parsed = parse_records(cut_records(lines)).withColumns({"reason": reason, "xml_text": rejected_text})
         records = materialize(parsed, "records")
-        with published(self.spark, f"{self.folder}/load-{uuid.uuid4().hex}") as draft:
-            for kind in schemas.KINDS:
-                elements_of(records.where(F.isnull("reason")), kind).write.parquet(f"{draft}/{kind}s")
-            rejected = records.where(F.isnotnull("reason")).select("doc", "kind", "reason", "xml_text")
-            rejected.write.parquet(f"{draft}/quarantine")
-            _ledger(records, lines).write.parquet(f"{draft}/ledger")
+        shares = {
+            **{f"{kind}s": elements_of(records.where(F.isnull("reason")), kind) for kind in schemas.KINDS},
+            "quarantine": records.where(F.isnotnull("reason")).select("doc", "kind", "reason", "xml_text"),
+            "ledger": _ledger(records, lines),
+        }
+        write_tables(self.spark, shares, f"{self.folder}/load-{uuid.uuid4().hex}")
 
 
 def _ledger(records: DataFrame, lines: DataFrame) -> DataFrame:

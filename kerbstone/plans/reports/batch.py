@@ -1,7 +1,7 @@
 """Running many reports over one set of files, resuming where an earlier run stopped."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,7 @@ from kerbstone.filesystem import list_names, published
 from kerbstone.operators.elements import union_all
 from kerbstone.plans.reports.inputs import StagedInputs
 from kerbstone.plans.reports.jobs import REPORTS, Report
-from kerbstone.workspace import write_table
-
-# Once the files are parsed, no single report keeps a cluster busy.
-REPORTS_AT_ONCE = 4
+from kerbstone.workspace import side_by_side, write_table
 
 
 def run_reports(
@@ -35,23 +32,23 @@ def run_reports(
     reports = [REPORTS[name] for name in dict.fromkeys(names)]
     finished = list_names(spark, output)
     inputs = StagedInputs(spark, extracts, trips, station_key)
-    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
-        runs = {
-            report.name: pool.submit(_store, report, inputs, f"{output}/{report.name}")
-            for report in reports
-            if report.name not in finished
-        }
-    failures = {name: run.exception() for name, run in runs.items() if run.exception()}
+    pending = [report for report in reports if report.name not in finished]
+    errors = side_by_side(spark, *(partial(_try_to_store, report, inputs, output) for report in pending))
+    failures = {report.name: error for report, error in zip(pending, errors, strict=True) if error}
     if failures:
         raise ExceptionGroup(f"reports failed: {', '.join(failures)}", list(failures.values()))
     return union_all(*(_row_count(spark, output, report.name) for report in reports))
 
 
-def _store(report: Report, inputs: StagedInputs, folder: str) -> None:
-    with published(inputs.spark, folder) as draft:
-        rows = write_table(report.answer(inputs), f"{draft}/rows")
-        if report.text:
-            report.write_text(rows, inputs, f"{draft}/text")
+def _try_to_store(report: Report, inputs: StagedInputs, output: str) -> Exception | None:
+    try:
+        with published(inputs.spark, f"{output}/{report.name}") as draft:
+            rows = write_table(report.answer(inputs), f"{draft}/rows")
+            if report.text:
+                report.write_text(rows, inputs, f"{draft}/text")
+    except Exception as error:
+        return error
+    return None
 
 
 def _row_count(spark: SparkSession, output: str, name: str) -> DataFrame:

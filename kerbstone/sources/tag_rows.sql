@@ -1,0 +1,3 @@
+-- One row per tag of every row of the map tables.
+-- uses: element_rows
+SELECT kind, id, doc, generate_subscripts(tags, 1) - 1 AS pos, unnest(tags, recursive := true) FROM element_rows

@@ -100,6 +100,9 @@ def _typed_fields(element: Column) -> list[Column]:
     def listed(children: Column, data_type: str) -> Column:
         return F.coalesce(children.cast(data_type), F.array().cast(data_type))
 
+    def coordinate(text: Column) -> Column:
+        return F.when(text.isin("NaN", "Infinity", "-Infinity"), text.try_cast("double")).otherwise(parse_double(text))
+
     def typed_member(member: Column) -> Column:
         return F.struct(member["_type"], parse_int(member["_ref"]), member["_role"])
 
@@ -109,8 +112,8 @@ def _typed_fields(element: Column) -> list[Column]:
         parse_iso_time(element["_timestamp"]).alias("edited_at"),
         parse_int(element["_changeset"]).alias("changeset"),
         parse_int(element["_uid"]).alias("uid"),
-        parse_double(element["_lat"]).alias("lat"),
-        parse_double(element["_lon"]).alias("lon"),
+        coordinate(element["_lat"]).alias("lat"),
+        coordinate(element["_lon"]).alias("lon"),
         listed(F.transform(element["nd"], lambda nd: parse_int(nd["_ref"])), "array<bigint>").alias("node_refs"),
         listed(F.transform(element["member"], typed_member), schemas.MEMBERS).alias("members"),
         listed(element["tag"], schemas.TAGS).alias("tags"),

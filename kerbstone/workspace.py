@@ -1,17 +1,23 @@
-"""Intermediate tables in the folder that the cluster shares."""
+"""Intermediate tables in the folder that the cluster shares, and running independent steps side by side."""
 
 import functools
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbstone.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STEPS_AT_ONCE = 6
+
+Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,3 +56,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     the table also tells the planner its true size, so it is broadcast only while it is small.
     """
     return write_table(rows, scratch_path(rows.sparkSession, label))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Submit the jobs of independent steps together, so that the tail of one does not idle the cluster."""
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [run.result() for run in runs]
+
+
+def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent frames side by side, and return the scans in the order given."""
+    spark = next(iter(labelled.values())).sparkSession
+    return side_by_side(spark, *(functools.partial(materialize, rows, label) for label, rows in labelled.items()))
