@@ -7,6 +7,7 @@ give null instead of failing, whether or not the session is in ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 
@@ -20,9 +21,10 @@ def parse_int(text: Column, integer_type: str = "bigint") -> Column:
     return F.when(_matches(text, r"[+-]?\d+"), text.try_cast(integer_type))
 
 
-def parse_double(text: Column) -> Column:
-    """A decimal number with an optional exponent."""
-    return F.when(_matches(text, r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"), text.try_cast("double"))
+def parse_double(text: Column, non_finite: bool = False) -> Column:
+    """A decimal number with an optional exponent; with `non_finite`, also `NaN` or a signed `Infinity`."""
+    pattern = f"(?:{_DECIMAL}|NaN|-?Infinity)" if non_finite else _DECIMAL
+    return F.when(_matches(text, pattern), text.try_cast("double"))
 
 
 def parse_iso_time(text: Column) -> Column:

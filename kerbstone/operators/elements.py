@@ -101,12 +101,16 @@ def filter_tags(tag_rows: DataFrame, key: str, values: Sequence[str] | None = No
     return with_key if values is None else with_key.where(F.col("v").isin(list(values)))
 
 
-def pair_tags_on_element(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The tag rows of `left` whose `id` is in `right`, with `pairs`: how many rows there each goes with.
+def pair_tags_on_element(tag_rows: DataFrame, key: str, values: Sequence[str], other: Tag) -> DataFrame:
+    """`(id, v, pairs)`: how often a tag `key=v`, for each of `values`, pairs with the `other` tag on one id.
 
-    Counting `right` first says the same as joining the two, without emitting every pair of an id.
+    This is the size of a self-join on `id`, found in one pass by multiplying counts.
     """
-    return lookup(left, right.groupBy("id").agg(F.count("*").alias("pairs")), "id")
+    k, v = F.col("k"), F.col("v")
+    is_other = (k == other.k) & (v == other.v)
+    pairs = F.array(*(F.count_if((k == key) & (v == value)) * F.count_if(is_other) for value in values))
+    counts = tag_rows.where((is_other | (k == key)) & F.isnotnull("id")).groupBy("id").agg(pairs.alias("pairs"))
+    return counts.select("id", F.inline(F.arrays_zip(F.lit(list(values)).alias("v"), "pairs"))).where("pairs > 0")
 
 
 def named_by_tags(rows: DataFrame, name: str, tag_rows: DataFrame) -> DataFrame:

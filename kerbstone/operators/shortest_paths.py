@@ -1,11 +1,12 @@
 """Exact shortest paths on a road graph of any size.
 
 Relaxing one arc per Spark job would take as many jobs as the longest route has segments. Instead the
-arcs are sorted along a space-filling curve and cut into cells of a fixed size. In one pass, every
-search runs to its end inside each cell that it has entered; Spark then keeps the best distance to
-each portal (a vertex that several cells share) and hands the improved ones to the other cells. The
-number of passes is the number of cells that a route crosses. A task holds one cell and one batch of
-searches, however large the graph or crowded the area.
+arcs are sorted along a space-filling curve and cut into cells of a fixed size. A region is one cell
+with its closest neighbours. In one pass, every search runs to its end inside the region that it has
+entered. Spark then keeps the best distance to each exit (a vertex with arcs outside the region) and
+hands the improved ones to the regions beyond. Local routes take one pass and long ones a pass per
+region crossed. A task holds one region and one batch of searches, however large the graph or
+crowded the area.
 """
 
 from collections.abc import Callable
@@ -16,42 +17,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.geo import z_order
-from kerbstone.operators import cell_search
+from kerbstone.operators import region_search
 from kerbstone.operators.elements import first_per_key, union_all
 from kerbstone.operators.joins import lookup
-from kerbstone.workspace import materialize, read_folders, scratch_path, write_table
+from kerbstone.workspace import materialize, read_folders, scratch_path, shuffle_partitions, write_table
 
-ARCS_PER_CELL = 2**15
-SEARCHES_PER_TASK = 128
+ARCS_PER_CELL = 2**14
+CELLS_PER_REGION = 9
+SEARCHES_PER_TASK = 256
 RADIUS_GROWTH = 4
 
-_LEGS = "array<struct<cell: bigint, entry: bigint, exit: bigint, length_m: double>>"
+_LEGS = "array<struct<region: bigint, entry: bigint, exit: bigint, length_m: double>>"
 _LABEL = ("search", "vertex", "distance_m", "origin", "radius_m", "legs")
 
 
 @dataclass(frozen=True)
-class CellGraph:
-    """Stored `arcs` with their `cell`, and the `homes` of each `vertex`: the `cells` in which it occurs."""
+class RoadGraph:
+    """Stored `arcs` with their `cell`, the `homes` (cells) of each vertex, and the cells of the `regions`."""
 
     arcs: DataFrame
     homes: DataFrame
+    regions: DataFrame
     directed: bool
 
     @classmethod
-    def of(cls, arcs: DataFrame, directed: bool) -> "CellGraph":
-        """Divide arcs of `(tail, head, length_m, lat, lon)` into cells. Further columns are kept."""
+    def of(cls, arcs: DataFrame, directed: bool) -> "RoadGraph":
+        """Divide arcs of `(tail, head, length_m, lat, lon)` into cells and regions."""
+        along_curve = arcs.select("tail", "head", "length_m", z_order().alias("z")).orderBy("z", "tail", "head")
         cell = F.call_function("div", F.monotonically_increasing_id(), F.lit(ARCS_PER_CELL))
-        arcs = materialize(arcs.withColumn("z", z_order()).orderBy("z", "tail", "head").withColumn("cell", cell), "arcs")
+        arcs = materialize(along_curve.withColumn("cell", cell).drop("z"), "arcs")
         ends = arcs.select(F.explode(F.array("tail", "head")).alias("vertex"), "cell")
-        homes = ends.groupBy("vertex").agg(F.collect_set("cell").alias("cells"))
-        return cls(arcs, materialize(homes.withColumn("is_portal", F.size("cells") > 1), "homes"), directed)
+        homes = ends.groupBy("vertex").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+        homes = materialize(homes.withColumn("is_shared", F.size("cells") > 1), "homes")
+        return cls(arcs, homes, materialize(_regions(homes), "regions"), directed)
 
-    def reversed(self) -> "CellGraph":
-        """The graph with every arc turned round."""
+    def reversed(self) -> "RoadGraph":
+        """The graph with every arc turned the other way."""
         return replace(self, arcs=self.arcs.withColumns({"tail": F.col("head"), "head": F.col("tail")}))
 
+    def region_arcs(self) -> DataFrame:
+        """`(region, tail, head, length_m)`."""
+        return self.arcs.join(self.regions, "cell").select("region", "tail", "head", "length_m")
 
-def nearest_origins(graph: CellGraph, origins: DataFrame, radius_m: float) -> DataFrame:
+    def exits(self) -> DataFrame:
+        """`(region, vertex, beyond)`, where `beyond` are the cells outside the region in which the vertex occurs."""
+        shared = self.homes.where("is_shared").withColumn("cell", F.explode("cells")).join(self.regions, "cell")
+        exits = shared.select("region", "vertex", F.array_except("cells", "region_cells").alias("beyond"))
+        return exits.where(F.size("beyond") > 0)
+
+
+def _regions(homes: DataFrame) -> DataFrame:
+    """`(region, region_cells, cell)`: each cell with those it shares most vertices with. Exits lead to the rest."""
+    borders = (
+        homes.select(F.explode("cells").alias("region"), "cells")
+        .select("region", F.explode(F.slice("cells", 1, CELLS_PER_REGION)).alias("cell"))
+        .groupBy("region", "cell")
+        .count()
+    )
+    closest = F.sort_array(F.collect_list(F.struct("count", "cell")), asc=False)["cell"]
+    members = F.slice(F.array_union(F.array("region"), closest), 1, CELLS_PER_REGION)
+    return borders.groupBy("region").agg(members.alias("region_cells")).withColumn("cell", F.explode("region_cells"))
+
+
+def nearest_origins(graph: RoadGraph, origins: DataFrame, radius_m: float) -> DataFrame:
     """`(vertex, origin, distance_m)` for every vertex within `radius_m` of one of the `origins`.
 
     `origins` are rows of `(vertex, origin)`. Ties go to the smaller origin. All origins share one
@@ -63,16 +91,15 @@ def nearest_origins(graph: CellGraph, origins: DataFrame, radius_m: float) -> Da
     return first_per_key(reached, ["vertex"], ["distance_m", "origin"], "origin", "distance_m")
 
 
-def shortest_routes(graph: CellGraph, pairs: DataFrame) -> DataFrame:
+def shortest_routes(graph: RoadGraph, pairs: DataFrame) -> DataFrame:
     """`(source, target, distance_m, legs)` for the distinct `pairs` of vertices between which there is a route.
 
     The `radius_m` of a pair is only a first guess at how far to look. What is not found is sought
     again from the other end with a larger radius, until it is found or one end has nowhere left to
     go. So no route is too long, and a target on an island does not make its source search a continent.
-    `legs` are the route's stretches within single cells, for `with_paths`.
+    `legs` are the route's stretches within single regions, for `with_paths`.
     """
-    pending = materialize(pairs.groupBy("source", "target").agg(F.max("radius_m").alias("radius_m")), "pairs")
-    outcomes = []
+    pending, outcomes = pairs.groupBy("source", "target").agg(F.max("radius_m").alias("radius_m")), []
     while not outcomes or not pending.isEmpty():
         outcomes.append(materialize(_attempt(graph, pending, backward=len(outcomes) % 2 == 1), "routes"))
         further = (F.greatest("searched_m", F.lit(1.0)) * RADIUS_GROWTH).alias("radius_m")
@@ -80,22 +107,22 @@ def shortest_routes(graph: CellGraph, pairs: DataFrame) -> DataFrame:
     return union_all(*outcomes).dropna(subset="distance_m").drop("searched_m")
 
 
-def with_paths(graph: CellGraph, legs: DataFrame) -> DataFrame:
-    """Add to rows of `(cell, entry, exit, length_m, ...)` the `path` of vertices that the leg follows."""
-    trace = partial(cell_search.trace, directed=graph.directed)
-    return _in_batches(_bare_arcs(graph), materialize(legs, "legs"), "entry", trace, "path array<bigint>")
+def with_paths(graph: RoadGraph, legs: DataFrame) -> DataFrame:
+    """Add to rows of `(region, entry, exit, length_m, ...)` the `path`: the leg's vertices after its entry."""
+    trace = partial(region_search.trace, directed=graph.directed)
+    return _in_batches(graph.region_arcs(), materialize(legs, "legs"), "entry", trace, "path array<bigint>")
 
 
-def _attempt(graph: CellGraph, pairs: DataFrame, backward: bool) -> DataFrame:
+def _attempt(graph: RoadGraph, pairs: DataFrame, backward: bool) -> DataFrame:
     """Search from one end of `pairs`. `searched_m` is the radius at which a search was cut short, if it was."""
     start, goal = ("target", "source") if backward else ("source", "target")
     goals = pairs.select(F.col(start).alias("search"), F.col(goal).alias("vertex"), "radius_m")
     seeds = goals.groupBy("search").agg(F.max("radius_m").alias("radius_m"))
     seeds = seeds.withColumns({"vertex": F.col("search"), "origin": F.col("search")})
     reached = _spread(graph.reversed() if backward else graph, seeds, goals)
-    best = first_per_key(reached, ["search", "vertex"], ["distance_m", "legs"], "distance_m", "legs")
+    best = first_per_key(reached, ["vertex", "search"], ["distance_m", "legs"], "distance_m", "legs")
     cut_short = reached.where(F.isnull("vertex")).groupBy("search").agg(F.max("radius_m").alias("searched_m"))
-    return lookup(goals.join(best, ["search", "vertex"], "left"), cut_short, "search", "left").select(
+    return lookup(goals.join(best, ["vertex", "search"], "left"), cut_short, "search", "left").select(
         F.col("search").alias(start),
         F.col("vertex").alias(goal),
         "distance_m",
@@ -108,59 +135,63 @@ def _turned(leg: Column) -> Column:
     return leg.withField("entry", leg["exit"]).withField("exit", leg["entry"])
 
 
-def _spread(graph: CellGraph, seeds: DataFrame, goals: DataFrame | None) -> DataFrame:
-    """Run searches from `seeds` out to their radius, and return every label that a cell reported.
+def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> DataFrame:
+    """Run searches from `seeds` out to their radius, and return every label that a region reported.
 
     The least label of a `(search, vertex)` among the `goals`, or of any without goals, is its true
     distance. A label with a null vertex says that the search met its radius.
     """
     spark, folder = seeds.sparkSession, scratch_path(seeds.sparkSession, "reached")
-    portals = graph.homes.where("is_portal")
-    cells = union_all(_bare_arcs(graph), portals.select(F.explode("cells").alias("cell"), F.col("vertex").alias("tail")))
-    advance = partial(cell_search.advance, directed=graph.directed, everywhere=goals is None)
-
-    starts = seeds.withColumns({"distance_m": F.lit(0.0), "legs": F.array().cast(_LEGS)})
-    ends = lookup(starts if goals is None else union_all(starts, goals), graph.homes, "vertex")
-    ends = materialize(ends.select(F.explode("cells").alias("cell"), *_LABEL), "search-ends")
-    requests, known, passes = ends, ends.dropna(subset="distance_m").select(*_LABEL), []
+    exits = graph.exits()
+    regions = union_all(graph.region_arcs(), exits.select("region", F.col("vertex").alias("tail")))
+    advance = partial(region_search.advance, directed=graph.directed, everywhere=goals is None)
+
+    first_requests = materialize(_first_requests(graph, seeds, goals), "requests")
+    requests, known, passes = first_requests, None, []
     while True:
-        reports = _in_batches(cells, requests, "search", advance, "reached bigint, reached_m double")
         passes.append(f"{folder}/{len(passes)}")
-        crossing = lookup(write_table(_as_labels(reports), passes[-1]), portals, "vertex")
-        if portals.isEmpty():
-            break
-        known = materialize(_improved(known, crossing), "portal-labels")
+        reports = _in_batches(regions, requests, "search", advance, "reached bigint, reached_m double")
+        labels = write_table(_as_labels(reports), passes[-1])
+        known = materialize(_improved(known, lookup(labels, exits, ["vertex", "region"])), "exit-labels")
         if known.where("is_new").isEmpty():
-            break
-        other_cells = F.array_remove("cells", F.element_at("legs", -1)["cell"])
-        entering = known.where("is_new").select(F.explode(other_cells).alias("cell"), *_LABEL)
-        requests = entering.unionByName(ends.where(F.isnull("distance_m")))
-    return read_folders(spark, passes, ends.select(*_LABEL).schema)
+            return read_folders(spark, passes, labels.schema)
+        entering = known.where("is_new").select(F.explode("beyond").alias("region"), *_LABEL)
+        requests = entering.unionByName(first_requests.where(F.isnull("distance_m")))
 
 
-def _as_labels(reports: DataFrame) -> DataFrame:
-    leg = F.struct("cell", "vertex", "reached", F.col("reached_m") - F.col("distance_m"))
-    legs = F.concat("legs", F.array(leg).cast(_LEGS))
-    return reports.withColumns({"vertex": F.col("reached"), "distance_m": F.col("reached_m"), "legs": legs}).select(*_LABEL)
+def _first_requests(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> DataFrame:
+    """A seed starts in the region around its own cell. A goal, which has no distance, is made known to all that hold it."""
+    start = {"region": F.get("cells", 0), "distance_m": F.lit(0.0), "legs": F.array().cast(_LEGS)}
+    requests = seeds.join(graph.homes, "vertex").withColumns(start)
+    if goals is not None:
+        placed = lookup(goals, graph.homes, "vertex").withColumn("cell", F.explode("cells"))
+        requests = union_all(requests, lookup(placed, graph.regions, "cell"))
+    return requests.select("region", *_LABEL)
 
 
-def _improved(known: DataFrame, crossing: DataFrame) -> DataFrame:
-    """The best label per portal of the searches that are still moving; `is_new` if it beat what was known."""
-    moving = lookup(known.select(*_LABEL), crossing.select("search").distinct(), "search", "left_semi")
-    labels = union_all(moving.drop("legs").withColumn("is_new", F.lit(False)), crossing.withColumn("is_new", F.lit(True)))
-    return first_per_key(labels, ["vertex", "search"], ["distance_m", "origin", "is_new", "legs"])
+def _as_labels(reports: DataFrame) -> DataFrame:
+    leg = F.struct("region", "vertex", "reached", F.col("reached_m") - F.col("distance_m"))
+    moved = {"vertex": F.col("reached"), "distance_m": F.col("reached_m"), "legs": F.concat("legs", F.array(leg).cast(_LEGS))}
+    return reports.withColumns(moved).select("region", *_LABEL)
 
 
-def _bare_arcs(graph: CellGraph) -> DataFrame:
-    return graph.arcs.select("cell", "tail", "head", "length_m")
+def _improved(known: DataFrame | None, leaving: DataFrame) -> DataFrame:
+    """The best label per exit of the searches that are still moving; `is_new` if it beat what was known."""
+    labels = leaving.withColumn("is_new", F.lit(True))
+    if known is not None:
+        moving = lookup(known, leaving.select("search").distinct(), "search", "left_semi")
+        labels = union_all(labels, moving.select("vertex", "search", "distance_m", "origin", F.lit(False).alias("is_new")))
+    return first_per_key(labels, ["vertex", "search"], ["distance_m", "origin", "is_new", "legs"])
 
 
-def _in_batches(cells: DataFrame, requests: DataFrame, search: str, task: Callable, added_columns: str) -> DataFrame:
-    """Call `task` on each requested cell and batch of its searches. A crowded cell is copied to many tasks."""
-    searches = requests.dropna().groupBy("cell").agg(F.count_distinct(search).alias("searches"))
-    batches = searches.select("cell", F.ceil(F.col("searches") / SEARCHES_PER_TASK).alias("batch"))
-    copies = cells.join(batches, "cell").withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batch") - 1)))
-    shares = lookup(requests, batches, "cell").withColumn("batch", F.pmod(F.xxhash64(search), "batch"))
-    groups = copies.groupBy("cell", "batch").cogroup(shares.groupBy("cell", "batch"))
+def _in_batches(regions: DataFrame, requests: DataFrame, search: str, task: Callable, added_columns: str) -> DataFrame:
+    """Call `task` on each requested region and batch of its searches. A crowded region is copied to many tasks."""
+    searches = requests.dropna().groupBy("region").agg(F.approx_count_distinct(search, 0.2).alias("searches"))
+    batches = searches.select("region", F.ceil(F.col("searches") / SEARCHES_PER_TASK).alias("batch"))
+    copies = regions.join(batches, "region").withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batch") - 1)))
+    shares = lookup(requests, batches, "region").withColumn("batch", F.pmod(F.xxhash64(search), "batch"))
+    # The work is in the searching, not the bytes, so adaptive execution must not merge these partitions.
+    tasks, group = shuffle_partitions(regions.sparkSession), ("region", "batch")
+    groups = copies.repartition(tasks, *group).groupBy(*group).cogroup(shares.repartition(tasks, *group).groupBy(*group))
     schema = f"{shares.schema.toNullable().toDDL()}, {added_columns}"
     return groups.applyInArrow(lambda arcs, rows: task(arcs, rows), schema).drop("batch")

@@ -1,5 +1,8 @@
 -- uses: tag_rows
-SELECT id, k, v, pairs
-FROM tag_rows
-JOIN (SELECT kind, id, count(*) AS pairs FROM tag_rows WHERE k = 'barrier' AND v = 'lift_gate' GROUP BY ALL) USING (kind, id)
-WHERE kind = 'way' AND k = 'highway'
+SELECT id, highway.v, count(*) AS pairs
+FROM tag_rows highway
+JOIN tag_rows gate USING (kind, id)
+WHERE kind = 'way'
+    AND highway.k = 'highway' AND highway.v IN ('path', 'service', 'road', 'unclassified')
+    AND gate.k = 'barrier' AND gate.v = 'lift_gate'
+GROUP BY ALL

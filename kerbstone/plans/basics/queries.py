@@ -98,10 +98,8 @@ def tag_precedes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_tags_on_element(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the highway tags of the ways that are also tagged as lift gates, with their number of pairings."""
-    way_tags = _way_tags(Tables(spark, data_dir))
-    gates = elements.filter_tags(way_tags, LIFT_GATE.k, [LIFT_GATE.v])
-    return elements.pair_tags_on_element(elements.filter_tags(way_tags, HIGHWAY), gates)
+    """List the minor highways that are also tagged as lift gates, with their number of such pairs of tags."""
+    return elements.pair_tags_on_element(_way_tags(Tables(spark, data_dir)), HIGHWAY, MINOR_HIGHWAY_TYPES, LIFT_GATE)
 
 
 def join_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from kerbstone.functions.tags import length_of
 from kerbstone.functions.xml_paths import all_attributes
 from kerbstone.operators.elements import union_all
 from kerbstone.operators.joins import lookup
-from kerbstone.sources.trip_files import data_rows, field_value, read_headers
+from kerbstone.sources.trip_files import below_headers, split_lines
 from kerbstone.sources.xml_cutting import cut_records
 from kerbstone.workspace import materialize
 
@@ -66,11 +66,11 @@ def infer_xml_schema(lines: DataFrame) -> DataFrame:
 
 def infer_trip_schema(lines: DataFrame) -> DataFrame:
     """One row per CSV file and header column, with its `inferred_type` and its `filled` and `nulls` counts."""
-    headers = read_headers(lines)
+    headers, rows = split_lines(lines)
     # The header itself takes part as a row without fields, so that a file without trips keeps its columns.
-    rows = union_all(data_rows(lines, headers), headers)
+    rows = union_all(below_headers(rows, headers), headers)
     cells = rows.select("doc", "fields", F.posexplode("names").alias("pos", "column_name"))
-    cells = cells.withColumn("value", field_value(F.get("fields", "pos")))
+    cells = cells.withColumn("value", F.get("fields", "pos"))
     return (
         cells.withColumn("fit", _first_fit(F.col("value"), _CSV_TYPES))
         .groupBy("doc", F.col("pos").cast("bigint").alias("pos"), "column_name")

@@ -7,7 +7,7 @@ from kerbstone.functions.tags import HIGHWAY
 from kerbstone.operators.elements import first_per_key, located_nodes, ways_with_key
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.outlines import resolve_refs, with_next_segment
-from kerbstone.operators.shortest_paths import CellGraph, shortest_routes, with_paths
+from kerbstone.operators.shortest_paths import RoadGraph, shortest_routes, with_paths
 from kerbstone.operators.trips import STATION_PAIR
 from kerbstone.plans.network import cycling_rules
 from kerbstone.plans.network.routes import ridden_pairs, snap_stations
@@ -28,7 +28,7 @@ def legal_bike_routes(
     approaches = _restricted_approaches(arcs, restrictions)
     graph, pairs = side_by_side(
         trips.sparkSession,
-        lambda: CellGraph.of(_without_forbidden_turns(arcs, approaches, restrictions), directed=True),
+        lambda: RoadGraph.of(_without_forbidden_turns(arcs, approaches, restrictions), directed=True),
         lambda: ridden_pairs(trips, snap_stations(stations, arcs)),
     )
     stand_ins = approaches.select("vertex", F.col("head").alias("node_id"))
@@ -82,7 +82,7 @@ def _without_forbidden_turns(arcs: DataFrame, approaches: DataFrame, restriction
     return exits.select(F.col("via").alias("tail"), *rest).union(turns.select("vertex", *rest))
 
 
-def _best_routes(graph: CellGraph, pairs: DataFrame, stand_ins: DataFrame) -> DataFrame:
+def _best_routes(graph: RoadGraph, pairs: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """`(source, target, route_m, node_ids)`. A route may end at its target node or at any copy of it."""
     wanted = pairs.groupBy("source", F.col("target").alias("node_id")).agg(F.max("radius_m").alias("radius_m"))
     endings = wanted.withColumn("vertex", F.col("node_id")).unionByName(lookup(wanted, stand_ins, "node_id"))
@@ -92,12 +92,11 @@ def _best_routes(graph: CellGraph, pairs: DataFrame, stand_ins: DataFrame) -> Da
 
     route = ("source", "destination", "distance_m")
     legs = with_paths(graph, best.select(*route, F.posexplode("legs").alias("leg_no", "leg")).select(*route, "leg_no", "leg.*"))
-    # Each leg but the first starts with the vertex that the one before ended on.
-    steps = legs.select(*route, "leg_no", F.posexplode("path").alias("pos", "vertex")).where("pos > 0 OR leg_no = 0")
+    steps = legs.select(*route, "leg_no", F.posexplode_outer("path").alias("pos", "vertex"))
     stop = F.struct("leg_no", "pos", F.coalesce("node_id", "vertex").alias("node_id"))
     return (
         lookup(steps, stand_ins, "vertex", "left")
         .groupBy(*route)
-        .agg(F.sort_array(F.collect_list(stop))["node_id"])
+        .agg(F.array_compact(F.concat(F.array("source"), F.sort_array(F.collect_list(stop))["node_id"])))
         .toDF("source", "target", "route_m", "node_ids")
     )

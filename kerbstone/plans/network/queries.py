@@ -27,19 +27,19 @@ def roads_behind_lift_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign road nodes to the station that is nearest along the roads, within one kilometre."""
     tables = Tables(spark, data_dir)
-    return routes.station_catchments(tables.stations, routes.road_graph(tables.ways, tables.nodes))
+    return routes.station_catchments(tables.stations, routes.road_segments(tables.ways, tables.nodes))
 
 
 def station_route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the shortest road distance for every pair of stations that people ride between."""
     tables = Tables(spark, data_dir)
-    return routes.station_route_lengths(tables.trips, tables.stations, routes.road_graph(tables.ways, tables.nodes))
+    return routes.station_route_lengths(tables.trips, tables.stations, routes.road_segments(tables.ways, tables.nodes))
 
 
 def trip_load_on_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the bike traffic on every road segment from the trips' shortest routes."""
     tables = Tables(spark, data_dir)
-    return routes.trip_load_on_roads(tables.trips, tables.stations, routes.road_graph(tables.ways, tables.nodes))
+    return routes.trip_load_on_roads(tables.trips, tables.stations, routes.road_segments(tables.ways, tables.nodes))
 
 
 def legal_bike_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from kerbstone.operators.elements import located_nodes, ways_with_key
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.outlines import resolve_refs, with_next_segment
 from kerbstone.operators.proximity import nearest_point
-from kerbstone.operators.shortest_paths import CellGraph, nearest_origins, shortest_routes, with_paths
+from kerbstone.operators.shortest_paths import RoadGraph, nearest_origins, shortest_routes, with_paths
 from kerbstone.operators.trips import STATION_PAIR, trips_between_stations
-from kerbstone.workspace import materialize
+from kerbstone.workspace import materialize, side_by_side
 
 # A station further than this from every road node is not on the network.
 SNAP_RADIUS_M = 200
@@ -20,11 +20,11 @@ _USUAL_DETOUR = 1.5
 _DETOUR_MARGIN_M = 1000
 
 
-def road_graph(ways: DataFrame, nodes: DataFrame) -> CellGraph:
-    """The segments between adjacent located nodes of the highways, as an undirected graph."""
+def road_segments(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The stored segments between adjacent located nodes of the highways: `tail`, `head`, their positions and `length_m`."""
     entries = with_next_segment(resolve_refs(ways_with_key(ways, HIGHWAY), located_nodes(nodes)))
     segments = entries.dropna(subset="next_node").withColumnsRenamed({"node_id": "tail", "next_node": "head"})
-    return CellGraph.of(segments.drop("way_id", "pos"), directed=False)
+    return materialize(segments.drop("way_id", "pos"), "segments")
 
 
 def snap_stations(stations: DataFrame, segments: DataFrame) -> DataFrame:
@@ -45,30 +45,39 @@ def ridden_pairs(trips: DataFrame, snapped: DataFrame) -> DataFrame:
     return materialize(pairs.select(*STATION_PAIR, "trips", "source", "target", radius_m.alias("radius_m")), "ridden-pairs")
 
 
-def _routed_pairs(trips: DataFrame, stations: DataFrame, graph: CellGraph) -> DataFrame:
-    """`ridden_pairs` with their routes. Opposite pairs share one."""
-    pairs = ridden_pairs(trips, snap_stations(stations, graph.arcs))
+def _routed_pairs(trips: DataFrame, stations: DataFrame, segments: DataFrame) -> tuple[RoadGraph, DataFrame]:
+    """The graph, and the `ridden_pairs` with their routes. Opposite pairs share one."""
+    graph, pairs = side_by_side(
+        trips.sparkSession,
+        lambda: RoadGraph.of(segments, directed=False),
+        lambda: ridden_pairs(trips, snap_stations(stations, segments)),
+    )
     ends = F.sort_array(F.array("source", "target"))
     pairs = pairs.withColumns({"source": ends[0], "target": ends[1]})
-    return lookup(pairs, shortest_routes(graph, pairs.dropna()), ["source", "target"], "left")
+    return graph, lookup(pairs, shortest_routes(graph, pairs.dropna(subset="radius_m")), ["source", "target"], "left")
 
 
-def station_route_lengths(trips: DataFrame, stations: DataFrame, graph: CellGraph) -> DataFrame:
-    """The `trips` and the shortest `route_m` of every pair of stations that people ride between; null without a route."""
-    return _routed_pairs(trips, stations, graph).select(*STATION_PAIR, "trips", F.col("distance_m").alias("route_m"))
+def station_route_lengths(trips: DataFrame, stations: DataFrame, segments: DataFrame) -> DataFrame:
+    """The `trips` and the shortest `route_m`, or null, of every pair of stations that people ride between."""
+    _, routed = _routed_pairs(trips, stations, segments)
+    return routed.select(*STATION_PAIR, "trips", F.col("distance_m").alias("route_m"))
 
 
-def trip_load_on_roads(trips: DataFrame, stations: DataFrame, graph: CellGraph) -> DataFrame:
+def trip_load_on_roads(trips: DataFrame, stations: DataFrame, segments: DataFrame) -> DataFrame:
     """`(node_a, node_b, trips)`: how many trips pass each segment, either way, if all take their shortest route."""
-    legs = _routed_pairs(trips, stations, graph).select("trips", F.inline("legs"))
-    loads = legs.groupBy("cell", "entry", "exit").agg(F.max("length_m").alias("length_m"), F.sum("trips").alias("trips"))
-    steps = with_paths(graph, loads).select("trips", "path", F.posexplode(F.slice("path", 2, F.size("path"))))
-    ends = (F.get("path", "pos"), F.col("col"))
-    segments = steps.groupBy(F.least(*ends).alias("node_a"), F.greatest(*ends).alias("node_b"))
-    return segments.agg(F.sum("trips").alias("trips"))
+    graph, routed = _routed_pairs(trips, stations, segments)
+    legs = routed.select("trips", F.inline("legs")).groupBy("region", "entry", "exit")
+    loads = with_paths(graph, legs.agg(F.max("length_m").alias("length_m"), F.sum("trips").alias("trips")))
+    steps = loads.select("trips", "entry", "path", F.posexplode("path").alias("pos", "vertex"))
+    ends = (F.coalesce(F.get("path", F.col("pos") - 1), "entry"), F.col("vertex"))
+    passed = steps.groupBy(F.least(*ends).alias("node_a"), F.greatest(*ends).alias("node_b"))
+    return passed.agg(F.sum("trips").alias("trips"))
 
 
-def station_catchments(stations: DataFrame, graph: CellGraph, radius_m: float = 1000) -> DataFrame:
+def station_catchments(stations: DataFrame, segments: DataFrame, radius_m: float = 1000) -> DataFrame:
     """`(node_id, station_id, distance_m)`: the station nearest along the roads to each road node within `radius_m`."""
-    origins = snap_stations(stations, graph.arcs).withColumnRenamed("station_id", "origin")
-    return nearest_origins(graph, origins, radius_m).toDF("node_id", "station_id", "distance_m")
+    graph, snapped = side_by_side(
+        stations.sparkSession, lambda: RoadGraph.of(segments, directed=False), lambda: snap_stations(stations, segments)
+    )
+    nearest = nearest_origins(graph, snapped.withColumnRenamed("station_id", "origin"), radius_m)
+    return nearest.toDF("node_id", "station_id", "distance_m")

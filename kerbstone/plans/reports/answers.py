@@ -90,8 +90,7 @@ def avg_building_nodes_truncated(ways: DataFrame) -> DataFrame:
 
 def lift_gate_ways_by_type(ways: DataFrame, types: Sequence[str] = MINOR_HIGHWAY_TYPES) -> DataFrame:
     """`(highway_type, n)`: pairs of a highway tag and a lift-gate tag on the same way id. No zero rows."""
-    tags = explode_tags(ways, "id")
-    pairs = pair_tags_on_element(filter_tags(tags, HIGHWAY, types), filter_tags(tags, LIFT_GATE.k, [LIFT_GATE.v]))
+    pairs = pair_tags_on_element(explode_tags(ways, "id"), HIGHWAY, types, LIFT_GATE)
     return pairs.groupBy(F.col("v").alias("highway_type")).agg(F.sum("pairs").alias("n"))
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from kerbstone.schemas import KINDS
 from kerbstone.sources.xml_cutting import FILE_END
+from kerbstone.workspace import shuffle_partitions
 
 _FILE_START = '<?xml version="1.0" encoding="UTF-8"?>\n<osm version="0.6" generator="kerbstone">'
 
 # The characters that XML cannot hold, and those that an attribute holds only as references.
-_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
 
@@ -24,7 +25,7 @@ def write_extract(elements: DataFrame, folder: str, files: int | None = None) ->
     into other files. There is one file per shuffle partition unless `files` says otherwise.
     """
     spark = elements.sparkSession
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = files or shuffle_partitions(spark)
     body = elements.select(
         F.pmod(F.hash("id"), files).alias("file"),
         F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("section"),

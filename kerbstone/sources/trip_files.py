@@ -11,8 +11,10 @@ from kerbstone.functions.parsing import parse_int, parse_utc_time
 from kerbstone.operators.joins import lookup
 from kerbstone.workspace import materialize
 
-# A field and the comma after it, quoted as in RFC 4180 or bare.
-_FIELD = r'((?:"[^"]*")++|[^,]*),'
+# Quoting as in RFC 4180.
+_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# A header field and the comma after it, quoted or bare.
+_HEADER_FIELD = r'(?:(?:"[^"]*")++|[^,]*),'
 
 # The columns of a trip and how to read each. Text needs no conversion.
 _TRIP_COLUMNS = {
@@ -28,37 +30,41 @@ _TRIP_COLUMNS = {
 }
 
 
-def _raw_fields(line: Column) -> Column:
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+def _fields(line: str, width: int) -> Column:
+    """The first `width` fields of a line, unquoted. Empty and missing ones are null.
 
-
-def field_value(raw: Column) -> Column:
-    """The text of a CSV field without its quoting, or null if it is empty."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (raw != '"')
-    unquoted = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '""'), None).when(quoted, unquoted).otherwise(raw)
+    As a generator of one row, the list is computed once and not again in each later filter.
+    """
+    names = [f"field_{place}" for place in range(width)]
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), _CSV_OPTIONS)
+    return F.explode(F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names))))
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: `doc`, `header_no` (its lowest line number) and the column `names`.
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers as `(doc, header_no, names)`, and the non-empty lines as `(doc, line_no, fields)`.
 
-    The result is a written table, so the planner broadcasts it as long as its measured size allows.
+    The headers are a written table, so the planner broadcasts them as long as their measured size allows.
     """
-    first = lines.groupBy("doc").agg(F.min(F.struct("line_no", "line")).alias("header"))
-    names = F.transform(_raw_fields(F.col("header.line")), field_value)
-    return materialize(first.select("doc", F.col("header.line_no").alias("header_no"), names.alias("names")), "headers")
+    first = lines.groupBy("doc").agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("line"))
+    own_width = F.regexp_count(F.concat("line", F.lit(",")), F.lit(_HEADER_FIELD))
+    headers = materialize(first.withColumn("width", own_width), "headers")
+    width = headers.agg(F.max("width")).first()[0] or 1
+    fields = _fields("line", width)
+    return (
+        headers.withColumn("names", fields).select("doc", "header_no", F.slice("names", 1, "width").alias("names")),
+        lines.where(F.col("line") != "").select("doc", "line_no", fields.alias("fields")),
+    )
 
 
-def data_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty lines below the headers: the columns of `headers`, and the still quoted `fields`."""
-    rows = lookup(lines.where(F.col("line") != ""), headers, "doc").where(F.col("line_no") > F.col("header_no"))
-    return rows.select(*headers.columns, _raw_fields(F.col("line")).alias("fields"))
+def below_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Join the two results of `split_lines`, leaving out the header lines themselves."""
+    return lookup(rows, headers, "doc").where(F.col("line_no") > F.col("header_no"))
 
 
 def scan_trips(lines: DataFrame) -> DataFrame:
     """One typed row per trip, repeats included. A missing or unreadable field is null and spoils no other."""
+    headers, rows = split_lines(lines)
     places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in _TRIP_COLUMNS]
-    rows = data_rows(lines, read_headers(lines).select("doc", "header_no", *places))
-    texts = rows.select("doc", *(field_value(F.get("fields", name)).alias(name) for name in _TRIP_COLUMNS))
+    trips = below_headers(rows, headers.select("doc", "header_no", *places))
+    texts = trips.select("doc", *(F.get("fields", name).alias(name) for name in _TRIP_COLUMNS))
     return texts.withColumns({name: parse(F.col(name)) for name, parse in _TRIP_COLUMNS.items() if parse})

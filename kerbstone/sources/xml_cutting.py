@@ -29,26 +29,25 @@ def cut_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
 
     A record runs from its start tag to the next record, to `</osm>` or to the end of the file.
     """
-    inner, sewn = _cut(_blank_out(lines, _checked(kinds), KINDS), KINDS)
+    inner, sewn = _cut(lines, KINDS, wanted=_checked(kinds))
     return _as_records(inner.unionByName(sewn), kinds)
 
 
 def cut_numbered_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Like `cut_records`, with `record_no`: the place among the file's records of all kinds, from 1."""
-    inner, sewn = _cut(lines, KINDS)
+    inner, sewn = _cut(lines, KINDS, wanted=KINDS)
     # The last record of every block is among the sewn ones, and its place is the block's count.
     counts = sewn.groupBy("doc", "block").agg(F.max("place").alias("records"))
     totals = with_running_total(counts, "records", "records_so_far", ["doc"], "block", bucket_bits=ZONE_BITS)
     # Joined apart, the inner pieces stay in the partitions that their blocks already have.
-    pieces = inner.join(totals, ["block", "doc"]).unionByName(sewn.join(totals, ["block", "doc"]))
+    pieces = inner.join(totals, ["block", "doc"], "left").unionByName(sewn.join(totals, ["block", "doc"], "left"))
     record_no = F.col("records_so_far") - F.col("records") + F.col("place")
     return _as_records(pieces, _checked(kinds), record_no.alias("record_no"))
 
 
 def cut_tags(lines: DataFrame) -> DataFrame:
     """One row of `(doc, xml_text)` per `<tag>`, whatever its parent. The text may run on past the tag."""
-    names = ("tag", "nd", "member", *KINDS)
-    inner, sewn = _cut(_blank_out(lines, ["tag"], names), names)
+    inner, sewn = _cut(lines, ("tag", "nd", "member", *KINDS), wanted=["tag"])
     tags = inner.unionByName(sewn).where(F.col("text").startswith("tag"))
     return tags.select("doc", F.concat(F.lit("<"), "text").alias("xml_text"))
 
@@ -59,25 +58,27 @@ def _checked(kinds: Sequence[str]) -> Sequence[str]:
     return kinds
 
 
-def _blank_out(lines: DataFrame, wanted: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _blank_out(lines: DataFrame, wanted: Sequence[str], unwanted: Sequence[str]) -> DataFrame:
     """Keep unwanted elements out of the shuffle: a line that only starts those shrinks to a bare start tag."""
-    unwanted = [name for name in names if name not in wanted]
-    if not unwanted:
-        return lines
     line = F.col("line")
     starts_wanted = functools.reduce(operator.or_, (line.contains(f"<{name}") for name in wanted))
     begins_unwanted = line.rlike(rf"\A[ \t]*<(?:{'|'.join(unwanted)}) ")
     return lines.withColumn("line", F.when(begins_unwanted & ~starts_wanted, f"<{unwanted[0]} ").otherwise(line))
 
 
-def _cut(lines: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _cut(lines: DataFrame, names: Sequence[str], wanted: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Cut at the start tags of `names`: the pieces inside one block, and those sewn across blocks.
 
     Both have `doc`, `block`, `place` (the order within the block, from 1) and `text`, which lacks
-    the opening `<`.
+    the opening `<`. Pieces that are not `wanted` may be mangled or missing.
     """
+    # Both results read one shuffle only while their scans are equal, so no later join may add this filter to one.
+    lines = lines.where(F.isnotnull("doc"))
     name = f"(?:{'|'.join(names)})"
-    start_tag = f"<(?={name}[{_WHITE_SPACE}/>])"
+    blank_lines = ""
+    if unwanted := [other for other in names if other not in wanted]:
+        lines, blank_lines = _blank_out(lines, wanted, unwanted), f"(?:{unwanted[0]} \n<)*"
+    start_tag = f"<{blank_lines}(?={name}[{_WHITE_SPACE}/>])"
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     blocks = lines.groupBy(F.shiftright("line_no", BLOCK_BITS).alias("block"), "doc").agg(
         F.split(F.concat(F.lit("\n"), text), start_tag).alias("pieces")

@@ -4,8 +4,9 @@ The schemas are declared, because inference would turn the value `007` into a nu
 child into a struct instead of a list.
 """
 
+import functools
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from kerbstone import schemas
 from kerbstone.functions.parsing import parse_double, parse_int, parse_iso_time
 from kerbstone.schemas import ELEMENT_COLUMNS, KINDS
+from kerbstone.sources.plain_markup import PLAIN_ELEMENT, PLAIN_TAG, every_attribute, first_attribute
 from kerbstone.sources.xml_cutting import cut_records, cut_tags
 
 _TAG = "_k: string, _v: string"
@@ -26,17 +28,15 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "igno
 # `from_xml` stops reading at the end of the root element. Inside an envelope, whatever else the text
 # holds becomes visible: further elements (`xs_any`) and stray text (`_VALUE`).
 _ENVELOPE = "kerbstone-envelope"
-_ENVELOPE_FIELDS = {
-    **{kind: f"array<struct<{_ELEMENT}>>" for kind in KINDS},
-    "xs_any": "array<string>",
-    "_VALUE": "array<string>",
-    "_corrupt": "string",
-}
+_ENVELOPE_SCHEMA = ", ".join(
+    [
+        *(f"{kind} array<struct<{_ELEMENT}>>" for kind in KINDS),
+        "xs_any array<string>, _VALUE array<string>, _opened string, _corrupt string",
+    ]
+)
 _PROLOG = r"\A\uFEFF?((?:<\?xml\s[^>]*>)?(?:\s*<!DOCTYPE[^>\[]*>)?)"
-
-# Most tags have this form and nothing to decode, so they need no XML parser.
-_PLAIN_VALUE = r'"[^"<&\x00-\x1F\uFFFE\uFFFF]*"'
-_PLAIN_TAG = rf"\A<tag k={_PLAIN_VALUE} v={_PLAIN_VALUE} ?/>"
+# Group 2 is a capital in a name; group 1 passes over values, character references and keywords.
+_CAPITAL_IN_NAME = r"""("[^"<]*"|'[^'<]*'|&#x\w+|<!\[CDATA|<!DOCTYPE[^>]*|<\?\w*)|([A-Z])"""
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -46,16 +46,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     relation. The other new columns are those of the map tables. An attribute that is missing or
     unreadable is null, and a list without entries is empty.
     """
-    text = F.col("xml_text")
-    enveloped = F.concat(F.regexp_replace(text, _PROLOG, f"$1<{_ENVELOPE}>"), F.lit(f"</{_ENVELOPE}>"))
-    envelope_schema = ", ".join(f"{name} {data_type}" for name, data_type in _ENVELOPE_FIELDS.items())
-    roots = F.flatten(F.array_compact(F.array(*KINDS)))
-    alone = (F.size(roots) == 1) & F.isnull("xs_any") & F.isnull("_VALUE") & F.isnull("_corrupt")
-    root_name = F.coalesce(*(F.when(F.isnotnull(kind) & text.contains(f"<{kind}"), kind) for kind in KINDS))
-    parsed = _with_fields_of(records, F.from_xml(enveloped, envelope_schema, _OPTIONS))
-    return parsed.select(
-        *records.columns, F.when(alone, root_name).alias("parsed_kind"), *_typed_fields(F.get(F.coalesce(*KINDS), 0))
-    )
+    return _with_fields_of(records, _envelope()).select(*records.columns, _root_name(), *_typed_fields())
 
 
 def is_parsed() -> Column:
@@ -76,10 +67,11 @@ def scan_elements(lines: DataFrame, kind: str) -> DataFrame:
 def scan_tags(lines: DataFrame, key: str | None = None) -> DataFrame:
     """One row of `(doc, k, v)` per well-formed tag, even under a malformed parent; optionally of one key."""
     tags = cut_tags(lines).where(may_hold_key(key))
-    quoted = F.split("xml_text", '"', 5)
-    plain = F.struct(quoted[1].alias("_k"), quoted[3].alias("_v"), F.lit(None).cast("string").alias("_corrupt"))
-    parsed = F.from_xml("xml_text", f"struct<{_TAG}, _corrupt: string>", _OPTIONS)
-    tags = _with_fields_of(tags, F.when(F.col("xml_text").rlike(_PLAIN_TAG), plain).otherwise(parsed))
+    plain = F.struct(
+        *(first_attribute("xml_text", name).alias(f"_{name}") for name in ("k", "v")), F.lit(None).alias("_corrupt")
+    )
+    parsed = F.from_xml(_for_parser(), f"struct<{_TAG}, _corrupt: string>", _OPTIONS)
+    tags = _with_fields_of(tags, F.when(F.col("xml_text").rlike(PLAIN_TAG), plain).otherwise(parsed))
     tags = tags.where(F.isnull("_corrupt")).select("doc", F.col("_k").alias("k"), F.col("_v").alias("v"))
     return tags if key is None else tags.where(F.col("k") == key)
 
@@ -96,25 +88,56 @@ def _with_fields_of(rows: DataFrame, parsed: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(parsed)))
 
 
-def _typed_fields(element: Column) -> list[Column]:
-    def listed(children: Column, data_type: str) -> Column:
-        return F.coalesce(children.cast(data_type), F.array().cast(data_type))
+def _for_parser() -> Column:
+    """`xml_text`, changed so that Spark's parser is as strict as XML demands.
 
-    def coordinate(text: Column) -> Column:
-        return F.when(text.isin("NaN", "Infinity", "-Infinity"), text.try_cast("double")).otherwise(parse_double(text))
+    It would take `<Tag ID=` for `<tag id=`, so capitals in names are doubled. It would accept two
+    code points that XML forbids, so they are swapped for one that it rejects.
+    """
+    return F.regexp_replace(F.regexp_replace("xml_text", _CAPITAL_IN_NAME, "$1$2$2"), r"[\x{FFFE}\x{FFFF}]", "\x01")
 
-    def typed_member(member: Column) -> Column:
-        return F.struct(member["_type"], parse_int(member["_ref"]), member["_role"])
 
-    return [
-        parse_int(element["_id"]).alias("id"),
-        parse_int(element["_version"]).alias("version"),
-        parse_iso_time(element["_timestamp"]).alias("edited_at"),
-        parse_int(element["_changeset"]).alias("changeset"),
-        parse_int(element["_uid"]).alias("uid"),
-        coordinate(element["_lat"]).alias("lat"),
-        coordinate(element["_lon"]).alias("lon"),
-        listed(F.transform(element["nd"], lambda nd: parse_int(nd["_ref"])), "array<bigint>").alias("node_refs"),
-        listed(F.transform(element["member"], typed_member), schemas.MEMBERS).alias("members"),
-        listed(element["tag"], schemas.TAGS).alias("tags"),
-    ]
+@functools.cache
+def _envelope() -> Column:
+    """What the parser finds in a text that is not plain. For a plain text, all its fields are null."""
+    enveloped = F.concat(F.regexp_replace(_for_parser(), _PROLOG, f'$1<{_ENVELOPE} opened="">'), F.lit(f"</{_ENVELOPE}>"))
+    return F.when(~F.col("xml_text").rlike(PLAIN_ELEMENT), F.from_xml(enveloped, _ENVELOPE_SCHEMA, _OPTIONS))
+
+
+def _plain_or(plain: Column, parsed: Column) -> Column:
+    return F.when(F.expr("_opened IS NULL AND _corrupt IS NULL"), plain).otherwise(parsed)
+
+
+@functools.cache
+def _root_name() -> Column:
+    roots = sum(F.coalesce(F.array_size(kind), F.lit(0)) for kind in KINDS)
+    alone = (roots == 1) & F.expr("xs_any IS NULL AND _VALUE IS NULL AND _corrupt IS NULL")
+    return _plain_or(
+        F.substring_index(F.substring("xml_text", 2, len("relation")), " ", 1),
+        F.when(alone, F.coalesce(*(F.when(F.isnotnull(kind), kind) for kind in KINDS))),
+    ).alias("parsed_kind")
+
+
+@functools.cache
+def _typed_fields() -> tuple[Column, ...]:
+    element = F.get(F.coalesce(*KINDS), 0)
+
+    def attribute(name: str, data_type: str, parse: Callable[[Column], Column]) -> Column:
+        return _plain_or(first_attribute("xml_text", name).try_cast(data_type), parse(element[f"_{name}"]))
+
+    def children(plain: Sequence[str], parsed: Column, data_type: str) -> Column:
+        lists = [every_attribute("xml_text", name) for name in plain]
+        entries = F.arrays_zip(*lists) if len(lists) > 1 else lists[0]
+        return _plain_or(entries.cast(data_type), F.coalesce(parsed, F.array()).cast(data_type))
+
+    refs = F.transform(element["nd"], lambda nd: parse_int(nd["_ref"]))
+    members = F.transform(element["member"], lambda member: member.withField("_ref", parse_int(member["_ref"])))
+    parse_degrees = functools.partial(parse_double, non_finite=True)
+    return (
+        *(attribute(name, "bigint", parse_int).alias(name) for name in ("id", "version", "changeset", "uid")),
+        *(attribute(name, "double", parse_degrees).alias(name) for name in ("lat", "lon")),
+        attribute("timestamp", "timestamp_ltz", parse_iso_time).alias("edited_at"),
+        children(["<nd.ref"], refs, "array<bigint>").alias("node_refs"),
+        children(["type", "ref(?<!<nd.ref)", "role"], members, schemas.MEMBERS).alias("members"),
+        children(["k", "v"], element["tag"], schemas.TAGS).alias("tags"),
+    )

@@ -58,6 +58,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit the jobs of independent steps together, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:

@@ -7,7 +7,7 @@ from xml.sax.saxutils import quoteattr
 from tests.support import text_lines
 
 STREETS = ["Storgata"] * 9 + ["storgata", " Storgata", "Stor  gata", "Storgatan", "Stoorgata", "Torget", "Tørget", ""]
-STREETS += ["Åsen", "Åsen", "Øvre vei", "Øvre vei", 'The "A & B" <way>', "a\tb\nc", "🚲gata", " ", None]
+STREETS += ["Åsen", "A\u030Asen", "Øvre\u00A0vei", "Øvre vei", 'The "A & B" <way>', "a\tb\nc", "🚲gata", " ", None]
 TAG_VALUES = {
     "addr:street": STREETS,
     "name": STREETS,

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import itertools
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -127,7 +128,8 @@ def assert_same_rows(actual, expected):
     def loosely(value):
         return pytest.approx(value, rel=1e-7, abs=1e-8, nan_ok=True) if isinstance(value, float) else value
 
-    assert in_order(actual) == [tuple(map(loosely, row)) for row in in_order(expected)]
+    for found, wanted in itertools.zip_longest(in_order(actual), in_order(expected)):
+        assert found == (wanted and tuple(map(loosely, wanted))), f"found {found}, expected {wanted}"
 
 
 def written_text(folder):

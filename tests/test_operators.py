@@ -25,7 +25,7 @@ def test_splitting_on_single_spaces(spark):
 
 
 def test_splitting_on_white_space(spark):
-    expected = {"": [], " \t": [], "\fa \r\nb\t": ["a", "b"], "a b\x0bc": ["a b\x0bc"]}
+    expected = {"": [], " \t": [], "\fa \r\nb\t": ["a", "b"], "a\u00A0b\x0bc": ["a\u00A0b\x0bc"]}
     assert evaluated(spark, tokenize_whitespace, expected) == expected
 
 

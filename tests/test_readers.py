@@ -45,6 +45,12 @@ AWKWARD_RECORDS = [
     '<way><x><nd ref="1"/><tag k="a"/></x><nd ref="2"><nd ref="3"/></nd></way>',
     '<way><tag k="a"></way></tag>',
     '<Node id="1"/>',
+    '<node ID="1" Version="2">&#xE5;<Tag k="a"/><tag K="A" v="B"/><ND ref="1"/></node>',
+    '<node id="1" version="2" uid="3" version="2"/>',
+    '<node id="1" user="a version=" uid="3"/>',
+    '<node id="1" user="a &amp; b"><tag k="v" v="k"/><tag k="\uffff" v=""/></node>',
+    '<way id="-1" visible="true" version=""><member type="" ref="2" role=""/><nd ref="-3" /></way>',
+    '<way id="1"><nd ref="1"/></node>',
     '<osm><node id="1"/></osm>',
     '<node id="9223372036854775807" version="9223372036854775808"/>',
 ]
@@ -113,7 +119,8 @@ def test_ways_agree_with_sparks_own_reader_on_a_sound_file(spark, mini_files):
 
 def test_exactly_the_well_formed_elements_are_parsed(spark, tmp_path):
     rng = random.Random(3)
-    texts = AWKWARD_RECORDS + [mutated(rng, xml_element(rng)) for _ in range(3000)]
+    plain = [text.replace('"', quote) for _, text in records_of(mini_city.EXTRACT) for quote in "\"'"]
+    texts = AWKWARD_RECORDS + [mutated(rng, text) for text in plain * 200 + [xml_element(rng) for _ in range(3000)]]
     roots = {number: root_of(text) for number, text in enumerate(texts)}
     expected = {
         number: (

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from kerbstone.operators import shortest_paths
+from kerbstone.operators import region_search, shortest_paths
 from kerbstone.plans.network import cycling_rules, queries, routes
 from kerbstone.sources.tables import Tables
 from tests.support import (
@@ -97,14 +97,16 @@ class PlainMap:
 @pytest.fixture(scope="module")
 def small_cells():
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(shortest_paths, "ARCS_PER_CELL", 120)
+        patch.setattr(shortest_paths, "ARCS_PER_CELL", 60)
+        patch.setattr(shortest_paths, "CELLS_PER_REGION", 2)
+        patch.setattr(region_search, "_SLOTS_AT_ONCE", 200)
         patch.setattr(shortest_paths, "SEARCHES_PER_TASK", 8)
         yield
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "town_dir"])
 def network(request, spark):
-    """The tables and their graph, and from plain Python the trips, the stations' nodes and their searches."""
+    """The tables and their segments, and from plain Python the trips, the stations' nodes and their searches."""
     if request.param == "town_dir":
         request.getfixturevalue("small_cells")
     tables = Tables(spark, request.getfixturevalue(request.param))
@@ -115,29 +117,29 @@ def network(request, spark):
     homes = plain.snapped(neighbours)
     searches = {station: dijkstra(ref, neighbours.get) for station, ref in homes.items()}
     rides = [(a, b, n, *searches.get(a, {}).get(homes.get(b), (None, ()))) for (a, b), n in plain.trips.items()]
-    return tables, routes.road_graph(tables.ways, tables.nodes), searches, rides
+    return tables, routes.road_segments(tables.ways, tables.nodes), searches, rides
 
 
 def test_route_lengths(network):
-    tables, graph, _, rides = network
-    assert_same_rows(routes.station_route_lengths(tables.trips, tables.stations, graph), [ride[:4] for ride in rides])
+    tables, segments, _, rides = network
+    assert_same_rows(routes.station_route_lengths(tables.trips, tables.stations, segments), [ride[:4] for ride in rides])
 
 
 def test_trip_loads(network):
-    tables, graph, _, rides = network
+    tables, segments, _, rides = network
     loads = Counter()
     for _, _, trips, _, path in rides:
         for step in itertools.pairwise(path):
             loads[min(step), max(step)] += trips
     expected = [(*segment, trips) for segment, trips in loads.items()]
-    assert_same_rows(routes.trip_load_on_roads(tables.trips, tables.stations, graph), expected)
+    assert_same_rows(routes.trip_load_on_roads(tables.trips, tables.stations, segments), expected)
 
 
 def test_catchments(network):
-    tables, graph, searches, _ = network
+    tables, segments, searches, _ = network
     offers = sorted((distance, station, ref) for station, found in searches.items() for ref, (distance, _) in found.items())
     nearest = {ref: (ref, station, distance) for distance, station, ref in reversed(offers) if distance <= 1000}
-    assert_same_rows(routes.station_catchments(tables.stations, graph), list(nearest.values()))
+    assert_same_rows(routes.station_catchments(tables.stations, segments), list(nearest.values()))
 
 
 def test_legal_routes_equal_a_search_over_turns(spark, town_dir, small_cells):

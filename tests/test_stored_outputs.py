@@ -97,7 +97,7 @@ def test_a_whole_map_survives_being_written_as_xml(spark, tables, tmp_path):
 
 def test_odd_numbers_survive_and_only_forbidden_characters_are_dropped(spark, tmp_path):
     positions = [(1e-9, -0.0000841), (math.nan, math.inf), (1e30, 0.1 + 0.2), (0.0, 1e-7)]
-    nodes = frame(spark, "map_nodes", [node(ref, *position, "a= \x00\r\n\x85￿&#9; ") for ref, position in enumerate(positions)])
+    nodes = frame(spark, "map_nodes", [node(ref, *position, "a= \x00\r\n\x85\uFFFF&#9; ") for ref, position in enumerate(positions)])
     write_extract(all_elements(nodes, frame(spark, "map_ways", [])), str(tmp_path / "xml"))
     found = scan_elements(read_lines(spark, str(tmp_path / "xml")), "node").select("id", "lat", "lon", "tags.v")
     assert_same_rows(found, [(ref, *position, [" \r\n\x85&#9; "]) for ref, position in enumerate(positions)])
