@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup
+from kerbstone.workspace import spread_out
 
 # Up to this length a text is signed by its deletions, which tell even very similar texts apart. Their
 # number grows with a power of the length, so longer texts are signed by a few segments instead.
@@ -21,7 +22,8 @@ def heaviest_neighbour(texts: DataFrame, text: str, weight: str) -> DataFrame:
     slot = F.col("slot")
     before = F.shiftright(slot, 1)
     rest = F.overlay(text, F.lit(""), before + 1, slot % 2)
-    patterns = texts.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))).select(
+    slots = spread_out(texts, F.xxhash64(text)).withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    patterns = slots.select(
         text,
         weight,
         before.alias("before"),
@@ -30,7 +32,7 @@ def heaviest_neighbour(texts: DataFrame, text: str, weight: str) -> DataFrame:
     candidate = F.struct((-F.col(weight)).alias("lightness"), F.col(text).alias("text"))
     heaviest = patterns.groupBy("before", "rest").agg(F.min(candidate).alias("best"))
     return (
-        lookup(patterns, heaviest, ["before", "rest"])
+        lookup(patterns, _never_broadcast(heaviest), ["before", "rest"])
         .groupBy(text)
         .agg(F.min("best")["text"].alias("neighbour"), (-F.min("best")["lightness"]).alias("neighbour_weight"))
     )
@@ -38,20 +40,24 @@ def heaviest_neighbour(texts: DataFrame, text: str, weight: str) -> DataFrame:
 
 def pairs_within_edits(left: DataFrame, left_text: str, right: DataFrame, right_text: str, limit: int) -> DataFrame:
     """The distinct rows of both sides whose texts are at most `limit` edits apart, with `edit_distance`."""
-    probes = left.withColumn("_signature", F.explode(_signatures(F.col(left_text), limit, slack=limit)))
-    index = right.withColumn("_signature", F.explode(_signatures(F.col(right_text), limit, slack=0)))
-    candidates = lookup(index, probes, "_signature").drop("_signature")
+    probes, index = _signed(left, left_text, limit, slack=limit), _signed(right, right_text, limit, slack=0)
+    candidates = lookup(index, _never_broadcast(probes), "_signature").drop("_signature")
     measured = candidates.withColumn("edit_distance", F.levenshtein(left_text, right_text, limit))
     return measured.where(F.col("edit_distance") >= 0).distinct()
 
 
-def _signatures(text: Column, limit: int, slack: int) -> Column:
-    """Texts near the boundary get both kinds, so that close texts always have one kind in common."""
-    length = F.length(text)
-    kinds = F.array(
-        F.when(length <= _SHORT + limit, _deletions(text, limit)), F.when(length > _SHORT, _segments(text, limit, slack))
-    )
-    return F.flatten(F.array_compact(kinds))
+def _never_broadcast(signed: DataFrame) -> DataFrame:
+    """The planner does not count the rows that a generator adds, and would take these for a hundredth of their size."""
+    return signed.hint("merge")
+
+
+def _signed(rows: DataFrame, name: str, limit: int, slack: int) -> DataFrame:
+    """One row per `_signature`. Texts near the boundary get both kinds, so close texts always have a kind in common."""
+    text, length = F.col(name), F.length(name)
+    deletions = F.when(length <= _SHORT + limit, _deletions(text, limit))
+    segments = F.when(length > _SHORT, _segments(text, limit, slack))
+    signatures = F.flatten(F.array_compact(F.array(deletions, segments)))
+    return spread_out(rows, F.xxhash64(name)).withColumn("_signature", F.explode(signatures))
 
 
 def _deletions(text: Column, limit: int) -> Column:

@@ -20,7 +20,7 @@ from kerbstone.functions.geo import z_order
 from kerbstone.operators import region_search
 from kerbstone.operators.elements import first_per_key, union_all
 from kerbstone.operators.joins import lookup
-from kerbstone.workspace import materialize, read_folders, scratch_path, shuffle_partitions, write_table
+from kerbstone.workspace import materialize, read_folders, scratch_path, spread_out, write_table
 
 ARCS_PER_CELL = 2**14
 CELLS_PER_REGION = 9
@@ -33,11 +33,16 @@ _LABEL = ("search", "vertex", "distance_m", "origin", "radius_m", "legs")
 
 @dataclass(frozen=True)
 class RoadGraph:
-    """Stored `arcs` with their `cell`, the `homes` (cells) of each vertex, and the cells of the `regions`."""
+    """A graph as stored tables.
+
+    They are the `arcs` with their cell, the `homes` (cells) of each vertex, the cells of the
+    `regions`, and the regions' `exits`, which is None if no region has one.
+    """
 
     arcs: DataFrame
     homes: DataFrame
     regions: DataFrame
+    exits: DataFrame | None
     directed: bool
 
     @classmethod
@@ -48,8 +53,10 @@ class RoadGraph:
         arcs = materialize(along_curve.withColumn("cell", cell).drop("z"), "arcs")
         ends = arcs.select(F.explode(F.array("tail", "head")).alias("vertex"), "cell")
         homes = ends.groupBy("vertex").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-        homes = materialize(homes.withColumn("is_shared", F.size("cells") > 1), "homes")
-        return cls(arcs, homes, materialize(_regions(homes), "regions"), directed)
+        homes = materialize(homes, "homes")
+        regions = materialize(_regions(homes), "regions")
+        exits = materialize(_exits(homes, regions), "exits")
+        return cls(arcs, homes, regions, None if exits.isEmpty() else exits, directed)
 
     def reversed(self) -> "RoadGraph":
         """The graph with every arc turned the other way."""
@@ -59,12 +66,6 @@ class RoadGraph:
         """`(region, tail, head, length_m)`."""
         return self.arcs.join(self.regions, "cell").select("region", "tail", "head", "length_m")
 
-    def exits(self) -> DataFrame:
-        """`(region, vertex, beyond)`, where `beyond` are the cells outside the region in which the vertex occurs."""
-        shared = self.homes.where("is_shared").withColumn("cell", F.explode("cells")).join(self.regions, "cell")
-        exits = shared.select("region", "vertex", F.array_except("cells", "region_cells").alias("beyond"))
-        return exits.where(F.size("beyond") > 0)
-
 
 def _regions(homes: DataFrame) -> DataFrame:
     """`(region, region_cells, cell)`: each cell with those it shares most vertices with. Exits lead to the rest."""
@@ -79,6 +80,13 @@ def _regions(homes: DataFrame) -> DataFrame:
     return borders.groupBy("region").agg(members.alias("region_cells")).withColumn("cell", F.explode("region_cells"))
 
 
+def _exits(homes: DataFrame, regions: DataFrame) -> DataFrame:
+    """`(region, vertex, beyond)`, where `beyond` are the cells outside the region in which the vertex occurs."""
+    shared = homes.where(F.size("cells") > 1).withColumn("cell", F.explode("cells")).join(regions, "cell")
+    exits = shared.select("region", "vertex", F.array_except("cells", "region_cells").alias("beyond"))
+    return exits.where(F.size("beyond") > 0)
+
+
 def nearest_origins(graph: RoadGraph, origins: DataFrame, radius_m: float) -> DataFrame:
     """`(vertex, origin, distance_m)` for every vertex within `radius_m` of one of the `origins`.
 
@@ -142,8 +150,9 @@ def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> Data
     distance. A label with a null vertex says that the search met its radius.
     """
     spark, folder = seeds.sparkSession, scratch_path(seeds.sparkSession, "reached")
-    exits = graph.exits()
-    regions = union_all(graph.region_arcs(), exits.select("region", F.col("vertex").alias("tail")))
+    regions = graph.region_arcs()
+    if graph.exits is not None:
+        regions = union_all(regions, graph.exits.select("region", F.col("vertex").alias("tail")))
     advance = partial(region_search.advance, directed=graph.directed, everywhere=goals is None)
 
     first_requests = materialize(_first_requests(graph, seeds, goals), "requests")
@@ -152,7 +161,9 @@ def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> Data
         passes.append(f"{folder}/{len(passes)}")
         reports = _in_batches(regions, requests, "search", advance, "reached bigint, reached_m double")
         labels = write_table(_as_labels(reports), passes[-1])
-        known = materialize(_improved(known, lookup(labels, exits, ["vertex", "region"])), "exit-labels")
+        if graph.exits is None:
+            return labels
+        known = materialize(_improved(known, lookup(labels, graph.exits, ["vertex", "region"])), "exit-labels")
         if known.where("is_new").isEmpty():
             return read_folders(spark, passes, labels.schema)
         entering = known.where("is_new").select(F.explode("beyond").alias("region"), *_LABEL)
@@ -190,8 +201,7 @@ def _in_batches(regions: DataFrame, requests: DataFrame, search: str, task: Call
     batches = searches.select("region", F.ceil(F.col("searches") / SEARCHES_PER_TASK).alias("batch"))
     copies = regions.join(batches, "region").withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batch") - 1)))
     shares = lookup(requests, batches, "region").withColumn("batch", F.pmod(F.xxhash64(search), "batch"))
-    # The work is in the searching, not the bytes, so adaptive execution must not merge these partitions.
-    tasks, group = shuffle_partitions(regions.sparkSession), ("region", "batch")
-    groups = copies.repartition(tasks, *group).groupBy(*group).cogroup(shares.repartition(tasks, *group).groupBy(*group))
+    group = ("region", "batch")
+    groups = spread_out(copies, *group).groupBy(*group).cogroup(spread_out(shares, *group).groupBy(*group))
     schema = f"{shares.schema.toNullable().toDDL()}, {added_columns}"
     return groups.applyInArrow(lambda arcs, rows: task(arcs, rows), schema).drop("batch")

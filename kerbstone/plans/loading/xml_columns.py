@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.parsing import parse_int
 from kerbstone.functions.xml_paths import attributes_at
 from kerbstone.sources.xml_parsing import is_parsed, parse_records
-from kerbstone.workspace import materialize
+from kerbstone.workspace import materialize, on_all_cores
 
 USUAL_FIELDS = {
     "id": "/*/@id",
@@ -24,7 +24,7 @@ def parse_and_report(records: DataFrame, skipped_folder: str) -> DataFrame:
 
     The `record_id` and `xml_text` of all other rows are written as Parquet to the new `skipped_folder`.
     """
-    parsed = parse_records(records).withColumn("xml_text", F.when(~is_parsed(), F.col("xml_text")))
+    parsed = parse_records(on_all_cores(records)).withColumn("xml_text", F.when(~is_parsed(), F.col("xml_text")))
     parsed = materialize(parsed, "parsed-records")
     parsed.where(~is_parsed()).select("record_id", "xml_text").write.parquet(skipped_folder)
     return parsed.where(is_parsed()).drop("xml_text").withColumnRenamed("parsed_kind", "kind")
@@ -35,7 +35,7 @@ def extract_fields(records: DataFrame, paths: Mapping[str, str] = USUAL_FIELDS)
 
     The root may have any name. Malformed texts give no rows.
     """
-    fields = records.select(
+    fields = on_all_cores(records).select(
         "record_id", F.posexplode(attributes_at("xml_text", list(paths.values()))).alias("path_no", "matches")
     )
     return fields.select("record_id", "path_no", F.posexplode("matches").alias("pos", "text_value")).select(

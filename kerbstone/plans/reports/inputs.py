@@ -10,7 +10,7 @@ from kerbstone.operators.elements import filter_tags
 from kerbstone.sources.lines import read_lines
 from kerbstone.sources.trip_files import scan_trips
 from kerbstone.sources.xml_cutting import cut_records
-from kerbstone.sources.xml_parsing import is_parsed, may_hold_key, parse_records, scan_tags
+from kerbstone.sources.xml_parsing import is_parsed, parse_records, scan_tags
 from kerbstone.workspace import materialize
 
 
@@ -32,7 +32,7 @@ class ReportInputs:
 
     def records(self, kind: str, key: str | None = None) -> DataFrame:
         """The records of `kind`, malformed ones included. Those without a tag keyed `key` may be left out."""
-        parsed = parse_records(cut_records(self.lines, [kind]).where(may_hold_key(key)))
+        parsed = parse_records(cut_records(self.lines, [kind], key))
         malformed_text = F.when(~is_parsed(), F.col("xml_text")).alias("malformed_text")
         return parsed.select("doc", "parsed_kind", "id", "version", "node_refs", "tags", malformed_text)
 

@@ -63,8 +63,8 @@ class KeyedTable:
         return self._overlaid(whole, changes)
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose keys are in `wanted`. If that is a small stored table, nothing is shuffled."""
-        return self.read(before).join(wanted, list(self.keys), "left_semi")
+        """The rows whose keys are in `wanted`. While that is small, the table is scanned but not shuffled."""
+        return self.read(before).join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Make `rows` the whole table. A commit whose number is taken is ignored, so replays are harmless."""

@@ -8,6 +8,7 @@ No task ever holds a file, lines may come in any order, and a malformed element
 
 import functools
 import operator
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +25,14 @@ _WHITE_SPACE = " \t\r\n"
 FILE_END = "</osm>"
 
 
-def cut_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def cut_records(lines: DataFrame, kinds: Sequence[str] = KINDS, key: str | None = None) -> DataFrame:
     """One row of `(doc, kind, xml_text)` per node, way or relation of `kinds`, well-formed or not.
 
     A record runs from its start tag to the next record, to `</osm>` or to the end of the file.
+    With `key`, records that cannot have such a tag are left out, which saves parsing them.
     """
     inner, sewn = _cut(lines, KINDS, wanted=_checked(kinds))
-    return _as_records(inner.unionByName(sewn), kinds)
+    return _as_records(inner.unionByName(sewn).where(_may_hold(key)), kinds)
 
 
 def cut_numbered_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -45,10 +47,10 @@ def cut_numbered_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> Data
     return _as_records(pieces, _checked(kinds), record_no.alias("record_no"))
 
 
-def cut_tags(lines: DataFrame) -> DataFrame:
-    """One row of `(doc, xml_text)` per `<tag>`, whatever its parent. The text may run on past the tag."""
+def cut_tags(lines: DataFrame, key: str | None = None) -> DataFrame:
+    """Like `cut_records`, one `(doc, xml_text)` per `<tag>` under any parent. The text may run on past the tag."""
     inner, sewn = _cut(lines, ("tag", "nd", "member", *KINDS), wanted=["tag"])
-    tags = inner.unionByName(sewn).where(F.col("text").startswith("tag"))
+    tags = inner.unionByName(sewn).where(F.col("text").startswith("tag") & _may_hold(key))
     return tags.select("doc", F.concat(F.lit("<"), "text").alias("xml_text"))
 
 
@@ -58,6 +60,13 @@ def _checked(kinds: Sequence[str]) -> Sequence[str]:
     return kinds
 
 
+def _may_hold(key: str | None) -> Column:
+    """False only for a piece that cannot contain `key`, not even spelt with character references."""
+    if key is None or not re.fullmatch(r"[\w:.-]+", key):
+        return F.lit(True)
+    return F.col("text").contains(key) | F.col("text").contains("&#")
+
+
 def _blank_out(lines: DataFrame, wanted: Sequence[str], unwanted: Sequence[str]) -> DataFrame:
     """Keep unwanted elements out of the shuffle: a line that only starts those shrinks to a bare start tag."""
     line = F.col("line")

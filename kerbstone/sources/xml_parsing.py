@@ -5,7 +5,6 @@ child into a struct instead of a list.
 """
 
 import functools
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +65,7 @@ def scan_elements(lines: DataFrame, kind: str) -> DataFrame:
 
 def scan_tags(lines: DataFrame, key: str | None = None) -> DataFrame:
     """One row of `(doc, k, v)` per well-formed tag, even under a malformed parent; optionally of one key."""
-    tags = cut_tags(lines).where(may_hold_key(key))
+    tags = cut_tags(lines, key)
     plain = F.struct(
         *(first_attribute("xml_text", name).alias(f"_{name}") for name in ("k", "v")), F.lit(None).alias("_corrupt")
     )
@@ -76,13 +75,6 @@ def scan_tags(lines: DataFrame, key: str | None = None) -> DataFrame:
     return tags if key is None else tags.where(F.col("k") == key)
 
 
-def may_hold_key(key: str | None) -> Column:
-    """A cheap test that is false only if `xml_text` cannot have a tag with `key`, to save parsing it."""
-    if key is None or not re.fullmatch(r"[\w:.-]+", key):
-        return F.lit(True)
-    return F.col("xml_text").contains(key) | F.col("xml_text").contains("&#")
-
-
 def _with_fields_of(rows: DataFrame, parsed: Column) -> DataFrame:
     """Add the fields of a costly struct. As a generator it is evaluated once, not again in each later filter."""
     return rows.select("*", F.inline(F.array(parsed)))

@@ -1,0 +1,21 @@
+"""Removing repeated messages from a feed."""
+
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(feed: DataFrame, *keys: str) -> DataFrame:
+    """The first row with each value of `keys`, however long after it a copy arrives.
+
+    On a stream Spark shuffles every copy before it drops any, so a storm of redeliveries would land
+    in one task. Each task therefore first drops the copies within every Arrow batch that it reads.
+    """
+    return feed.mapInArrow(partial(_thinned, keys=list(keys)), feed.schema).dropDuplicates(list(keys))
+
+
+def _thinned(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())

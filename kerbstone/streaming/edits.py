@@ -11,6 +11,7 @@ from kerbstone.functions.times import micros, period_number
 from kerbstone.operators.aggregates import count_by, total
 from kerbstone.operators.edits import ELEMENT_KEY, is_deletion, superseding, winning_edits
 from kerbstone.operators.elements import all_elements, current_rows, union_all
+from kerbstone.streaming.deduplication import first_deliveries
 from kerbstone.streaming.job import UpsertJob
 
 
@@ -33,7 +34,7 @@ class LatestElements(UpsertJob):
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         # Counting first sightings, instead of keeping a set of versions, gives every element a state of fixed size.
-        sightings = feed.select(*ELEMENT_KEY, "version").distinct()
+        sightings = first_deliveries(feed.select(*ELEMENT_KEY, "version"), *ELEMENT_KEY, "version")
         states = feed.select(*ELEMENT_KEY, F.struct("version", "edit_id", is_deletion().alias("deleted"), "tags").alias("edit"))
         return (
             union_all(states, sightings)
@@ -103,7 +104,8 @@ class EditSessions(UpsertJob):
         return self._sessions.read()
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        edits = feed.select("edit_id", "uid", "edited_at", "change_type").dropna(subset="uid").dropDuplicates(["edit_id"])
+        signed = feed.select("edit_id", "uid", "edited_at", "change_type").dropna(subset="uid")
+        edits = first_deliveries(signed, "edit_id")
         return edits.groupBy("uid", period_number("edited_at", self._gap).alias("slot")).agg(
             F.min("edited_at").alias("session_start"),
             F.max("edited_at").alias("session_end"),

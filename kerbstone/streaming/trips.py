@@ -9,13 +9,10 @@ from kerbstone.functions.times import DAY, micros, utc_date, utc_hour_start
 from kerbstone.operators.aggregates import collapse_by_key, total
 from kerbstone.operators.elements import current_rows, union_all
 from kerbstone.operators.ordering import ranked_top_k
+from kerbstone.streaming.deduplication import first_deliveries
 from kerbstone.streaming.job import FeedJob, UpsertJob
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["trip_id"])
-
-
 class TripIngest(FeedJob):
     """Stores every trip once: valid ones in a table divided by `trip_date`, the others in a quarantine.
 
@@ -46,7 +43,7 @@ class TripIngest(FeedJob):
         )
         # The quarantine is small and is not divided further.
         trip_date = F.when(F.col("status") == "ok", utc_date("started_at"))
-        judged = _first_deliveries(feed).withColumn("status", status).withColumn("trip_date", trip_date)
+        judged = first_deliveries(feed, "trip_id").withColumn("status", status).withColumn("trip_date", trip_date)
         return judged.writeStream.format("parquet").partitionBy("status", "trip_date").option("path", f"{self.folder}/trips")
 
 
@@ -66,7 +63,7 @@ class TopStartPlaces(UpsertJob):
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         starts = feed.select("trip_id", F.col("start_station_name").alias("place")).dropna()
-        return _first_deliveries(starts).groupBy("place").agg(F.count("*").alias("trip_count"))
+        return first_deliveries(starts, "trip_id").groupBy("place").agg(F.count("*").alias("trip_count"))
 
     def _store(self, changes: DataFrame, number: int) -> None:
         # Counts only grow, so the new leaders are among the old ones and the places that just changed.
@@ -99,7 +96,7 @@ class HourlyDepartures(UpsertJob):
         )
         in_time, duration = ~F.col("is_late"), F.col("duration")
         return (
-            _first_deliveries(starts)
+            first_deliveries(starts, "trip_id")
             .groupBy("station_id", "hour_start")
             .agg(
                 F.count_if(in_time).alias("departures"),

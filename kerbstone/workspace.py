@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbstone.filesystem import make_temporary_folder
@@ -63,6 +63,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle `rows` by `keys` into all partitions, ahead of work that is heavy for their size.
+
+    Spark sizes tasks by bytes, and would leave a compact input to a few of them.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a `scan` that has fewer splits than the cluster has cores. A larger one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit the jobs of independent steps together, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
