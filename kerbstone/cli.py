@@ -1,8 +1,7 @@
 """Run Spark jobs over street-map extracts and bike-share trips."""
 
-import argparse
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -18,6 +17,7 @@ from kerbstone.plans.upkeep.export import export_ways
 from kerbstone.plans.upkeep.merge import merge_extracts
 from kerbstone.plans.upkeep.stored_map import StoredMap
 from kerbstone.plans.upkeep.tiles import split_into_tiles
+from kerbstone.schemas import KINDS
 from kerbstone.session import build_session
 from kerbstone.sources.lines import read_lines
 from kerbstone.sources.tables import Tables
@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(build_session(f"kerbstone {args.command}", args.master, dict(args.conf)), args)
+        args.run(build_session(f"kerbstone {args.command}", args.master, dict(args.conf or ())), args)
     except Exception:
         log.exception("%s failed", args.command)
         return 1
@@ -80,9 +80,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Write map tables that hold each element once, at its latest version."""
-    tables = Tables(spark, args.tables)
-    merge_extracts(tables.nodes, tables.ways, tables.relations, args.output)
+    """Write a data folder whose map tables hold each element once, at its latest version."""
+    if args.store:
+        sources = [ExtractWarehouse(spark, args.store).table(f"{kind}s") for kind in KINDS]
+    else:
+        sources = [Tables(spark, args.tables).read(f"map_{kind}s") for kind in KINDS]
+    merge_extracts(*sources, args.output)
 
 
 def _apply_edits(spark: SparkSession, args: Namespace) -> None:
@@ -133,51 +136,63 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _command(commands, name: str, run: Callable, *paths: str, summary: str | None = None) -> ArgumentParser:
+    """Add a command that requires `paths`. Its help is the docstring of `run` unless a `summary` is given."""
+    summary = summary or run.__doc__
+    command = commands.add_parser(name, help=summary, description=summary, formatter_class=RawDescriptionHelpFormatter)
+    command.set_defaults(run=run)
+    for path in paths:
+        _path_option(command, path, required=True)
+    command.add_argument("--master", metavar="URL", help="the cluster address, unless spark-submit gives it")
+    command.add_argument("--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    return command
+
+
+def _path_option(command, name: str, required: bool = False) -> None:
+    command.add_argument(f"--{name}", required=required, metavar="PATH", help=_PATH_HELP[name])
+
+
+def _tag_key_option(command: ArgumentParser) -> None:
+    command.add_argument("--tag-key", metavar="KEY", help="match station names only against tags with this key")
+
+
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="kerbstone", description=__doc__)
+    parser, queries = ArgumentParser(prog="kerbstone", description=__doc__), all_queries()
     parser.set_defaults(trips=None, output=None, tag_key=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    queries = all_queries()
-
-    def command(name: str, run: Callable, *paths: str, summary: str | None = None, **options) -> ArgumentParser:
-        added = commands.add_parser(name, help=summary or run.__doc__, description=summary or run.__doc__, **options)
-        added.set_defaults(run=run)
-        for path in paths:
-            added.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATH_HELP[path])
-        added.add_argument("--master", metavar="URL", help="the cluster address, unless spark-submit gives it")
-        added.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
-        return added
-
-    def add_tag_key(added: ArgumentParser) -> None:
-        added.add_argument("--tag-key", metavar="KEY", help="match station names only against tags with this key")
 
     for name, report in REPORTS.items():
+        command = _command(commands, name, _report, "extracts", summary=queries[name].__doc__)
+        if report.text:
+            _path_option(command, "output", required=True)
         if report.reads_trips:
-            add_tag_key(command(name, _report, "extracts", "trips", summary=queries[name].__doc__))
-        else:
-            command(name, _report, "extracts", *(["output"] if report.text else []), summary=queries[name].__doc__)
-
-    reports = command("reports", _reports, "extracts", "store")
-    reports.add_argument("--trips", metavar="PATH", help=_PATH_HELP["trips"])
-    reports.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS), metavar="REPORT", help="default: all")
-    add_tag_key(reports)
-
-    command("ingest", _ingest, "extracts", "store")
-    command("merge", _merge, "tables", "output")
-    command("apply_edits", _apply_edits, "tables", "store")
-    command("tiles", _tiles, "tables", "output")
-    command("rank_highways", _rank_highways, "tables", "output")
-
-    export = command("export", _export, "tables", "output")
+            _path_option(command, "trips", required=True)
+            _tag_key_option(command)
+
+    reports = _command(commands, "reports", _reports, "extracts", "store")
+    reports.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS), metavar="REPORT")
+    _path_option(reports, "trips")
+    _tag_key_option(reports)
+
+    _command(commands, "ingest", _ingest, "extracts", "store")
+    source = _command(commands, "merge", _merge, "output").add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", metavar="PATH", help="the folder that `ingest` loads into")
+    _path_option(source, "tables")
+
+    _command(commands, "apply_edits", _apply_edits, "tables", "store")
+    _command(commands, "tiles", _tiles, "tables", "output")
+    _command(commands, "rank_highways", _rank_highways, "tables", "output")
+
+    export = _command(commands, "export", _export, "tables", "output")
     export.add_argument("--key", default=HIGHWAY, help="default: %(default)s")
     export.add_argument("--values", nargs="+", metavar="VALUE", help="default: any value")
 
-    stream = command("stream", _stream, "tables", "store")
+    stream = _command(commands, "stream", _stream, "tables", "store")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
 
-    listing = "\n".join(f"  {name:32}{query.__doc__}" for name, query in queries.items())
-    query = command("query", _query, "tables", epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = _command(commands, "query", _query, "tables")
     query.add_argument("name", choices=queries, metavar="name")
-    query.add_argument("--output", metavar="PATH", help=_PATH_HELP["output"])
+    query.epilog = "\n".join(["queries:", *(f"  {name:32}{found.__doc__}" for name, found in queries.items())])
+    _path_option(query, "output")
     return parser

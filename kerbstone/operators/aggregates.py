@@ -38,3 +38,8 @@ def collapse_by_key(rows: DataFrame, key: str, value: str) -> DataFrame:
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of `value`, which is 0 rather than null if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def totals(*columns: str) -> list[Column]:
+    """Aggregates: the `total` of each column, under its own name."""
+    return [total(name).alias(name) for name in columns]

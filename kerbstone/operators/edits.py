@@ -16,7 +16,8 @@ def is_deletion() -> Column:
 def winning_edits(edits: DataFrame, *columns: Column | str) -> DataFrame:
     """Each node's and way's edit with the highest `version`, then the highest `edit_id`, with `columns`."""
     order = [F.desc("version"), F.desc("edit_id")]
-    return first_per_key(edits.where(F.col("kind").isin("node", "way")), ELEMENT_KEY, order, "version", "edit_id", *columns)
+    relevant = edits.where(F.col("kind").isin("node", "way"))
+    return first_per_key(relevant, ELEMENT_KEY, order, "version", "edit_id", *columns)
 
 
 def superseding(winners: DataFrame, stored: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Cubes, unlike cells of latitude and longitude, need no special case at the poles
 All inputs must be located.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,18 +23,19 @@ def _cube(side_m: float) -> list[Column]:
     return [F.floor(coordinate * (EARTH_RADIUS_M / side_m)) for coordinate in on_unit_sphere]
 
 
-def points_within(sites: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+def points_within(sites: DataFrame, points: DataFrame, radius_m: float, alike: Sequence[str] = ()) -> DataFrame:
     """One row per site and point at most `radius_m` apart: the columns of both and `distance_m`.
 
-    Both sides have `lat` and `lon`; the result keeps those of the site. Every site is copied to
-    the 27 cubes around it, so `sites` should be the smaller side.
+    Both sides have `lat` and `lon`; the result keeps those of the site. A pair must also be equal in
+    the `alike` columns. Every site is copied to the 27 cubes around it, so `sites` should be the
+    smaller side.
     """
     cube = dict(zip(_AXES, _cube(radius_m), strict=True))
     probes = sites.withColumns(cube)
     for axis in _AXES:
         probes = probes.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     placed = points.withColumns(cube).withColumnsRenamed({"lat": "_lat", "lon": "_lon"})
-    pairs = lookup(placed, probes, _AXES).withColumn("distance_m", distance_m("lat", "lon", "_lat", "_lon"))
+    pairs = lookup(placed, probes, [*_AXES, *alike]).withColumn("distance_m", distance_m("lat", "lon", "_lat", "_lon"))
     return pairs.where(F.col("distance_m") <= radius_m).drop(*_AXES, "_lat", "_lon")
 
 

@@ -165,5 +165,6 @@ def trace(arcs: pa.Table, all_legs: pa.Table, directed: bool) -> pa.Table:
         # Each leg's list of links starts with the -1 at which its walk ended; that one passes no vertex.
         links = _lists(steps[::-1])
         passed = region.passed.take(pc.if_else(pc.less(links.values, 0), None, links.values))
-        traced.append(legs.append_column("path", pa.ListArray.from_arrays(passed.offsets.take(links.offsets), passed.values)))
+        paths = pa.ListArray.from_arrays(passed.offsets.take(links.offsets), passed.values)
+        traced.append(legs.append_column("path", paths))
     return pa.concat_tables(traced)

@@ -111,7 +111,8 @@ def shortest_routes(graph: RoadGraph, pairs: DataFrame) -> DataFrame:
     while not outcomes or not pending.isEmpty():
         outcomes.append(materialize(_attempt(graph, pending, backward=len(outcomes) % 2 == 1), "routes"))
         further = (F.greatest("searched_m", F.lit(1.0)) * RADIUS_GROWTH).alias("radius_m")
-        pending = outcomes[-1].where("distance_m IS NULL AND searched_m IS NOT NULL").select("source", "target", further)
+        undecided = outcomes[-1].where("distance_m IS NULL AND searched_m IS NOT NULL")
+        pending = undecided.select("source", "target", further)
     return union_all(*outcomes).dropna(subset="distance_m").drop("searched_m")
 
 
@@ -171,7 +172,7 @@ def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> Data
 
 
 def _first_requests(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> DataFrame:
-    """A seed starts in the region around its own cell. A goal, which has no distance, is made known to all that hold it."""
+    """A seed goes to the region around its own cell, and a goal, which has no distance, to all that hold it."""
     start = {"region": F.get("cells", 0), "distance_m": F.lit(0.0), "legs": F.array().cast(_LEGS)}
     requests = seeds.join(graph.homes, "vertex").withColumns(start)
     if goals is not None:
@@ -182,8 +183,15 @@ def _first_requests(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None)
 
 def _as_labels(reports: DataFrame) -> DataFrame:
     leg = F.struct("region", "vertex", "reached", F.col("reached_m") - F.col("distance_m"))
-    moved = {"vertex": F.col("reached"), "distance_m": F.col("reached_m"), "legs": F.concat("legs", F.array(leg).cast(_LEGS))}
-    return reports.withColumns(moved).select("region", *_LABEL)
+    return reports.select(
+        "region",
+        "search",
+        F.col("reached").alias("vertex"),
+        F.col("reached_m").alias("distance_m"),
+        "origin",
+        "radius_m",
+        F.concat("legs", F.array(leg).cast(_LEGS)).alias("legs"),
+    )
 
 
 def _improved(known: DataFrame | None, leaving: DataFrame) -> DataFrame:
@@ -191,7 +199,9 @@ def _improved(known: DataFrame | None, leaving: DataFrame) -> DataFrame:
     labels = leaving.withColumn("is_new", F.lit(True))
     if known is not None:
         moving = lookup(known, leaving.select("search").distinct(), "search", "left_semi")
-        labels = union_all(labels, moving.select("vertex", "search", "distance_m", "origin", F.lit(False).alias("is_new")))
+        labels = union_all(
+            labels, moving.select("vertex", "search", "distance_m", "origin", F.lit(False).alias("is_new"))
+        )
     return first_per_key(labels, ["vertex", "search"], ["distance_m", "origin", "is_new", "legs"])
 
 

@@ -194,7 +194,8 @@ def split_on_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the space-separated tokens of each extract, and the empty ones among them."""
     lines = Tables(spark, data_dir).extract_lines
     tokens = lines.select("doc", F.explode(text.split_on_space(F.col("line"))).alias("token"))
-    return tokens.groupBy("doc").agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == "").alias("empty_tokens"))
+    empty_tokens = F.count_if(F.col("token") == "").alias("empty_tokens")
+    return tokens.groupBy("doc").agg(F.count("*").alias("tokens"), empty_tokens)
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def match_station_names(trips: DataFrame, elements: DataFrame, max_edits: int =
     return lookup(names, best, "folded", "left").select("station_name", "best.street", "best.edit_distance")
 
 
-def nearest_road_to_station(stations: DataFrame, ways: DataFrame, nodes: DataFrame, radius_m: float = 1000) -> DataFrame:
+def nearest_road_to_station(
+    stations: DataFrame, ways: DataFrame, nodes: DataFrame, radius_m: float = 1000
+) -> DataFrame:
     """For each station, the nearest highway node in reach: `node_id`, `distance_m`, `way_id` and `street`, or nulls.
 
     Of several highways through that node, the one with the smallest id is named.
@@ -48,7 +50,8 @@ def nearest_road_to_station(stations: DataFrame, ways: DataFrame, nodes: DataFra
     road_nodes = materialize(located_nodes(nodes).join(first_ways, "node_id"), "road-nodes")
     nearest = nearest_point(stations.where(is_located()), road_nodes, radius_m)
     named = lookup(nearest, highways.select("way_id", "street"), "way_id")
-    return lookup(stations, named, ["lat", "lon"], "left").select("station_id", "node_id", "distance_m", "way_id", "street")
+    placed = lookup(stations, named, ["lat", "lon"], "left")
+    return placed.select("station_id", "node_id", "distance_m", "way_id", "street")
 
 
 def station_surroundings(stations: DataFrame, trips: DataFrame, nodes: DataFrame, radius_m: float = 300) -> DataFrame:

@@ -1,6 +1,10 @@
 -- uses: single_trips
 WITH flows AS (
-    SELECT start_station_id, end_station_id, count(*) AS trips, median(duration) FILTER (duration > 0) AS median_duration
+    SELECT
+        start_station_id,
+        end_station_id,
+        count(*) AS trips,
+        median(duration) FILTER (duration > 0) AS median_duration
     FROM single_trips
     WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
     GROUP BY ALL

@@ -8,7 +8,8 @@ WITH periods AS (
             *,
             row_number() OVER (PARTITION BY start_station_id ORDER BY started_at, trip_id) AS place,
             row_number() OVER (
-                PARTITION BY start_station_id, start_station_name, start_station_description ORDER BY started_at, trip_id
+                PARTITION BY start_station_id, start_station_name, start_station_description
+                ORDER BY started_at, trip_id
             ) AS place_in_label
         FROM single_trips
         WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL AND start_station_name IS NOT NULL

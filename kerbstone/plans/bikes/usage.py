@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.times import utc_date, utc_hour
+from kerbstone.operators.aggregates import totals
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.ordering import sorted_slices
 from kerbstone.operators.trips import STATION_PAIR, distinct_trips
@@ -74,7 +75,7 @@ def _chained(spans: DataFrame, keys: list[str], order: str) -> DataFrame:
     return (
         spans.withColumn("need", F.sum(loss).over(so_far) - loss + F.col("bikes_needed"))
         .groupBy(*keys)
-        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"), F.max("need").alias("bikes_needed"))
+        .agg(*totals("departures", "arrivals"), F.max("need").alias("bikes_needed"))
     )
 
 
@@ -96,7 +97,8 @@ def station_name_history(trips: DataFrame) -> DataFrame:
     runs = _runs_in_slices(sorted_slices(departures, "station_id", "started_at", "trip_id"))
     return (
         runs.join(_slice_seams(runs), ["station_id", "slice"])
-        .groupBy("station_id", (F.col("run_no") + F.col("periods_before")).alias("period_no"), "station_name", "description")
+        .withColumn("period_no", F.col("periods_before") + F.col("run_no"))
+        .groupBy("station_id", "period_no", "station_name", "description")
         .agg(
             F.sum("trips").alias("trips"),
             F.min("valid_from").alias("valid_from"),
@@ -112,10 +114,9 @@ def _label() -> Column:
 def _runs_in_slices(departures: DataFrame) -> DataFrame:
     in_slice = Window.partitionBy("station_id", "slice").orderBy("place")
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = departures.withColumns(
-        {"starts_run": ~_label().eqNullSafe(F.lag(_label()).over(in_slice)), "end": F.max("place").over(whole_slice) + 1}
-    ).where("starts_run")
-    return firsts.select(
+    starts_run = ~_label().eqNullSafe(F.lag(_label()).over(in_slice))
+    marked = departures.withColumns({"starts_run": starts_run, "end": F.max("place").over(whole_slice) + 1})
+    return marked.where("starts_run").select(
         "station_id",
         "slice",
         "station_name",

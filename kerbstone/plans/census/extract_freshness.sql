@@ -7,7 +7,14 @@ SELECT
     count(DISTINCT uid) AS editors,
     count(DISTINCT changeset) AS changesets
 FROM (
-    SELECT DISTINCT doc, kind, id, version, uid, changeset, year(make_timestamp(epoch_us(edited_at)))::INTEGER AS edit_year
+    SELECT DISTINCT
+        doc,
+        kind,
+        id,
+        version,
+        uid,
+        changeset,
+        year(make_timestamp(epoch_us(edited_at)))::INTEGER AS edit_year
     FROM element_rows
     WHERE edited_at IS NOT NULL
 )

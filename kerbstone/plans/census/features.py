@@ -19,7 +19,7 @@ from kerbstone.functions.tags import (
     length_of,
     values_of,
 )
-from kerbstone.operators.aggregates import count_by, total
+from kerbstone.operators.aggregates import count_by, totals
 from kerbstone.operators.elements import current_where, distinct_node_refs, nodes_with_tag, union_all, ways_with_key
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.ordering import number_rows, ranked_top_k
@@ -41,7 +41,9 @@ def buildings_by_type(elements: DataFrame) -> DataFrame:
         nodes=distinct_ref_count(),
     )
     return buildings.groupBy("kind", "building_type").agg(
-        F.count("*").alias("buildings"), F.count_if("has_street").alias("with_street"), F.avg("nodes").alias("avg_nodes")
+        F.count("*").alias("buildings"),
+        F.count_if("has_street").alias("with_street"),
+        F.avg("nodes").alias("avg_nodes"),
     )
 
 
@@ -82,7 +84,7 @@ def lift_gate_node_ways_by_type(
             F.count_distinct("id").alias("gated_ways"), F.count_distinct("node_id").alias("gates")
         ),
     )
-    return parts.groupBy("highway_type").agg(*(total(name).alias(name) for name in ("ways", "gated_ways", "gates")))
+    return parts.groupBy("highway_type").agg(*totals("ways", "gated_ways", "gates"))
 
 
 def street_profile(elements: DataFrame, ways: DataFrame, nodes: DataFrame, trips: DataFrame) -> DataFrame:
@@ -102,5 +104,5 @@ def street_profile(elements: DataFrame, ways: DataFrame, nodes: DataFrame, trips
         humps.select("street", one.alias("humps")),
         count_trips(trips, "start_station_name").withColumnRenamed("start_station_name", "street"),
     )
-    profile = parts.dropna(subset="street").groupBy("street").agg(*(total(name).alias(name) for name in parts.columns[1:]))
-    return profile.where("addresses + highways > 0")
+    profile = parts.groupBy("street").agg(*totals("addresses", "buildings", "highways", "humps", "trips"))
+    return profile.where("street IS NOT NULL AND addresses + highways > 0")

@@ -18,8 +18,9 @@ def most_updated_objects(elements: DataFrame) -> DataFrame:
     `overall` marks those that no element of any extract exceeds.
     """
     tops = materialize(elements.groupBy("doc").agg(F.max("version").alias("version")), "top-versions")
-    winners = lookup(elements, tops, ["doc", "version"]).select("doc", "kind", "id", "version", joined_tags().alias("tags"))
-    return winners.distinct().withColumn("overall", F.col("version") == tops.agg(F.max("version")).scalar())
+    at_top = lookup(elements, tops, ["doc", "version"])
+    winners = at_top.select("doc", "kind", "id", "version", joined_tags().alias("tags")).distinct()
+    return winners.withColumn("overall", F.col("version") == tops.agg(F.max("version")).scalar())
 
 
 def extract_freshness(elements: DataFrame) -> DataFrame:
@@ -45,6 +46,28 @@ def extract_freshness(elements: DataFrame) -> DataFrame:
     )
 
 
+def edit_wars(edits: DataFrame) -> DataFrame:
+    """`(kind, id, versions, reverts, editors)` of the elements that edits took back to an earlier state.
+
+    A state is whether the element exists, its position or references, and its tags in any order. A
+    revert is a change to a state that a lower version in the feed already had.
+    """
+    content = F.struct("lat", "lon", "node_refs", F.sort_array("tags").alias("tags"))
+    state = F.struct(F.when(~is_deletion(), content)).alias("state")
+    versions = first_per_key(edits, [*ELEMENT_KEY, "version"], [F.desc("edit_id")], state, "uid")
+    arrivals = F.count_if(~F.equal_null("state", "previous.state"))
+    return (
+        with_previous(versions, ELEMENT_KEY, "version", "state")
+        .groupBy("kind", "id")
+        .agg(
+            F.count("*").alias("versions"),
+            (arrivals - F.count_distinct("state")).alias("reverts"),
+            F.count_distinct("uid").alias("editors"),
+        )
+        .where("reverts > 0")
+    )
+
+
 def tag_change_history(elements: DataFrame, edits: DataFrame) -> DataFrame:
     """One row per key that a version of a node or way `added`, `removed` or `changed`, with `old_v` and `new_v`.
 

@@ -64,3 +64,8 @@ def tag_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which tags each update of an element added, removed or changed."""
     tables = Tables(spark, data_dir)
     return history.tag_change_history(tables.elements, tables.edits)
+
+
+def edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the elements whose many updates only go back and forth."""
+    return history.edit_wars(Tables(spark, data_dir).edits)

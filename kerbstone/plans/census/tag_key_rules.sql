@@ -2,7 +2,9 @@
 WITH items AS (SELECT DISTINCT kind, id, k FROM current_tags WHERE k IS NOT NULL),
 tagged AS (SELECT count(DISTINCT (kind, id)) AS n FROM items),
 singles AS (SELECT k, count(*) AS n FROM items GROUP BY k),
-pairs AS (SELECT a.k AS x, b.k AS y, count(*) AS n FROM items a JOIN items b USING (kind, id) WHERE a.k != b.k GROUP BY ALL),
+pairs AS (
+    SELECT a.k AS x, b.k AS y, count(*) AS n FROM items a JOIN items b USING (kind, id) WHERE a.k != b.k GROUP BY ALL
+),
 triples AS (
     SELECT a.k AS x, b.k AS y, c.k AS z, count(*) AS n
     FROM items a JOIN items b USING (kind, id) JOIN items c USING (kind, id)

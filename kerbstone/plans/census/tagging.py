@@ -79,9 +79,14 @@ def _frequent_key_sets(baskets: DataFrame, min_count: int, max_size: int) -> Dat
     singles = baskets.withColumn("key", F.explode("basket")).withColumn("keys", F.array("key"))
     levels = [frequent(singles)]
     # Without their rare keys, most baskets become equal.
-    trimmed = lookup(singles, levels[0], "keys").groupBy("basket", "n").agg(F.sort_array(F.collect_list("key")).alias("rest"))
-    candidates = trimmed.groupBy("rest").agg(F.sum("n").alias("n"), F.array().cast("array<string>").alias("keys"))
-    candidates = _extended(candidates)
+    trimmed = (
+        lookup(singles, levels[0], "keys")
+        .groupBy("basket", "n")
+        .agg(F.sort_array(F.collect_list("key")).alias("rest"))
+        .groupBy("rest")
+        .agg(F.sum("n").alias("n"))
+    )
+    candidates = _extended(trimmed.withColumn("keys", F.array().cast("array<string>")))
     while len(levels) < max_size:
         candidates = _extended(lookup(candidates, levels[-1], "keys"))
         levels.append(frequent(candidates))

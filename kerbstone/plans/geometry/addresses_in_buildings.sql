@@ -8,4 +8,7 @@ inside AS (
     GROUP BY ALL
     HAVING count(*) % 2 = 1
 )
-SELECT node_id, count(way_id) AS buildings, min(way_id) AS way_id FROM addresses LEFT JOIN inside USING (node_id) GROUP BY node_id
+SELECT node_id, count(way_id) AS buildings, min(way_id) AS way_id
+FROM addresses
+LEFT JOIN inside USING (node_id)
+GROUP BY node_id

@@ -34,10 +34,12 @@ def building_footprints(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 def addresses_in_buildings(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     """For each located address node, the number of `buildings` around it and the smallest `way_id` among them."""
     # Copies of an outline and addresses on one spot are tested once, so neither multiplies the other.
+    copies = building_rings(ways, nodes).groupBy("points")
     addresses, outlines = materialize_all(
         addresses=located_nodes(nodes, is_address=has_key(STREET)).where("is_address"),
-        outlines=building_rings(ways, nodes).groupBy("points").agg(F.count("*").alias("n"), F.min("way_id").alias("id")),
+        outlines=copies.agg(F.count("*").alias("copies"), F.min("way_id").alias("way_id")),
     )
     hits = positions_in_rings(addresses.select("lat", "lon").distinct(), outlines)
-    spots = hits.groupBy("lat", "lon").agg(F.sum("n").alias("buildings"), F.min("id").alias("way_id"))
-    return lookup(addresses, spots, ["lat", "lon"], "left").select("node_id", "buildings", "way_id").fillna(0, "buildings")
+    spots = hits.groupBy("lat", "lon").agg(F.sum("copies").alias("buildings"), F.min("way_id").alias("way_id"))
+    placed = lookup(addresses, spots, ["lat", "lon"], "left")
+    return placed.select("node_id", F.zeroifnull("buildings").alias("buildings"), "way_id")

@@ -37,11 +37,12 @@ def multipolygon_areas(relations: DataFrame, ways: DataFrame, nodes: DataFrame)
     )
     is_outer, area, ring_count = F.col("role").eqNullSafe("outer"), sum_of(F.col("areas")), length_of("areas")
     is_valid = F.bool_or(is_outer) & F.bool_and(F.isnotnull("areas"))
+    without_holes = F.sum(F.when(is_outer, area).otherwise(-area))
     return roles.groupBy("relation_id").agg(
         is_valid.alias("is_valid"),
         F.when(is_valid, total(F.when(is_outer, ring_count))).alias("outer_rings"),
         F.when(is_valid, total(F.when(~is_outer, ring_count))).alias("inner_rings"),
-        F.when(is_valid, square_metres(F.sum(F.when(is_outer, area).otherwise(-area)), F.min("south"))).alias("area_m2"),
+        F.when(is_valid, square_metres(without_holes, F.min("south"))).alias("area_m2"),
     )
 
 

@@ -24,6 +24,12 @@ def road_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.road_graph_edges(tables.ways, tables.nodes)
 
 
+def route_relation_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each bus line and cycle route, and count its gaps and missing ways."""
+    tables = Tables(spark, data_dir)
+    return roads.route_relation_lengths(tables.relations, tables.ways, tables.nodes)
+
+
 def building_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the area, perimeter and centre of every closed building outline."""
     tables = Tables(spark, data_dir)

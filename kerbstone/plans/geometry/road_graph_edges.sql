@@ -1,11 +1,12 @@
--- uses: road_segments
+-- uses: way_segments
 WITH marked AS (
     SELECT
         *,
         lag(pos) OVER (PARTITION BY way_id ORDER BY pos) IS DISTINCT FROM pos - 1 OR node_id IN (
             SELECT node_id FROM way_stops WHERE is_highway GROUP BY node_id HAVING count(node_id) > 1
         ) AS starts_edge
-    FROM road_segments
+    FROM way_segments
+    WHERE is_highway
 )
 SELECT
     way_id, min(pos) AS start_pos, max(pos) + 1 AS end_pos,

@@ -1,4 +1,4 @@
--- uses: road_segments, hump_nodes
+-- uses: way_segments, hump_nodes
 SELECT
     highway_type,
     count(id) AS ways,
@@ -7,7 +7,7 @@ SELECT
     1000 * count(DISTINCT node_id) / nullif(sum(length_m), 0) AS humps_per_km
 FROM (
     SELECT highway_type, id FROM current_ways WHERE is_highway
-    UNION ALL BY NAME SELECT highway_type, length_m FROM road_segments
+    UNION ALL BY NAME SELECT highway_type, length_m FROM way_segments WHERE is_highway
     UNION ALL BY NAME SELECT highway_type, node_id FROM way_stops JOIN hump_nodes USING (node_id) WHERE is_highway
 )
 GROUP BY highway_type

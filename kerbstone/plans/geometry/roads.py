@@ -1,15 +1,17 @@
-"""The geometry of ways and highways."""
+"""The geometry of ways, highways and signposted routes."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.geo import is_located
-from kerbstone.functions.tags import HIGHWAY, HUMP, first_value, has_tag, length_of
+from kerbstone.functions.tags import HIGHWAY, HUMP, NAME, Tag, first_value, has_tag, length_of
 from kerbstone.operators.aggregates import count_by, total
-from kerbstone.operators.elements import current_rows, explode_node_refs, located_nodes, ways_with_key
+from kerbstone.operators.elements import current_rows, current_where, explode_node_refs, located_nodes, ways_with_key
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.outlines import along_way, resolve_refs, with_next_segment
 
+ROUTE = Tag("type", "route")
+
 
 def resolve_way_nodes(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """`(way_id, pos, node_id, lat, lon, tag_count)` per reference. A null or dangling one leaves a gap in `pos`."""
@@ -25,7 +27,9 @@ def road_length_by_type(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     highways = ways_with_key(ways, HIGHWAY, highway_type=first_value(HIGHWAY))
     refs = highways.select("way_id", "highway_type", F.posexplode_outer("node_refs").alias("pos", "node_id"))
-    targets = current_rows(nodes, F.when(is_located(), F.col("lat")).alias("lat"), "lon", has_tag(HUMP).alias("is_hump"))
+    # A hump counts even if it is not located; without a latitude, it just ends no segment.
+    usable_lat = F.when(is_located(), F.col("lat")).alias("lat")
+    targets = current_rows(nodes, usable_lat, "lon", has_tag(HUMP).alias("is_hump"))
     entries = with_next_segment(lookup(refs, targets.withColumnRenamed("id", "node_id"), "node_id", "left"))
     types = entries.groupBy("highway_type").agg(
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("ways"),
@@ -57,3 +61,33 @@ def road_graph_edges(ways: DataFrame, nodes: DataFrame) -> DataFrame:
             F.sum("length_m").alias("length_m"),
         )
     )
+
+
+def route_relation_lengths(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each bus line, cycle route or other route relation: its `route` type, `name`, `length_m` and soundness.
+
+    `ways` counts its way members, repeats included, and `missing_ways` those not on the map. A gap
+    lies between two consecutive ways that both exist but share no node.
+    """
+    way_ids = F.filter("members", lambda member: member["kind"] == "way")["ref"]
+    routes = current_where(relations, has_tag(ROUTE), route=first_value("route"), name=first_value(NAME), ways=way_ids)
+    route = ("relation_id", "route", "name")
+    members = routes.withColumnRenamed("id", "relation_id").select(*route, F.posexplode_outer("ways"))
+    members = members.withColumnRenamed("col", "way_id")
+
+    all_ways = current_rows(ways, "node_refs").withColumnRenamed("id", "way_id")
+    used = all_ways.join(members.select("way_id").distinct(), "way_id")
+    segments = with_next_segment(resolve_refs(used, located_nodes(nodes)))
+    measured = used.join(segments.groupBy("way_id").agg(F.sum("length_m").alias("length_m")), "way_id", "left")
+    refs_before = F.lag("node_refs").over(Window.partitionBy("relation_id").orderBy("pos"))
+    return (
+        lookup(members, measured, "way_id", "left")
+        .withColumn("shared_nodes", F.array_size(F.array_compact(F.array_intersect("node_refs", refs_before))))
+        .groupBy(*route)
+        .agg(
+            F.count("pos").alias("ways"),
+            (F.count("pos") - F.count("node_refs")).alias("missing_ways"),
+            F.count_if(F.col("shared_nodes") == 0).alias("gaps"),
+            total("length_m").alias("length_m"),
+        )
+    )

@@ -57,6 +57,8 @@ class ExtractWarehouse:
         rejected_text = F.when(reason.isNotNull(), F.col("xml_text"))
         parsed = parse_records(cut_records(lines)).withColumns({"reason": reason, "xml_text": rejected_text})
         records = materialize(parsed, "records")
+        if records.isEmpty():
+            return
         shares = {
             **{f"{kind}s": elements_of(records.where(F.isnull("reason")), kind) for kind in schemas.KINDS},
             "quarantine": records.where(F.isnotnull("reason")).select("doc", "kind", "reason", "xml_text"),

@@ -111,11 +111,11 @@ def cluster_station_usage(trips: DataFrame, clusters: int = 3, min_trips: int =
     Each station gets its `trips`, its `peak_hour`, its `cluster_id` and its `distance` from that
     cluster's mean profile. The best of a few starts is kept, since one can settle badly.
     """
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "departures")))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "departures"))).alias("by_hour")
     stations = (
         _departures_per(trips, "hour", utc_hour("started_at"))
         .groupBy("station_id")
-        .agg(F.sum("departures").alias("trips"), best_by("hour", "departures").alias("peak_hour"), by_hour.alias("by_hour"))
+        .agg(F.sum("departures").alias("trips"), best_by("hour", "departures").alias("peak_hour"), by_hour)
         .where(F.col("trips") >= min_trips)
     )
     shares = F.transform(_hours_of_day(), lambda hour: F.zeroifnull(F.try_element_at("by_hour", hour)) / F.col("trips"))
@@ -133,6 +133,7 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    attempts = (KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(_CLUSTERING_ATTEMPTS))
-    models = side_by_side(profiles.sparkSession, *(partial(attempt.fit, vectors) for attempt in attempts))
+    k_means = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id")
+    attempts = (partial(k_means.fit, vectors, {k_means.seed: seed}) for seed in range(_CLUSTERING_ATTEMPTS))
+    models = side_by_side(profiles.sparkSession, *attempts)
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

@@ -70,9 +70,8 @@ def predict_speed_limit(ways: DataFrame, nodes: DataFrame, training_end: datetim
     humps = lookup(distinct_node_refs(highways, "way_id"), nodes_with_tag(nodes, HUMP), "node_id")
     examples = highways.join(count_by(humps, "way_id", "humps"), "way_id", "left")
     predictions = _classify(examples, ["humps", "lanes"], (F.col("edited_at") < training_end) & F.isnotnull("label"))
-    return predictions.select(
-        "way_id", F.col("label").cast("int").alias("tagged_speed"), F.col("predicted").cast("int").alias("predicted_speed")
-    )
+    speeds = predictions.withColumns({name: F.col(name).cast("int") for name in ("label", "predicted")})
+    return speeds.toDF("way_id", "tagged_speed", "predicted_speed")
 
 
 def _tag_words(hidden_key: str) -> Column:
@@ -101,7 +100,8 @@ def _classify(examples: DataFrame, measures: Sequence[str], is_training: Column)
         return examples.where("NOT is_training").select("way_id", "label", only_choice.alias("predicted"))
 
     vectorizer = CountVectorizerModel.from_vocabulary(words or [""], inputCol="words", outputCol="tags")
-    encoded = VectorAssembler(inputCols=["tags", *measures], outputCol="features").transform(vectorizer.transform(examples))
+    assembler = VectorAssembler(inputCols=["tags", *measures], outputCol="features")
+    encoded = assembler.transform(vectorizer.transform(examples))
     indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class_no")
     forest = RandomForestClassifier(
         labelCol="class_no", numTrees=16, maxDepth=9, minInstancesPerNode=2, featureSubsetStrategy="0.5", seed=1

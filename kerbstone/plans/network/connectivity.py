@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.rings import distinct_ref_count
 from kerbstone.functions.tags import HIGHWAY, HUMP, LIFT_GATE, NAME, first_value, values_of
-from kerbstone.operators.aggregates import count_by, total
+from kerbstone.operators.aggregates import count_by, totals
 from kerbstone.operators.components import connected_components, edges_by_shared_key, with_component
 from kerbstone.operators.elements import distinct_node_refs, explode_node_refs, nodes_with_tag, union_all, ways_with_key
 from kerbstone.operators.joins import lookup
@@ -42,11 +42,12 @@ def connected_streets(ways: DataFrame, nodes: DataFrame) -> DataFrame:
         streets.select("street_id", "street", F.lit(1).alias("ways")),
         lookup(stops, humps, "node_id", "left").withColumn("node_count", F.lit(1)),
     )
-    counts = (total(name).alias(name) for name in ("ways", "node_count", "hump_count"))
-    return parts.groupBy("street_id", "street").agg(*counts)
+    return parts.groupBy("street_id", "street").agg(*totals("ways", "node_count", "hump_count"))
 
 
-def roads_behind_lift_gates(ways: DataFrame, nodes: DataFrame, main_types: Sequence[str] = MAIN_ROAD_TYPES) -> DataFrame:
+def roads_behind_lift_gates(
+    ways: DataFrame, nodes: DataFrame, main_types: Sequence[str] = MAIN_ROAD_TYPES
+) -> DataFrame:
     """`(way_id, nodes_behind, node_count)` of the highways with nodes that main roads reach only through a lift gate.
 
     With the gates taken out, the network falls into areas. An area is behind gates if it has no main

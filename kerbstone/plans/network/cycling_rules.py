@@ -8,7 +8,17 @@ from kerbstone.operators.elements import current_where
 
 # Values of the access keys that let the public ride through, and those that do not.
 PERMITTING = ("yes", "designated", "permissive", "official", "destination")
-FORBIDDING = ("no", "private", "dismount", "use_sidepath", "customers", "delivery", "permit", "agricultural", "forestry")
+FORBIDDING = (
+    "no",
+    "private",
+    "dismount",
+    "use_sidepath",
+    "customers",
+    "delivery",
+    "permit",
+    "agricultural",
+    "forestry",
+)
 
 # Highway types that are closed to bicycles unless a `bicycle` tag opens them.
 CLOSED_HIGHWAYS = (
@@ -56,7 +66,8 @@ def _is(key: str, *values: str) -> Column:
 
 def _access(*keys: str) -> Column:
     """What the first of `keys` with a known value says, or null."""
-    return F.coalesce(*(F.when(_value(key).isin(*PERMITTING), True).when(_value(key).isin(*FORBIDDING), False) for key in keys))
+    verdicts = (F.when(value.isin(*PERMITTING, *FORBIDDING), value.isin(*PERMITTING)) for value in map(_value, keys))
+    return F.coalesce(*verdicts)
 
 
 def may_pass() -> Column:

@@ -13,7 +13,8 @@ from kerbstone.plans.network import cycling_rules
 from kerbstone.plans.network.routes import ridden_pairs, snap_stations
 from kerbstone.workspace import materialize, materialize_all, side_by_side
 
-_ARC = ("way_id", "tail", "head")
+_ARC = "struct<allowed boolean, tail bigint, lat double, lon double, head bigint, next_lat double, next_lon double>"
+_ARC_KEY = ["way_id", "tail", "head"]
 
 
 def legal_bike_routes(
@@ -24,7 +25,9 @@ def legal_bike_routes(
     A station stands at the nearest node that a cyclist may use. `status` is `ok`, `off_network` if a
     station is unknown or too far from such a node, or `no_legal_route`.
     """
-    arcs, restrictions = materialize_all(arcs=_legal_arcs(ways, nodes), rules=cycling_rules.turn_restrictions(relations))
+    arcs, restrictions = materialize_all(
+        arcs=_legal_arcs(ways, nodes), restrictions=cycling_rules.turn_restrictions(relations).distinct()
+    )
     approaches = _restricted_approaches(arcs, restrictions)
     graph, pairs = side_by_side(
         trips.sparkSession,
@@ -43,8 +46,7 @@ def _legal_arcs(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     open_nodes = located_nodes(nodes, is_open=cycling_rules.may_pass()).where("is_open")
     entries = resolve_refs(highways.where("is_open"), open_nodes, "forward", "backward")
     here, there = ("node_id", "lat", "lon"), ("next_node", "next_lat", "next_lon")
-    arc = "struct<allowed: boolean, tail: bigint, lat: double, lon: double, head: bigint, next_lat: double, next_lon: double>"
-    both_ways = F.array(F.struct("forward", *here, *there).cast(arc), F.struct("backward", *there, *here).cast(arc))
+    both_ways = F.array(F.struct("forward", *here, *there).cast(_ARC), F.struct("backward", *there, *here).cast(_ARC))
     segments = with_next_segment(entries).where("node_id != next_node")
     return segments.select("way_id", "length_m", F.inline(both_ways)).where("allowed").drop("allowed")
 
@@ -52,18 +54,18 @@ def _legal_arcs(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 def _restricted_approaches(arcs: DataFrame, restrictions: DataFrame) -> DataFrame:
     """The arcs that run into a junction under a restriction, each with a `vertex` id that no node has."""
     entrances = restrictions.select(F.col("from_way").alias("way_id"), F.col("via").alias("head")).distinct()
-    approaches = lookup(arcs, entrances, ["way_id", "head"]).select(*_ARC).distinct()
+    approaches = lookup(arcs, entrances, ["way_id", "head"]).select(_ARC_KEY).distinct()
     lowest_node = arcs.agg(F.min(F.least("tail", "head"))).scalar()
     return materialize(approaches.withColumn("vertex", lowest_node - 1 - F.monotonically_increasing_id()), "approaches")
 
 
 def _without_forbidden_turns(arcs: DataFrame, approaches: DataFrame, restrictions: DataFrame) -> DataFrame:
     """Lead each restricted approach to its own copy of the junction, from which only the allowed arcs leave."""
-    redirected = arcs.join(approaches, list(_ARC), "left").select(
+    redirected = arcs.join(approaches, _ARC_KEY, "left").select(
         "*", F.coalesce("vertex", "head").alias("onward"), F.col("tail").alias("via")
     )
     exits = redirected.select("via", "way_id", "head", "onward", "length_m", "lat", "lon")
-    rules = lookup(restrictions.distinct(), approaches.toDF("from_way", "came_from", "via", "vertex"), ["from_way", "via"])
+    rules = lookup(restrictions, approaches.toDF("from_way", "came_from", "via", "vertex"), ["from_way", "via"])
 
     # Where a restriction leads back into the way it came from, only the kind of turn tells the two exits apart.
     turns_back = F.col("head") == F.col("came_from")
@@ -91,8 +93,8 @@ def _best_routes(graph: RoadGraph, pairs: DataFrame, stand_ins: DataFrame) -> Da
     best = first_per_key(routes, ["source", "destination"], ["distance_m", "target"], "distance_m", "legs")
 
     route = ("source", "destination", "distance_m")
-    legs = with_paths(graph, best.select(*route, F.posexplode("legs").alias("leg_no", "leg")).select(*route, "leg_no", "leg.*"))
-    steps = legs.select(*route, "leg_no", F.posexplode_outer("path").alias("pos", "vertex"))
+    legs = best.select(*route, F.posexplode("legs").alias("leg_no", "leg")).select(*route, "leg_no", "leg.*")
+    steps = with_paths(graph, legs).select(*route, "leg_no", F.posexplode_outer("path").alias("pos", "vertex"))
     stop = F.struct("leg_no", "pos", F.coalesce("node_id", "vertex").alias("node_id"))
     return (
         lookup(steps, stand_ins, "vertex", "left")

@@ -17,7 +17,7 @@ from kerbstone.operators.trips import trips_between_stations
 from kerbstone.workspace import materialize
 
 # A group with more links than this is not given to one task.
-MAX_LINKS_PER_TASK = 500_000
+MAX_LINKS_PER_TASK = 2_000_000
 # Iteration ends when no weight changes by more than this share.
 TOLERANCE = 1e-10
 _STEPS_PER_TABLE = 6

@@ -32,5 +32,6 @@ def _extended(contents: DataFrame, through: DataFrame) -> DataFrame:
     bridges = through.select(
         F.col("relation_id").alias("outer_id"), F.col("member_id").alias("relation_id"), F.col("depth").alias("above")
     )
-    inherited = lookup(contents, bridges, "relation_id").select("outer_id", "kind", "member_id", F.expr("above + depth"))
+    bridged = lookup(contents, bridges, "relation_id")
+    inherited = bridged.select("outer_id", "kind", "member_id", F.col("above") + F.col("depth"))
     return contents.union(inherited).groupBy("relation_id", "kind", "member_id").agg(F.min("depth").alias("depth"))

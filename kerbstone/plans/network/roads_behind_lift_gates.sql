@@ -12,7 +12,10 @@ main_nodes AS (
 ),
 reached AS (FROM main_nodes UNION SELECT other FROM reached JOIN links USING (node_id)),
 freely_reached AS (
-    FROM main_nodes UNION SELECT other FROM freely_reached JOIN links USING (node_id) WHERE other NOT IN (FROM gate_nodes)
+    FROM main_nodes
+    UNION SELECT other
+    FROM freely_reached JOIN links USING (node_id)
+    WHERE other NOT IN (FROM gate_nodes)
 )
 SELECT way_id, count(DISTINCT behind.node_id) AS nodes_behind, count(DISTINCT s.node_id) AS node_count
 FROM way_stops s

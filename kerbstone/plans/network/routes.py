@@ -21,7 +21,7 @@ _DETOUR_MARGIN_M = 1000
 
 
 def road_segments(ways: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The stored segments between adjacent located nodes of the highways: `tail`, `head`, their positions and `length_m`."""
+    """A stored table of adjacent located highway nodes: `tail`, `head`, their positions and `length_m`."""
     entries = with_next_segment(resolve_refs(ways_with_key(ways, HIGHWAY), located_nodes(nodes)))
     segments = entries.dropna(subset="next_node").withColumnsRenamed({"node_id": "tail", "next_node": "head"})
     return materialize(segments.drop("way_id", "pos"), "segments")
@@ -37,12 +37,13 @@ def snap_stations(stations: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def ridden_pairs(trips: DataFrame, snapped: DataFrame) -> DataFrame:
-    """Each pair of different stations with `trips`, their vertices `source` and `target` or null, and a search radius."""
+    """Each pair of different stations with `trips`, its vertices `source` and `target` or null, and a `radius_m`."""
     starts = snapped.toDF("start_station_id", "source", "lat", "lon")
     ends = snapped.toDF("end_station_id", "target", "end_lat", "end_lon")
-    pairs = lookup(lookup(trips_between_stations(trips), starts, "start_station_id", "left"), ends, "end_station_id", "left")
-    radius_m = distance_m("lat", "lon", "end_lat", "end_lon") * _USUAL_DETOUR + _DETOUR_MARGIN_M
-    return materialize(pairs.select(*STATION_PAIR, "trips", "source", "target", radius_m.alias("radius_m")), "ridden-pairs")
+    pairs = lookup(trips_between_stations(trips), starts, "start_station_id", "left")
+    pairs = lookup(pairs, ends, "end_station_id", "left")
+    radius_m = (distance_m("lat", "lon", "end_lat", "end_lon") * _USUAL_DETOUR + _DETOUR_MARGIN_M).alias("radius_m")
+    return materialize(pairs.select(*STATION_PAIR, "trips", "source", "target", radius_m), "ridden-pairs")
 
 
 def _routed_pairs(trips: DataFrame, stations: DataFrame, segments: DataFrame) -> tuple[RoadGraph, DataFrame]:

@@ -4,9 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.rings import distinct_ref_count, ends_where_it_starts
-from kerbstone.functions.tags import BUILDING, has_key
-from kerbstone.operators.elements import all_elements, current_rows, current_where
+from kerbstone.functions.tags import BUILDING, HIGHWAY, NAME, STREET, first_value, has_key
+from kerbstone.operators.edits import ELEMENT_KEY, is_deletion
+from kerbstone.operators.elements import (
+    all_elements,
+    current_rows,
+    current_where,
+    distinct_node_refs,
+    first_per_key,
+    located_nodes,
+    union_all,
+    ways_with_key,
+)
 from kerbstone.operators.joins import lookup
+from kerbstone.operators.outlines import resolve_refs
+from kerbstone.operators.proximity import points_within
+from kerbstone.workspace import materialize_all
 
 
 def _all_references(ways: DataFrame, relations: DataFrame) -> DataFrame:
@@ -35,6 +48,35 @@ def unused_nodes(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> Dat
     return lookup(untagged, used.distinct(), "id", "left_anti").withColumnRenamed("id", "node_id")
 
 
+def ways_broken_by_deletions(nodes: DataFrame, ways: DataFrame, edits: DataFrame) -> DataFrame:
+    """`(way_id, node_id, edit_id, uid)` for each node that the edits delete although a way still needs it afterwards.
+
+    `edit_id` and `uid` tell which edit to undo and whom to ask.
+    """
+    order = [F.desc_nulls_last("version"), F.desc_nulls_first("edit_id"), "doc"]
+    deleted = is_deletion().eqNullSafe(True).alias("deleted")
+    states = union_all(all_elements(nodes, ways), edits)
+    final = first_per_key(states, ELEMENT_KEY, order, deleted, "node_refs", "edit_id", "uid")
+    needed = distinct_node_refs(final.where("kind = 'way' AND NOT deleted"), F.col("id").alias("way_id"))
+    gone = final.where("kind = 'node' AND deleted").select(F.col("id").alias("node_id"), "edit_id", "uid")
+    return lookup(needed, gone, "node_id").select("way_id", *gone.columns)
+
+
+def addresses_without_street(nodes: DataFrame, ways: DataFrame, radius_m: float = 200) -> DataFrame:
+    """`(node_id, street, lat, lon)` of the address nodes with no node of a highway of that name within `radius_m`.
+
+    Either the address is misspelt or misplaced, or its road is missing or unnamed.
+    """
+    named_roads = ways_with_key(ways, HIGHWAY, street=first_value(NAME)).dropna(subset="street")
+    addresses, road_points = materialize_all(
+        addresses=located_nodes(nodes, street=first_value(STREET)).dropna(subset="street"),
+        road_points=resolve_refs(named_roads, located_nodes(nodes), "street").select("street", "lat", "lon").distinct(),
+    )
+    spot = ["street", "lat", "lon"]
+    served = points_within(addresses.select(spot).distinct(), road_points, radius_m, alike=["street"])
+    return lookup(addresses, served.select(spot).distinct(), spot, "left_anti").select("node_id", *spot)
+
+
 def way_defects(ways: DataFrame) -> DataFrame:
     """`(way_id, defect, n)` for each defect of a current way that would distort statistics.
 

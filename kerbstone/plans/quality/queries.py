@@ -18,6 +18,18 @@ def unused_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.unused_nodes(tables.nodes, tables.ways, tables.relations)
 
 
+def ways_broken_by_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the edits that delete a node which a way still needs."""
+    tables = Tables(spark, data_dir)
+    return integrity.ways_broken_by_deletions(tables.nodes, tables.ways, tables.edits)
+
+
+def addresses_without_street(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the address nodes that have no road of their street's name nearby."""
+    tables = Tables(spark, data_dir)
+    return integrity.addresses_without_street(tables.nodes, tables.ways)
+
+
 def way_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the defects of ways that distort building and highway statistics."""
     return integrity.way_defects(Tables(spark, data_dir).ways)

@@ -1,12 +1,17 @@
 -- uses: current_tags
 WITH spellings AS (
-    SELECT v AS street, count(*) AS n, trim(regexp_replace(lower(nfc_normalize(v)), '[\pZ\t-\r\x{85}]+', ' ', 'g'), ' ') AS folded
+    SELECT
+        v AS street,
+        count(*) AS n,
+        trim(regexp_replace(lower(nfc_normalize(v)), '[\pZ\t-\r\x{85}]+', ' ', 'g'), ' ') AS folded
     FROM current_tags
     WHERE k = 'addr:street' AND v IS NOT NULL
     GROUP BY v
 ),
 names AS (
-    SELECT folded, sum(n)::BIGINT AS folded_n, first(street ORDER BY n DESC, street) AS canonical FROM spellings GROUP BY folded
+    SELECT folded, sum(n)::BIGINT AS folded_n, first(street ORDER BY n DESC, street) AS canonical
+    FROM spellings
+    GROUP BY folded
 ),
 -- DuckDB measures edit distance in bytes, so the three kinds of single edit are spelt out in characters.
 typos AS (
@@ -17,4 +22,6 @@ typos AS (
         AND (a.folded[i + 2:] IN (b.folded[i + 2:], b.folded[i + 1:]) OR a.folded[i + 1:] = b.folded[i + 2:])
     GROUP BY a.folded
 )
-SELECT street, n, folded, folded_n, canonical, likely_meant FROM spellings JOIN names USING (folded) LEFT JOIN typos USING (folded)
+SELECT street, n, folded, folded_n, canonical, likely_meant
+FROM spellings JOIN names USING (folded)
+LEFT JOIN typos USING (folded)

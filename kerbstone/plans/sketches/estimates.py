@@ -29,7 +29,8 @@ def _merged_estimate(sketch: str) -> Column:
 
 def distinct_tag_values(elements: DataFrame) -> DataFrame:
     """`(k, doc, distinct_values)` for each key and extract, and with a null `doc` for all extracts together."""
-    sketches = explode_tags(elements, "doc").dropna().groupBy("k", "doc").agg(_distinct_sketch("v").alias("distinct_values"))
+    tags = explode_tags(elements, "doc").dropna()
+    sketches = tags.groupBy("k", "doc").agg(_distinct_sketch("v").alias("distinct_values"))
     return sketches.groupingSets([["k", "doc"], ["k"]], "k", "doc").agg(_merged_estimate("distinct_values"))
 
 
@@ -62,10 +63,11 @@ def frequent_tags(elements: DataFrame, one_in: int = 200) -> DataFrame:
 
 def way_size_quantiles(ways: DataFrame) -> DataFrame:
     """Per building and highway type (`k`, `v`): exact `ways` and `max_nodes`, and estimated `p50`, `p90` and `p99`."""
-    types = F.array(
-        *(F.when(has_key(key), F.struct(F.lit(key).alias("k"), first_value(key).alias("v"))) for key in (BUILDING, HIGHWAY))
-    )
-    sizes = current_rows(ways, types.alias("types"), length_of("node_refs").alias("size"))
+    types = [
+        F.when(has_key(key), F.struct(F.lit(key).alias("k"), first_value(key).alias("v")))
+        for key in (BUILDING, HIGHWAY)
+    ]
+    sizes = current_rows(ways, F.array(*types).alias("types"), length_of("node_refs").alias("size"))
     quantiles = F.percentile_approx("size", [0.5, 0.9, 0.99], round(1 / _RANK_ERROR))
     return (
         sizes.select(F.inline("types"), "size")
@@ -86,12 +88,19 @@ def weekly_edited_elements(edits: DataFrame) -> DataFrame:
     """
     messages = edits.select("edit_id", utc_date("edited_at").alias("day"), "kind", "id", "uid").distinct()
     days = messages.groupBy("day").agg(
-        F.count("*").alias("edits"), _distinct_sketch("id", "kind").alias("elements"), _distinct_sketch("uid").alias("editors")
+        F.count("*").alias("edits"),
+        _distinct_sketch("id", "kind").alias("elements"),
+        _distinct_sketch("uid").alias("editors"),
     )
     return (
         days.withColumn("later", F.explode(F.lit(list(range(_WEEK_DAYS)))))
         .groupBy(F.date_add("day", "later").alias("week_end"))
-        .agg(F.min("later").alias("idle_days"), F.sum("edits").alias("edits"), *map(_merged_estimate, ("elements", "editors")))
+        .agg(
+            F.min("later").alias("idle_days"),
+            F.sum("edits").alias("edits"),
+            _merged_estimate("elements"),
+            _merged_estimate("editors"),
+        )
         .where("idle_days = 0")
         .drop("idle_days")
     )

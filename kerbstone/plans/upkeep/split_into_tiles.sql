@@ -4,7 +4,9 @@ WITH homes AS (
 ),
 tile_ways AS (SELECT DISTINCT way_id, tile_y, tile_x FROM way_stops JOIN homes USING (node_id)),
 extras AS (
-    SELECT node_id, tile_y, tile_x FROM tile_ways JOIN way_stops USING (way_id) WHERE node_id IN (SELECT id FROM map_nodes)
+    SELECT node_id, tile_y, tile_x
+    FROM tile_ways JOIN way_stops USING (way_id)
+    WHERE node_id IN (SELECT id FROM map_nodes)
     EXCEPT SELECT * FROM homes
 )
 SELECT tile_y, tile_x, home_nodes, coalesce(ways, 0) AS ways, coalesce(extra_nodes, 0) AS extra_nodes

@@ -48,7 +48,9 @@ def read_tile(spark: SparkSession, folder: str, tile_y: int, tile_x: int) -> tup
 
 
 def _tile_contents(nodes: DataFrame, ways: DataFrame) -> DataFrame:
-    home = F.struct(grid_cell("lat", TILES_PER_DEGREE).alias("tile_y"), grid_cell("lon", TILES_PER_DEGREE).alias("tile_x"))
+    home = F.struct(
+        grid_cell("lat", TILES_PER_DEGREE).alias("tile_y"), grid_cell("lon", TILES_PER_DEGREE).alias("tile_x")
+    )
     nodes, ways = materialize_all(
         nodes=current_rows(nodes).withColumn("tile", F.when(is_located(), home)), ways=current_rows(ways)
     )

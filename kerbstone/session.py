@@ -11,6 +11,11 @@ SETTINGS = {
     # Hot join keys are split by adaptive execution; see `operators.joins`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Markup packs tightly and is costly to parse, so even a few megabytes should reach every core.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The iterative jobs come back to more generated classes than the default hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No message is ever too late for the streaming jobs, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

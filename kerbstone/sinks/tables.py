@@ -56,7 +56,8 @@ class KeyedTable:
         whole = self._scan(commits[:1])
         if len(commits) < 2:
             return whole
-        changes = union_all(*(self._scan([commit]).withColumn("_commit", F.lit(commit.number)) for commit in commits[1:]))
+        numbered = (self._scan([commit]).withColumn("_commit", F.lit(commit.number)) for commit in commits[1:])
+        changes = union_all(*numbered)
         if len(commits) > 2:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)

@@ -4,6 +4,8 @@ Spark's XML writer puts one kind of element in a file and lets tabs and line bre
 decay to spaces, so the markup is built with column expressions and written as text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +72,9 @@ def _member_attributes(member: Column) -> dict[str, Column]:
     return {"type": _escaped(member["kind"]), "ref": member["ref"], "role": _escaped(member["role"])}
 
 
-def _children(entries: Column, name: str, attributes_of) -> Column:
-    return F.transform(entries, lambda entry: F.concat(F.lit(f"\n  <{name}"), _attributes(attributes_of(entry)), F.lit("/>")))
+def _children(entries: Column, name: str, attributes_of: Callable[[Column], dict[str, Column]]) -> Column:
+    start, end = F.lit(f"\n  <{name}"), F.lit("/>")
+    return F.transform(entries, lambda entry: F.concat(start, _attributes(attributes_of(entry)), end))
 
 
 def _attributes(values: dict[str, Column]) -> Column:

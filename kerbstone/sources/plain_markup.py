@@ -31,13 +31,14 @@ def _attributes(**values: str) -> str:
 
 # These may come in any order but only once: each sets an empty group, and fails if that is already set.
 _ROOT_ATTRIBUTE = "|".join(
-    rf"{_attributes(**{name: value})}(?!\{group})()" for group, (name, value) in enumerate(_ROOT_ATTRIBUTES.items(), start=3)
+    rf"{_attributes(**{name: value})}(?!\{group})()"
+    for group, (name, value) in enumerate(_ROOT_ATTRIBUTES.items(), start=3)
 )
 _ROOT = rf"""<(node|way|relation) id=(["']){_INTEGER}\2(?:{_attributes(visible=_TEXT)})?(?:{_ROOT_ATTRIBUTE})*+ ?"""
 _TAG_REST = f"{_attributes(k=_TEXT, v=_TEXT)} ?(?:/>|></tag>)"
-_CHILD = (
-    f"<(?:nd{_attributes(ref=_INTEGER)} ?/>|tag{_TAG_REST}|member{_attributes(type=_TEXT, ref=_INTEGER, role=_TEXT)} ?/>)"
-)
+_ND = f"nd{_attributes(ref=_INTEGER)} ?/>"
+_MEMBER = f"member{_attributes(type=_TEXT, ref=_INTEGER, role=_TEXT)} ?/>"
+_CHILD = f"<(?:{_ND}|tag{_TAG_REST}|{_MEMBER})"
 
 PLAIN_TAG = rf"""\A<(tag)(?=.k=(["'])){_TAG_REST}"""
 PLAIN_ELEMENT = rf"\A{_ROOT}(?:/>|>(?:[ \t\r\n]*{_CHILD})*+[ \t\r\n]*</\1>)\z"

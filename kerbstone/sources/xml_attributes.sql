@@ -13,7 +13,9 @@ FROM (
         SELECT
             source, doc, text_id, root, place, element,
             regexp_extract(attribute, '[\w:]+') AS name,
-            string_split(regexp_replace(regexp_extract(attribute, $$(?s)["'](.*).$$, 1), '\r\n|[\t\r\n]', ' ', 'g'), '&') AS parts
+            string_split(
+                regexp_replace(regexp_extract(attribute, $$(?s)["'](.*).$$, 1), '\r\n|[\t\r\n]', ' ', 'g'), '&'
+            ) AS parts
         FROM (
             SELECT *, unnest(coalesce(
                 nullif(regexp_extract_all(start_tag, $$[\w:]+\s*=\s*("[^"]*"|'[^']*')$$), []), [NULL]

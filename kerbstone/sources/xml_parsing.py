@@ -92,7 +92,8 @@ def _for_parser() -> Column:
 @functools.cache
 def _envelope() -> Column:
     """What the parser finds in a text that is not plain. For a plain text, all its fields are null."""
-    enveloped = F.concat(F.regexp_replace(_for_parser(), _PROLOG, f'$1<{_ENVELOPE} opened="">'), F.lit(f"</{_ENVELOPE}>"))
+    opened = F.regexp_replace(_for_parser(), _PROLOG, f'$1<{_ENVELOPE} opened="">')
+    enveloped = F.concat(opened, F.lit(f"</{_ENVELOPE}>"))
     return F.when(~F.col("xml_text").rlike(PLAIN_ELEMENT), F.from_xml(enveloped, _ENVELOPE_SCHEMA, _OPTIONS))
 
 
@@ -119,8 +120,8 @@ def _typed_fields() -> tuple[Column, ...]:
 
     def children(plain: Sequence[str], parsed: Column, data_type: str) -> Column:
         lists = [every_attribute("xml_text", name) for name in plain]
-        entries = F.arrays_zip(*lists) if len(lists) > 1 else lists[0]
-        return _plain_or(entries.cast(data_type), F.coalesce(parsed, F.array()).cast(data_type))
+        entries = F.when(~F.col("xml_text").endswith("/>"), F.arrays_zip(*lists) if len(lists) > 1 else lists[0])
+        return F.coalesce(_plain_or(entries.cast(data_type), parsed.cast(data_type)), F.array())
 
     refs = F.transform(element["nd"], lambda nd: parse_int(nd["_ref"]))
     members = F.transform(element["member"], lambda member: member.withField("_ref", parse_int(member["_ref"])))

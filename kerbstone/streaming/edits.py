@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone import schemas
 from kerbstone.functions.tags import STREET, values_of
 from kerbstone.functions.times import micros, period_number
-from kerbstone.operators.aggregates import count_by, total
+from kerbstone.operators.aggregates import count_by, totals
 from kerbstone.operators.edits import ELEMENT_KEY, is_deletion, superseding, winning_edits
 from kerbstone.operators.elements import all_elements, current_rows, union_all
 from kerbstone.streaming.deduplication import first_deliveries
@@ -35,7 +35,8 @@ class LatestElements(UpsertJob):
     def _changes(self, feed: DataFrame) -> DataFrame:
         # Counting first sightings, instead of keeping a set of versions, gives every element a state of fixed size.
         sightings = first_deliveries(feed.select(*ELEMENT_KEY, "version"), *ELEMENT_KEY, "version")
-        states = feed.select(*ELEMENT_KEY, F.struct("version", "edit_id", is_deletion().alias("deleted"), "tags").alias("edit"))
+        edit = F.struct("version", "edit_id", is_deletion().alias("deleted"), "tags")
+        states = feed.select(*ELEMENT_KEY, edit.alias("edit"))
         return (
             union_all(states, sightings)
             .groupBy(*ELEMENT_KEY)
@@ -91,7 +92,6 @@ class EditSessions(UpsertJob):
     busy an editor is, the calendar bounds the number of slots.
     """
 
-    _COUNTS = ("edits", "creates", "deletes")
     _SUMMARY = "session_start timestamp, session_end timestamp, edits bigint, creates bigint, deletes bigint"
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
@@ -126,7 +126,7 @@ class EditSessions(UpsertJob):
             .agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
-                *(total(name).alias(name) for name in self._COUNTS),
+                *totals("edits", "creates", "deletes"),
             )
         )
         self._sessions.upsert(number, sessions.drop("session"))

@@ -15,7 +15,8 @@ class BuildingCounts(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = self._table("counts", "doc string, line_count bigint, buildings bigint, file_closed boolean", ["doc"])
+        schema = "doc string, line_count bigint, buildings bigint, file_closed boolean"
+        self._counts = self._table("counts", schema, ["doc"])
 
     def result(self) -> DataFrame:
         return self._counts.read()

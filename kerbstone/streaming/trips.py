@@ -28,7 +28,8 @@ class TripIngest(FeedJob):
         return self.result().where(F.col("status") != "ok")
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema(f"{schemas.TRIPS}, status string, trip_date date").parquet(f"{self.folder}/trips")
+        schema = f"{schemas.TRIPS}, status string, trip_date date"
+        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/trips")
         return union_all(
             stored.where(F.col("status") == "ok"),
             stored.where(F.col("status") != "ok").withColumn("trip_date", utc_date("started_at")),
@@ -44,7 +45,8 @@ class TripIngest(FeedJob):
         # The quarantine is small and is not divided further.
         trip_date = F.when(F.col("status") == "ok", utc_date("started_at"))
         judged = first_deliveries(feed, "trip_id").withColumn("status", status).withColumn("trip_date", trip_date)
-        return judged.writeStream.format("parquet").partitionBy("status", "trip_date").option("path", f"{self.folder}/trips")
+        sink = judged.writeStream.format("parquet").option("path", f"{self.folder}/trips")
+        return sink.partitionBy("status", "trip_date")
 
 
 class TopStartPlaces(UpsertJob):

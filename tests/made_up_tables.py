@@ -76,7 +76,11 @@ def _node_refs(rng):
     if rng.random() < 0.15:
         refs = rng.sample([10, 11, 12, 13], 4)
     else:
-        refs = [rng.choice([None, 9999, 7]) if rng.random() < 0.08 else rng.choice(NODE_IDS) for _ in range(rng.randrange(7))]
+        refs = [
+            rng.choice([None, 9999, 7])
+            if rng.random() < 0.08 else rng.choice(NODE_IDS)
+            for _ in range(rng.randrange(7))
+        ]
     return {"node_refs": refs + refs[: rng.randrange(2)]}
 
 
@@ -85,8 +89,9 @@ def _members(rng):
     return {
         "members": [
             {"kind": rng.choice(kinds), "ref": _maybe(rng, rng.randrange(30)), "role": rng.choice(roles)}
-            for _ in range(rng.randrange(7))
-        ]
+            for _ in range(rng.randrange(12))
+        ],
+        "tags": [*_tags(rng), {"k": "type", "v": rng.choice(["route", "route", "network"])}],
     }
 
 
@@ -152,7 +157,8 @@ def xml_element(rng):
     number = rng.choice([None, "", "x", "+3", " 4", 2**63, *range(12)])
     children = [f"<tag{_attributes(rng, tag)}{rng.choice(['/>', '/>', ' />', '></tag>'])}" for tag in _tags(rng)]
     for _ in range(0 if kind == "node" else rng.randrange(6)):
-        child = f"<{'nd' if kind == 'way' else 'member'}{_attributes(rng, {'ref': rng.choice([None, 'x', *range(12)])})}/>"
+        ref = _attributes(rng, {"ref": rng.choice([None, "x", *range(12)])})
+        child = f"<{'nd' if kind == 'way' else 'member'}{ref}/>"
         children.insert(rng.randrange(len(children) + 1), child)
     attributes = {"id": number, "version": rng.choice([None, "v", 0, 1, 2, 9, 10]), "user": rng.choice(["a/>b", "ø"])}
     attributes |= {"lat": rng.choice(["1.5", "-2", "", "1e3"]), "timestamp": "2020-02-29T23:59:59Z"}

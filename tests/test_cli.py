@@ -44,9 +44,12 @@ def test_one_failing_report_fails_the_run_but_not_the_others(mini_files, tmp_pat
     assert [(tmp_path / name).exists() for name in chosen] == [False, True]
 
 
-def test_ingest_prints_its_totals(mini_files, tmp_path, capsys):
-    assert run("ingest", "--extracts", mini_files[0], "--store", tmp_path) == 0
-    assert sorted(printed_rows(capsys)) == [["node", "5", "0", "0"], ["relation", "1", "0", "0"], ["way", "7", "0", "0"]]
+def test_raw_files_can_be_ingested_merged_and_queried(mini_files, tmp_path, capsys):
+    assert run("ingest", "--extracts", mini_files[0], "--store", tmp_path / "loads") == 0
+    assert sorted(map(" ".join, printed_rows(capsys))) == ["node 5 0 0", "relation 1 0 0", "way 7 0 0"]
+    assert run("merge", "--store", tmp_path / "loads", "--output", tmp_path / "map") == 0
+    assert run("query", "dangling_references", "--tables", tmp_path / "map") == 0
+    assert printed_rows(capsys) == [["way", "11", "2", "node", "99"]]
 
 
 @pytest.mark.parametrize(

@@ -48,7 +48,9 @@ def test_distance_joins_hold_at_the_pole_and_the_date_line(spark):
 
     pairs = [(*site, *found) for site, options in in_reach.items() for found in options]
     assert_same_rows(points_within(*frames, 500).select("lat", "lon", "distance_m", "id"), pairs)
-    assert_same_rows(nearest_point(*frames, 500), [(*site, *min(options)) for site, options in in_reach.items() if options])
+    assert_same_rows(
+        nearest_point(*frames, 500), [(*site, *min(options)) for site, options in in_reach.items() if options]
+    )
 
 
 def test_small_huge_and_sliver_rings_contain_the_right_positions(spark):
@@ -61,12 +63,15 @@ def test_small_huge_and_sliver_rings_contain_the_right_positions(spark):
         sides = [(a, b) for a, b in itertools.pairwise(ring) if min(a[0], b[0]) <= lat < max(a[0], b[0])]
         return sum(lon > a[1] + (lat - a[0]) / (b[0] - a[0]) * (b[1] - a[1]) for a, b in sides) % 2 == 1
 
-    corners = [[near(spread) for _ in range(rng.randrange(3, 8))] for spread in (0.001, 0.002, 0.05, 3) for _ in range(6)]
+    corners = [
+        [near(spread) for _ in range(rng.randrange(3, 8))] for spread in (0.001, 0.002, 0.05, 3) for _ in range(6)
+    ]
     corners += [[near(0.002), near(0.002), (0.0, 0.0)], [(56.0, 0.0), (56.0, 0.5), (56.5, 0.5), (56.5, 0.0)]]
     rings = [(number, [*ring, ring[0]]) for number, ring in enumerate(corners)]
     positions = [near(spread) for spread in (0.002, 0.05, 3) for _ in range(200)]
     found = positions_in_rings(
-        spark.createDataFrame(positions, POINTS), spark.createDataFrame(rings, f"id bigint, points array<struct<{POINTS}>>")
+        spark.createDataFrame(positions, POINTS),
+        spark.createDataFrame(rings, f"id bigint, points array<struct<{POINTS}>>"),
     )
     expected = [(number, *position) for number, ring in rings for position in positions if is_inside(ring, *position)]
     assert_same_rows(found.select("id", "lat", "lon"), expected)
@@ -80,12 +85,21 @@ def polygon_dir(tmp_path_factory):
         members = []
         for role in ["outer"] * rng.randrange(3) + ["inner"] * rng.randrange(3):
             ring = range(len(nodes), len(nodes) + rng.randrange(3, 9))
-            nodes += [node(ref, rng.choice([59.0] * 60 + [95.0]) + rng.random() / 999, rng.random() / 999) for ref in ring]
+            nodes += [
+                node(ref, rng.choice([59.0] * 60 + [95.0]) + rng.random() / 999, rng.random() / 999) for ref in ring
+            ]
             cuts = sorted({0, len(ring), *rng.choices(range(len(ring)), k=rng.randrange(4))})
             for start, end in itertools.pairwise(cuts):
                 members.append(("way", len(ways), role))
                 ways.append(way(len(ways), [*ring, ring[0]][start : end + 1][:: rng.choice([1, -1])]))
-        extras = [[], [], members[:1], [("node", 1, "outer"), ("way", 0, "label")], [("way", None, "inner")], [("way", 0, "outer")]]
+        extras = [
+            [],
+            [],
+            members[:1],
+            [("node", 1, "outer"), ("way", 0, "label")],
+            [("way", None, "inner")],
+            [("way", 0, "outer")],
+        ]
         members = rng.sample(members, len(members))[rng.random() < 0.1 :] + rng.choice(extras)
         relations.append(relation(number, members, "type=route" if number % 20 == 0 else "type=multipolygon"))
     tables = {"map_nodes": nodes, "map_ways": ways, "map_relations": relations}
@@ -114,7 +128,8 @@ def measured(members, ways, nodes):
         outer, inner = ring_areas(lines[0], nodes), ring_areas(lines[1], nodes)
         if outer is not None and inner is not None:
             south = min(nodes[ref]["lat"] for line in lines[0] + lines[1] for ref in line)
-            return True, len(outer), len(inner), float(sum(outer) - sum(inner)) * 111195**2 * math.cos(math.radians(south))
+            area = float(sum(outer) - sum(inner)) * 111195**2 * math.cos(math.radians(south))
+            return True, len(outer), len(inner), area
     return False, None, None, None
 
 

@@ -26,7 +26,9 @@ def test_components_of_chains_stars_and_crumbs_over_several_contractions(spark,
 
 def test_a_long_cycle_of_relations_is_expanded_to_its_full_depth(spark):
     size = 21
-    relations = [relation(number, [("relation", (number + 1) % size, ""), ("node", number, "")]) for number in range(size)]
+    relations = [
+        relation(number, [("relation", (number + 1) % size, ""), ("node", number, "")]) for number in range(size)
+    ]
     expected = [
         (number, kind, (number + depth - back) % size, depth)
         for number in range(size)
@@ -37,7 +39,9 @@ def test_a_long_cycle_of_relations_is_expanded_to_its_full_depth(spark):
 
 
 def solved_pagerank(folder):
-    pairs = {trip["trip_id"]: (trip["start_station_id"], trip["end_station_id"]) for trip in read_rows(folder, "bike_trips")}
+    pairs = {
+        trip["trip_id"]: (trip["start_station_id"], trip["end_station_id"]) for trip in read_rows(folder, "bike_trips")
+    }
     pairs = [(start, end) for start, end in pairs.values() if None not in (start, end) and start != end]
     stations = sorted({station for pair in pairs for station in pair})
     size, flow = len(stations), np.zeros((len(stations), len(stations)))

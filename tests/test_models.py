@@ -45,7 +45,9 @@ def test_speed_limits_beat_the_commonest_limit(spark, sample_dir):
     training, others = labelled_ways(sample_dir, "maxspeed", lambda text: int(text) if (text or "").isdigit() else None)
     highways = labelled_ways(sample_dir, "highway", lambda text: None)[1]
     predictions = rows_of(queries.predict_speed_limit(spark, sample_dir))
-    assert_same_rows([row[:2] for row in predictions], [(ref, others.get(ref)) for ref in highways if ref not in training])
+    assert_same_rows(
+        [row[:2] for row in predictions], [(ref, others.get(ref)) for ref in highways if ref not in training]
+    )
     assert gain_over_commonest(predictions, training) >= 0.15
 
 
@@ -70,7 +72,9 @@ def started_trips(folder):
 def test_trip_durations(spark, request, tables):
     folder = request.getfixturevalue(tables)
     located = {station["station_id"] for station in read_rows(folder, "bike_stations") if is_located(station)}
-    rides = [trip for trip in started_trips(folder) if len({trip["start_station_id"], trip["end_station_id"]} & located) == 2]
+    rides = [
+        trip for trip in started_trips(folder) if len({trip["start_station_id"], trip["end_station_id"]} & located) == 2
+    ]
     later = [(trip["trip_id"], trip["duration"]) for trip in rides if trip["started_at"].date() >= FIRST_DAY]
     predictions = rows_of(queries.predict_trip_duration(spark, folder))
     assert_same_rows([row[:2] for row in predictions], later)
@@ -80,7 +84,9 @@ def test_trip_durations(spark, request, tables):
         earlier = [trip["duration"] or 0 for trip in rides if trip["started_at"].date() < FIRST_DAY]
         median = statistics.median(duration for duration in earlier if 1 <= duration <= 7200)
         usable = [(duration, predicted) for _, duration, predicted in predictions if 1 <= (duration or 0) <= 7200]
-        assert sum(abs(true - predicted) for true, predicted in usable) <= 0.75 * sum(abs(true - median) for true, _ in usable)
+        assert sum(
+            abs(true - predicted) for true, predicted in usable
+        ) <= 0.75 * sum(abs(true - median) for true, _ in usable)
 
 
 def test_a_single_training_trip_is_enough_for_a_prediction(spark):
@@ -97,7 +103,9 @@ def test_demand_forecast(spark, request, tables):
     past = Counter(station for station, day in daily.elements() if day < FIRST_DAY)
     week = [FIRST_DAY + timedelta(days) for days in range(7)]
     rows = rows_of(queries.forecast_station_demand(spark, folder))
-    assert_same_rows([row[:3] for row in rows], [(station, day, daily[station, day]) for station in past for day in week])
+    assert_same_rows(
+        [row[:3] for row in rows], [(station, day, daily[station, day]) for station in past for day in week]
+    )
     assert all(forecast >= 0 for *_, forecast in rows)
 
     earlier_trips = Tables(spark, folder).trips.where(F.col("started_at") < datetime(2023, 11, 20, tzinfo=UTC))
@@ -123,7 +131,9 @@ def test_usage_clusters(spark, request, tables):
     counts = np.array([[hourly[station, hour] for hour in range(24)] for station in stations])
     assert (trips == counts.sum(axis=1)).all() and (peaks == counts.argmax(axis=1)).all()
     profiles = counts / trips[:, None]
-    to_means = np.array([np.linalg.norm(profiles - profiles[clusters == number].mean(axis=0), axis=1) for number in range(3)])
+    to_means = np.array(
+        [np.linalg.norm(profiles - profiles[clusters == number].mean(axis=0), axis=1) for number in range(3)]
+    )
     assert (to_means.argmin(axis=0) == clusters).all() and np.allclose(to_means.min(axis=0), distances)
     if tables == "sample_dir":
         assert (distances**2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()

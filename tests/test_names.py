@@ -57,12 +57,16 @@ def test_station_names_match_their_closest_street(spark, request, tables):
         return re.sub(" +", " ", text.lower().strip(" "))
 
     def closest(name):
-        options = [(edits_between(fold(name), fold(street)), -n, street) for street, n in streets.items() if fold(street)]
+        options = [
+            (edits_between(fold(name), fold(street)), -n, street) for street, n in streets.items() if fold(street)
+        ]
         distance, _, street = min(options)
         return (street, distance) if distance <= 2 and fold(name) else (None, None)
 
     folder = request.getfixturevalue(tables)
-    elements = [row for kind in ("nodes", "ways", "relations") for row in current(read_rows(folder, f"map_{kind}")).values()]
+    elements = [
+        row for kind in ("nodes", "ways", "relations") for row in current(read_rows(folder, f"map_{kind}")).values()
+    ]
     streets = Counter(t["v"] for row in elements for t in row["tags"] if t["k"] == "addr:street" and t["v"] is not None)
     names = {trip["start_station_name"] for trip in read_rows(folder, "bike_trips")} - {None}
     assert_same_rows(match_station_names(spark, folder), [(name, *closest(name)) for name in names])

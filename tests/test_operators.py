@@ -64,7 +64,9 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
 
 def test_running_totals_and_previous_rows_cross_buckets(spark):
     rng = random.Random(1)
-    groups = {key: sorted(rng.sample(range(-200, 200), size)) for key, size in {"hot": 250, "sparse": 9, "one": 1}.items()}
+    groups = {
+        key: sorted(rng.sample(range(-200, 200), size)) for key, size in {"hot": 250, "sparse": 9, "one": 1}.items()
+    }
     rows = spark.createDataFrame([(key, at) for key, ats in groups.items() for at in ats], "key string, at bigint")
 
     totals = [(key, *pair) for key, ats in groups.items() for pair in zip(ats, itertools.accumulate(ats), strict=True)]

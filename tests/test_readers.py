@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, frame, rows_of, text_lines
 AWKWARD_FILES = [
     '<osm>\n<node\n id="1"/>\n<way\n\n id="2"\n/><node\n/>\n</osm>',
     '<osm>\n<node id="1"/>\n<way',
-    '<osm>\n<way\n',
+    "<osm>\n<way\n",
     "<node",
     '<node<node id="1"/><nodes/><relation/></osm>junk\n<osm>\n<way>\n</way>\n\n</osm>\nmore junk',
     "<osm>\n<waypoints/>\n</osm>",
@@ -87,10 +87,14 @@ def test_records_do_not_depend_on_where_blocks_end(spark, monkeypatch, block_bit
     lines = [line for number, text in enumerate(files) for line in text_lines(str(number), text, step=1 + number % 3)]
     lines = frame(spark, "extract_lines", rng.sample(lines, len(lines)))
     expected = [
-        (str(number), place, *record) for number, text in enumerate(files) for place, record in enumerate(records_of(text), 1)
+        (str(number), place, *record)
+        for number, text in enumerate(files)
+        for place, record in enumerate(records_of(text), 1)
     ]
     assert_same_rows(cut_numbered_records(lines), expected)
-    assert_same_rows(cut_records(lines, ["way"]), [(doc, kind, text) for doc, _, kind, text in expected if kind == "way"])
+    assert_same_rows(
+        cut_records(lines, ["way"]), [(doc, kind, text) for doc, _, kind, text in expected if kind == "way"]
+    )
 
 
 def test_unknown_kinds_are_refused(spark):
@@ -133,7 +137,9 @@ def test_exactly_the_well_formed_elements_are_parsed(spark, tmp_path):
         for number, root in roots.items()
         if root is not None and root.tag in ("node", "way", "relation")
     }
-    records = frame(spark, "xml_records", [{"record_id": number, "xml_text": text} for number, text in enumerate(texts)])
+    records = frame(
+        spark, "xml_records", [{"record_id": number, "xml_text": text} for number, text in enumerate(texts)]
+    )
     parsed = parse_and_report(records, str(tmp_path / "skipped"))
     assert_same_rows(
         parsed.select("record_id", "kind", "id", "version", "node_refs", "tags"),

@@ -33,7 +33,12 @@ def town_dir(tmp_path_factory):
     rng, ways, relations = random.Random(1), [], []
     barriers = [[]] * 25 + [["barrier=bollard"], ["barrier=wall"], ["barrier=gate", "access=private"]]
     nodes = [
-        node(ref, 60 + (ref // SIDE + rng.random() / 2) / 1000, (ref % SIDE - 6 + rng.random() / 2) / 500, *rng.choice(barriers))
+        node(
+            ref,
+            60 + (ref // SIDE + rng.random() / 2) / 1000,
+            (ref % SIDE - 6 + rng.random() / 2) / 500,
+            *rng.choice(barriers),
+        )
         for ref in range(SIDE**2)
     ]
     rules = [[]] * 10 + [["oneway=yes"], ["oneway=yes"], ["oneway=-1"], ["access=no"]]
@@ -52,7 +57,13 @@ def town_dir(tmp_path_factory):
 
     nodes += [node(500, 59.997, 0.0), node(501, 59.997, 0.004), node(600, 59.997, -0.012), node(601, 59.8, -0.012)]
     ways += [way(500, [500, 501], "highway=path"), way(600, [600, 601, 0], "highway=path")]
-    places = [*rng.sample(nodes[: SIDE**2], 14), *nodes[-4:-1], nodes[-2], {"lat": 61.0, "lon": 0.0}, {"lat": None, "lon": 0.0}]
+    places = [
+        *rng.sample(nodes[: SIDE**2], 14),
+        *nodes[-4:-1],
+        nodes[-2],
+        {"lat": 61.0, "lon": 0.0},
+        {"lat": None, "lon": 0.0},
+    ]
     stations = [{"station_id": number, "lat": place["lat"], "lon": place["lon"]} for number, place in enumerate(places)]
     pairs = [pair for pair in itertools.product([*range(21), None], repeat=2) for _ in range(rng.randrange(3))]
     trips = [{"trip_id": number, "start_station_id": a, "end_station_id": b} for number, (a, b) in enumerate(pairs)]
@@ -86,11 +97,15 @@ class PlainMap:
             if a in self.nodes and b in self.nodes and any(tag["k"] == "highway" for tag in row["tags"])
         ]
         self.stations = [row for row in read_rows(folder, "bike_stations") if is_located(row)]
-        trips = {row["trip_id"]: (row["start_station_id"], row["end_station_id"]) for row in read_rows(folder, "bike_trips")}
+        trips = {
+            row["trip_id"]: (row["start_station_id"], row["end_station_id"]) for row in read_rows(folder, "bike_trips")
+        }
         self.trips = Counter((a, b) for a, b in trips.values() if None not in (a, b) and a != b)
 
     def snapped(self, refs):
-        nearest = {row["station_id"]: min((metres_between(row, self.nodes[ref]), ref) for ref in refs) for row in self.stations}
+        nearest = {
+            row["station_id"]: min((metres_between(row, self.nodes[ref]), ref) for ref in refs) for row in self.stations
+        }
         return {station: ref for station, (distance, ref) in nearest.items() if distance <= 200}
 
 
@@ -122,7 +137,9 @@ def network(request, spark):
 
 def test_route_lengths(network):
     tables, segments, _, rides = network
-    assert_same_rows(routes.station_route_lengths(tables.trips, tables.stations, segments), [ride[:4] for ride in rides])
+    assert_same_rows(
+        routes.station_route_lengths(tables.trips, tables.stations, segments), [ride[:4] for ride in rides]
+    )
 
 
 def test_trip_loads(network):
@@ -137,7 +154,9 @@ def test_trip_loads(network):
 
 def test_catchments(network):
     tables, segments, searches, _ = network
-    offers = sorted((distance, station, ref) for station, found in searches.items() for ref, (distance, _) in found.items())
+    offers = sorted(
+        (distance, station, ref) for station, found in searches.items() for ref, (distance, _) in found.items()
+    )
     nearest = {ref: (ref, station, distance) for distance, station, ref in reversed(offers) if distance <= 1000}
     assert_same_rows(routes.station_catchments(tables.stations, segments), list(nearest.values()))
 

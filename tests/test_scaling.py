@@ -34,7 +34,9 @@ def test_a_hot_key_is_split_although_the_table_is_grouped_by_it(spark, spark_set
     assert "skew=true" in plan_of(joined, capsys)
 
 
-@pytest.mark.parametrize("name", ["top_highways_by_nodes", "most_updated_node", "top_ways_by_humps", "top_bike_start_places"])
+@pytest.mark.parametrize(
+    "name", ["top_highways_by_nodes", "most_updated_node", "top_ways_by_humps", "top_bike_start_places"]
+)
 def test_rankings_from_raw_files_stay_in_the_jvm_and_sort_nothing_globally(spark, dirty_dir, capsys, name):
     plan = plan_of(QUERIES[name](spark, dirty_dir), capsys)
     assert "TakeOrderedAndProject" in plan
@@ -51,7 +53,9 @@ def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(s
     assert "ReadSchema: struct<id:bigint,version:bigint,doc:string,lat:double,lon:double>" in plan
 
 
-@pytest.mark.parametrize("name", ["station_name_history", "rank_all_highways", "scan_xml_records", "nearest_road_to_station"])
+@pytest.mark.parametrize(
+    "name", ["station_name_history", "rank_all_highways", "scan_xml_records", "nearest_road_to_station"]
+)
 def test_results_hold_with_many_partitions_and_no_broadcast(spark, dirty_dir, spark_settings, many_partitions, name):
     spark_settings({"spark.sql.shuffle.partitions": "37", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_same_rows(QUERIES[name](spark, dirty_dir), run_sql(dirty_dir, sql_of(QUERIES[name])))

@@ -53,7 +53,8 @@ def test_frequent_tags_among_more_rare_ones_than_the_sketch_holds(spark, many_pa
 def test_way_size_quantiles(spark, folder):
     groups = defaultdict(list)
     for row in current(read_rows(folder, "map_ways")).values():
-        for k, v in {tag["k"]: tag["v"] for tag in reversed(row["tags"]) if tag["k"] in ("building", "highway")}.items():
+        types = {tag["k"]: tag["v"] for tag in reversed(row["tags"]) if tag["k"] in ("building", "highway")}
+        for k, v in types.items():
             groups[k, v].append(len(row["node_refs"]))
     for k, v, ways, max_nodes, *quantiles in rows_of(queries.approx_way_size_quantiles(spark, folder)):
         sizes = groups.pop((k, v))

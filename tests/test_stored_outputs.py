@@ -60,7 +60,9 @@ def test_files_are_loaded_once_and_the_ledger_agrees_with_the_tables(spark, tabl
         assert in_steps.table(f"{kind}s").schema == tables.read(f"map_{kind}s").schema
         stored.update((row["doc"], kind, "loaded") for row in in_steps.table(f"{kind}s").collect())
     ledger = in_steps.table("ledger").collect()
-    assert stored == Counter({(r["doc"], r["kind"], fate): r[fate] for r in ledger for fate in ("loaded", "malformed", "bad_id")})
+    assert stored == Counter(
+        {(r["doc"], r["kind"], fate): r[fate] for r in ledger for fate in ("loaded", "malformed", "bad_id")}
+    )
 
 
 def test_the_merged_map_is_a_data_folder_of_whole_rows(spark, tables, tmp_path):
@@ -97,7 +99,11 @@ def test_a_whole_map_survives_being_written_as_xml(spark, tables, tmp_path):
 
 def test_odd_numbers_survive_and_only_forbidden_characters_are_dropped(spark, tmp_path):
     positions = [(1e-9, -0.0000841), (math.nan, math.inf), (1e30, 0.1 + 0.2), (0.0, 1e-7)]
-    nodes = frame(spark, "map_nodes", [node(ref, *position, "a= \x00\r\n\x85\uFFFF&#9; ") for ref, position in enumerate(positions)])
+    nodes = frame(
+        spark,
+        "map_nodes",
+        [node(ref, *position, "a= \x00\r\n\x85\uFFFF&#9; ") for ref, position in enumerate(positions)],
+    )
     write_extract(all_elements(nodes, frame(spark, "map_ways", [])), str(tmp_path / "xml"))
     found = scan_elements(read_lines(spark, str(tmp_path / "xml")), "node").select("id", "lat", "lon", "tags.v")
     assert_same_rows(found, [(ref, *position, [" \r\n\x85&#9; "]) for ref, position in enumerate(positions)])
@@ -114,7 +120,8 @@ def test_an_export_can_be_limited_to_some_values(spark, tmp_path):
 def test_a_tile_read_alone_has_every_node_of_its_ways(spark, tables, tmp_path):
     summary = split_into_tiles(tables.nodes, tables.ways, str(tmp_path / "tiles"))
     nodes, ways = (current(read_rows(tables.folder, name)) for name in ("map_nodes", "map_ways"))
-    for tile in rows_of(summary.where("extra_nodes > 0").select("tile_y", "tile_x").orderBy("tile_x", "tile_y").limit(3)):
+    with_extras = summary.where("extra_nodes > 0").select("tile_y", "tile_x")
+    for tile in rows_of(with_extras.orderBy("tile_x", "tile_y").limit(3)):
         home = {ref for ref, n in nodes.items() if is_located(n) and (n["lat"] * 128 // 1, n["lon"] * 128 // 1) == tile}
         touching = [(row["id"], row["node_refs"]) for row in ways.values() if home & set(row["node_refs"])]
         needed = home | {ref for _, refs in touching for ref in refs if ref in nodes}

@@ -93,5 +93,7 @@ def test_trips_are_stored_by_date_and_the_rest_is_quarantined(spark, dirty_dir,
     assert replay.run().result().count() == 0
     replay.deliver()
     job, columns = replay.run(), replay.tables.trips.columns
-    assert_same_rows(job.trips().select(columns).union(job.quarantine().select(columns)), replay.tables.trips.distinct())
+    assert_same_rows(
+        job.trips().select(columns).union(job.quarantine().select(columns)), replay.tables.trips.distinct()
+    )
     assert (tmp_path / "job" / "trips" / "status=ok" / "trip_date=2023-11-19").is_dir()
