@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.workspace import materialize
 
 EDGES_PER_TASK = 2_000_000
@@ -55,7 +55,7 @@ def with_component(rows: DataFrame, vertex: str, components: DataFrame, name: st
 def edges_by_shared_key(rows: DataFrame, vertex: str, keys: Sequence[str]) -> DataFrame:
     """Edges that connect all vertices with equal `keys`: one from each to the smallest, not one per pair."""
     hubs = rows.groupBy(*keys).agg(F.min(vertex).alias("hub"), F.max(vertex).alias("last")).where("hub != last")
-    return lookup(rows, hubs, keys).select(vertex, "hub")
+    return lookup(never_broadcast(rows), hubs, keys).select(vertex, "hub")
 
 
 def _contract(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:

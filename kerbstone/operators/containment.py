@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.geo import grid_cell
 from kerbstone.functions.rings import contains, longitudes_between
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, never_broadcast
 
 # Cells per degree, from coarse to fine. Each divides the next; the finest cell is about 50 m high.
 RESOLUTIONS = (2, 64, 2048)
@@ -37,7 +37,8 @@ def positions_in_rings(positions: DataFrame, rings: DataFrame) -> DataFrame:
         occupied = _in_cells(positions, coarse).select(*_CELL).distinct()
         traced = _touched_cells(lookup(traced, occupied, _CELL, "left_semi"), fine, fine // coarse)
 
-    candidates = lookup(_in_cells(positions, finest), boxed.unionByName(traced), _CELL).drop(*_CELL)
+    covered = never_broadcast(boxed.unionByName(traced))
+    candidates = lookup(_in_cells(positions, finest), covered, _CELL).drop(*_CELL)
     return candidates.where(contains(ring, F.col("lat"), F.col("lon")))
 
 

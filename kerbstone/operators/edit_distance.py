@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.workspace import spread_out
 
 # Up to this length a text is signed by its deletions, which tell even very similar texts apart. Their
@@ -32,7 +32,7 @@ def heaviest_neighbour(texts: DataFrame, text: str, weight: str) -> DataFrame:
     candidate = F.struct((-F.col(weight)).alias("lightness"), F.col(text).alias("text"))
     heaviest = patterns.groupBy("before", "rest").agg(F.min(candidate).alias("best"))
     return (
-        lookup(patterns, _never_broadcast(heaviest), ["before", "rest"])
+        lookup(patterns, never_broadcast(heaviest), ["before", "rest"])
         .groupBy(text)
         .agg(F.min("best")["text"].alias("neighbour"), (-F.min("best")["lightness"]).alias("neighbour_weight"))
     )
@@ -41,16 +41,11 @@ def heaviest_neighbour(texts: DataFrame, text: str, weight: str) -> DataFrame:
 def pairs_within_edits(left: DataFrame, left_text: str, right: DataFrame, right_text: str, limit: int) -> DataFrame:
     """The distinct rows of both sides whose texts are at most `limit` edits apart, with `edit_distance`."""
     probes, index = _signed(left, left_text, limit, slack=limit), _signed(right, right_text, limit, slack=0)
-    candidates = lookup(index, _never_broadcast(probes), "_signature").drop("_signature")
+    candidates = lookup(index, never_broadcast(probes), "_signature").drop("_signature")
     measured = candidates.withColumn("edit_distance", F.levenshtein(left_text, right_text, limit))
     return measured.where(F.col("edit_distance") >= 0).distinct()
 
 
-def _never_broadcast(signed: DataFrame) -> DataFrame:
-    """The planner does not count the rows that a generator adds, and would take these for a hundredth of their size."""
-    return signed.hint("merge")
-
-
 def _signed(rows: DataFrame, name: str, limit: int, slack: int) -> DataFrame:
     """One row per `_signature`. Texts near the boundary get both kinds, so close texts always have a kind in common."""
     text, length = F.col(name), F.length(name)

@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` shuffle both its sides.
+
+    The planner does not count the rows that exploding a list adds. It would take the references of
+    all ways for a small table, and try to broadcast them.
+    """
+    return rows.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be very hot, to a `table` with few rows per key.
 
@@ -19,3 +28,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*keys).alias("_key_hash")
     return rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def lookup_nodes(refs: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join exploded references to `nodes` on `node_id`. Both grow with the map, so neither is broadcast."""
+    return lookup(never_broadcast(refs), nodes, "node_id", how)

@@ -6,7 +6,7 @@ from pyspark.sql.window import WindowSpec
 
 from kerbstone.functions.geo import distance_m
 from kerbstone.operators.elements import explode_node_refs
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup_nodes
 
 
 def along_way() -> WindowSpec:
@@ -16,7 +16,7 @@ def along_way() -> WindowSpec:
 
 def resolve_refs(ways: DataFrame, nodes: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per reference that is a `node_id` of `nodes`: `way_id`, `columns`, `pos` and the node's columns."""
-    return lookup(explode_node_refs(ways, "way_id", *columns), nodes, "node_id")
+    return lookup_nodes(explode_node_refs(ways, "way_id", *columns), nodes)
 
 
 def with_points(ways: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:

@@ -1,57 +1,119 @@
-"""Joins by distance, as equi-joins on the cubes of a grid in space.
+"""What lies near a position, by equi-joins on the cubes of a grid in space.
 
 Cubes, unlike cells of latitude and longitude, need no special case at the poles or the date line.
-All inputs must be located.
+A site meets the points in the 27 cubes around it, but never those of a crowded cube. That one is
+divided, the site is compared with a summary of each part, and only parts that could still change
+its answer are followed. The results are exact, and a dense area does not pair every site with
+every point.
+
+Sites and points have `lat` and `lon` and must be located. Sites should be the smaller side.
 """
 
-from collections.abc import Sequence
+import itertools
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.geo import EARTH_RADIUS_M, distance_m
+from kerbstone.operators.aggregates import totals
+from kerbstone.operators.elements import union_all
 from kerbstone.operators.joins import lookup
+from kerbstone.workspace import materialize, materialize_all
+
+# A cube with more distinct positions than this is divided, each side into this many parts.
+CROWD = 256
+_PARTS_PER_SIDE = 8
+_SMALLEST_SIDE_M = 0.001
 
-# The share of the radius that `nearest_point` tries first.
-_CLOSE_RANGE = 1 / 8
 _AXES = ("_x", "_y", "_z")
+_STEPS = json.dumps(list(itertools.product((-1, 0, 1), repeat=len(_AXES))))
+
+# Sorts the pairs of a site and a part into those whose summary counts as it is and those to look into.
+Judge = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
+def nearest_point(sites: DataFrame, points: DataFrame, radius_m: float, alike: Sequence[str] = ()) -> DataFrame:
+    """For each distinct site with a point in reach: `lat`, `lon`, `distance_m` and that point's other columns.
+
+    Ties go to the point whose other columns are smallest. A site only sees the points that equal it
+    in the `alike` columns, which lead the result.
+    """
+    site = [*alike, "lat", "lon"]
+
+    def judge(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        bounded = parts.withColumn("_best_m", F.min("distance_m").over(Window.partitionBy(*site)))
+        return parts.limit(0), bounded.where("distance_m - _spread_m <= _best_m")
+
+    packed = points.select(*site, F.struct(*(name for name in points.columns if name not in site)).alias("_point"))
+    candidates = _in_reach(sites, packed, radius_m, alike, [F.min("_point").alias("_point")], judge)
+    nearest = candidates.groupBy(*site).agg(F.min(F.struct("distance_m", "_point")).alias("nearest"))
+    return nearest.select(*site, "nearest.distance_m", "nearest._point.*")
 
 
-def _cube(side_m: float) -> list[Column]:
+def totals_within(sites: DataFrame, points: DataFrame, radius_m: float, amounts: Sequence[str]) -> DataFrame:
+    """For each distinct `(lat, lon)` of `sites` with a point in reach, the sums of those points' `amounts`."""
+
+    def judge(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        wholly_inside = F.col("distance_m") + F.col("_spread_m") <= radius_m
+        return parts.where(wholly_inside), parts.where(~wholly_inside)
+
+    return _in_reach(sites, points, radius_m, (), totals(*amounts), judge).groupBy("lat", "lon").agg(*totals(*amounts))
+
+
+def _in_reach(
+    sites: DataFrame, points: DataFrame, radius_m: float, alike: Sequence[str], summary: list[Column], judge: Judge
+) -> DataFrame:
+    """Rows of a site, its `distance_m` and the `summary` of the points on one spot or in one settled part."""
+    site, cube, side_m = [*alike, "lat", "lon"], ["_cube", *alike], radius_m
+    merged = points.groupBy(*site).agg(*summary).withColumns(_in_space())
+    spots, probes = materialize_all(
+        spots=merged.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}),
+        probes=_cubes_around(sites.select(*site).distinct(), side_m),
+    )
+    found = []
+    while True:
+        spots = spots.withColumn("_cube", _cube(side_m))
+        crowded = spots.groupBy(*cube).agg((F.count("*") > CROWD).alias("_crowded")).where("_crowded")
+        if side_m < _SMALLEST_SIDE_M or crowded.isEmpty():
+            return union_all(*found, _measured(lookup(spots, probes, cube))).where(F.col("distance_m") <= radius_m)
+
+        marked = materialize(lookup(spots, crowded, cube, "left"), "spots")
+        spots, side_m = marked.where("_crowded").drop("_crowded"), side_m / _PARTS_PER_SIDE
+        parts = _measured(lookup(probes, _parts(spots, cube, side_m, summary), cube))
+        settled, undecided = judge(parts.where(F.col("distance_m") - F.col("_spread_m") <= radius_m))
+        found += [settled, _measured(lookup(marked.where(F.isnull("_crowded")), probes, cube))]
+        probes = materialize(undecided.select(*site, F.col("_part").alias("_cube")), "probes")
+
+
+def _in_space() -> dict[str, Column]:
     lat, lon = F.radians("lat"), F.radians("lon")
     on_unit_sphere = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(coordinate * (EARTH_RADIUS_M / side_m)) for coordinate in on_unit_sphere]
+    return {axis: coordinate * EARTH_RADIUS_M for axis, coordinate in zip(_AXES, on_unit_sphere, strict=True)}
 
 
-def points_within(sites: DataFrame, points: DataFrame, radius_m: float, alike: Sequence[str] = ()) -> DataFrame:
-    """One row per site and point at most `radius_m` apart: the columns of both and `distance_m`.
+def _cube(side_m: float, step: Column | Sequence[int] = (0, 0, 0)) -> Column:
+    """A cube as one number. Should two distant cubes get the same one, the distance still tells their points apart."""
+    return F.xxhash64(*(F.floor(F.col(axis) / side_m) + step[index] for index, axis in enumerate(_AXES)))
 
-    Both sides have `lat` and `lon`; the result keeps those of the site. A pair must also be equal in
-    the `alike` columns. Every site is copied to the 27 cubes around it, so `sites` should be the
-    smaller side.
-    """
-    cube = dict(zip(_AXES, _cube(radius_m), strict=True))
-    probes = sites.withColumns(cube)
-    for axis in _AXES:
-        probes = probes.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    placed = points.withColumns(cube).withColumnsRenamed({"lat": "_lat", "lon": "_lon"})
-    pairs = lookup(placed, probes, [*_AXES, *alike]).withColumn("distance_m", distance_m("lat", "lon", "_lat", "_lon"))
-    return pairs.where(F.col("distance_m") <= radius_m).drop(*_AXES, "_lat", "_lon")
 
+def _cubes_around(sites: DataFrame, side_m: float) -> DataFrame:
+    step = F.explode(F.from_json(F.lit(_STEPS), "array<array<int>>"))
+    steps = sites.withColumns(_in_space()).withColumn("_step", step)
+    return steps.select(*sites.columns, _cube(side_m, F.col("_step")).alias("_cube"))
 
-def nearest_point(sites: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    """For each distinct `(lat, lon)` of `sites` with a point in reach: `distance_m` and the point's other columns.
 
-    Ties go to the point whose other columns are smallest. Only sites with nothing close by search
-    the whole radius, so a dense area does not pair every site with every point.
-    """
-    columns = ["distance_m", *(name for name in points.columns if name not in ("lat", "lon"))]
+def _parts(spots: DataFrame, cube: Sequence[str], side_m: float, summary: list[Column]) -> DataFrame:
+    """Each occupied `_part` of a cube: its summary, one of its positions, and how far the others can be from that."""
+    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in _AXES))
+    # The margins cover the curve of the earth and rounding.
+    spread_m = (diagonal * 1.01 + 1e-6).alias("_spread_m")
+    sample = F.min(F.struct("_lat", "_lon"))
+    return spots.groupBy(*cube, _cube(side_m).alias("_part")).agg(
+        *summary, spread_m, sample["_lat"].alias("_lat"), sample["_lon"].alias("_lon")
+    )
 
-    def search(positions: DataFrame, reach_m: float) -> DataFrame:
-        pairs = points_within(positions, points, reach_m)
-        return pairs.groupBy("lat", "lon").agg(F.min(F.struct(*columns)).alias("nearest"))
 
-    positions = sites.select("lat", "lon").distinct()
-    close = search(positions, radius_m * _CLOSE_RANGE)
-    remote = positions.join(close, ["lat", "lon"], "left").where(F.isnull("nearest")).drop("nearest")
-    return close.unionByName(search(remote, radius_m)).select("lat", "lon", "nearest.*")
+def _measured(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("distance_m", distance_m("lat", "lon", "_lat", "_lon"))

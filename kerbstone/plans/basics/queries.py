@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions import parsing, tags, text
 from kerbstone.functions.tags import BUILDING, HIGHWAY, HUMP, LIFT_GATE, MINOR_HIGHWAY_TYPES, STREET
 from kerbstone.operators import aggregates, elements, ordering
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, lookup_nodes
 from kerbstone.plans.reports.answers import BUILDING_TOKEN
 from kerbstone.sinks.text import write_key_values, write_lines
 from kerbstone.sources.lines import read_lines
@@ -107,7 +107,7 @@ def join_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     refs = elements.explode_node_refs(tables.ways, F.col("id").alias("way_id"))
     nodes = aggregates.collapse_by_key(tables.nodes, "id", "version").toDF("node_id", "node_version")
-    return lookup(refs, nodes, "node_id").select("way_id", *nodes.columns)
+    return lookup_nodes(refs, nodes).select("way_id", *nodes.columns)
 
 
 def join_tags_to_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:

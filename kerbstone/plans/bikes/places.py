@@ -9,11 +9,11 @@ from kerbstone.functions.text import fold_name
 from kerbstone.operators.aggregates import argmax_per_group
 from kerbstone.operators.edit_distance import pairs_within_edits
 from kerbstone.operators.elements import explode_node_refs, located_nodes, union_all, ways_with_key
-from kerbstone.operators.joins import lookup
-from kerbstone.operators.proximity import nearest_point, points_within
+from kerbstone.operators.joins import lookup, never_broadcast
+from kerbstone.operators.proximity import nearest_point, totals_within
 from kerbstone.operators.trips import count_trips
 from kerbstone.plans.quality.spellings import street_counts
-from kerbstone.workspace import materialize, materialize_all
+from kerbstone.workspace import materialize_all
 
 
 def match_station_names(trips: DataFrame, elements: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -47,7 +47,7 @@ def nearest_road_to_station(
     """
     highways = ways_with_key(ways, HIGHWAY, street=first_value(NAME))
     first_ways = explode_node_refs(highways, "way_id").groupBy("node_id").agg(F.min("way_id").alias("way_id"))
-    road_nodes = materialize(located_nodes(nodes).join(first_ways, "node_id"), "road-nodes")
+    road_nodes = located_nodes(nodes).join(never_broadcast(first_ways), "node_id")
     nearest = nearest_point(stations.where(is_located()), road_nodes, radius_m)
     named = lookup(nearest, highways.select("way_id", "street"), "way_id")
     placed = lookup(stations, named, ["lat", "lon"], "left")
@@ -64,11 +64,8 @@ def station_surroundings(stations: DataFrame, trips: DataFrame, nodes: DataFrame
     }
     sites = stations.where(is_located())
     feature_nodes = located_nodes(nodes, **features).where(F.greatest(*features))
-    around = (
-        points_within(sites.select("lat", "lon").distinct(), feature_nodes, radius_m)
-        .groupBy("lat", "lon")
-        .agg(*(F.count_if(name).alias(name) for name in features))
-    )
+    amounts = feature_nodes.withColumns({name: F.col(name).cast("bigint") for name in features})
+    around = totals_within(sites, amounts, radius_m, list(features))
     departures = count_trips(trips, "start_station_id").toDF("station_id", "departures")
     counts = [*features, "departures"]
     described = lookup(sites, around, ["lat", "lon"], "left").join(departures, "station_id", "left")

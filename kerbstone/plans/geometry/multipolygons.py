@@ -11,7 +11,7 @@ from kerbstone.functions.rings import signed_area, square_metres, sum_of
 from kerbstone.functions.tags import Tag, has_tag, length_of
 from kerbstone.operators.aggregates import total
 from kerbstone.operators.elements import current_rows, current_where, located_nodes
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.operators.outlines import complete_outlines
 
 MULTIPOLYGON = Tag("type", "multipolygon")
@@ -51,7 +51,7 @@ def _ring_pieces(members: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataF
     used = (
         current_rows(ways, "node_refs")
         .withColumnRenamed("id", "way_id")
-        .join(members.select("way_id").distinct(), "way_id")
+        .join(never_broadcast(members.select("way_id").distinct()), "way_id")
         .where(F.size("node_refs") >= 2)
         .withColumns({"first": F.get("node_refs", 0), "last": F.try_element_at("node_refs", F.lit(-1))})
     )

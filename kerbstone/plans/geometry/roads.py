@@ -7,7 +7,7 @@ from kerbstone.functions.geo import is_located
 from kerbstone.functions.tags import HIGHWAY, HUMP, NAME, Tag, first_value, has_tag, length_of
 from kerbstone.operators.aggregates import count_by, total
 from kerbstone.operators.elements import current_rows, current_where, explode_node_refs, located_nodes, ways_with_key
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, lookup_nodes, never_broadcast
 from kerbstone.operators.outlines import along_way, resolve_refs, with_next_segment
 
 ROUTE = Tag("type", "route")
@@ -30,7 +30,7 @@ def road_length_by_type(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     # A hump counts even if it is not located; without a latitude, it just ends no segment.
     usable_lat = F.when(is_located(), F.col("lat")).alias("lat")
     targets = current_rows(nodes, usable_lat, "lon", has_tag(HUMP).alias("is_hump"))
-    entries = with_next_segment(lookup(refs, targets.withColumnRenamed("id", "node_id"), "node_id", "left"))
+    entries = with_next_segment(lookup_nodes(refs, targets.withColumnRenamed("id", "node_id"), "left"))
     types = entries.groupBy("highway_type").agg(
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("ways"),
         total("length_m").alias("length_m"),
@@ -46,7 +46,8 @@ def road_graph_edges(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     to `end_pos` of its way, from `from_node` to `to_node`, over `length_m`.
     """
     highways = ways_with_key(ways, HIGHWAY)
-    road_nodes = located_nodes(nodes).join(count_by(explode_node_refs(highways), "node_id", "uses"), "node_id")
+    uses = count_by(explode_node_refs(highways), "node_id", "uses")
+    road_nodes = located_nodes(nodes).join(never_broadcast(uses), "node_id")
     segments = with_next_segment(resolve_refs(highways, road_nodes)).where(F.isnotnull("next_node"))
     pos = F.col("pos")
     starts_edge = (F.col("uses") > 1) | ~F.lag(pos).over(along_way()).eqNullSafe(pos - 1)
@@ -76,7 +77,7 @@ def route_relation_lengths(relations: DataFrame, ways: DataFrame, nodes: DataFra
     members = members.withColumnRenamed("col", "way_id")
 
     all_ways = current_rows(ways, "node_refs").withColumnRenamed("id", "way_id")
-    used = all_ways.join(members.select("way_id").distinct(), "way_id")
+    used = all_ways.join(never_broadcast(members.select("way_id").distinct()), "way_id")
     segments = with_next_segment(resolve_refs(used, located_nodes(nodes)))
     measured = used.join(segments.groupBy("way_id").agg(F.sum("length_m").alias("length_m")), "way_id", "left")
     refs_before = F.lag("node_refs").over(Window.partitionBy("relation_id").orderBy("pos"))

@@ -10,7 +10,7 @@ from kerbstone.functions.tags import HIGHWAY, HUMP, LIFT_GATE, NAME, first_value
 from kerbstone.operators.aggregates import count_by, totals
 from kerbstone.operators.components import connected_components, edges_by_shared_key, with_component
 from kerbstone.operators.elements import distinct_node_refs, explode_node_refs, nodes_with_tag, union_all, ways_with_key
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, lookup_nodes
 from kerbstone.operators.outlines import along_way
 from kerbstone.workspace import materialize
 
@@ -40,7 +40,7 @@ def connected_streets(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     stops = distinct_node_refs(streets, "street_id", "street").distinct()
     parts = union_all(
         streets.select("street_id", "street", F.lit(1).alias("ways")),
-        lookup(stops, humps, "node_id", "left").withColumn("node_count", F.lit(1)),
+        lookup_nodes(stops, humps, "left").withColumn("node_count", F.lit(1)),
     )
     return parts.groupBy("street_id", "street").agg(*totals("ways", "node_count", "hump_count"))
 
@@ -79,7 +79,7 @@ def _stretches(ways: DataFrame, nodes: DataFrame, main_types: Sequence[str]) ->
     highways = ways_with_key(ways, HIGHWAY, on_main_road=on_main_road, node_count=distinct_ref_count())
     refs = explode_node_refs(highways, "way_id", "on_main_road", "node_count").dropna(subset="node_id")
     gates = nodes_with_tag(nodes, LIFT_GATE).withColumn("is_gate", F.lit(True))
-    stops = lookup(refs, gates, "node_id", "left").fillna({"is_gate": False})
+    stops = lookup_nodes(refs, gates, "left").fillna({"is_gate": False})
 
     way = along_way()
     adjacent = F.lag("pos").over(way).eqNullSafe(F.col("pos") - 1)

@@ -16,10 +16,10 @@ from kerbstone.operators.elements import (
     union_all,
     ways_with_key,
 )
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, lookup_nodes, never_broadcast
 from kerbstone.operators.outlines import resolve_refs
-from kerbstone.operators.proximity import points_within
-from kerbstone.workspace import materialize_all
+from kerbstone.operators.proximity import nearest_point
+from kerbstone.workspace import materialize
 
 
 def _all_references(ways: DataFrame, relations: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def unused_nodes(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> Dat
     """`(node_id, doc, lat, lon)` of the untagged nodes that no current way or relation refers to."""
     used = _all_references(ways, relations).where(F.col("ref_kind") == "node").select(F.col("ref_id").alias("id"))
     untagged = current_where(nodes, F.size("tags") == 0, doc="doc", lat="lat", lon="lon")
-    return lookup(untagged, used.distinct(), "id", "left_anti").withColumnRenamed("id", "node_id")
+    return lookup(untagged, never_broadcast(used.distinct()), "id", "left_anti").withColumnRenamed("id", "node_id")
 
 
 def ways_broken_by_deletions(nodes: DataFrame, ways: DataFrame, edits: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def ways_broken_by_deletions(nodes: DataFrame, ways: DataFrame, edits: DataFrame
     final = first_per_key(states, ELEMENT_KEY, order, deleted, "node_refs", "edit_id", "uid")
     needed = distinct_node_refs(final.where("kind = 'way' AND NOT deleted"), F.col("id").alias("way_id"))
     gone = final.where("kind = 'node' AND deleted").select(F.col("id").alias("node_id"), "edit_id", "uid")
-    return lookup(needed, gone, "node_id").select("way_id", *gone.columns)
+    return lookup_nodes(needed, gone).select("way_id", *gone.columns)
 
 
 def addresses_without_street(nodes: DataFrame, ways: DataFrame, radius_m: float = 200) -> DataFrame:
@@ -68,13 +68,11 @@ def addresses_without_street(nodes: DataFrame, ways: DataFrame, radius_m: float
     Either the address is misspelt or misplaced, or its road is missing or unnamed.
     """
     named_roads = ways_with_key(ways, HIGHWAY, street=first_value(NAME)).dropna(subset="street")
-    addresses, road_points = materialize_all(
-        addresses=located_nodes(nodes, street=first_value(STREET)).dropna(subset="street"),
-        road_points=resolve_refs(named_roads, located_nodes(nodes), "street").select("street", "lat", "lon").distinct(),
-    )
-    spot = ["street", "lat", "lon"]
-    served = points_within(addresses.select(spot).distinct(), road_points, radius_m, alike=["street"])
-    return lookup(addresses, served.select(spot).distinct(), spot, "left_anti").select("node_id", *spot)
+    located = materialize(located_nodes(nodes, street=first_value(STREET)), "located-nodes")
+    addresses, spot = located.dropna(subset="street"), ["street", "lat", "lon"]
+    road_points = resolve_refs(named_roads, located.drop("street"), "street").select(*spot, "way_id")
+    served = nearest_point(addresses, road_points, radius_m, alike=["street"])
+    return lookup(addresses, served, spot, "left_anti").select("node_id", *spot)
 
 
 def way_defects(ways: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from kerbstone.operators.elements import (
     pair_tags_on_element,
     with_node_count,
 )
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup_nodes
 from kerbstone.operators.ordering import top_k
 
 # The raw text of a building tag's key, and the line that reports a count of tokens.
@@ -104,7 +104,7 @@ def top_ways_by_humps(ways: DataFrame, nodes: DataFrame, k: int = 15) -> DataFra
     """`(way_id, hump_count)` of the `k` ways, highways or not, with the most references to speed humps."""
     hump_tags = filter_tags(explode_tags(nodes, F.col("id").alias("node_id")), HUMP.k, [HUMP.v])
     refs = explode_node_refs(ways, F.col("id").alias("way_id"))
-    humps = lookup(refs, count_by(hump_tags, "node_id"), "node_id")
+    humps = lookup_nodes(refs, count_by(hump_tags, "node_id"))
     return top_k(humps.groupBy("way_id").agg(F.sum("n").alias("hump_count")), "hump_count", "way_id", k)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.filesystem import published
 from kerbstone.functions.tags import HIGHWAY, has_key, values_of
 from kerbstone.operators.elements import all_elements, current_rows, current_where
+from kerbstone.operators.joins import never_broadcast
 from kerbstone.sinks.xml import write_extract
 
 
@@ -19,4 +20,4 @@ def export_ways(
     chosen = current_where(ways, wanted, **{name: name for name in ways.columns if name != "id"})
     used = chosen.select(F.explode("node_refs").alias("id")).distinct()
     with published(nodes.sparkSession, folder) as draft:
-        write_extract(all_elements(current_rows(nodes).join(used, "id"), chosen), draft)
+        write_extract(all_elements(current_rows(nodes).join(never_broadcast(used), "id"), chosen), draft)

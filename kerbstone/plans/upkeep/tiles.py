@@ -7,14 +7,16 @@ from kerbstone import schemas
 from kerbstone.filesystem import published
 from kerbstone.functions.geo import grid_cell, is_located
 from kerbstone.operators.elements import current_rows, distinct_node_refs, union_all
-from kerbstone.operators.joins import lookup
-from kerbstone.workspace import materialize_all
+from kerbstone.operators.joins import lookup, lookup_nodes, never_broadcast
+from kerbstone.workspace import materialize, materialize_all
 
 TILES_PER_DEGREE = 128
 
 # A folder per tile would make millions of tiny files. A folder holds a region of 2**7 by 2**7 tiles
 # instead, sorted by tile, so that reading one tile skips the other folders and most pages in its own.
 _REGION_BITS = 7
+# A file holds one or more bands of 2**3 rows of tiles.
+_BAND_BITS = 3
 _REGION = ("region_y", "region_x")
 _SCHEMA = (
     f"tile_y bigint, tile_x bigint, role string, {schemas.NODES}, node_refs array<bigint>, "
@@ -31,8 +33,10 @@ def split_into_tiles(nodes: DataFrame, ways: DataFrame, folder: str) -> DataFram
     spark = nodes.sparkSession
     regions = {"region_y": F.shiftright("tile_y", _REGION_BITS), "region_x": F.shiftright("tile_x", _REGION_BITS)}
     with published(spark, folder) as draft:
-        contents = _tile_contents(nodes, ways).withColumns(regions).hint("rebalance", *_REGION)
-        contents.sortWithinPartitions(*_REGION, "tile_y", "tile_x").write.partitionBy(*_REGION).parquet(draft)
+        contents = _tile_contents(nodes, ways).withColumns({**regions, "band": F.shiftright("tile_y", _BAND_BITS)})
+        # Rebalancing also splits a band that is too dense for one task.
+        balanced = contents.hint("rebalance", "region_x", "band").drop("band")
+        balanced.sortWithinPartitions(*_REGION, "tile_y", "tile_x").write.partitionBy(*_REGION).parquet(draft)
     counts = [F.count_if(F.col("role") == role).alias(f"{role}s") for role in ("home_node", "way", "extra_node")]
     return spark.read.schema(_SCHEMA).parquet(folder).groupBy("tile_y", "tile_x").agg(*counts)
 
@@ -54,19 +58,24 @@ def _tile_contents(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     nodes, ways = materialize_all(
         nodes=current_rows(nodes).withColumn("tile", F.when(is_located(), home)), ways=current_rows(ways)
     )
-    refs = distinct_node_refs(ways, "id")
-    way_tiles = (
-        lookup(refs, nodes.select(F.col("id").alias("node_id"), "tile"), "node_id")
+    way_tiles = materialize(_tiles_of_ways(ways, nodes), "way-tiles")
+    extras = way_tiles.select("tile", F.explode("foreign_nodes").alias("id")).distinct()
+    contents = union_all(
+        nodes.where(F.isnotnull("tile")).withColumn("role", F.lit("home_node")),
+        way_tiles.select("id", "tile").join(ways, "id").withColumn("role", F.lit("way")),
+        lookup(never_broadcast(extras), nodes.drop("tile"), "id").withColumn("role", F.lit("extra_node")),
+    )
+    return contents.select("tile.*", "*").drop("tile")
+
+
+def _tiles_of_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per way `id` and `tile` in which it has a node, with its `foreign_nodes`: those that lie elsewhere."""
+    foreign_nodes = F.filter("stops", lambda stop: ~stop["tile"].eqNullSafe(F.col("tile")))["node_id"]
+    return (
+        lookup_nodes(distinct_node_refs(ways, "id"), nodes.select(F.col("id").alias("node_id"), "tile"))
         .groupBy("id")
         .agg(F.collect_list(F.struct("node_id", "tile")).alias("stops"))
         .withColumn("tile", F.explode(F.array_distinct("stops.tile")))
         .where(F.isnotnull("tile"))
+        .select("id", "tile", foreign_nodes.alias("foreign_nodes"))
     )
-    foreign = F.filter("stops", lambda stop: ~stop["tile"].eqNullSafe(F.col("tile")))["node_id"]
-    extras = way_tiles.select("tile", F.explode(foreign).alias("id")).distinct()
-    contents = union_all(
-        nodes.where(F.isnotnull("tile")).withColumn("role", F.lit("home_node")),
-        way_tiles.drop("stops").join(ways, "id").withColumn("role", F.lit("way")),
-        lookup(extras, nodes.drop("tile"), "id").withColumn("role", F.lit("extra_node")),
-    )
-    return contents.select("tile.*", "*").drop("tile")

@@ -13,6 +13,7 @@ from kerbstone.operators.edits import ELEMENT_KEY, is_deletion, superseding, win
 from kerbstone.operators.elements import all_elements, current_rows, union_all
 from kerbstone.streaming.deduplication import first_deliveries
 from kerbstone.streaming.job import UpsertJob
+from kerbstone.workspace import cached
 
 
 class LatestElements(UpsertJob):
@@ -74,14 +75,23 @@ class StreetAddressCounts(UpsertJob):
 
     def _store(self, changes: DataFrame, number: int) -> None:
         commit = number + 1
-        applied = superseding(winning_edits(changes, "streets"), self._elements.rows_for(changes, before=commit))
+        stored = self._elements.rows_for(changes, before=commit)
+        with cached(superseding(winning_edits(changes, "streets"), stored)) as applied:
+            self._counts.upsert(commit, self._moved_counts(applied, self._counts.read(before=commit)))
+            self._elements.upsert(commit, applied.drop("stored"))
+
+    @staticmethod
+    def _moved_counts(applied: DataFrame, counts: DataFrame) -> DataFrame:
+        """The new rows of the streets that the `applied` edits give an address to or take one from."""
         signed = F.create_map(F.lit(1), F.col("streets"), F.lit(-1), F.col("stored.streets"))
-        moves = applied.select(F.explode(signed).alias("n_after", "streets"))
-        moves = moves.select(F.explode("streets").alias("street"), "n_after")
-        deltas = moves.groupBy("street").agg(F.sum("n_after").alias("delta"))
-        counts = deltas.join(self._counts.read(before=commit), "street", "left").fillna(0)
-        self._counts.upsert(commit, counts.select("street", "n_before", F.expr("n_after + delta AS n_after")))
-        self._elements.upsert(commit, applied.drop("stored"))
+        deltas = (
+            applied.select(F.explode(signed).alias("sign", "streets"))
+            .select("sign", F.explode("streets").alias("street"))
+            .groupBy("street")
+            .agg(F.sum("sign").alias("delta"))
+        )
+        moved = deltas.join(counts, "street", "left").fillna(0)
+        return moved.select("street", "n_before", (F.col("n_after") + F.col("delta")).alias("n_after"))
 
 
 class EditSessions(UpsertJob):

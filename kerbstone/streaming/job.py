@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbstone.sinks.tables import KeyedTable
+from kerbstone.workspace import cached
 
 
 class FeedJob(ABC):
@@ -53,11 +54,8 @@ class UpsertJob(FeedJob):
 
     def _process(self, batch: DataFrame, number: int) -> None:
         # Spark commits the query's state only if the batch is evaluated, even when the tables already have it.
-        batch.persist().count()
-        try:
+        with cached(batch):
             self._store(batch, number)
-        finally:
-            batch.unpersist()
 
     @abstractmethod
     def _changes(self, feed: DataFrame) -> DataFrame:

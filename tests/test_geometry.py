@@ -8,8 +8,9 @@ from fractions import Fraction
 
 import pytest
 
+from kerbstone.operators import proximity
 from kerbstone.operators.containment import positions_in_rings
-from kerbstone.operators.proximity import nearest_point, points_within
+from kerbstone.operators.proximity import nearest_point, totals_within
 from kerbstone.plans.geometry.queries import multipolygon_areas
 from tests.support import (
     assert_same_rows,
@@ -36,9 +37,19 @@ def scattered(rng, count):
     return positions
 
 
-def test_distance_joins_hold_at_the_pole_and_the_date_line(spark):
+def clumped(rng, count):
+    """Positions that crowd ever more tightly around one spot of the town."""
+    spreads = [10 ** -rng.uniform(2, 6) for _ in range(count)]
+    return [{"lat": 59.9 + rng.gauss(0, spread), "lon": 10.7 + rng.gauss(0, spread)} for spread in spreads]
+
+
+@pytest.mark.parametrize("crowd", [10_000, 20])
+def test_distance_joins_hold_at_the_pole_on_the_date_line_and_in_a_crowd(spark, monkeypatch, crowd):
+    monkeypatch.setattr(proximity, "CROWD", crowd)
     rng = random.Random(1)
-    sites, points = scattered(rng, 25), [{**point, "id": number} for number, point in enumerate(scattered(rng, 30) * 2)]
+    # The last site is just as far from the crowd as it can see.
+    sites = [*scattered(rng, 25), *clumped(rng, 20), {"lat": 59.9 + math.degrees(500 / 6371000), "lon": 10.7}]
+    points = [{**point, "id": number} for number, point in enumerate((scattered(rng, 30) + clumped(rng, 150)) * 2)]
     frames = spark.createDataFrame(sites, POINTS), spark.createDataFrame(points, f"{POINTS}, id bigint")
     in_reach = {
         (site["lat"], site["lon"]): [(d, point["id"]) for point in points if (d := metres_between(site, point)) <= 500]
@@ -46,11 +57,10 @@ def test_distance_joins_hold_at_the_pole_and_the_date_line(spark):
     }
     assert not all(in_reach.values())
 
-    pairs = [(*site, *found) for site, options in in_reach.items() for found in options]
-    assert_same_rows(points_within(*frames, 500).select("lat", "lon", "distance_m", "id"), pairs)
-    assert_same_rows(
-        nearest_point(*frames, 500), [(*site, *min(options)) for site, options in in_reach.items() if options]
-    )
+    nearest = [(*site, *min(options)) for site, options in in_reach.items() if options]
+    assert_same_rows(nearest_point(*frames, 500), nearest)
+    sums = [(*site, sum(number for _, number in options)) for site, options in in_reach.items() if options]
+    assert_same_rows(totals_within(*frames, 500, ["id"]), sums)
 
 
 def test_small_huge_and_sliver_rings_contain_the_right_positions(spark):

@@ -164,7 +164,8 @@ lines"/><tags k="no"/><tag k="twice" k="again"/>
       </tag><tag/><tag k="&#97;" v=" &lt;ø&gt; "/><tag k="tab" v="x\ty"/>
       <tag k="cut" v="of"""
     lines = frame(spark, "extract_lines", text_lines("a.osm", text, step))
-    expected = [("a", "1"), ("b", "007"), ("c", "two lines"), ("d", "/>"), (None, None), ("a", " <ø> "), ("tab", "x y")]
+    expected = [("a", "1"), ("b", "007"), ("c", "two lines"), ("d", "/>")]
+    expected += [(None, None), ("a", " <ø> "), ("tab", "x y")]
     assert_same_rows(scan_tags(lines).drop("doc"), expected)
     assert_same_rows(scan_tags(lines, "a").drop("doc"), [("a", "1"), ("a", " <ø> ")])
 

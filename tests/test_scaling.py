@@ -47,6 +47,19 @@ def test_a_record_is_parsed_only_once(spark, dirty_dir, capsys):
     assert plan_of(QUERIES["scan_xml_ways"](spark, dirty_dir), capsys).count("from_xml(") == 1
 
 
+@pytest.mark.parametrize("name", ["scan_xml_ways", "scan_xml_records", "export_highway_extract"])
+def test_the_text_of_the_extracts_is_read_and_shuffled_only_once(spark, dirty_dir, capsys, name):
+    rows = QUERIES[name](spark, dirty_dir)
+    rows.toArrow()
+    final_plan = plan_of(rows, capsys).split("== Initial Plan ==")[0]
+    assert len(re.findall("Scan (?:parquet|text)", final_plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["resolve_way_nodes", "road_graph_edges", "unused_nodes", "top_ways_by_humps"])
+def test_references_are_not_broadcast_however_small_the_ways_look(spark, dirty_dir, capsys, name):
+    assert "Broadcast" not in plan_of(QUERIES[name](spark, dirty_dir), capsys)
+
+
 def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(spark, dirty_dir, capsys):
     plan = plan_of(QUERIES["building_footprints"](spark, dirty_dir), capsys)
     assert plan.count("row_number(), 1, Partial") == 2
