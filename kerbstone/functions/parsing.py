@@ -16,9 +16,9 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def parse_int(text: Column, integer_type: str = "bigint") -> Column:
-    """An optional sign and ASCII digits, within the range of `integer_type`."""
-    return F.when(_matches(text, r"[+-]?\d+"), text.try_cast(integer_type))
+def parse_int(text: Column) -> Column:
+    """An optional sign and ASCII digits, within 64 bits."""
+    return F.when(_matches(text, r"[+-]?\d+"), text.try_cast("bigint"))
 
 
 def parse_double(text: Column, non_finite: bool = False) -> Column:

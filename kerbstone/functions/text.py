@@ -3,7 +3,6 @@
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def split_on_space(line: Column) -> Column:
@@ -31,10 +30,14 @@ def fold_name(name: Column) -> Column:
     return F.regexp_replace(F.trim(F.lower(name)), " {2,}", " ")
 
 
-@F.pandas_udf(StringType())
-def compose_accents(texts: pd.Series) -> pd.Series:
-    """Put text in Unicode form NFC, for which Spark has no built-in function."""
-    return texts.str.normalize("NFC")
+def compose_accents(text: Column) -> Column:
+    """Put `text` in Unicode form NFC, for which Spark has no built-in function."""
+
+    @F.pandas_udf("string")
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return normalize(text)
 
 
 def fold_spelling(name: Column) -> Column:

@@ -13,12 +13,12 @@ _NO_SEED = np.iinfo(np.int32).max
 
 
 class _Reach(NamedTuple):
-    """Per slot its distance and the seed and link that gave it, and the seeds that ran into their radius."""
+    """Per slot its distance and the seed and link that gave it; per seed the nearest distance beyond its radius."""
 
     distance: np.ndarray
     seed: np.ndarray
     link: np.ndarray
-    cut_seeds: np.ndarray
+    just_beyond: np.ndarray
 
 
 class _Region:
@@ -80,7 +80,7 @@ class _Region:
             no_worse = np.flatnonzero(offer <= distance[target])
             link, target, offer, by = link[no_worse], target[no_worse], offer[no_worse], seed[source[no_worse]]
             too_far, shorter = offer > radii[by], offer < distance[target]
-            refused.append((target[too_far], by[too_far]))
+            refused.append((target[too_far], by[too_far], offer[too_far]))
             seed[target[shorter & ~too_far]] = _NO_SEED
             better = np.flatnonzero(~too_far & (by < seed[target]))
             link, target, offer, by = link[better], target[better], offer[better], by[better]
@@ -91,8 +91,10 @@ class _Region:
             won &= by == seed[target]
             last_link[target[won]] = link[won]
             frontier = target[last_link[target] == link]
-        beyond, by = map(np.concatenate, zip(*refused, strict=True))
-        return _Reach(distance, seed, last_link, np.unique(by[np.isinf(distance[beyond])]))
+        target, by, offer = map(np.concatenate, zip(*refused, strict=True))
+        unreached, just_beyond = np.isinf(distance[target]), np.full(len(slots), np.inf)
+        np.minimum.at(just_beyond, by[unreached], offer[unreached])
+        return _Reach(distance, seed, last_link, just_beyond)
 
 
 def _simple_arcs(arcs: pa.Table, directed: bool) -> tuple[np.ndarray, ...]:
@@ -120,7 +122,8 @@ def advance(graph: pa.Table, requests: pa.Table, directed: bool, everywhere: boo
 
     Reported are the vertices of the other requests, the exits (the rows of `graph` without a head)
     and, if `everywhere`, all others. Each report is its seed's row plus the vertex `reached` and its
-    distance `reached_m`. A seed whose search was cut short by its radius also reports a null vertex.
+    distance `reached_m`. A seed whose search was cut short by its radius also reports a null vertex,
+    at the least distance that it had to refuse.
     """
     is_seed, is_arc = pc.is_valid(requests["distance_m"]), pc.is_valid(graph["head"])
     all_seeds = requests.filter(is_seed).sort_by([("origin", "ascending"), ("vertex", "ascending")])
@@ -135,15 +138,17 @@ def advance(graph: pa.Table, requests: pa.Table, directed: bool, everywhere: boo
         goals, wanted = all_goals.filter(np.isin(all_goals["search"], searches)), np.tile(always_wanted, len(searches))
         wanted[region.slots(searches, goals["search"], goals["vertex"])] = True
         slots = np.flatnonzero(wanted & np.isfinite(reach.distance))
-        reporters = seeds.take(np.append(reach.seed[slots], reach.cut_seeds))
-        reports.append(_reports(reporters, region.vertices[slots % region.size], reach.distance[slots]))
+        cut = np.flatnonzero(np.isfinite(reach.just_beyond))
+        distances = np.append(reach.distance[slots], reach.just_beyond[cut])
+        reporters = seeds.take(np.append(reach.seed[slots], cut))
+        reports.append(_reports(reporters, region.vertices[slots % region.size], distances))
     return pa.concat_tables(reports)
 
 
 def _reports(seeds: pa.Table, vertices: np.ndarray, distances: np.ndarray) -> pa.Table:
-    for name, values in (("reached", pa.array(vertices)), ("reached_m", pa.array(distances))):
-        seeds = seeds.append_column(name, pa.concat_arrays([values, pa.nulls(len(seeds) - len(values), values.type)]))
-    return seeds
+    """The rows beyond the last of `vertices` get a null one."""
+    reached = pa.concat_arrays([pa.array(vertices), pa.nulls(len(seeds) - len(vertices), pa.int64())])
+    return seeds.append_column("reached", reached).append_column("reached_m", pa.array(distances))
 
 
 def trace(arcs: pa.Table, all_legs: pa.Table, directed: bool) -> pa.Table:

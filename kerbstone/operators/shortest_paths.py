@@ -123,14 +123,14 @@ def with_paths(graph: RoadGraph, legs: DataFrame) -> DataFrame:
 
 
 def _attempt(graph: RoadGraph, pairs: DataFrame, backward: bool) -> DataFrame:
-    """Search from one end of `pairs`. `searched_m` is the radius at which a search was cut short, if it was."""
+    """Search from one end of `pairs`. `searched_m` is the distance at which a search was cut short, if it was."""
     start, goal = ("target", "source") if backward else ("source", "target")
     goals = pairs.select(F.col(start).alias("search"), F.col(goal).alias("vertex"), "radius_m")
     seeds = goals.groupBy("search").agg(F.max("radius_m").alias("radius_m"))
     seeds = seeds.withColumns({"vertex": F.col("search"), "origin": F.col("search")})
     reached = _spread(graph.reversed() if backward else graph, seeds, goals)
     best = first_per_key(reached, ["vertex", "search"], ["distance_m", "legs"], "distance_m", "legs")
-    cut_short = reached.where(F.isnull("vertex")).groupBy("search").agg(F.max("radius_m").alias("searched_m"))
+    cut_short = reached.where(F.isnull("vertex")).groupBy("search").agg(F.min("distance_m").alias("searched_m"))
     return lookup(goals.join(best, ["vertex", "search"], "left"), cut_short, "search", "left").select(
         F.col("search").alias(start),
         F.col("vertex").alias(goal),

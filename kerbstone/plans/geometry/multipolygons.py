@@ -5,7 +5,6 @@ from collections import defaultdict
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from kerbstone.functions.rings import signed_area, square_metres, sum_of
 from kerbstone.functions.tags import Tag, has_tag, length_of
@@ -33,7 +32,7 @@ def multipolygon_areas(relations: DataFrame, ways: DataFrame, nodes: DataFrame)
         lookup(members, _ring_pieces(members, ways, nodes), "way_id", "left")
         .groupBy("relation_id", "role")
         .agg(F.when(all_found, F.sort_array(F.collect_list("piece"))).alias("pieces"), F.min("south").alias("south"))
-        .withColumn("areas", _ring_areas("pieces"))
+        .withColumn("areas", F.arrow_udf(_ring_areas, "array<double>")("pieces"))
     )
     is_outer, area, ring_count = F.col("role").eqNullSafe("outer"), sum_of(F.col("areas")), length_of("areas")
     is_valid = F.bool_or(is_outer) & F.bool_and(F.isnotnull("areas"))
@@ -93,6 +92,5 @@ def _triangle_area(a: dict, b: dict, c: dict) -> float:
     return ((b["lon"] - a["lon"]) * (c["lat"] - a["lat"]) - (c["lon"] - a["lon"]) * (b["lat"] - a["lat"])) / 2
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
 def _ring_areas(piece_lists: pa.Array) -> pa.Array:
     return pa.array([pieces and _join_rings(pieces) for pieces in piece_lists.to_pylist()], pa.list_(pa.float64()))

@@ -1,7 +1,6 @@
 """Schema inference over all rows, to see what unfamiliar files hold and where they disagree."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,26 +14,29 @@ from kerbstone.sources.trip_files import below_headers, split_lines
 from kerbstone.sources.xml_cutting import cut_records
 from kerbstone.workspace import materialize
 
-Parsers = Mapping[str, Callable[[Column], Column]]
+# The types in order of preference. Each numeric type holds all values of those before it.
+_TYPES = ["int", "bigint", "double", "timestamp", "string"]
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
 
-# The candidate types in order of preference. Each numeric type holds all values of those before it.
-_XML_TYPES = {"bigint": parse_int, "double": parse_double, "timestamp": parse_iso_time}
-_CSV_TYPES = {"int": partial(parse_int, integer_type="int"), **_XML_TYPES, "timestamp": parse_utc_time}
 
-
-def _first_fit(value: Column, types: Parsers) -> Column:
-    """The index of the first type that fits `value`, one past the last if none does, and null for no value."""
-    fits = (F.when(parse(value).isNotNull(), index) for index, parse in enumerate(types.values()))
-    return F.when(value != "", F.coalesce(*fits, F.lit(len(types))))
+def _first_fit(value: Column, parse_time: Callable[[Column], Column], with_int: bool) -> Column:
+    """The index of the first type that fits `value`, or null if it is null or empty."""
+    is_int = F.lit(with_int) & value.try_cast("bigint").between(-(2**31), 2**31 - 1)
+    fit = F.coalesce(
+        F.when(parse_int(value).isNotNull(), F.when(is_int, _INT).otherwise(_BIGINT)),
+        F.when(parse_time(value).isNotNull(), _TIMESTAMP),
+        F.when(parse_double(value).isNotNull(), _DOUBLE),
+        F.lit(_STRING),
+    )
+    # Numbers and times begin with a sign, a point or a digit, all of which sort before the colon.
+    return F.when(value >= ":", _STRING).when(value != "", fit)
 
 
-def _common_type(fit: str, types: Parsers) -> Column:
+def _common_type(fit: str) -> Column:
     """Aggregate: the name of the first type that fits all values, given their `_first_fit`."""
-    names = list(types)
-    times = names.index("timestamp")
-    times_among_numbers = (F.max(fit) == times) & (F.min(fit) < times)
-    widest = F.get(F.lit(names), F.max(fit))
-    return F.coalesce(F.when(~times_among_numbers, widest), F.lit("string")).alias("inferred_type")
+    times_among_numbers = (F.max(fit) == _TIMESTAMP) & (F.min(fit) < _TIMESTAMP)
+    common = F.coalesce(F.when(~times_among_numbers, F.max(fit)), F.lit(_STRING))
+    return F.get(F.lit(_TYPES), common).alias("inferred_type")
 
 
 def infer_xml_schema(lines: DataFrame) -> DataFrame:
@@ -48,12 +50,12 @@ def infer_xml_schema(lines: DataFrame) -> DataFrame:
     fields = records.select("kind", F.inline(F.concat("fields", F.array(F.lit(None)))))
     values = fields.select("kind", "key", length_of("value").alias("repeats"), F.posexplode_outer("value"))
     summary = (
-        values.withColumn("fit", _first_fit(F.col("col"), _XML_TYPES))
+        values.withColumn("fit", _first_fit(F.col("col"), parse_iso_time, with_int=False))
         .groupBy("kind", F.col("key").alias("field"))
         .agg(
             F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("records"),
             F.max("repeats").alias("max_repeats"),
-            _common_type("fit", _XML_TYPES),
+            _common_type("fit"),
         )
     )
     summary = materialize(summary, "xml-fields")
@@ -72,10 +74,10 @@ def infer_trip_schema(lines: DataFrame) -> DataFrame:
     cells = rows.select("doc", "fields", F.posexplode("names").alias("pos", "column_name"))
     cells = cells.withColumn("value", F.get("fields", "pos"))
     return (
-        cells.withColumn("fit", _first_fit(F.col("value"), _CSV_TYPES))
+        cells.withColumn("fit", _first_fit(F.col("value"), parse_utc_time, with_int=True))
         .groupBy("doc", F.col("pos").cast("bigint").alias("pos"), "column_name")
         .agg(
-            _common_type("fit", _CSV_TYPES),
+            _common_type("fit"),
             F.count("value").alias("filled"),
             (F.count("fields") - F.count("value")).alias("nulls"),
         )

@@ -102,7 +102,9 @@ def _classify(examples: DataFrame, measures: Sequence[str], is_training: Column)
     vectorizer = CountVectorizerModel.from_vocabulary(words or [""], inputCol="words", outputCol="tags")
     assembler = VectorAssembler(inputCols=["tags", *measures], outputCol="features")
     encoded = assembler.transform(vectorizer.transform(examples))
-    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class_no")
+    # "keep" adds a class that never occurs. A forest of just two classes would take the whole session
+    # along to the executors in its training summary, which fails once the session has observed a metric.
+    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class_no", handleInvalid="keep")
     forest = RandomForestClassifier(
         labelCol="class_no", numTrees=16, maxDepth=9, minInstancesPerNode=2, featureSubsetStrategy="0.5", seed=1
     )

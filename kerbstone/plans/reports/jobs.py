@@ -69,7 +69,8 @@ class Report:
         self.text.write(rows, folder)
         if self.audited:
             seen = Observation()
-            inputs.skipped(self.audited).observe(seen, F.count("*").alias("n")).write.json(f"{folder}/{SKIPPED_FOLDER}")
+            skipped = inputs.skipped(self.audited).observe(seen, F.count("*").alias("n"))
+            skipped.write.json(f"{folder}/{SKIPPED_FOLDER}")
             log.info("%s skipped %d malformed %s records", self.name, seen.get["n"], self.audited)
 
     def show(self, rows: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.parsing import parse_int, parse_utc_time
 from kerbstone.operators.joins import lookup
-from kerbstone.workspace import materialize
+from kerbstone.workspace import materialize, on_all_cores
 
 # Quoting as in RFC 4180.
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
@@ -52,7 +52,7 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = _fields("line", width)
     return (
         headers.withColumn("names", fields).select("doc", "header_no", F.slice("names", 1, "width").alias("names")),
-        lines.where(F.col("line") != "").select("doc", "line_no", fields.alias("fields")),
+        on_all_cores(lines).where(F.col("line") != "").select("doc", "line_no", fields.alias("fields")),
     )
 
 

@@ -116,7 +116,9 @@ def _typed_fields() -> tuple[Column, ...]:
     element = F.get(F.coalesce(*KINDS), 0)
 
     def attribute(name: str, data_type: str, parse: Callable[[Column], Column]) -> Column:
-        return _plain_or(first_attribute("xml_text", name).try_cast(data_type), parse(element[f"_{name}"]))
+        # A cast that fails costs an exception, so a missing attribute must not get that far.
+        plain = F.when(F.col("xml_text").contains(f"{name}="), first_attribute("xml_text", name).try_cast(data_type))
+        return _plain_or(plain, parse(element[f"_{name}"]))
 
     def children(plain: Sequence[str], parsed: Column, data_type: str) -> Column:
         lists = [every_attribute("xml_text", name) for name in plain]

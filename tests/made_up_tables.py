@@ -88,7 +88,7 @@ def _members(rng):
     kinds, roles = ["node", "way", "relation", "relation", "Way", None], ["outer", "inner", "", None]
     return {
         "members": [
-            {"kind": rng.choice(kinds), "ref": _maybe(rng, rng.randrange(30)), "role": rng.choice(roles)}
+            _maybe(rng, {"kind": rng.choice(kinds), "ref": _maybe(rng, rng.randrange(30)), "role": rng.choice(roles)})
             for _ in range(rng.randrange(12))
         ],
         "tags": [*_tags(rng), {"k": "type", "v": rng.choice(["route", "route", "network"])}],
@@ -96,7 +96,8 @@ def _members(rng):
 
 
 def _upload(rng):
-    return {"changeset": _maybe(rng, rng.randrange(30)), "uid": _maybe(rng, _hot(rng, range(6))), "tags": _tags(rng)}
+    tags = [_maybe(rng, tag) for tag in _tags(rng)]
+    return {"changeset": _maybe(rng, rng.randrange(30)), "uid": _maybe(rng, _hot(rng, range(6))), "tags": tags}
 
 
 def _elements(rng, ids, content):

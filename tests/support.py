@@ -68,6 +68,11 @@ def current(rows):
     return {row["id"]: row for row in reversed(ranked)}
 
 
+def tags_of(row):
+    """The `(k, v)` of an element's tags, without null entries."""
+    return [(tag["k"], tag["v"]) for tag in row["tags"] if tag]
+
+
 def tag_list(*texts):
     """Tags from texts such as "highway=path"."""
     return [dict(zip("kv", text.split("=", 1), strict=False)) for text in texts]

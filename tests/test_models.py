@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kerbstone.plans.models import queries, ridership, tag_prediction
@@ -53,6 +54,8 @@ def test_speed_limits_beat_the_commonest_limit(spark, sample_dir):
 
 @pytest.mark.parametrize("trained_on", [[], ["30"], ["30"] * 40 + ["50"] * 10])
 def test_a_way_cannot_give_away_its_own_speed_limit(spark, trained_on):
+    # A session that has observed a metric can no longer be serialised; the model must not need that.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     limits = [(OLD, limit) for limit in trained_on] + [(NEW, "50"), (None, "050"), (OLD, "50 km/h")]
     ways = [
         {**way(number, [], "highway=road", f"maxspeed={limit}", f"Maxspeed ={limit}"), "edited_at": edited_at}

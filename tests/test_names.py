@@ -8,7 +8,7 @@ import pytest
 
 from kerbstone.operators.edit_distance import heaviest_neighbour, pairs_within_edits
 from kerbstone.plans.bikes.queries import match_station_names
-from tests.support import assert_same_rows, current, read_rows
+from tests.support import assert_same_rows, current, read_rows, tags_of
 
 
 def edits_between(a, b):
@@ -67,6 +67,6 @@ def test_station_names_match_their_closest_street(spark, request, tables):
     elements = [
         row for kind in ("nodes", "ways", "relations") for row in current(read_rows(folder, f"map_{kind}")).values()
     ]
-    streets = Counter(t["v"] for row in elements for t in row["tags"] if t["k"] == "addr:street" and t["v"] is not None)
+    streets = Counter(v for row in elements for k, v in tags_of(row) if k == "addr:street" and v is not None)
     names = {trip["start_station_name"] for trip in read_rows(folder, "bike_trips")} - {None}
     assert_same_rows(match_station_names(spark, folder), [(name, *closest(name)) for name in names])

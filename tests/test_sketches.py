@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.plans.sketches import estimates, queries
 from kerbstone.plans.sketches.value_filter import ValueFilter
-from tests.support import current, read_rows, rows_of
+from tests.support import current, read_rows, rows_of, tags_of
 
 MAP_TABLES = ("map_nodes", "map_ways", "map_relations")
 
@@ -18,7 +18,7 @@ def folder(request):
 
 
 def whole_tags(rows):
-    return [(row, tag["k"], tag["v"]) for row in rows for tag in row["tags"] if None not in tag.values()]
+    return [(row, *tag) for row in rows for tag in tags_of(row) if None not in tag]
 
 
 def test_distinct_tag_values(spark, folder):
@@ -53,7 +53,7 @@ def test_frequent_tags_among_more_rare_ones_than_the_sketch_holds(spark, many_pa
 def test_way_size_quantiles(spark, folder):
     groups = defaultdict(list)
     for row in current(read_rows(folder, "map_ways")).values():
-        types = {tag["k"]: tag["v"] for tag in reversed(row["tags"]) if tag["k"] in ("building", "highway")}
+        types = {k: v for k, v in reversed(tags_of(row)) if k in ("building", "highway")}
         for k, v in types.items():
             groups[k, v].append(len(row["node_refs"]))
     for k, v, ways, max_nodes, *quantiles in rows_of(queries.approx_way_size_quantiles(spark, folder)):
@@ -77,7 +77,7 @@ def test_weekly_edited_elements(spark, folder):
 
 
 def test_no_station_on_the_map_is_screened_out(spark, folder):
-    values = {tag["v"] for table in MAP_TABLES for row in read_rows(folder, table) for tag in row["tags"]}
+    values = {v for table in MAP_TABLES for row in read_rows(folder, table) for _, v in tags_of(row)}
     names = Counter({trip["trip_id"]: trip["start_station_name"] for trip in read_rows(folder, "bike_trips")}.values())
     found = rows_of(queries.approx_stations_in_extract(spark, folder))
     assert {name: trips for name, trips, _ in found} == {name: n for name, n in names.items() if name is not None}

@@ -92,9 +92,16 @@ def test_a_whole_map_survives_being_written_as_xml(spark, tables, tmp_path):
         assert kinds == sorted(kinds, key=["node", "way", "relation"].index)
 
     lines = read_lines(spark, str(tmp_path / "xml"))
-    ways = tables.ways.withColumn("node_refs", F.array_compact("node_refs"))
-    for kind, original in {"node": tables.nodes, "way": ways, "relation": tables.relations}.items():
-        assert_same_rows(scan_elements(lines, kind).drop("doc"), current_rows(original).drop("doc"))
+    # XML has no null: a null reference is left out, and a null tag or member comes back with null fields.
+    as_read = {
+        "node_refs": F.array_compact("node_refs"),
+        "tags": F.expr("transform(tags, t -> struct(t.k, t.v))"),
+        "members": F.expr("transform(members, m -> struct(m.kind, m.ref, m.role))"),
+    }
+    for kind in ("node", "way", "relation"):
+        found = scan_elements(lines, kind).drop("doc")
+        originals = current_rows(tables.elements).where(F.col("kind") == kind)
+        assert_same_rows(found, originals.withColumns(as_read).select(found.columns))
 
 
 def test_odd_numbers_survive_and_only_forbidden_characters_are_dropped(spark, tmp_path):
