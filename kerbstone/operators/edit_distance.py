@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup, never_broadcast
-from kerbstone.workspace import spread_out
+from kerbstone.parallelism import spread_out
 
 # Up to this length a text is signed by its deletions, which tell even very similar texts apart. Their
 # number grows with a power of the length, so longer texts are signed by a few segments instead.

@@ -20,7 +20,8 @@ from kerbstone.functions.geo import z_order
 from kerbstone.operators import region_search
 from kerbstone.operators.elements import first_per_key, union_all
 from kerbstone.operators.joins import lookup
-from kerbstone.workspace import materialize, read_folders, scratch_path, spread_out, write_table
+from kerbstone.parallelism import spread_out
+from kerbstone.workspace import materialize, read_folders, scratch_path, write_table
 
 ARCS_PER_CELL = 2**14
 CELLS_PER_REGION = 9

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.parsing import parse_int
 from kerbstone.functions.xml_paths import attributes_at
+from kerbstone.parallelism import on_all_cores
 from kerbstone.sources.xml_parsing import is_parsed, parse_records
-from kerbstone.workspace import materialize, on_all_cores
+from kerbstone.workspace import materialize
 
 USUAL_FIELDS = {
     "id": "/*/@id",

@@ -15,7 +15,8 @@ from kerbstone.functions.times import is_weekend, utc_date, utc_hour
 from kerbstone.operators.aggregates import best_by, total
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.trips import STATION_PAIR, distinct_trips
-from kerbstone.workspace import materialize, side_by_side
+from kerbstone.parallelism import side_by_side
+from kerbstone.workspace import materialize
 
 # Trips that start before this UTC date are learned from; the later ones show how well that worked.
 FIRST_FORECAST_DAY = date(2023, 11, 20)

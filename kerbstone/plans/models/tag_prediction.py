@@ -16,7 +16,8 @@ from kerbstone.operators.elements import distinct_node_refs, located_nodes, node
 from kerbstone.operators.joins import lookup_nodes
 from kerbstone.operators.ordering import top_k
 from kerbstone.operators.outlines import with_points
-from kerbstone.workspace import materialize, side_by_side
+from kerbstone.parallelism import side_by_side
+from kerbstone.workspace import materialize
 
 BUILDING_TYPES = ("house", "garage", "apartments", "retail", "industrial")
 # Ways last edited before this moment are learned from; the later ones show how well that worked.

@@ -9,9 +9,10 @@ from kerbstone.operators.joins import lookup
 from kerbstone.operators.outlines import resolve_refs, with_next_segment
 from kerbstone.operators.shortest_paths import RoadGraph, shortest_routes, with_paths
 from kerbstone.operators.trips import STATION_PAIR
+from kerbstone.parallelism import side_by_side
 from kerbstone.plans.network import cycling_rules
 from kerbstone.plans.network.routes import ridden_pairs, snap_stations
-from kerbstone.workspace import materialize, materialize_all, side_by_side
+from kerbstone.workspace import materialize, materialize_all
 
 _ARC = "struct<allowed boolean, tail bigint, lat double, lon double, head bigint, next_lat double, next_lon double>"
 _ARC_KEY = ["way_id", "tail", "head"]

@@ -11,7 +11,8 @@ from kerbstone.operators.outlines import resolve_refs, with_next_segment
 from kerbstone.operators.proximity import nearest_point
 from kerbstone.operators.shortest_paths import RoadGraph, nearest_origins, shortest_routes, with_paths
 from kerbstone.operators.trips import STATION_PAIR, trips_between_stations
-from kerbstone.workspace import materialize, side_by_side
+from kerbstone.parallelism import side_by_side
+from kerbstone.workspace import materialize
 
 # A station further than this from every road node is not on the network.
 SNAP_RADIUS_M = 200

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from kerbstone.filesystem import list_names, published
 from kerbstone.operators.elements import union_all
+from kerbstone.parallelism import side_by_side
 from kerbstone.plans.reports.inputs import StagedInputs
 from kerbstone.plans.reports.jobs import REPORTS, Report
-from kerbstone.workspace import side_by_side, write_table
+from kerbstone.workspace import write_table
 
 
 def run_reports(

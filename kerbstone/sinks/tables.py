@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.filesystem import list_names, published
 from kerbstone.operators.elements import union_all
-from kerbstone.workspace import read_folders, side_by_side
+from kerbstone.parallelism import side_by_side
+from kerbstone.workspace import read_folders
 
 # After this many commits of changes, the next one rewrites the table, which bounds the work of a read.
 MAX_CHANGE_COMMITS = 16

@@ -9,9 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.parallelism import shuffle_partitions
 from kerbstone.schemas import KINDS
 from kerbstone.sources.xml_cutting import FILE_END
-from kerbstone.workspace import shuffle_partitions
 
 _FILE_START = '<?xml version="1.0" encoding="UTF-8"?>\n<osm version="0.6" generator="kerbstone">'
 

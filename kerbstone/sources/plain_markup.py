@@ -3,6 +3,8 @@
 An XML parser takes far longer to start than a typical element takes to read. A text that matches a
 pattern here is certainly well-formed and has nothing to decode, so its values can be picked out
 directly. Every other text, sound or not, is left to the parser.
+
+All functions read the column `xml_text`.
 """
 
 from pyspark.sql import Column
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 _TEXT = r"""[^"'<&=\x00-\x1F\x{FFFE}\x{FFFF}]*"""
 _INTEGER = r"-?\d{1,18}"
 _DEGREES = r"-?\d+\.\d+"
+_VALUE = """=.([^"']*)"""
 
 _ROOT_ATTRIBUTES = {
     "version": _INTEGER,
@@ -40,15 +43,45 @@ _ND = f"nd{_attributes(ref=_INTEGER)} ?/>"
 _MEMBER = f"member{_attributes(type=_TEXT, ref=_INTEGER, role=_TEXT)} ?/>"
 _CHILD = f"<(?:{_ND}|tag{_TAG_REST}|{_MEMBER})"
 
-PLAIN_TAG = rf"""\A<(tag)(?=.k=(["'])){_TAG_REST}"""
-PLAIN_ELEMENT = rf"\A{_ROOT}(?:/>|>(?:[ \t\r\n]*{_CHILD})*+[ \t\r\n]*</\1>)\z"
+
+def is_element() -> Column:
+    """Whether the text is one plain node, way or relation."""
+    return F.col("xml_text").rlike(rf"\A{_ROOT}(?:/>|>(?:[ \t\r\n]*{_CHILD})*+[ \t\r\n]*</\1>)\z")
+
+
+def begins_with_tag() -> Column:
+    """Whether the text begins with a whole plain tag."""
+    return F.col("xml_text").rlike(rf"""\A<(tag)(?=.k=(["'])){_TAG_REST}""")
+
+
+def root_name() -> Column:
+    """The kind of a plain element."""
+    return F.substr(F.substring_index("xml_text", " ", 1), F.lit(2))
+
+
+def attribute(name: str) -> Column:
+    """The first attribute of that name, or null. Only `user` could need decoding, so do not ask for that."""
+    return F.when(F.col("xml_text").contains(f"{name}="), F.regexp_extract("xml_text", name + _VALUE, 1))
+
+
+def node_refs() -> Column:
+    """The references of a plain element as text, or null if it closes itself."""
+    return _if_children(_every("<nd.ref"))
+
+
+def members() -> Column:
+    """The members of a plain element as structs of text, or null if it closes itself."""
+    return _if_children(F.arrays_zip(_every("type"), _every("ref(?<!<nd.ref)"), _every("role")))
+
+
+def tags() -> Column:
+    """The tags of a plain element, or null if it closes itself."""
+    return _if_children(F.arrays_zip(_every("k"), _every("v")))
 
 
-def first_attribute(xml_text: str, name: str) -> Column:
-    """The first attribute of that name in a plain text, or empty text if there is none. `user` is not decoded."""
-    return F.regexp_extract(xml_text, f"""{name}=.([^"']*)""", 1)
+def _every(name_pattern: str) -> Column:
+    return F.regexp_extract_all("xml_text", F.lit(name_pattern + _VALUE))
 
 
-def every_attribute(xml_text: str, name: str) -> Column:
-    """All attributes in a plain text whose names, with what stands before them, end in the pattern `name`."""
-    return F.regexp_extract_all(xml_text, F.lit(f"""{name}=.([^"']*)"""))
+def _if_children(entries: Column) -> Column:
+    return F.when(~F.col("xml_text").endswith("/>"), entries)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.parsing import parse_int, parse_utc_time
 from kerbstone.operators.joins import lookup
-from kerbstone.workspace import materialize, on_all_cores
+from kerbstone.parallelism import on_all_cores
+from kerbstone.workspace import materialize
 
 # Quoting as in RFC 4180.
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}

@@ -5,7 +5,7 @@ child into a struct instead of a list.
 """
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from kerbstone import schemas
 from kerbstone.functions.parsing import parse_double, parse_int, parse_iso_time
 from kerbstone.schemas import ELEMENT_COLUMNS, KINDS
-from kerbstone.sources.plain_markup import PLAIN_ELEMENT, PLAIN_TAG, every_attribute, first_attribute
+from kerbstone.sources import plain_markup
 from kerbstone.sources.xml_cutting import cut_records, cut_tags
 
-_TAG = "_k: string, _v: string"
+_LONE_TAG = "struct<_k: string, _v: string, _corrupt: string>"
 _ELEMENT = (
     "_id: string, _version: string, _timestamp: string, _changeset: string, _uid: string, _lat: string, _lon: string, "
     "nd: array<struct<_ref: string>>, member: array<struct<_type: string, _ref: string, _role: string>>, "
-    f"tag: array<struct<{_TAG}>>"
+    "tag: array<struct<_k: string, _v: string>>"
 )
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "ignoreSurroundingSpaces": "false"}
 
@@ -65,12 +65,9 @@ def scan_elements(lines: DataFrame, kind: str) -> DataFrame:
 
 def scan_tags(lines: DataFrame, key: str | None = None) -> DataFrame:
     """One row of `(doc, k, v)` per well-formed tag, even under a malformed parent; optionally of one key."""
-    tags = cut_tags(lines, key)
-    plain = F.struct(
-        *(first_attribute("xml_text", name).alias(f"_{name}") for name in ("k", "v")), F.lit(None).alias("_corrupt")
-    )
-    parsed = F.from_xml(_for_parser(), f"struct<{_TAG}, _corrupt: string>", _OPTIONS)
-    tags = _with_fields_of(tags, F.when(F.col("xml_text").rlike(PLAIN_TAG), plain).otherwise(parsed))
+    plain = F.struct(plain_markup.attribute("k"), plain_markup.attribute("v"), F.lit(None)).cast(_LONE_TAG)
+    parsed = F.from_xml(_for_parser(), _LONE_TAG, _OPTIONS)
+    tags = _with_fields_of(cut_tags(lines, key), F.when(plain_markup.begins_with_tag(), plain).otherwise(parsed))
     tags = tags.where(F.isnull("_corrupt")).select("doc", F.col("_k").alias("k"), F.col("_v").alias("v"))
     return tags if key is None else tags.where(F.col("k") == key)
 
@@ -94,7 +91,7 @@ def _envelope() -> Column:
     """What the parser finds in a text that is not plain. For a plain text, all its fields are null."""
     opened = F.regexp_replace(_for_parser(), _PROLOG, f'$1<{_ENVELOPE} opened="">')
     enveloped = F.concat(opened, F.lit(f"</{_ENVELOPE}>"))
-    return F.when(~F.col("xml_text").rlike(PLAIN_ELEMENT), F.from_xml(enveloped, _ENVELOPE_SCHEMA, _OPTIONS))
+    return F.when(~plain_markup.is_element(), F.from_xml(enveloped, _ENVELOPE_SCHEMA, _OPTIONS))
 
 
 def _plain_or(plain: Column, parsed: Column) -> Column:
@@ -105,10 +102,8 @@ def _plain_or(plain: Column, parsed: Column) -> Column:
 def _root_name() -> Column:
     roots = sum(F.coalesce(F.array_size(kind), F.lit(0)) for kind in KINDS)
     alone = (roots == 1) & F.expr("xs_any IS NULL AND _VALUE IS NULL AND _corrupt IS NULL")
-    return _plain_or(
-        F.substring_index(F.substring("xml_text", 2, len("relation")), " ", 1),
-        F.when(alone, F.coalesce(*(F.when(F.isnotnull(kind), kind) for kind in KINDS))),
-    ).alias("parsed_kind")
+    name = F.coalesce(*(F.when(F.isnotnull(kind), kind) for kind in KINDS))
+    return _plain_or(plain_markup.root_name(), F.when(alone, name)).alias("parsed_kind")
 
 
 @functools.cache
@@ -116,14 +111,10 @@ def _typed_fields() -> tuple[Column, ...]:
     element = F.get(F.coalesce(*KINDS), 0)
 
     def attribute(name: str, data_type: str, parse: Callable[[Column], Column]) -> Column:
-        # A cast that fails costs an exception, so a missing attribute must not get that far.
-        plain = F.when(F.col("xml_text").contains(f"{name}="), first_attribute("xml_text", name).try_cast(data_type))
-        return _plain_or(plain, parse(element[f"_{name}"]))
+        return _plain_or(plain_markup.attribute(name).try_cast(data_type), parse(element[f"_{name}"]))
 
-    def children(plain: Sequence[str], parsed: Column, data_type: str) -> Column:
-        lists = [every_attribute("xml_text", name) for name in plain]
-        entries = F.when(~F.col("xml_text").endswith("/>"), F.arrays_zip(*lists) if len(lists) > 1 else lists[0])
-        return F.coalesce(_plain_or(entries.cast(data_type), parsed.cast(data_type)), F.array())
+    def children(plain: Column, parsed: Column, data_type: str) -> Column:
+        return F.coalesce(_plain_or(plain.cast(data_type), parsed.cast(data_type)), F.array())
 
     refs = F.transform(element["nd"], lambda nd: parse_int(nd["_ref"]))
     members = F.transform(element["member"], lambda member: member.withField("_ref", parse_int(member["_ref"])))
@@ -132,7 +123,7 @@ def _typed_fields() -> tuple[Column, ...]:
         *(attribute(name, "bigint", parse_int).alias(name) for name in ("id", "version", "changeset", "uid")),
         *(attribute(name, "double", parse_degrees).alias(name) for name in ("lat", "lon")),
         attribute("timestamp", "timestamp_ltz", parse_iso_time).alias("edited_at"),
-        children(["<nd.ref"], refs, "array<bigint>").alias("node_refs"),
-        children(["type", "ref(?<!<nd.ref)", "role"], members, schemas.MEMBERS).alias("members"),
-        children(["k", "v"], element["tag"], schemas.TAGS).alias("tags"),
+        children(plain_markup.node_refs(), refs, "array<bigint>").alias("node_refs"),
+        children(plain_markup.members(), members, schemas.MEMBERS).alias("members"),
+        children(plain_markup.tags(), element["tag"], schemas.TAGS).alias("tags"),
     )

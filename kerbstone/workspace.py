@@ -1,24 +1,19 @@
-"""Intermediate tables in the folder that the cluster shares, and running independent steps side by side."""
+"""Intermediate tables in the folder that the cluster shares."""
 
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbstone.filesystem import make_temporary_folder
+from kerbstone.parallelism import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-STEPS_AT_ONCE = 6
-
-Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,32 +64,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle `rows` by `keys` into all partitions, ahead of work that is heavy for their size.
-
-    Spark sizes tasks by bytes, and would leave a compact input to a few of them.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a `scan` that has fewer splits than the cluster has cores. A larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Submit the jobs of independent steps together, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [run.result() for run in runs]
-
-
 def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
     """`materialize` several independent frames side by side, and return the scans in the order given."""
     spark = next(iter(labelled.values())).sparkSession
