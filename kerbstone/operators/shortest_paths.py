@@ -111,10 +111,10 @@ def shortest_routes(graph: RoadGraph, pairs: DataFrame) -> DataFrame:
     pending, outcomes = pairs.groupBy("source", "target").agg(F.max("radius_m").alias("radius_m")), []
     while not outcomes or not pending.isEmpty():
         outcomes.append(materialize(_attempt(graph, pending, backward=len(outcomes) % 2 == 1), "routes"))
-        further = (F.greatest("searched_m", F.lit(1.0)) * RADIUS_GROWTH).alias("radius_m")
         undecided = outcomes[-1].where("distance_m IS NULL AND searched_m IS NOT NULL")
-        pending = undecided.select("source", "target", further)
-    return union_all(*outcomes).dropna(subset="distance_m").drop("searched_m")
+        further = F.greatest("radius_m", F.col("searched_m") * RADIUS_GROWTH)
+        pending = undecided.select("source", "target", further.alias("radius_m"))
+    return union_all(*outcomes).dropna(subset="distance_m").drop("radius_m", "searched_m")
 
 
 def with_paths(graph: RoadGraph, legs: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def _attempt(graph: RoadGraph, pairs: DataFrame, backward: bool) -> DataFrame:
     """Search from one end of `pairs`. `searched_m` is the distance at which a search was cut short, if it was."""
     start, goal = ("target", "source") if backward else ("source", "target")
     goals = pairs.select(F.col(start).alias("search"), F.col(goal).alias("vertex"), "radius_m")
-    seeds = goals.groupBy("search").agg(F.max("radius_m").alias("radius_m"))
+    budgets = _shared_among_targets(pairs) if backward else pairs
+    seeds = budgets.groupBy(F.col(start).alias("search")).agg(F.max("radius_m").alias("radius_m"))
     seeds = seeds.withColumns({"vertex": F.col("search"), "origin": F.col("search")})
     reached = _spread(graph.reversed() if backward else graph, seeds, goals)
     best = first_per_key(reached, ["vertex", "search"], ["distance_m", "legs"], "distance_m", "legs")
@@ -137,10 +138,17 @@ def _attempt(graph: RoadGraph, pairs: DataFrame, backward: bool) -> DataFrame:
         F.col("vertex").alias(goal),
         "distance_m",
         (F.transform(F.reverse("legs"), _turned) if backward else F.col("legs")).alias("legs"),
+        "radius_m",
         "searched_m",
     )
 
 
+def _shared_among_targets(pairs: DataFrame) -> DataFrame:
+    """Shrink the radii so that the many targets of a hub together search no more ground than one batch would."""
+    batches = pairs.groupBy("source").agg(F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("batches"))
+    return lookup(pairs, batches, "source").withColumn("radius_m", F.col("radius_m") / F.sqrt("batches"))
+
+
 def _turned(leg: Column) -> Column:
     return leg.withField("entry", leg["exit"]).withField("exit", leg["entry"])
 

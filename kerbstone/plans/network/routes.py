@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.geo import distance_m, is_located
 from kerbstone.functions.tags import HIGHWAY
+from kerbstone.operators.aggregates import count_by
 from kerbstone.operators.elements import located_nodes, ways_with_key
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.outlines import resolve_refs, with_next_segment
@@ -47,15 +48,24 @@ def ridden_pairs(trips: DataFrame, snapped: DataFrame) -> DataFrame:
     return materialize(pairs.select(*STATION_PAIR, "trips", "source", "target", radius_m), "ridden-pairs")
 
 
+def _from_busier_end(pairs: DataFrame) -> DataFrame:
+    """Make the vertex that is in more pairs the source, so that one search serves all the routes of a hub."""
+    demand = count_by(pairs.select(F.explode(F.array("source", "target")).alias("vertex")), "vertex")
+    for end in ("source", "target"):
+        ranks = demand.select(F.col("vertex").alias(end), F.struct("n", "vertex").alias(f"{end}_rank"))
+        pairs = lookup(pairs, ranks, end, "left")
+    ends = F.sort_array(F.array("source_rank", "target_rank"), asc=False)["vertex"]
+    oriented = pairs.withColumns({"source": ends[0], "target": ends[1]})
+    return materialize(oriented.drop("source_rank", "target_rank"), "oriented-pairs")
+
+
 def _routed_pairs(trips: DataFrame, stations: DataFrame, segments: DataFrame) -> tuple[RoadGraph, DataFrame]:
     """The graph, and the `ridden_pairs` with their routes. Opposite pairs share one."""
     graph, pairs = side_by_side(
         trips.sparkSession,
         lambda: RoadGraph.of(segments, directed=False),
-        lambda: ridden_pairs(trips, snap_stations(stations, segments)),
+        lambda: _from_busier_end(ridden_pairs(trips, snap_stations(stations, segments))),
     )
-    ends = F.sort_array(F.array("source", "target"))
-    pairs = pairs.withColumns({"source": ends[0], "target": ends[1]})
     return graph, lookup(pairs, shortest_routes(graph, pairs.dropna(subset="radius_m")), ["source", "target"], "left")
 
 
