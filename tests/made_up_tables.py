@@ -4,7 +4,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from xml.sax.saxutils import quoteattr
 
-from tests.support import text_lines
+from tests.support import node, text_lines, way
 
 STREETS = ["Storgata"] * 9 + ["storgata", " Storgata", "Stor  gata", "Storgatan", "Stoorgata", "Torget", "Tørget", ""]
 STREETS += ["Åsen", "A\u030Asen", "Øvre\u00A0vei", "Øvre vei", 'The "A & B" <way>', "a\tb\nc", "🚲gata", " ", None]
@@ -27,6 +27,23 @@ TAG_VALUES = {
 START = datetime(2023, 11, 18, 22, tzinfo=UTC)
 NODE_IDS = range(-5, 300)
 
+# Random ways are too well connected for a gate to matter, so these are laid out by hand.
+GATES = [node(ref, 59.9, 0.03, "barrier=lift_gate") for ref in range(900, 906)]
+GATED_ROADS = [
+    way(1000, [1001, 1002, 900, 1003], "highway=road", "highway=tertiary"),
+    *(
+        way(way_id, refs, "highway=service")
+        for way_id, refs in {
+            1001: [1002, 1010, 901, 1011, 1012, 1011],
+            1002: [1012, 902, 903, 1013],
+            1003: [900, 1020],
+            1004: [1001, 904, 1030, 1031],
+            1005: [1031, 1003],
+            1006: [1013, None, 1040, 905, 1041],
+        }.items()
+    ),
+]
+
 
 def dirty_tables(seed):
     """Rows for every table, with nulls, repeated rows, repeated keys and hot keys."""
@@ -35,8 +52,8 @@ def dirty_tables(seed):
         "extract_lines": [line for number in range(4) for line in _extract(rng, number)],
         "trip_lines": [line for number in range(4) for line in _trip_file(rng, number)],
         "xml_records": [{"record_id": number, "doc": "a.osm", "xml_text": _cut_text(rng)} for number in range(150)],
-        "map_nodes": _elements(rng, NODE_IDS, _position),
-        "map_ways": _elements(rng, range(120), _node_refs),
+        "map_nodes": _elements(rng, NODE_IDS, _position) + GATES,
+        "map_ways": _elements(rng, range(120), _node_refs) + GATED_ROADS,
         "map_relations": _elements(rng, range(25), _members),
         "map_edits": _with_copies(rng, [_edit(rng, number) for number in range(400)]),
         "bike_stations": [{"station_id": number, **_position(rng)} for number in range(12)],

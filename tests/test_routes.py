@@ -4,12 +4,12 @@ import heapq
 import itertools
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kerbstone.operators import region_search, shortest_paths
-from kerbstone.plans.network import cycling_rules, queries, routes
-from kerbstone.sources.tables import Tables
+from kerbstone.plans.network import cycling_rules, queries
 from tests.support import (
     assert_same_rows,
     current,
@@ -25,6 +25,7 @@ from tests.support import (
 )
 
 SIDE = 12
+SHORTEST_ROUTE_JOBS = (queries.station_route_lengths, queries.trip_load_on_roads, queries.station_catchments)
 
 
 @pytest.fixture(scope="module")
@@ -109,59 +110,66 @@ class PlainMap:
         return {station: ref for station, (distance, ref) in nearest.items() if distance <= 200}
 
 
+def run_together(spark, folder, *jobs):
+    """These jobs are many small steps that mostly wait, so they are run at the same time."""
+    with ThreadPoolExecutor() as pool:
+        return {job: pool.submit(lambda job=job: job(spark, folder).toArrow()) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(spark, sample_dir):
+    return run_together(spark, sample_dir, *SHORTEST_ROUTE_JOBS)
+
+
 @pytest.fixture(scope="module")
-def small_cells():
+def town_runs(spark, town_dir):
+    """With tiny cells and batches, so that routes cross many regions."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(shortest_paths, "ARCS_PER_CELL", 60)
         patch.setattr(shortest_paths, "CELLS_PER_REGION", 2)
-        patch.setattr(region_search, "_SLOTS_AT_ONCE", 200)
         patch.setattr(shortest_paths, "SEARCHES_PER_TASK", 8)
-        yield
+        patch.setattr(region_search, "_SLOTS_AT_ONCE", 200)
+        return run_together(spark, town_dir, *SHORTEST_ROUTE_JOBS, queries.legal_bike_routes)
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "town_dir"])
-def network(request, spark):
-    """The tables and their segments, and from plain Python the trips, the stations' nodes and their searches."""
-    if request.param == "town_dir":
-        request.getfixturevalue("small_cells")
-    tables = Tables(spark, request.getfixturevalue(request.param))
-    plain, neighbours = PlainMap(tables.folder), defaultdict(list)
+@pytest.fixture(scope="module", params=["sample", "town"])
+def network(request):
+    """The jobs' runs, and from plain Python the stations' searches and the ridden pairs with their routes."""
+    plain, neighbours = PlainMap(request.getfixturevalue(f"{request.param}_dir")), defaultdict(list)
     for _, a, b, length in plain.segments:
         neighbours[a].append((b, length))
         neighbours[b].append((a, length))
     homes = plain.snapped(neighbours)
     searches = {station: dijkstra(ref, neighbours.get) for station, ref in homes.items()}
     rides = [(a, b, n, *searches.get(a, {}).get(homes.get(b), (None, ()))) for (a, b), n in plain.trips.items()]
-    return tables, routes.road_segments(tables.ways, tables.nodes), searches, rides
+    return request.getfixturevalue(f"{request.param}_runs"), searches, rides
 
 
 def test_route_lengths(network):
-    tables, segments, _, rides = network
-    assert_same_rows(
-        routes.station_route_lengths(tables.trips, tables.stations, segments), [ride[:4] for ride in rides]
-    )
+    runs, _, rides = network
+    assert_same_rows(runs[queries.station_route_lengths].result(), [ride[:4] for ride in rides])
 
 
 def test_trip_loads(network):
-    tables, segments, _, rides = network
+    runs, _, rides = network
     loads = Counter()
     for _, _, trips, _, path in rides:
         for step in itertools.pairwise(path):
             loads[min(step), max(step)] += trips
     expected = [(*segment, trips) for segment, trips in loads.items()]
-    assert_same_rows(routes.trip_load_on_roads(tables.trips, tables.stations, segments), expected)
+    assert_same_rows(runs[queries.trip_load_on_roads].result(), expected)
 
 
 def test_catchments(network):
-    tables, segments, searches, _ = network
+    runs, searches, _ = network
     offers = sorted(
         (distance, station, ref) for station, found in searches.items() for ref, (distance, _) in found.items()
     )
     nearest = {ref: (ref, station, distance) for distance, station, ref in reversed(offers) if distance <= 1000}
-    assert_same_rows(routes.station_catchments(tables.stations, segments), list(nearest.values()))
+    assert_same_rows(runs[queries.station_catchments].result(), list(nearest.values()))
 
 
-def test_legal_routes_equal_a_search_over_turns(spark, town_dir, small_cells):
+def test_legal_routes_equal_a_search_over_turns(town_dir, town_runs):
     plain, exits, rules = PlainMap(town_dir), defaultdict(list), defaultdict(list)
     closed = {ref for ref, row in plain.nodes.items() if first(row, "barrier") == "wall" or first(row, "access")}
     for row, a, b, length in plain.segments:
@@ -198,7 +206,7 @@ def test_legal_routes_equal_a_search_over_turns(spark, town_dir, small_cells):
 
     expected = [(*pair, trips, *outcome(*pair)) for pair, trips in plain.trips.items()]
     assert {row[3] for row in expected} == {"ok", "off_network", "no_legal_route"}
-    assert_same_rows(queries.legal_bike_routes(spark, town_dir), expected)
+    assert_same_rows(town_runs[queries.legal_bike_routes].result(), expected)
 
 
 def test_the_most_specific_tag_decides_where_a_cyclist_may_ride(spark):

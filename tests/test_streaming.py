@@ -1,6 +1,7 @@
 """The streaming jobs, fed shuffled rows in several batches with stops in between."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -51,24 +52,38 @@ class Replay:
         assert_same_rows(flat.select(*expected.column_names), expected)
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark_settings):
-    spark_settings({"spark.sql.shuffle.partitions": "2"})
+@pytest.fixture(scope="module", autouse=True)
+def few_state_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batches_stops_and_replays_do_not_change_the_result(spark, dirty_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(table_sinks, "MAX_CHANGE_COMMITS", 2)
-    replay = Replay(spark, name, dirty_dir, tmp_path, parts=4)
+def run_with_a_stop(replay):
     replay.deliver()
     replay.deliver()
     replay.run()
     # As if the job had stopped after storing its last batch, but before Spark recorded that.
-    for record in (tmp_path / "job" / "checkpoint" / "commits").glob("*1*"):
+    for record in (replay.folder / "job" / "checkpoint" / "commits").glob("*1*"):
         record.unlink()
     replay.deliver()
     replay.deliver()
-    replay.assert_complete(replay.run())
+    return replay.run()
+
+
+@pytest.fixture(scope="module")
+def stopped_runs(spark, dirty_dir, tmp_path_factory):
+    replays = [Replay(spark, name, dirty_dir, tmp_path_factory.mktemp(name), parts=4) for name in JOBS]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(table_sinks, "MAX_CHANGE_COMMITS", 2)
+        return {replay.name: (replay, pool.submit(run_with_a_stop, replay)) for replay in replays}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batches_stops_and_replays_do_not_change_the_result(stopped_runs, name):
+    replay, run = stopped_runs[name]
+    replay.assert_complete(run.result())
 
 
 def test_a_stop_between_two_tables_of_one_batch_counts_nothing_twice(spark, dirty_dir, tmp_path, monkeypatch):
