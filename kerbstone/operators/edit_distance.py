@@ -9,35 +9,43 @@ from kerbstone.parallelism import spread_out
 # Up to this length a text is signed by its deletions, which tell even very similar texts apart. Their
 # number grows with a power of the length, so longer texts are signed by a few segments instead.
 _SHORT = 40
+# The same goes for wildcard patterns, which are fewer.
+_LONGEST_PATTERN = 256
 
 
 def heaviest_neighbour(texts: DataFrame, text: str, weight: str) -> DataFrame:
     """For each distinct `text`, the heaviest text at most one edit away, as `neighbour` and `neighbour_weight`.
 
-    That may be the text itself; ties go to the smallest. Two texts are one edit apart exactly if
-    they share a pattern with one wildcard, put in place of a character or between two. The heaviest
-    text of each pattern is found by grouping, so no pair is ever listed.
+    That may be the text itself; ties go to the smallest.
     """
-    # Even slots are the gaps around the characters and odd slots are the characters.
-    slot = F.col("slot")
-    before = F.shiftright(slot, 1)
-    rest = F.overlay(text, F.lit(""), before + 1, slot % 2)
-    slots = spread_out(texts, F.xxhash64(text)).withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    patterns = slots.select(
-        text,
-        weight,
-        before.alias("before"),
-        F.when(F.length(rest) <= _SHORT, rest).otherwise(F.sha2(rest, 256)).alias("rest"),
-    )
-    candidate = F.struct((-F.col(weight)).alias("lightness"), F.col(text).alias("text"))
-    heaviest = patterns.groupBy("before", "rest").agg(F.min(candidate).alias("best"))
+    offer = F.struct((-F.col(weight)).alias("lightness"), F.col(text).alias("text"))
+    offers = texts.select(text, offer.alias("offer"))
+    long = offers.where(F.length(text) >= _LONGEST_PATTERN)
+    among_long = pairs_within_edits(long.select(text), text, long.toDF("other", "offer"), "other", 1)
+    among_short = _best_by_pattern(offers.where(F.length(text) <= _LONGEST_PATTERN), text)
+    best = F.min("offer")
     return (
-        lookup(patterns, never_broadcast(heaviest), ["before", "rest"])
+        among_short.unionByName(among_long.select(text, "offer"))
         .groupBy(text)
-        .agg(F.min("best")["text"].alias("neighbour"), (-F.min("best")["lightness"]).alias("neighbour_weight"))
+        .agg(best["text"].alias("neighbour"), (-best["lightness"]).alias("neighbour_weight"))
     )
 
 
+def _best_by_pattern(offers: DataFrame, text: str) -> DataFrame:
+    """Each `text` with the least `offer` of each of its patterns.
+
+    Two texts are one edit apart exactly if they share a pattern with one wildcard, put in place of a
+    character or between two. The best of a pattern is found by grouping, so no pair is ever listed.
+    """
+    # Even slots are the gaps around the characters and odd slots are the characters.
+    slots = spread_out(offers, F.xxhash64(text)).withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    before = F.shiftright("slot", 1)
+    rest = F.overlay(text, F.lit(""), before + 1, F.col("slot") % 2)
+    patterns = slots.withColumns({"before": before, "rest": rest})
+    best = patterns.groupBy("rest", "before").agg(F.min("offer").alias("offer"))
+    return lookup(patterns.drop("offer"), never_broadcast(best), ["rest", "before"]).select(text, "offer")
+
+
 def pairs_within_edits(left: DataFrame, left_text: str, right: DataFrame, right_text: str, limit: int) -> DataFrame:
     """The distinct rows of both sides whose texts are at most `limit` edits apart, with `edit_distance`."""
     probes, index = _signed(left, left_text, limit, slack=limit), _signed(right, right_text, limit, slack=0)

@@ -86,6 +86,7 @@ def _cut(lines: DataFrame, names: Sequence[str], wanted: Sequence[str]) -> tuple
     name = f"(?:{'|'.join(names)})"
     blank_lines = ""
     if unwanted := [other for other in names if other not in wanted]:
+        # A run of blanked lines is swallowed by the cut, rather than becoming as many pieces.
         lines, blank_lines = _blank_out(lines, wanted, unwanted), f"(?:{unwanted[0]} \n<)*"
     start_tag = f"<{blank_lines}(?={name}[{_WHITE_SPACE}/>])"
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")

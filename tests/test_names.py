@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from kerbstone.operators import edit_distance
 from kerbstone.operators.edit_distance import heaviest_neighbour, pairs_within_edits
 from kerbstone.plans.bikes.queries import match_station_names
 from tests.support import assert_same_rows, current, read_rows, tags_of
@@ -43,7 +44,9 @@ def test_no_pair_within_two_edits_is_missed(spark):
     assert_same_rows(pairs_within_edits(frames[0], "a", frames[1], "b", 2).select("a", "b", "edit_distance"), expected)
 
 
-def test_the_heaviest_neighbour_is_found(spark):
+@pytest.mark.parametrize("longest_pattern", [256, 41])
+def test_the_heaviest_neighbour_is_found(spark, monkeypatch, longest_pattern):
+    monkeypatch.setattr(edit_distance, "_LONGEST_PATTERN", longest_pattern)
     rng = random.Random(3)
     weights = {text: rng.randrange(1, 5) for text in related_texts(3)}
     best = {a: min((-weight, b) for b, weight in weights.items() if edits_between(a, b) <= 1) for a in weights}
@@ -51,6 +54,13 @@ def test_the_heaviest_neighbour_is_found(spark):
     assert_same_rows(found, [(text, neighbour, -lightness) for text, (lightness, neighbour) in best.items()])
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    stem = "".join(random.Random(4).choices("abc", k=5000))
+    texts = spark.createDataFrame([(stem, 1), (stem + "x", 9), (stem + "yyy", 99)], "name string, n bigint")
+    found = heaviest_neighbour(texts, "name", "n").selectExpr("length(name) - 5000", "neighbour_weight")
+    assert_same_rows(found, [(0, 9), (1, 9), (3, 99)])
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
 def test_station_names_match_their_closest_street(spark, request, tables):
     def fold(text):
