@@ -29,6 +29,7 @@ SEARCHES_PER_TASK = 256
 RADIUS_GROWTH = 4
 
 _LEGS = "array<struct<region: bigint, entry: bigint, exit: bigint, length_m: double>>"
+# A label says that a search, begun at `origin`, has reached `vertex` at `distance_m` by way of `legs`.
 _LABEL = ("search", "vertex", "distance_m", "origin", "radius_m", "legs")
 
 
@@ -208,9 +209,8 @@ def _improved(known: DataFrame | None, leaving: DataFrame) -> DataFrame:
     labels = leaving.withColumn("is_new", F.lit(True))
     if known is not None:
         moving = lookup(known, leaving.select("search").distinct(), "search", "left_semi")
-        labels = union_all(
-            labels, moving.select("vertex", "search", "distance_m", "origin", F.lit(False).alias("is_new"))
-        )
+        records = moving.select("vertex", "search", "distance_m", "origin", F.lit(False).alias("is_new"))
+        labels = union_all(labels, records)
     return first_per_key(labels, ["vertex", "search"], ["distance_m", "origin", "is_new", "legs"])
 
 

@@ -121,6 +121,8 @@ def cluster_station_usage(trips: DataFrame, clusters: int = 3, min_trips: int =
     )
     shares = F.transform(_hours_of_day(), lambda hour: F.zeroifnull(F.try_element_at("by_hour", hour)) / F.col("trips"))
     profiles = materialize(stations.withColumn("profile", shares).drop("by_hour"), "profiles")
+    if profiles.isEmpty():
+        return profiles.drop("profile").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
     assigned = _with_cluster(profiles, clusters)
     mean = F.array(*(F.avg(F.get("profile", hour)) for hour in range(_DAY_HOURS)))
@@ -131,8 +133,6 @@ def cluster_station_usage(trips: DataFrame, clusters: int = 3, min_trips: int =
 
 
 def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id")
     attempts = (partial(k_means.fit, vectors, {k_means.seed: seed}) for seed in range(_CLUSTERING_ATTEMPTS))

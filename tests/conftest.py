@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Any plan with a Cartesian product fails, intermediate ones included.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
