@@ -48,6 +48,26 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+class OwnFolder:
+    """A folder under `parent` that is named here, so that removing it cannot touch anyone else's files."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Delete the folder and all that was written to it."""
+        filesystem, hadoop_path = _resolve(self._spark, self.path)
+        filesystem.delete(hadoop_path, True)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    filesystem, hadoop_path = _resolve(spark, source)
+    if not filesystem.rename(hadoop_path, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 @contextmanager
 def published(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a hidden draft folder to write to, and rename it to `folder` once the block succeeds.
@@ -60,7 +80,5 @@ def published(spark: SparkSession, folder: str) -> Iterator[str]:
     draft = f"{filesystem.makeQualified(target).getParent().toString()}/_draft-{uuid.uuid4().hex}/{target.getName()}"
     yield draft
     require_absent(spark, folder)
-    _, source = _resolve(spark, draft)
-    if not filesystem.rename(source, target):
-        raise OSError(f"could not rename {draft} to {folder}")
-    filesystem.delete(source.getParent(), False)
+    rename(spark, draft, folder)
+    filesystem.delete(_resolve(spark, draft)[1].getParent(), False)

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup, never_broadcast
-from kerbstone.workspace import materialize
+from kerbstone.workspace import discard, materialize
 
 EDGES_PER_TASK = 2_000_000
-# Once no more edges than this are left, a last task finishes them.
-FINAL_EDGES = 200_000
+# Each pass has at least the tasks of the pass before, divided by this. The first has one per core.
+FAN_IN = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,20 +30,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `component` is the smallest vertex that can be reached. Vertices with no edge to another are left out.
     """
     edges = materialize(edges.toDF("a", "b").where("a != b"), "edges")
+    least_tasks = edges.sparkSession.sparkContext.defaultParallelism
     levels = []
-    while (edge_count := edges.count()) > FINAL_EDGES:
-        labels = _contract(edges, edge_count, seed=len(levels) + 1)
-        levels.append(labels.select("vertex", F.array_min("labels").alias("parent")))
-        links = labels.select(F.array_min("labels").alias("a"), F.explode("labels").alias("b"))
-        edges = materialize(links.where("a != b").distinct(), "edges")
-
-    components = materialize(_label_partitions(edges.coalesce(1), seed=None), "components")
+    while edge_count := edges.count():
+        tasks = max(least_tasks, math.ceil(2 * edge_count / EDGES_PER_TASK))
+        levels.append(_contract(edges, tasks, seed=len(levels) + 1))
+        discard(edges)
+        links = levels[-1].select(F.array_min("labels").alias("a"), F.explode("labels").alias("b"))
+        edges, least_tasks = materialize(links.where("a != b").distinct(), "edges"), tasks // FAN_IN
     if not levels:
-        return components
-    for parents in reversed(levels):
-        components = materialize(with_component(parents, "parent", components).drop("parent"), "components")
+        return edges.toDF("vertex", "component")
+
+    components, superseded = _parents(levels[-1]).toDF("vertex", "component"), levels.pop()
+    for labels in reversed(levels):
+        components = materialize(with_component(_parents(labels), "parent", components).drop("parent"), "components")
+        discard(labels, superseded)
+        superseded = components
     smallest = components.groupBy("component").agg(F.min("vertex").alias("smallest"))
-    return lookup(components, smallest, "component").select("vertex", F.col("smallest").alias("component"))
+    named = lookup(components, smallest, "component").select("vertex", F.col("smallest").alias("component"))
+    named = materialize(named, "components")
+    discard(edges, superseded)
+    return named
 
 
 def with_component(rows: DataFrame, vertex: str, components: DataFrame, name: str = "component") -> DataFrame:
@@ -58,29 +65,28 @@ def edges_by_shared_key(rows: DataFrame, vertex: str, keys: Sequence[str]) -> Da
     return lookup(never_broadcast(rows), hubs, keys).select(vertex, "hub")
 
 
-def _contract(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
+def _parents(labels: DataFrame) -> DataFrame:
+    return labels.select("vertex", F.array_min("labels").alias("parent"))
+
+
+def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """The `labels` that the tasks gave each `vertex`; there is at most one per task.
 
     Ranges of whole edges keep a vertex's edges together, as far as a task can take them, and
     profit from neighbours having similar ids.
     """
-    both_ways = edges.union(edges.select("b", "a"))
-    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(2 * edge_count / EDGES_PER_TASK))
-    labelled = _label_partitions(both_ways.repartitionByRange(tasks, "a", "b"), seed)
+    shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
+    labelled = shares.mapInArrow(partial(_label, seed=seed), "vertex bigint, component bigint")
     return materialize(labelled.groupBy("vertex").agg(F.collect_set("component").alias("labels")), "labels")
 
 
-def _label_partitions(edges: DataFrame, seed: int | None) -> DataFrame:
-    return edges.mapInArrow(partial(_label, seed=seed), "vertex bigint, component bigint")
-
-
-def _label(batches: Iterator[pa.RecordBatch], seed: int | None) -> Iterator[pa.RecordBatch]:
-    """Name each component of one task's edges by its smallest vertex, or with a `seed` by a random one."""
+def _label(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Name each component of one task's edges by one of its vertices, drawn by `seed`."""
     pairs = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not pairs:
         return
     ends, vertices = pd.factorize(np.concatenate(pairs).ravel())
-    order = np.argsort(vertices if seed is None else pd.util.hash_array(pd.util.hash_array(vertices) + np.uint64(seed)))
+    order = np.argsort(pd.util.hash_array(pd.util.hash_array(vertices) + np.uint64(seed)))
     vertices, ends = vertices[order], np.argsort(order)[ends]
     roots = _roots(ends[0::2], ends[1::2], len(vertices))
     yield pa.record_batch({"vertex": vertices, "component": vertices[roots]})

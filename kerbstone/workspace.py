@@ -1,8 +1,9 @@
 """Intermediate tables in the folder that the cluster shares."""
 
 import functools
+import re
 import tempfile
-import uuid
+import weakref
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,28 +11,33 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbstone.filesystem import make_temporary_folder
+from kerbstone.filesystem import OwnFolder, make_temporary_folder
 from kerbstone.parallelism import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without one."""
+    """The folder that all executors can reach. Only a session inside one process may do without one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 
 
 _session_folder = functools.cache(make_temporary_folder)
+_folder_of_table: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _session_folder(spark, shared_folder(spark)), label)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application exits."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return _scratch_folder(spark, label).path
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -51,7 +57,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The rows are computed once, outlive any executor and start a new lineage. Unlike a checkpoint,
     the table also tells the planner its true size, so it is broadcast only while it is small.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    folder = _scratch_folder(rows.sparkSession, label)
+    table = write_table(rows, folder.path)
+    _folder_of_table[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of `tables`, which `materialize` returned and nothing will read again."""
+    for table in tables:
+        _folder_of_table.pop(table).remove()
 
 
 @contextmanager
