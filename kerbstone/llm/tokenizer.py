@@ -130,7 +130,9 @@ def _keeps_fragments_apart(config: dict) -> bool:
 def _fragment_offsets(data: bytes, text_offsets: np.ndarray, word_starts: bytes) -> np.ndarray:
     """Cut between texts, before the last space ahead of a word, and between a letter and a stop."""
     cut = np.zeros(len(data) + 1, np.bool_)
-    cut[:-2] = is_one_of(data, _SPACES)[:-1] & is_one_of(data, word_starts)[1:]
+    starts_later_word = np.append(is_one_of(data, word_starts), False)
+    starts_later_word[text_offsets] = False
+    cut[:-1] = is_one_of(data, _SPACES) & starts_later_word[1:]
     cut[1:-1] |= is_one_of(data, string.ascii_letters.encode())[:-1] & is_one_of(data, _STOPS)[1:]
     cut[text_offsets] = True
     return np.flatnonzero(cut)

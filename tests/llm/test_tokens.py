@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -34,6 +34,7 @@ def encoded(tokenizer, texts):
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6))
+@example(texts=["\n\n", ".", "\n\n<|endoftext|>"])
 def test_encoding_by_fragments_equals_encoding_whole_texts(tokenizer, texts):
     assert encoded(tokenizer, texts) == [library_ids(text) for text in texts]
 
