@@ -9,17 +9,21 @@ from pyspark.sql import SparkSession
 from kerbstone.catalog import all_queries
 from kerbstone.filesystem import published
 from kerbstone.functions.tags import HIGHWAY
+from kerbstone.operators.elements import explode_tags
 from kerbstone.plans.census.features import rank_all_highways
 from kerbstone.plans.loading.ingest import ExtractWarehouse
+from kerbstone.plans.loading.splitting import split_extracts
+from kerbstone.plans.loading.xml_columns import parse_and_report
 from kerbstone.plans.reports.batch import run_reports
 from kerbstone.plans.reports.jobs import REPORTS, run_report
+from kerbstone.plans.sketches.value_filter import ValueFilter
 from kerbstone.plans.upkeep.export import export_ways
 from kerbstone.plans.upkeep.merge import merge_extracts
 from kerbstone.plans.upkeep.stored_map import StoredMap
 from kerbstone.plans.upkeep.tiles import split_into_tiles
 from kerbstone.schemas import KINDS
 from kerbstone.session import build_session
-from kerbstone.sources.lines import read_lines
+from kerbstone.sources.lines import read_markup
 from kerbstone.sources.tables import Tables
 from kerbstone.streaming.edits import EditSessions, LatestElements, StreetAddressCounts
 from kerbstone.streaming.extracts import BuildingCounts
@@ -68,17 +72,33 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
-    """Run several standard reports over one parse of the files, keeping those that are already stored."""
+    """Run several standard reports over one parse of the XML, keeping those that are already stored."""
     run_reports(spark, args.extracts, args.trips, args.store, args.only, args.tag_key).show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load the XML files that are not loaded yet into map tables and a quarantine."""
+    """Load the XML files that are new, or were cut off before, into map tables and a quarantine."""
     warehouse = ExtractWarehouse(spark, args.store)
-    warehouse.load(read_lines(spark, args.extracts))
+    warehouse.load(read_markup(spark, args.extracts))
     warehouse.table("ledger").groupBy("kind").sum("loaded", "malformed", "bad_id").show()
 
 
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite XML files of any size and layout with one record per line, setting malformed records aside."""
+    split_extracts(read_markup(spark, args.extracts), args.output).groupBy("kind", "status").count().show()
+
+
+def _parse(spark: SparkSession, args: Namespace) -> None:
+    """Parse the table of XML records into the tables `elements` and `skipped`."""
+    with published(spark, args.output) as draft:
+        parse_and_report(Tables(spark, args.tables).xml_records, f"{draft}/skipped").write.parquet(f"{draft}/elements")
+
+
+def _summarise_tags(spark: SparkSession, args: Namespace) -> None:
+    """Store a compact summary of all tag values, against which names can be screened without the map."""
+    ValueFilter.build(explode_tags(Tables(spark, args.tables).elements), "v", args.output)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Write a data folder whose map tables hold each element once, at its latest version."""
     if args.store:
@@ -175,6 +195,9 @@ def _parser() -> ArgumentParser:
     _tag_key_option(reports)
 
     _command(commands, "ingest", _ingest, "extracts", "store")
+    _command(commands, "split", _split, "extracts", "output")
+    _command(commands, "parse", _parse, "tables", "output")
+    _command(commands, "summarise_tags", _summarise_tags, "tables", "output")
     source = _command(commands, "merge", _merge, "output").add_mutually_exclusive_group(required=True)
     source.add_argument("--store", metavar="PATH", help="the folder that `ingest` loads into")
     _path_option(source, "tables")

@@ -1,73 +1,98 @@
-"""Reading a column of XML without a schema.
+"""Reading well-formed XML texts without a schema, inside the JVM.
 
-`from_xml` needs the fields in advance, and `xpath` parses a text again for every path and fails the
-job on a malformed one. These functions parse each text once, in Arrow batches, and give null for a
-text that is not a well-formed document.
+`from_xml` needs the fields in advance, and `xpath` sets up a parser for every text and path. In a
+text that is known to be well-formed, patterns find the same tags at a fraction of the cost.
 """
 
 import re
 from collections.abc import Sequence
-from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers import expat
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ATTRIBUTE_PATH = re.compile(r"(?P<elements>/.+)/@(?P<attribute>[\w:.-]+)")
+from kerbstone.functions.binding import let
 
+_NO_ELEMENT = r"(?s)<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>|<!DOCTYPE[^>]*>"
+_ATTRIBUTE = r"""\s++([^\s=/>]++)\s*+=\s*+("[^"]*+"|'[^']*+')"""
+# The end of an element in either form, or a start tag without its closing bracket.
+_START_OR_END = rf"</|\G/>|<[^\s/>]++(?:{_ATTRIBUTE})*+\s*+"
+_STEP = r"\*|\w[\w.-]*"
+_SHALLOW_PATH = re.compile(
+    rf"/(?P<root>{_STEP})(?:/(?P<child>{_STEP}))?(?:\[@(?P<key>[\w.-]+)='(?P<value>[^']*)'])?/@(?P<name>[\w.-]+)"
+)
 
-def _document(text: str | None) -> Element | None:
-    """A node whose only child is the root element of `text`, or None if `text` is malformed."""
-    builder = TreeBuilder()
-    document = builder.start("document", {})
-    parser = expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
-    try:
-        parser.Parse(text or "", True)
-    except expat.ExpatError:
-        return None
-    return document
 
+def attributes_at(document: Column, paths: Sequence[str]) -> Column:
+    """For each of `paths`, the list of attribute values that it selects in a well-formed `document`, in order.
 
-def attributes_at(xml_text: Column | str, paths: Sequence[str]) -> Column:
-    """For each of `paths`, the list of attribute values that it selects, in document order.
-
-    A path is absolute, ends in an attribute and may use the steps and attribute predicates that
-    `xml.etree.ElementTree` knows, as in `/*/tag[@k='name']/@v`.
+    A path is an absolute XPath that ends in an attribute. Those that stop at the root or its
+    children, with at most one comparison as in `/*/tag[@k='name']/@v`, are by far the fastest.
     """
-    matches = [_ATTRIBUTE_PATH.fullmatch(path) for path in paths]
-    if not all(matches):
+    if not all(re.fullmatch(r"/.+/@[\w:.-]+", path) for path in paths):
         raise ValueError(f"every path must be absolute and end in /@attribute: {list(paths)}")
-    steps = [(f".{match['elements']}", match["attribute"]) for match in matches]
 
-    def select(document: Element) -> list[list[str]]:
-        return [[found.get(name) for found in document.iterfind(path) if name in found.attrib] for path, name in steps]
+    def selected(path: str, outline: Column) -> Column:
+        steps = _SHALLOW_PATH.fullmatch(path)
+        return _shallow_matches(outline, **steps.groupdict()) if steps else F.xpath(document, F.lit(path))
+
+    return let(_outline(document), lambda outline: F.array(*(selected(path, outline) for path in paths)))
+
+
+def all_attributes(document: Column) -> Column:
+    """A list of `(field, values)` for a well-formed `document`: `@name` for the root, `child/@name` for children."""
+
+    def named(element: Column) -> Column:
+        prefix = F.when(element["depth"] == 0, "@").otherwise(F.concat(element["name"], F.lit("/@")))
+        fields = F.transform(element["keys"], lambda key: F.concat(prefix, key))
+        return F.arrays_zip(fields.alias("field"), element["values"].alias("value"))
+
+    def grouped(attributes: Column) -> Column:
+        def with_values(field: Column) -> Column:
+            values = F.filter(attributes, lambda one: one["field"] == field)["value"]
+            return F.struct(field.alias("field"), values.alias("values"))
+
+        return F.transform(F.array_distinct(attributes["field"]), with_values)
+
+    return let(F.flatten(F.transform(_outline(document), named)), grouped)
+
+
+def _outline(document: Column) -> Column:
+    """The root and its children as `(depth, name, keys, values)`."""
+
+    def element(start: Column, starts_before: Column) -> Column:
+        # All the other marks before a start are ends.
+        depth, tag = 2 * starts_before - start["place"], start["mark"]
+        return F.struct(
+            depth.alias("depth"),
+            F.regexp_extract(tag, r"<(\S+)", 1).alias("name"),
+            F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 1).alias("keys"),
+            F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2), _decoded).alias("values"),
+        )
 
-    @F.arrow_udf("array<array<string>>")
-    def select_attributes(texts: pa.Array) -> pa.Array:
-        documents = map(_document, texts.to_pylist())
-        rows = [None if document is None else select(document) for document in documents]
-        return pa.array(rows, pa.list_(pa.list_(pa.string())))
+    marks = F.regexp_extract_all(F.regexp_replace(document, _NO_ELEMENT, " "), F.lit(_START_OR_END), 0)
+    placed = F.transform(marks, lambda mark, place: F.struct(mark.alias("mark"), place.alias("place")))
+    starts = F.filter(placed, lambda one: ~one["mark"].isin("</", "/>"))
+    return F.filter(F.transform(starts, element), lambda one: one["depth"] <= 1)
 
-    return select_attributes(xml_text)
 
+def _decoded(quoted: Column) -> Column:
+    """An attribute's value. Only one with a reference, a tab or a line break needs the parser."""
+    element = F.concat(F.lit("<a v="), quoted, F.lit("/>"))
+    parsed = F.from_xml(element, "_v string", {"ignoreSurroundingSpaces": "false"})
+    return F.when(quoted.rlike(r"[&\t\r\n]"), parsed["_v"]).otherwise(F.substr(quoted, F.lit(2), F.length(quoted) - 2))
 
-def _fields(root: Element) -> dict[str, list[str]]:
-    fields = {f"@{name}": [value] for name, value in root.items()}
-    for child in root:
-        for name, value in child.items():
-            fields.setdefault(f"{child.tag}/@{name}", []).append(value)
-    return fields
 
+def _shallow_matches(
+    outline: Column, root: str, child: str | None, key: str | None, value: str | None, name: str
+) -> Column:
+    def is_named(element: Column, step: str) -> Column:
+        return F.lit(True) if step == "*" else element["name"] == step
 
-def all_attributes(xml_text: Column | str) -> Column:
-    """A map from each field to its values: `@name` for the root, `child/@name` for direct children."""
+    def attribute(element: Column, wanted: str) -> Column:
+        return F.get(element["values"], (F.array_position(element["keys"], wanted) - 1).cast("int"))
 
-    @F.arrow_udf("map<string, array<string>>")
-    def list_attributes(texts: pa.Array) -> pa.Array:
-        documents = map(_document, texts.to_pylist())
-        rows = [None if document is None else _fields(document[0]) for document in documents]
-        return pa.array(rows, pa.map_(pa.string(), pa.list_(pa.string())))
+    def match(element: Column) -> Column:
+        on_path = (element["depth"] == int(bool(child))) & is_named(outline[0], root) & is_named(element, child or root)
+        return F.when(on_path & (attribute(element, key) == value) if key else on_path, attribute(element, name))
 
-    return list_attributes(xml_text)
+    return F.array_compact(F.transform(outline, match))

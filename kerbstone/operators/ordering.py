@@ -2,7 +2,8 @@
 
 import itertools
 import json
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,18 +73,43 @@ def with_running_total(
     """Add the column `name`: the sum of `value` within `keys`, up to and including each row.
 
     `order` is an integer column that is unique within `keys`. A group is summed in buckets of
-    2**bucket_bits neighbouring values, and only the buckets' totals meet in one task.
+    2**bucket_bits neighbouring values, and their totals in larger buckets, so that no task gets a
+    whole group however `order` is spaced.
     """
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bucketed = rows.withColumn("_bucket", F.shiftright(order, bucket_bits))
-    offsets = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(F.sum(value).alias("_total"))
-        .select(*keys, "_bucket", F.coalesce(F.sum("_total").over(earlier_buckets), F.lit(0)).alias("_offset"))
-    )
-    total = F.col("_offset") + F.sum(value).over(in_bucket)
-    return bucketed.join(offsets, [*keys, "_bucket"]).select(*rows.columns, total.alias(name))
+    return _accumulated(rows, F.sum, operator.add, value, name, keys, order, [bucket_bits, (64 - bucket_bits) // 2])
+
+
+def with_running_max(
+    rows: DataFrame, value: str, name: str, keys: Sequence[str], order: str, bucket_bits: int
+) -> DataFrame:
+    """Like `with_running_total` for the greatest `value` so far. One row per bucket of a group meets in one task."""
+    return _accumulated(rows, F.max, F.greatest, value, name, keys, order, [bucket_bits])
+
+
+def _accumulated(
+    rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    value: str,
+    name: str,
+    keys: Sequence[str],
+    order: str,
+    bucket_bits: Sequence[int],
+    last_row: int = Window.currentRow,
+) -> DataFrame:
+    def so_far(*within: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
+        return aggregate(value).over(window)
+
+    if not bucket_bits:
+        return rows.withColumn(name, so_far(*keys))
+    bucket = f"_bucket_{len(bucket_bits)}"
+    bucketed = rows.withColumn(bucket, F.shiftright(order, bucket_bits[0]))
+    totals = bucketed.groupBy(*keys, bucket).agg(aggregate(value).alias("_total"))
+    earlier = _accumulated(totals, aggregate, combine, "_total", "_earlier", keys, bucket, bucket_bits[1:], -1)
+    joined = bucketed.join(earlier.drop("_total"), [*keys, bucket]).withColumn("_own", so_far(*keys, bucket))
+    both = combine(F.col("_earlier"), F.col("_own"))
+    return joined.select(*rows.columns, F.coalesce(both, "_earlier", "_own").alias(name))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, *columns: str, bucket_bits: int = 16) -> DataFrame:

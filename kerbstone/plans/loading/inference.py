@@ -10,8 +10,10 @@ from kerbstone.functions.tags import length_of
 from kerbstone.functions.xml_paths import all_attributes
 from kerbstone.operators.elements import union_all
 from kerbstone.operators.joins import lookup
-from kerbstone.sources.trip_files import below_headers, split_lines
+from kerbstone.operators.ordering import number_rows
+from kerbstone.sources.trip_files import PARSERS, below_headers, split_lines, unquoted
 from kerbstone.sources.xml_cutting import cut_records
+from kerbstone.sources.xml_parsing import is_well_formed
 from kerbstone.workspace import materialize
 
 # The types in order of preference. Each numeric type holds all values of those before it.
@@ -45,13 +47,13 @@ def infer_xml_schema(lines: DataFrame) -> DataFrame:
     `records` counts those that have the field, `required` tells whether all do, `max_repeats` is its
     most occurrences in one record, and `inferred_type` fits all its non-empty values.
     """
-    records = cut_records(lines).select("kind", F.map_entries(all_attributes("xml_text")).alias("fields"))
+    records = cut_records(lines).where(is_well_formed())
     # Every record gets one more, nameless field, whose count is the number of records of its kind.
-    fields = records.select("kind", F.inline(F.concat("fields", F.array(F.lit(None)))))
-    values = fields.select("kind", "key", length_of("value").alias("repeats"), F.posexplode_outer("value"))
+    fields = records.select("kind", F.inline_outer(F.concat(all_attributes(F.col("xml_text")), F.array(F.lit(None)))))
+    values = fields.select("kind", "field", length_of("values").alias("repeats"), F.posexplode_outer("values"))
     summary = (
         values.withColumn("fit", _first_fit(F.col("col"), parse_iso_time, with_int=False))
-        .groupBy("kind", F.col("key").alias("field"))
+        .groupBy("kind", "field")
         .agg(
             F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("records"),
             F.max("repeats").alias("max_repeats"),
@@ -69,10 +71,56 @@ def infer_xml_schema(lines: DataFrame) -> DataFrame:
 def infer_trip_schema(lines: DataFrame) -> DataFrame:
     """One row per CSV file and header column, with its `inferred_type` and its `filled` and `nulls` counts."""
     headers, rows = split_lines(lines)
+    return _column_types(below_headers(rows, headers), headers)
+
+
+def read_trip_file(lines: DataFrame, doc: str) -> DataFrame:
+    """The trips of the CSV file `doc` as a table with all its columns, each in its inferred type.
+
+    A column without a name, or with the name of an earlier one, has `_c` and its place appended.
+    """
+    headers, rows = split_lines(lines.where(F.col("doc") == doc))
+    trips, values, taken = below_headers(rows, headers), [], set()
+    for column in _column_types(trips, headers).orderBy("pos").collect():
+        name = column.column_name or ""
+        while not name or name.lower() in taken:
+            name += f"_c{column.pos}"
+        taken.add(name.lower())
+        values.append(PARSERS[column.inferred_type](unquoted(F.get("fields", column.pos))).alias(name))
+    return trips.select(*values)
+
+
+def typed_trip_values(lines: DataFrame) -> DataFrame:
+    """One row per non-null value of all CSV files, whatever their columns, in the type inferred for its own file.
+
+    The columns are `doc`, `trip_no` (from 1 in the file), `pos`, `column_name`, `inferred_type`, and
+    `integer_value`, `double_value`, `time_value` and `text_value`, of which one is filled.
+    """
+    headers, rows = split_lines(lines)
+    numbered = number_rows(below_headers(rows, headers.drop("names")), "row_no", "doc", "line_no")
+    # All else about a file travels as one row, so that a single join serves however many columns it has.
+    column = F.struct("pos", "column_name", "inferred_type")
+    columns = _column_types(lookup(numbered.drop("header_no"), headers, "doc"), headers).groupBy("doc")
+    files = columns.agg(F.sort_array(F.collect_list(column)).alias("columns"))
+    files = materialize(files.join(numbered.groupBy("doc").agg(F.min("row_no").alias("first_no")), "doc"), "files")
+
+    trip_no = (F.col("row_no") - F.col("first_no") + 1).alias("trip_no")
+    cells = lookup(numbered, files, "doc").select("doc", trip_no, F.inline(F.arrays_zip("columns", "fields")))
+    cells = cells.select("doc", "trip_no", "columns.*", unquoted(F.col("fields")).alias("value"))
+    value, inferred = F.col("value"), F.col("inferred_type")
+    typed = {
+        "integer_value": F.when(inferred.isin("int", "bigint"), parse_int(value)),
+        "double_value": F.when(inferred == "double", parse_double(value)),
+        "time_value": F.when(inferred == "timestamp", parse_utc_time(value)),
+        "text_value": F.when(inferred == "string", value),
+    }
+    return cells.dropna(subset=["pos", "value"]).withColumns(typed).drop("value")
+
+
+def _column_types(trips: DataFrame, headers: DataFrame) -> DataFrame:
     # The header itself takes part as a row without fields, so that a file without trips keeps its columns.
-    rows = union_all(below_headers(rows, headers), headers)
-    cells = rows.select("doc", "fields", F.posexplode("names").alias("pos", "column_name"))
-    cells = cells.withColumn("value", F.get("fields", "pos"))
+    cells = union_all(trips, headers).select("doc", "fields", F.posexplode("names").alias("pos", "column_name"))
+    cells = cells.withColumn("value", unquoted(F.get("fields", "pos")))
     return (
         cells.withColumn("fit", _first_fit(F.col("value"), parse_utc_time, with_int=True))
         .groupBy("doc", F.col("pos").cast("bigint").alias("pos"), "column_name")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone import schemas
-from kerbstone.filesystem import list_names
+from kerbstone.filesystem import exists, list_names
 from kerbstone.functions.tags import length_of
 from kerbstone.operators.aggregates import total
 from kerbstone.operators.joins import lookup
 from kerbstone.sinks.tables import write_tables
-from kerbstone.sources.xml_cutting import FILE_END, cut_records
+from kerbstone.sources.xml_cutting import closed_files, cut_records
 from kerbstone.sources.xml_parsing import elements_of, is_parsed, parse_records
 from kerbstone.workspace import materialize, read_folders
 
@@ -33,8 +33,8 @@ class ExtractWarehouse:
     """The tables `nodes`, `ways`, `relations`, `quarantine` and `ledger` under one folder.
 
     Each load adds one subfolder with its share of all five tables, in a single rename. A stopped load
-    therefore leaves nothing to be seen, and the ledger always tells which files are in. Run one load
-    at a time.
+    therefore leaves nothing to be seen, and the ledger always tells which files are in. A load
+    that brings a file anew lists the earlier load of it as `replaced`. Run one load at a time.
     """
 
     spark: SparkSession
@@ -42,27 +42,42 @@ class ExtractWarehouse:
 
     def table(self, name: str) -> DataFrame:
         """All loaded rows of one table."""
-        shares = [f"{self.folder}/{load}/{name}" for load in list_names(self.spark, self.folder)]
-        return read_folders(self.spark, shares, _TABLES[name])
+        return self._with_loads(name).drop("load")
+
+    def _with_loads(self, name: str) -> DataFrame:
+        loads = [f"{self.folder}/{load}" for load in list_names(self.spark, self.folder)]
+        rows = read_folders(self.spark, [f"{load}/{name}" for load in loads], _TABLES[name])
+        rows = rows.withColumn("load", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)))
+        lists = [f"{load}/replaced" for load in loads if exists(self.spark, f"{load}/replaced")]
+        if not lists:
+            return rows
+        replaced = read_folders(self.spark, lists, "doc string, load string")
+        return lookup(rows, replaced, replaced.columns, "left_anti").select(*rows.columns)
 
     def load(self, lines: DataFrame) -> None:
-        """Load the files in `lines` whose `doc` is not in the ledger yet.
+        """Load the files in `lines` whose `doc` is not in the ledger yet, and those that were cut off and have grown.
 
         A record is quarantined as `malformed` if it is not well-formed, or as `bad_id` if it has no
         integer id. Any other unreadable attribute is loaded as null.
         """
+        known = self._with_loads("ledger")
         if list_names(self.spark, self.folder):
-            lines = lookup(lines, self.table("ledger").select("doc"), "doc", "left_anti")
+            lines = lookup(lines, known.where("file_closed").select("doc"), "doc", "left_anti")
         reason = F.when(~is_parsed(), "malformed").when(F.isnull("id"), "bad_id")
         rejected_text = F.when(reason.isNotNull(), F.col("xml_text"))
         parsed = parse_records(cut_records(lines)).withColumns({"reason": reason, "xml_text": rejected_text})
         records = materialize(parsed, "records")
+        ledger, shares = _ledger(records, lines), {}
+        if not (cut_off := known.where("NOT file_closed")).isEmpty():
+            changed = materialize(ledger.subtract(cut_off.drop("load")).select("doc").distinct(), "changed-files")
+            records, ledger = (lookup(rows, changed, "doc", "left_semi") for rows in (records, ledger))
+            shares["replaced"] = cut_off.join(changed, "doc").select("doc", "load").distinct()
         if records.isEmpty():
             return
-        shares = {
+        shares |= {
             **{f"{kind}s": elements_of(records.where(F.isnull("reason")), kind) for kind in schemas.KINDS},
             "quarantine": records.where(F.isnotnull("reason")).select("doc", "kind", "reason", "xml_text"),
-            "ledger": _ledger(records, lines),
+            "ledger": ledger,
         }
         write_tables(self.spark, shares, f"{self.folder}/load-{uuid.uuid4().hex}")
 
@@ -78,5 +93,5 @@ def _ledger(records: DataFrame, lines: DataFrame) -> DataFrame:
         total(F.when(loaded, length_of("node_refs") + length_of("members"))).alias("ref_count"),
         F.max(F.when(loaded, F.col("version"))).alias("max_version"),
     )
-    closed = lines.where(F.col("line").contains(FILE_END)).select("doc", F.lit(True).alias("file_closed")).distinct()
+    closed = closed_files(lines).withColumn("file_closed", F.lit(True))
     return counts.join(closed, "doc", "left").fillna({"file_closed": False})

@@ -78,6 +78,11 @@ def infer_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.infer_trip_schema(Tables(spark, data_dir).trip_lines)
 
 
+def read_typed_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every value of every trip file, in the type inferred for its column there."""
+    return inference.typed_trip_values(Tables(spark, data_dir).trip_lines)
+
+
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extracts into map tables and a quarantine, and account for every record."""
     warehouse = ExtractWarehouse(spark, scratch_path(spark, "warehouse"))

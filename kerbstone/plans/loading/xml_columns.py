@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.parsing import parse_int
 from kerbstone.functions.xml_paths import attributes_at
 from kerbstone.parallelism import on_all_cores
-from kerbstone.sources.xml_parsing import is_parsed, parse_records
+from kerbstone.sources.xml_parsing import is_parsed, is_well_formed, parse_records
 from kerbstone.workspace import materialize
 
 USUAL_FIELDS = {
@@ -36,9 +36,10 @@ def extract_fields(records: DataFrame, paths: Mapping[str, str] = USUAL_FIELDS)
 
     The root may have any name. Malformed texts give no rows.
     """
-    fields = on_all_cores(records).select(
-        "record_id", F.posexplode(attributes_at("xml_text", list(paths.values()))).alias("path_no", "matches")
-    )
+    matches = F.posexplode_outer(attributes_at(F.col("xml_text"), list(paths.values()))).alias("path_no", "matches")
+    # As a generator the check runs after the rows are dealt out, where a filter would be pushed before that.
+    checked = on_all_cores(records).withColumn("is_sound", F.explode_outer(F.array(is_well_formed())))
+    fields = checked.where("is_sound").select("record_id", matches)
     return fields.select("record_id", "path_no", F.posexplode("matches").alias("pos", "text_value")).select(
         "record_id",
         F.get(F.lit(list(paths)), "path_no").alias("field"),

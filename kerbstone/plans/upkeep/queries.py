@@ -7,7 +7,7 @@ from kerbstone.functions.tags import joined_tags, length_of
 from kerbstone.operators.elements import all_elements
 from kerbstone.plans.upkeep import export, merge, tiles
 from kerbstone.plans.upkeep.stored_map import StoredMap
-from kerbstone.sources.lines import read_lines
+from kerbstone.sources.lines import read_markup
 from kerbstone.sources.tables import Tables
 from kerbstone.sources.xml_cutting import cut_records
 from kerbstone.sources.xml_parsing import is_parsed, parse_records
@@ -42,7 +42,7 @@ def export_highway_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the highways and their nodes as an XML extract, and read it back."""
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "highways")
     export.export_ways(tables.nodes, tables.ways, folder)
-    elements = parse_records(cut_records(read_lines(spark, folder))).where(is_parsed())
+    elements = parse_records(cut_records(read_markup(spark, folder))).where(is_parsed())
     node_refs = F.array_join(F.col("node_refs").cast("array<string>"), ",").alias("node_refs")
     return elements.select("kind", "id", "version", "lat", "lon", node_refs, joined_tags().alias("tags"))
 

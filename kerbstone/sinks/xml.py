@@ -26,14 +26,15 @@ def write_extract(elements: DataFrame, folder: str, files: int | None = None) ->
     Each file has an `osm` root and lists its nodes, then ways, then relations. References may lead
     into other files. There is one file per shuffle partition unless `files` says otherwise.
     """
-    spark = elements.sparkSession
+    write_markup(elements.select("kind", "id", _element(elements.columns).alias("markup")), folder, files)
+
+
+def write_markup(records: DataFrame, folder: str, files: int | None = None) -> None:
+    """Like `write_extract` for `records` that have a `kind`, an `id` of any type and their finished `markup`."""
+    spark = records.sparkSession
     files = files or shuffle_partitions(spark)
-    body = elements.select(
-        F.pmod(F.hash("id"), files).alias("file"),
-        F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("section"),
-        "id",
-        _element(elements.columns).alias("markup"),
-    )
+    section = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("section")
+    body = records.select(F.pmod(F.hash("id"), files).alias("file"), section, "id", "markup")
     edges = F.create_map(F.lit(0), F.lit(_FILE_START), F.lit(len(KINDS) + 1), F.lit(FILE_END))
     frame = spark.range(files, numPartitions=1).select(
         F.col("id").cast("int").alias("file"), F.explode(edges).alias("section", "markup")

@@ -1,6 +1,6 @@
 """Text files as rows of `(doc, line_no, line)`, the form in which all XML and CSV readers take them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone import schemas
@@ -17,10 +17,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     `doc` is the file's address. `line_no` rises within a file but has gaps, which lets every split of
     a large file be numbered without counting the lines before it.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_table(path):
         return spark.read.schema(schemas.LINES).parquet(path)
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("doc"),
-        (F.col("_metadata.file_block_start") * _NUMBERS_PER_BYTE + place_in_partition()).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    return _numbered(spark.read.text(path, recursiveFileLookup=True), F.col("value").alias("line"))
+
+
+def read_markup(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines` for the XML readers, but files are divided before every `<` instead of at line breaks.
+
+    A row then has a `fragment` in place of a `line`, and stays small even if the file is one line.
+    Any text before a file's first `<` is read as if it began with one.
+    """
+    if _is_table(path):
+        return read_lines(spark, path)
+    fragment = F.concat(F.lit("<"), "value").alias("fragment")
+    return _numbered(spark.read.text(path, lineSep="<", recursiveFileLookup=True), fragment)
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _numbered(scan: DataFrame, text: Column) -> DataFrame:
+    line_no = F.col("_metadata.file_block_start") * _NUMBERS_PER_BYTE + place_in_partition()
+    return scan.select(F.col("_metadata.file_path").alias("doc"), line_no.alias("line_no"), text)

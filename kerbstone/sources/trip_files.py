@@ -1,60 +1,54 @@
 """Bike trips from CSV files that each have a header of their own.
 
-Spark's CSV reader applies one column order to all the files of a read. Here every line is joined to
-the header of its file instead, so one job reads any number of layouts.
+Spark's CSV reader applies one column order to all the files of a read. Here every line is split into
+as many fields as it has and joined to the header of its file, so one job reads any number of layouts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerbstone.functions.parsing import parse_int, parse_utc_time
+from kerbstone.functions.parsing import parse_double, parse_int, parse_utc_time
 from kerbstone.operators.joins import lookup
-from kerbstone.parallelism import on_all_cores
 from kerbstone.workspace import materialize
 
-# Quoting as in RFC 4180.
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
-# A header field and the comma after it, quoted or bare.
-_HEADER_FIELD = r'(?:(?:"[^"]*")++|[^,]*),'
-
-# The columns of a trip and how to read each. Text needs no conversion.
-_TRIP_COLUMNS = {
-    "trip_id": parse_int,
-    "started_at": parse_utc_time,
-    "ended_at": parse_utc_time,
-    "duration": parse_int,
-    "start_station_id": parse_int,
-    "start_station_name": None,
-    "start_station_description": None,
-    "end_station_id": parse_int,
-    "end_station_name": None,
+USUAL_COLUMNS = (
+    "trip_id bigint, started_at timestamp_ltz, ended_at timestamp_ltz, duration bigint, start_station_id bigint, "
+    "start_station_name string, start_station_description string, end_station_id bigint, end_station_name string"
+)
+# How the text of a field is read as each type that a column can have.
+PARSERS = {
+    "int": lambda text: parse_int(text).try_cast("int"),
+    "bigint": parse_int,
+    "double": parse_double,
+    "timestamp": parse_utc_time,
+    "string": lambda text: text,
 }
 
+# A field, quoted as in RFC 4180 or bare, and the comma after it.
+_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
-def _fields(line: str, width: int) -> Column:
-    """The first `width` fields of a line, unquoted. Empty and missing ones are null.
 
-    As a generator of one row, the list is computed once and not again in each later filter.
-    """
-    names = [f"field_{place}" for place in range(width)]
-    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), _CSV_OPTIONS)
-    return F.explode(F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names))))
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+
+
+def unquoted(field: Column) -> Column:
+    """The text of a field from `split_lines`, or null if it is empty."""
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.like('"%"'), inside).otherwise(field))
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The headers as `(doc, header_no, names)`, and the non-empty lines as `(doc, line_no, fields)`.
+    """The headers as `(doc, header_no, names)`, and the non-empty lines as `(doc, line_no, fields)`, still quoted.
 
     The headers are a written table, so the planner broadcasts them as long as their measured size allows.
     """
-    first = lines.groupBy("doc").agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("line"))
-    own_width = F.regexp_count(F.concat("line", F.lit(",")), F.lit(_HEADER_FIELD))
-    headers = materialize(first.withColumn("width", own_width), "headers")
-    width = headers.agg(F.max("width")).first()[0] or 1
-    fields = _fields("line", width)
-    return (
-        headers.withColumn("names", fields).select("doc", "header_no", F.slice("names", 1, "width").alias("names")),
-        on_all_cores(lines).where(F.col("line") != "").select("doc", "line_no", fields.alias("fields")),
-    )
+    names = F.transform(_fields(F.min_by("line", "line_no")), unquoted)
+    headers = lines.groupBy("doc").agg(F.min("line_no").alias("header_no"), names.alias("names"))
+    # As a generator of one row, the list is computed once and not again in each later filter.
+    fields = F.explode_outer(F.array(_fields(F.col("line")))).alias("fields")
+    return materialize(headers, "headers"), lines.where(F.col("line") != "").select("doc", "line_no", fields)
 
 
 def below_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
@@ -62,10 +56,15 @@ def below_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(rows, headers, "doc").where(F.col("line_no") > F.col("header_no"))
 
 
-def scan_trips(lines: DataFrame) -> DataFrame:
-    """One typed row per trip, repeats included. A missing or unreadable field is null and spoils no other."""
+def scan_trips(lines: DataFrame, schema: StructType | str = USUAL_COLUMNS) -> DataFrame:
+    """`doc` and the columns of `schema`, found by name, for each trip, repeats included.
+
+    The types are those of `PARSERS`. A missing or unreadable field is null and spoils no other.
+    """
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     headers, rows = split_lines(lines)
-    places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in _TRIP_COLUMNS]
-    trips = below_headers(rows, headers.select("doc", "header_no", *places))
-    texts = trips.select("doc", *(F.get("fields", name).alias(name) for name in _TRIP_COLUMNS))
-    return texts.withColumns({name: parse(F.col(name)) for name, parse in _TRIP_COLUMNS.items() if parse})
+    places = F.array(*(F.array_position("names", column.name) - 1 for column in columns)).cast("array<int>")
+    trips = below_headers(rows, headers.select("doc", "header_no", places.alias("places")))
+    texts = [unquoted(F.get("fields", F.col("places")[n])).alias(f"text_{n}") for n in range(len(columns))]
+    values = [PARSERS[one.dataType.simpleString()](F.col(f"text_{n}")).alias(one.name) for n, one in enumerate(columns)]
+    return trips.select("doc", *texts).select("doc", *values)

@@ -4,6 +4,8 @@ Spark's XML reader gives a whole file to one task and loses what follows a malfo
 the lines of a file are gathered into blocks of neighbouring line numbers, and each block is cut at
 its start tags. Only the two ragged ends of a block travel further, to be sewn to their neighbours.
 No task ever holds a file, lines may come in any order, and a malformed element costs only itself.
+
+Wherever `lines` are taken, the fragments that `read_markup` gives will do as well.
 """
 
 import functools
@@ -17,22 +19,24 @@ from pyspark.sql import functions as F
 from kerbstone.operators.ordering import with_running_total
 from kerbstone.schemas import KINDS
 
-# A block spans 2**12 line numbers, and a zone 2**16 blocks.
+# A block spans 2**12 line numbers, a zone 2**17 blocks and a larger zone 2**17 of those. That leaves
+# at most 2**18 to a file, so no level is crowded however the line numbers are spaced.
 BLOCK_BITS = 12
-ZONE_BITS = 16
+ZONE_BITS = 17
 
 _WHITE_SPACE = " \t\r\n"
 FILE_END = "</osm>"
+# A start tag that does not close itself and is not directly followed by its end tag.
+_TAG_WITH_CHILDREN = r"""\Atag(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+(?<!/)>(?![^<]*+</)"""
 
 
-def cut_records(lines: DataFrame, kinds: Sequence[str] = KINDS, key: str | None = None) -> DataFrame:
+def cut_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """One row of `(doc, kind, xml_text)` per node, way or relation of `kinds`, well-formed or not.
 
     A record runs from its start tag to the next record, to `</osm>` or to the end of the file.
-    With `key`, records that cannot have such a tag are left out, which saves parsing them.
     """
     inner, sewn = _cut(lines, KINDS, wanted=_checked(kinds))
-    return _as_records(inner.unionByName(sewn).where(_may_hold(key)), kinds)
+    return _as_records(inner.unionByName(sewn), kinds)
 
 
 def cut_numbered_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -47,24 +51,40 @@ def cut_numbered_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> Data
     return _as_records(pieces, _checked(kinds), record_no.alias("record_no"))
 
 
-def cut_tags(lines: DataFrame, key: str | None = None) -> DataFrame:
-    """Like `cut_records`, one `(doc, xml_text)` per `<tag>` under any parent. The text may run on past the tag."""
-    inner, sewn = _cut(lines, ("tag", "nd", "member", *KINDS), wanted=["tag"])
-    tags = inner.unionByName(sewn).where(F.col("text").startswith("tag") & _may_hold(key))
-    return tags.select("doc", F.concat(F.lit("<"), "text").alias("xml_text"))
+def cut_tags(lines: DataFrame) -> DataFrame:
+    """One `(doc, xml_text)` per `<tag>` under any parent, well-formed or not. The text may run on past the tag."""
+    inner, sewn = _cut(lines, (*KINDS, "changeset"), wanted=["tag"], with_head=True)
+    return _as_tags(inner.unionByName(sewn))
 
 
-def _checked(kinds: Sequence[str]) -> Sequence[str]:
-    if not kinds or not set(kinds) <= set(KINDS):
-        raise ValueError(f"kinds must be some of {KINDS}, not {kinds!r}")
-    return kinds
+def cut_records_and_tags(lines: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`cut_records` and `cut_tags`, which a query that uses both gets from one scan and one shuffle."""
+    inner, sewn = _cut(lines, KINDS, wanted=KINDS, with_head=True)
+    pieces = inner.unionByName(sewn)
+    return _as_records(pieces.where(F.col("place") > 0), _checked(kinds)), _as_tags(pieces)
 
 
-def _may_hold(key: str | None) -> Column:
-    """False only for a piece that cannot contain `key`, not even spelt with character references."""
+def may_hold(key: str | None) -> Column:
+    """False only if `xml_text` cannot contain `key`, not even in character references, and so need not be parsed."""
     if key is None or not re.fullmatch(r"[\w:.-]+", key):
         return F.lit(True)
-    return F.col("text").contains(key) | F.col("text").contains("&#")
+    return F.col("xml_text").contains(key) | F.col("xml_text").contains("&#")
+
+
+def closed_files(lines: DataFrame) -> DataFrame:
+    """The `doc` of each file that has its `</osm>`."""
+    return _as_lines(lines)[0].where(F.col("line").contains(FILE_END)).select("doc").distinct()
+
+
+def _as_lines(lines: DataFrame) -> tuple[DataFrame, str]:
+    """Lines or fragments in the column `line`, and what stands between two of them."""
+    return (lines.withColumnRenamed("fragment", "line"), "") if "fragment" in lines.columns else (lines, "\n")
+
+
+def _checked(kinds: Sequence[str]) -> Sequence[str]:
+    if not kinds or not set(kinds) <= set(KINDS):
+        raise ValueError(f"kinds must be some of {KINDS}, not {kinds!r}")
+    return kinds
 
 
 def _blank_out(lines: DataFrame, wanted: Sequence[str], unwanted: Sequence[str]) -> DataFrame:
@@ -75,38 +95,42 @@ def _blank_out(lines: DataFrame, wanted: Sequence[str], unwanted: Sequence[str])
     return lines.withColumn("line", F.when(begins_unwanted & ~starts_wanted, f"<{unwanted[0]} ").otherwise(line))
 
 
-def _cut(lines: DataFrame, names: Sequence[str], wanted: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _cut(
+    lines: DataFrame, names: Sequence[str], wanted: Sequence[str], with_head: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Cut at the start tags of `names`: the pieces inside one block, and those sewn across blocks.
 
     Both have `doc`, `block`, `place` (the order within the block, from 1) and `text`, which lacks
-    the opening `<`. Pieces that are not `wanted` may be mangled or missing.
+    the opening `<`. Elements that are not `wanted` may be mangled or missing. The text before a
+    file's first start tag is dropped, or `with_head` given the place 0.
     """
     # Both results read one shuffle only while their scans are equal, so no later join may add this filter to one.
-    lines = lines.where(F.isnotnull("doc"))
+    lines, separator = _as_lines(lines.where(F.isnotnull("doc")))
     name = f"(?:{'|'.join(names)})"
     blank_lines = ""
     if unwanted := [other for other in names if other not in wanted]:
         # A run of blanked lines is swallowed by the cut, rather than becoming as many pieces.
-        lines, blank_lines = _blank_out(lines, wanted, unwanted), f"(?:{unwanted[0]} \n<)*"
+        lines, blank_lines = _blank_out(lines, wanted, unwanted), f"(?:{unwanted[0]} {separator}<)*"
     start_tag = f"<{blank_lines}(?={name}[{_WHITE_SPACE}/>])"
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], separator)
     blocks = lines.groupBy(F.shiftright("line_no", BLOCK_BITS).alias("block"), "doc").agg(
-        F.split(F.concat(F.lit("\n"), text), start_tag).alias("pieces")
+        F.split(F.concat(F.lit(separator), text), start_tag).alias("pieces")
     )
     starts = F.size("pieces") - 1
     inner = blocks.select("doc", "block", F.posexplode(F.slice("pieces", 2, F.greatest(starts - 1, F.lit(0)))))
     ends = blocks.withColumn("place", F.explode(F.array_distinct(F.array(F.lit(0), starts))))
+    ends = ends.select("doc", "block", "place", F.get("pieces", "place").alias("text"))
     return (
         inner.select("doc", "block", (F.col("pos") + 1).alias("place"), F.col("col").alias("text")),
-        _sew(ends.select("doc", "block", "place", F.get("pieces", "place").alias("text")), name, start_tag),
+        _sew(ends, name, start_tag, with_head),
     )
 
 
-def _sew(ends: DataFrame, name: str, start_tag: str) -> DataFrame:
+def _sew(ends: DataFrame, name: str, start_tag: str, with_head: bool) -> DataFrame:
     """Append the head of each block (place 0) to the last piece that started before it.
 
     Seams between the first and the last start of a zone are closed within that zone. What is left,
-    about two rows per zone, meets in the null zone of its file.
+    about one record per zone, goes on to the larger zone, and from there to the null zone of its file.
     """
     position = F.struct("block", "place")
     start = F.when(F.col("place") > 0, position)
@@ -116,11 +140,13 @@ def _sew(ends: DataFrame, name: str, start_tag: str) -> DataFrame:
     # A block may end in a bare `<node`, which is a start tag only if another line follows. Sewn
     # texts are therefore cut once more, and the text before a file's first start is kept from there on.
     may_start = start.isNotNull() | F.col("text").rlike(rf"<{name}\z")
+    smaller_zone, larger_zone = 2 * F.shiftright("block", ZONE_BITS), 2 * F.shiftright("block", 2 * ZONE_BITS) + 1
     seams = (
-        ends.withColumn("zone", F.shiftright("block", ZONE_BITS))
+        ends.withColumn("zone", smaller_zone)
+        .withColumn("zone", F.when(enclosed, F.col("zone")).otherwise(larger_zone))
         .withColumn("zone", F.when(enclosed, F.col("zone")))
         .withColumns({"owner": F.max(start).over(so_far), "started": F.max(may_start).over(so_far)})
-        .where("started")
+        .where(F.col("started") | with_head)
         .groupBy("doc", "zone", "owner")
         .agg(F.sort_array(F.collect_list(F.struct("block", "place", "text"))).alias("parts"))
     )
@@ -133,7 +159,7 @@ def _sew(ends: DataFrame, name: str, start_tag: str) -> DataFrame:
             (first["place"] + F.col("pos")).alias("place"),
             F.col("col").alias("text"),
         )
-        .where(F.col("place") > 0)
+        .where((F.col("place") > 0) | with_head)
     )
 
 
@@ -142,3 +168,14 @@ def _as_records(pieces: DataFrame, kinds: Sequence[str], *extra: Column) -> Data
     kind = F.coalesce(*(F.when(text.startswith(kind), kind) for kind in kinds))
     xml_text = F.concat(F.lit("<"), F.rtrim(F.substring_index(text, FILE_END, 1), F.lit(_WHITE_SPACE)))
     return pieces.where(kind.isNotNull()).select("doc", *extra, kind.alias("kind"), xml_text.alias("xml_text"))
+
+
+def _as_tags(parents: DataFrame) -> DataFrame:
+    """A tag's text ends at the next tag, unless it has children: then it runs to the end of its parent's."""
+    pieces = F.split("text", f"<(?=tag[{_WHITE_SPACE}/>])").alias("pieces")
+    parents = parents.where(F.col("text").contains("<tag"))
+    parents = parents.select("doc", pieces, F.col("text").contains("</tag").alias("has_end_tag"))
+    tags = parents.select("*", F.posexplode_outer("pieces").alias("pos", "piece")).where(F.col("pos") > 0)
+    to_the_end = F.array_join(F.slice("pieces", F.col("pos") + 1, F.size("pieces")), "<")
+    text = F.when(F.col("has_end_tag") & F.col("piece").rlike(_TAG_WITH_CHILDREN), to_the_end).otherwise(F.col("piece"))
+    return tags.select("doc", F.concat(F.lit("<"), text).alias("xml_text"))

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone import schemas
+from kerbstone.functions.binding import let
 from kerbstone.functions.parsing import parse_double, parse_int, parse_iso_time
 from kerbstone.schemas import ELEMENT_COLUMNS, KINDS
 from kerbstone.sources import plain_markup
-from kerbstone.sources.xml_cutting import cut_records, cut_tags
+from kerbstone.sources.xml_cutting import cut_records, cut_tags, may_hold
 
 _LONE_TAG = "struct<_k: string, _v: string, _corrupt: string>"
 _ELEMENT = (
@@ -27,12 +28,8 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "igno
 # `from_xml` stops reading at the end of the root element. Inside an envelope, whatever else the text
 # holds becomes visible: further elements (`xs_any`) and stray text (`_VALUE`).
 _ENVELOPE = "kerbstone-envelope"
-_ENVELOPE_SCHEMA = ", ".join(
-    [
-        *(f"{kind} array<struct<{_ELEMENT}>>" for kind in KINDS),
-        "xs_any array<string>, _VALUE array<string>, _opened string, _corrupt string",
-    ]
-)
+_BESIDE_ELEMENTS = "xs_any array<string>, _VALUE array<string>, _opened string, _corrupt string"
+_ENVELOPE_SCHEMA = ", ".join([*(f"{kind} array<struct<{_ELEMENT}>>" for kind in KINDS), _BESIDE_ELEMENTS])
 _PROLOG = r"\A\uFEFF?((?:<\?xml\s[^>]*>)?(?:\s*<!DOCTYPE[^>\[]*>)?)"
 # Group 2 is a capital in a name; group 1 passes over values, character references and keywords.
 _CAPITAL_IN_NAME = r"""("[^"<]*"|'[^'<]*'|&#x\w+|<!\[CDATA|<!DOCTYPE[^>]*|<\?\w*)|([A-Z])"""
@@ -53,6 +50,15 @@ def is_parsed() -> Column:
     return F.isnotnull("parsed_kind")
 
 
+def is_well_formed() -> Column:
+    """Whether `xml_text` is a well-formed document, whatever the name of its root."""
+
+    def has_one_root(found: Column) -> Column:
+        return (F.array_size(found["xs_any"]) == 1) & found["_VALUE"].isNull() & found["_corrupt"].isNull()
+
+    return plain_markup.is_element() | let(F.from_xml(_enveloped(), _BESIDE_ELEMENTS, _OPTIONS), has_one_root)
+
+
 def elements_of(parsed: DataFrame, kind: str) -> DataFrame:
     """The rows of `parse_records` that are of one kind, shaped like that kind's map table."""
     return parsed.where(F.col("parsed_kind") == kind).select(*ELEMENT_COLUMNS[kind])
@@ -65,11 +71,16 @@ def scan_elements(lines: DataFrame, kind: str) -> DataFrame:
 
 def scan_tags(lines: DataFrame, key: str | None = None) -> DataFrame:
     """One row of `(doc, k, v)` per well-formed tag, even under a malformed parent; optionally of one key."""
+    tags = parse_tags(cut_tags(lines).where(may_hold(key)))
+    return tags if key is None else tags.where(F.col("k") == key)
+
+
+def parse_tags(texts: DataFrame) -> DataFrame:
+    """`(doc, k, v)` for each row of `cut_tags` that begins with a well-formed tag."""
     plain = F.struct(plain_markup.attribute("k"), plain_markup.attribute("v"), F.lit(None)).cast(_LONE_TAG)
     parsed = F.from_xml(_for_parser(), _LONE_TAG, _OPTIONS)
-    tags = _with_fields_of(cut_tags(lines, key), F.when(plain_markup.begins_with_tag(), plain).otherwise(parsed))
-    tags = tags.where(F.isnull("_corrupt")).select("doc", F.col("_k").alias("k"), F.col("_v").alias("v"))
-    return tags if key is None else tags.where(F.col("k") == key)
+    tags = _with_fields_of(texts, F.when(plain_markup.begins_with_tag(), plain).otherwise(parsed))
+    return tags.where(F.isnull("_corrupt")).select("doc", F.col("_k").alias("k"), F.col("_v").alias("v"))
 
 
 def _with_fields_of(rows: DataFrame, parsed: Column) -> DataFrame:
@@ -86,12 +97,15 @@ def _for_parser() -> Column:
     return F.regexp_replace(F.regexp_replace("xml_text", _CAPITAL_IN_NAME, "$1$2$2"), r"[\x{FFFE}\x{FFFF}]", "\x01")
 
 
+def _enveloped() -> Column:
+    opened = F.regexp_replace(_for_parser(), _PROLOG, f'$1<{_ENVELOPE} opened="">')
+    return F.concat(opened, F.lit(f"</{_ENVELOPE}>"))
+
+
 @functools.cache
 def _envelope() -> Column:
     """What the parser finds in a text that is not plain. For a plain text, all its fields are null."""
-    opened = F.regexp_replace(_for_parser(), _PROLOG, f'$1<{_ENVELOPE} opened="">')
-    enveloped = F.concat(opened, F.lit(f"</{_ENVELOPE}>"))
-    return F.when(~plain_markup.is_element(), F.from_xml(enveloped, _ENVELOPE_SCHEMA, _OPTIONS))
+    return F.when(~plain_markup.is_element(), F.from_xml(_enveloped(), _ENVELOPE_SCHEMA, _OPTIONS))
 
 
 def _plain_or(plain: Column, parsed: Column) -> Column:

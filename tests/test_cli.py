@@ -56,6 +56,8 @@ def test_raw_files_can_be_ingested_merged_and_queried(mini_files, tmp_path, caps
     "command",
     [
         "merge --output",
+        "parse --output",
+        "summarise_tags --output",
         "tiles --output",
         "rank_highways --output",
         "export --key building --values house garage --output",

@@ -4,16 +4,21 @@ import csv
 import io
 import random
 import re
+from datetime import datetime
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbstone.plans.loading.xml_columns import extract_fields, parse_and_report
+from kerbstone.functions.xml_paths import all_attributes
+from kerbstone.plans.loading.inference import read_trip_file
+from kerbstone.plans.loading.splitting import split_extracts
+from kerbstone.plans.loading.xml_columns import USUAL_FIELDS, extract_fields, parse_and_report
 from kerbstone.sources import xml_cutting
-from kerbstone.sources.lines import read_lines
+from kerbstone.sources.lines import read_lines, read_markup
 from kerbstone.sources.trip_files import scan_trips
 from kerbstone.sources.xml_cutting import cut_numbered_records, cut_records
-from kerbstone.sources.xml_parsing import scan_elements, scan_tags
+from kerbstone.sources.xml_parsing import is_well_formed, scan_elements, scan_tags
 from tests import mini_city
 from tests.made_up_tables import xml_element
 from tests.support import assert_same_rows, frame, rows_of, text_lines
@@ -84,7 +89,8 @@ def test_records_do_not_depend_on_where_blocks_end(spark, monkeypatch, block_bit
     rng = random.Random(block_bits)
     fragments = ["<node", "<way", "<relation", "<nodes", "\n", "\n", "\n", " ", "/>", "x", "</osm>"]
     files = [*AWKWARD_FILES, mini_city.EXTRACT, *("".join(rng.choices(fragments, k=60)) for _ in range(60))]
-    lines = [line for number, text in enumerate(files) for line in text_lines(str(number), text, step=1 + number % 3)]
+    steps = (1, 2, 3, 2**30)
+    lines = [line for n, text in enumerate(files) for line in text_lines(str(n), text, step=steps[n % 4])]
     lines = frame(spark, "extract_lines", rng.sample(lines, len(lines)))
     expected = [
         (str(number), place, *record)
@@ -114,6 +120,22 @@ def test_files_are_read_in_many_splits(spark, spark_settings, tmp_path, partitio
     assert_same_rows(cut_numbered_records(lines).drop("doc"), expected * 2)
 
 
+def test_a_file_of_one_line_is_cut_by_many_tasks_and_split_into_sound_files(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "0"})
+    sound = [f'<node id="{n}"><tag k="ø" v="{n}"/></node>' if n % 9 else f'<way id="{n}"/>' for n in range(9000)]
+    (tmp_path / "in.osm").write_text(f'<osm>{"".join(sound[:99])}<way id=5>{"".join(sound[99:])}</osm>', "utf-8")
+    markup = read_markup(spark, str(tmp_path / "in.osm"))
+    assert markup.select(F.spark_partition_id()).distinct().count() > 5
+    assert markup.agg(F.max(F.length("fragment"))).first()[0] < 30
+    assert scan_elements(markup, "way").count() == 1000 and scan_tags(markup).count() == 8000
+
+    split_extracts(markup, str(tmp_path / "out"), files=3)
+    files = [path.read_text("utf-8") for path in (tmp_path / "out" / "extracts").glob("part-*")]
+    assert [ElementTree.fromstring(text).tag for text in files] == ["osm"] * 3
+    assert sorted(line for text in files for line in text.splitlines()[2:-1]) == sorted(sound)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("doc"), [(100, "way", "<way id=5>")])
+
+
 def test_ways_agree_with_sparks_own_reader_on_a_sound_file(spark, mini_files):
     schema = "_id bigint, nd array<struct<_ref: bigint>>, tag array<struct<_k: string, _v: string>>"
     native = spark.read.schema(schema).xml(mini_files[0], rowTag="way").select("_id", "nd._ref", "tag._k", "tag._v")
@@ -121,10 +143,33 @@ def test_ways_agree_with_sparks_own_reader_on_a_sound_file(spark, mini_files):
     assert_same_rows(ways, [(way_id, *(entries or [] for entries in lists)) for way_id, *lists in rows_of(native)])
 
 
-def test_exactly_the_well_formed_elements_are_parsed(spark, tmp_path):
+@pytest.fixture(scope="module")
+def texts():
     rng = random.Random(3)
     plain = [text.replace('"', quote) for _, text in records_of(mini_city.EXTRACT) for quote in "\"'"]
-    texts = AWKWARD_RECORDS + [mutated(rng, text) for text in plain * 200 + [xml_element(rng) for _ in range(3000)]]
+    return AWKWARD_RECORDS + [mutated(rng, text) for text in plain * 200 + [xml_element(rng) for _ in range(3000)]]
+
+
+@pytest.fixture(scope="module")
+def records(spark, texts):
+    return frame(spark, "xml_records", [{"record_id": number, "xml_text": text} for number, text in enumerate(texts)])
+
+
+def test_paths_and_attribute_lists_equal_those_of_pythons_parser(texts, records):
+    matches, attributes = [], []
+    for number, root in ((number, root) for number, text in enumerate(texts) if (root := root_of(text)) is not None):
+        for field, path in USUAL_FIELDS.items():
+            steps, name = path.removeprefix("/*").split("/@")
+            values = [element.get(name) for element in root.findall(f".{steps}") if name in element.attrib]
+            matches += [(number, field, pos, value, integer(value)) for pos, value in enumerate(values)]
+        attributes += [(number, f"@{name}", value) for name, value in root.items()]
+        attributes += [(number, f"{child.tag}/@{name}", value) for child in root for name, value in child.items()]
+    assert_same_rows(extract_fields(records), matches)
+    listed = records.where(is_well_formed()).select("record_id", F.inline(all_attributes(F.col("xml_text"))))
+    assert_same_rows(listed.withColumn("values", F.explode("values")), attributes)
+
+
+def test_exactly_the_well_formed_elements_are_parsed(spark, texts, records, tmp_path):
     roots = {number: root_of(text) for number, text in enumerate(texts)}
     expected = {
         number: (
@@ -137,9 +182,6 @@ def test_exactly_the_well_formed_elements_are_parsed(spark, tmp_path):
         for number, root in roots.items()
         if root is not None and root.tag in ("node", "way", "relation")
     }
-    records = frame(
-        spark, "xml_records", [{"record_id": number, "xml_text": text} for number, text in enumerate(texts)]
-    )
     parsed = parse_and_report(records, str(tmp_path / "skipped"))
     assert_same_rows(
         parsed.select("record_id", "kind", "id", "version", "node_refs", "tags"),
@@ -151,7 +193,7 @@ def test_exactly_the_well_formed_elements_are_parsed(spark, tmp_path):
 
 @pytest.mark.parametrize("step", [1, 5000])
 def test_a_malformed_tag_costs_no_other(spark, step):
-    text = """<osm><node id=1><tag k="a" v="1"/><tag k="bad" v="A & B"/><tag k="b" v="007" />
+    text = """<osm><tag k="first"/><node id=1><tag k="a" v="1"/><tag k="bad" v="A & B"/><tag k="b" v="007" />
       <tag k="unclosed" v="1/>
       <tag k="c"
 
@@ -159,13 +201,15 @@ def test_a_malformed_tag_costs_no_other(spark, step):
 lines"/><tags k="no"/><tag k="twice" k="again"/>
       <tag v='/>' k='d'>
       </tag>
-      <tag k="never ended">
+      <tag k="never ended"><tag k="outer"><tag k="inner"/></tag><tag k="bad child"><nd ref=1/></tag>
+      <tag k="with child">
       <nd ref="1"/>
       </tag><tag/><tag k="&#97;" v=" &lt;ø&gt; "/><tag k="tab" v="x\ty"/>
       <tag k="cut" v="of"""
     lines = frame(spark, "extract_lines", text_lines("a.osm", text, step))
     expected = [("a", "1"), ("b", "007"), ("c", "two lines"), ("d", "/>")]
     expected += [(None, None), ("a", " <ø> "), ("tab", "x y")]
+    expected += [(key, None) for key in ("first", "outer", "inner", "with child")]
     assert_same_rows(scan_tags(lines).drop("doc"), expected)
     assert_same_rows(scan_tags(lines, "a").drop("doc"), [("a", "1"), ("a", " <ø> ")])
 
@@ -173,8 +217,8 @@ lines"/><tags k="no"/><tag k="twice" k="again"/>
 def test_paths_select_attributes_in_document_order(spark):
     text = '<r ID="1"><member type="way" ref="5"/><member type="node" ref="6"/><member type="way" ref=" 7"/></r>'
     records = frame(spark, "xml_records", [{"record_id": 1, "xml_text": text}, {"record_id": 2, "xml_text": "<r"}])
-    fields = extract_fields(records, {"id": "/*/@id", "way": "/r/member[@type='way']/@ref"})
-    assert_same_rows(fields, [(1, "way", 0, "5", 5), (1, "way", 1, " 7", None)])
+    fields = extract_fields(records, {"id": "/*/@id", "way": "/r/member[@type='way']/@ref", "2nd": "//member[2]/@ref"})
+    assert_same_rows(fields, [(1, "way", 0, "5", 5), (1, "way", 1, " 7", None), (1, "2nd", 0, "6", 6)])
     with pytest.raises(ValueError, match="attribute"):
         extract_fields(records, {"children": "/*/member"})
 
@@ -188,3 +232,19 @@ def test_trip_text_survives_csv_quoting(spark):
         lines += text_lines(f"{quoting}.csv", text.getvalue())
     trips = scan_trips(frame(spark, "trip_lines", lines)).select(*header, "trip_id")
     assert_same_rows(trips, [(*(field or None for field in row), None) for row in rows] * 2)
+
+
+def test_no_line_or_header_is_too_wide(spark):
+    wide_header = ",".join([*(f"c{number}" for number in range(1999)), "trip_id"])
+    lines = text_lines("surplus.csv", "trip_id,duration\n1,60" + ",x" * 21_000 + "\n2,61")
+    lines += text_lines("wide.csv", f"{wide_header}\n{',' * 1999}3\n4")
+    trips = scan_trips(frame(spark, "trip_lines", lines), "trip_id int, duration double, c0 string").drop("doc")
+    assert_same_rows(trips, [(1, 60.0, None), (2, 61.0, None), (3, None, None), (None, None, "4")])
+
+
+def test_a_trip_file_is_read_with_all_its_columns_in_their_inferred_types(spark):
+    text = "id,a.b,ID,,at\n007,1,5000000000,007,2023-10-29 02:30:00\n8,.5,1,x"
+    lines = frame(spark, "trip_lines", text_lines("a.csv", text) + text_lines("b.csv", "id\nx"))
+    trips = read_trip_file(lines, "a.csv")
+    assert trips.schema.simpleString() == "struct<id:int,a.b:double,ID_c2:bigint,_c3:string,at:timestamp>"
+    assert_same_rows(trips, [(7, 1.0, 5 * 10**9, "007", datetime(2023, 10, 29, 2, 30)), (8, 0.5, 1, "x", None)])
