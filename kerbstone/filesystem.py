@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +39,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that `write_note` wrote, or None if there is no such file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    if not filesystem.exists(hadoop_path):
+        return None
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under `parent` that is removed again when the application exits."""
     folder = f"{parent.rstrip('/')}/kerbstone-{uuid.uuid4().hex}"

@@ -91,8 +91,8 @@ def distinct_node_refs(ways: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def with_node_count(ways: DataFrame) -> DataFrame:
-    """Add `node_count`, the number of references. A ring counts its first node twice."""
-    return ways.withColumn("node_count", length_of("node_refs"))
+    """Add `node_count`, the number of references, unless it is there. A ring counts its first node twice."""
+    return ways if "node_count" in ways.columns else ways.withColumn("node_count", length_of("node_refs"))
 
 
 def filter_tags(tag_rows: DataFrame, key: str, values: Sequence[str] | None = None) -> DataFrame:

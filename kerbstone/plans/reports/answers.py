@@ -20,8 +20,9 @@ from kerbstone.operators.elements import (
     pair_tags_on_element,
     with_node_count,
 )
-from kerbstone.operators.joins import lookup_nodes
+from kerbstone.operators.joins import lookup, lookup_nodes
 from kerbstone.operators.ordering import top_k
+from kerbstone.workspace import materialize
 
 # The raw text of a building tag's key, and the line that reports a count of tokens.
 BUILDING_TOKEN = 'k="building"'
@@ -109,7 +110,10 @@ def top_ways_by_humps(ways: DataFrame, nodes: DataFrame, k: int = 15) -> DataFra
 
 
 def _mapped(places: DataFrame, tags: DataFrame, tag_key: str | None) -> DataFrame:
-    return named_by_tags(places, "place", tags if tag_key is None else filter_tags(tags, tag_key))
+    """The places are stored, so while their measured size allows, tags are matched where they are parsed."""
+    places = materialize(places, "places")
+    tags = tags if tag_key is None else filter_tags(tags, tag_key)
+    return named_by_tags(places, "place", lookup(tags, places.select(F.col("place").alias("v")), "v", "left_semi"))
 
 
 def top_bike_start_places(tags: DataFrame, trips: DataFrame, k: int = 10, tag_key: str | None = None) -> DataFrame:

@@ -1,19 +1,23 @@
 """Running many reports over one set of files, resuming where an earlier run stopped."""
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbstone.filesystem import list_names, published
+from kerbstone.filesystem import list_names, published, read_note, write_note
 from kerbstone.operators.elements import union_all
 from kerbstone.parallelism import side_by_side
 from kerbstone.plans.reports.inputs import StagedInputs
 from kerbstone.plans.reports.jobs import REPORTS, Report
 from kerbstone.workspace import write_table
 
+_ORIGIN = "inputs.json"
+
 
 def run_reports(
     spark: SparkSession,
@@ -26,25 +30,49 @@ def run_reports(
     """Store each named report under `<output>/<name>` and return `(job, row_count)` for all of them.
 
     A report's folder holds its `rows` as Parquet and, if it has a text format, its `text`. The folder
-    appears only when it is complete, so a second run keeps what is there and does the rest. The
-    files are parsed once for all reports. A failing report does not stop the others; the failures
-    are raised together at the end.
+    appears only when it is complete, so a second run keeps what is there and does the rest. A
+    stored report that was made from other files or options, as its `inputs.json` tells, is refused.
+
+    The XML is cut and parsed once for all reports. A failing report does not stop the others; the
+    failures are raised together at the end.
     """
     reports = [REPORTS[name] for name in dict.fromkeys(names)]
     finished = list_names(spark, output)
     inputs = StagedInputs(spark, extracts, trips, station_key)
+    origins = _origins(reports, inputs)
+    stored = [name for name in origins if name in finished]
+    if stale := [name for name in stored if read_note(spark, f"{output}/{name}/{_ORIGIN}") != origins[name]]:
+        raise ValueError(f"{output} holds {', '.join(stale)} from other files or options; use another folder")
     pending = [report for report in reports if report.name not in finished]
-    errors = side_by_side(spark, *(partial(_try_to_store, report, inputs, output) for report in pending))
+    errors = side_by_side(spark, *(partial(_try_to_store, one, inputs, origins[one.name], output) for one in pending))
     failures = {report.name: error for report, error in zip(pending, errors, strict=True) if error}
     if failures:
         raise ExceptionGroup(f"reports failed: {', '.join(failures)}", list(failures.values()))
     return union_all(*(_row_count(spark, output, report.name) for report in reports))
 
 
-def _try_to_store(report: Report, inputs: StagedInputs, output: str) -> Exception | None:
+def _origins(reports: Sequence[Report], inputs: StagedInputs) -> dict[str, str]:
+    """All that decides each report's result, as JSON."""
+    extracts, trips = {"extracts": _describe_files(inputs.spark, inputs.extracts_path)}, {}
+    if inputs.trips_path and any(report.reads_trips for report in reports):
+        trips = {"trips": _describe_files(inputs.spark, inputs.trips_path), "station_key": inputs.station_key}
+    return {report.name: json.dumps(extracts | trips if report.reads_trips else extracts) for report in reports}
+
+
+def _describe_files(spark: SparkSession, path: str) -> dict:
+    """The path and a hash of the names, sizes and times of its files. A missing path fails only its own reports."""
+    try:
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    except AnalysisException:
+        return {"path": path}
+    return {"path": path, "files": files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]}
+
+
+def _try_to_store(report: Report, inputs: StagedInputs, origin: str, output: str) -> Exception | None:
     try:
         with published(inputs.spark, f"{output}/{report.name}") as draft:
             rows = write_table(report.answer(inputs), f"{draft}/rows")
+            write_note(inputs.spark, f"{draft}/{_ORIGIN}", origin)
             if report.text:
                 report.write_text(rows, inputs, f"{draft}/text")
     except Exception as error:

@@ -1,19 +1,34 @@
 """The files that the standard reports read, parsed on demand."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.operators.elements import filter_tags
-from kerbstone.sources.lines import read_lines
+from kerbstone.functions.tags import has_key
+from kerbstone.operators.elements import filter_tags, union_all, with_node_count
+from kerbstone.sources.lines import read_lines, read_markup
 from kerbstone.sources.trip_files import scan_trips
-from kerbstone.sources.xml_cutting import cut_records
-from kerbstone.sources.xml_parsing import is_parsed, parse_records, scan_tags
+from kerbstone.sources.xml_cutting import cut_records, cut_records_and_tags, may_hold
+from kerbstone.sources.xml_parsing import is_parsed, parse_records, parse_tags, scan_tags
 from kerbstone.workspace import materialize
 
 
+@dataclass(frozen=True)
+class Audit:
+    """A report lists the malformed records of `kind`. Of the others it needs `columns` and the tags with `keys`.
+
+    If there are `keys`, it only needs the records that have the first.
+    """
+
+    kind: str
+    columns: Sequence[str] = ()
+    keys: Sequence[str] = ()
+
+
 class ReportInputs:
     """Inputs for a single pass: nothing is stored, and what cannot matter is not parsed.
 
@@ -22,23 +37,34 @@ class ReportInputs:
 
     def __init__(self, spark: SparkSession, extracts: str, trips: str | None = None, station_key: str | None = None):
         self.spark = spark
-        self.lines = read_lines(spark, extracts)
+        self.extracts_path = extracts
+        self.trips_path = trips
         self.station_key = station_key
-        self._trips_path = trips
+
+    @property
+    def lines(self) -> DataFrame:
+        """The extracts as plain text."""
+        return read_lines(self.spark, self.extracts_path)
+
+    @cached_property
+    def _markup(self) -> DataFrame:
+        return read_markup(self.spark, self.extracts_path)
 
     def tags(self, key: str | None) -> DataFrame:
         """The tags with `key`, or all tags."""
-        return scan_tags(self.lines, key).select("k", "v")
+        return scan_tags(self._markup, key).select("k", "v")
+
+    def records(self, kind: str, key: str | None = None, cut_kinds: Sequence[str] = ()) -> DataFrame:
+        """The records of `kind`, malformed ones included. Those without a tag keyed `key` may be left out.
 
-    def records(self, kind: str, key: str | None = None) -> DataFrame:
-        """The records of `kind`, malformed ones included. Those without a tag keyed `key` may be left out."""
-        parsed = parse_records(cut_records(self.lines, [kind], key))
-        malformed_text = F.when(~is_parsed(), F.col("xml_text")).alias("malformed_text")
-        return parsed.select("doc", "parsed_kind", "id", "version", "node_refs", "tags", malformed_text)
+        Calls with the same `cut_kinds` share one scan and one shuffle of the files within a query.
+        """
+        records = cut_records(self._markup, cut_kinds or [kind])
+        return _parsed(records.where((F.col("kind") == kind) & may_hold(key)))
 
-    def elements(self, kind: str, key: str | None = None) -> DataFrame:
+    def elements(self, kind: str, key: str | None = None, cut_kinds: Sequence[str] = ()) -> DataFrame:
         """The well-formed `records`."""
-        return self.records(kind, key).where(is_parsed())
+        return self.records(kind, key, cut_kinds).where(is_parsed())
 
     def skipped(self, kind: str) -> DataFrame:
         """`(doc, xml_text)` of the malformed records of `kind`."""
@@ -46,14 +72,32 @@ class ReportInputs:
 
     def trips(self) -> DataFrame:
         """The start label of every trip."""
-        if self._trips_path is None:
+        if self.trips_path is None:
             raise ValueError("this report needs the path of the trip files")
-        trips = scan_trips(read_lines(self.spark, self._trips_path))
-        return trips.select("start_station_name", "start_station_description")
+        lines = read_lines(self.spark, self.trips_path)
+        return scan_trips(lines, "start_station_name string, start_station_description string")
+
+
+class AuditedInputs(ReportInputs):
+    """Inputs for one report that also lists what it skipped: one pass stores just the two things it needs."""
+
+    def __init__(self, spark: SparkSession, extracts: str, audit: Audit):
+        super().__init__(spark, extracts)
+        records = super().records(audit.kind)
+        columns = ["doc", "parsed_kind", "malformed_text", *audit.columns]
+        if audit.keys:
+            tags = F.filter("tags", lambda tag: tag["k"].isin(*audit.keys)).alias("tags")
+            # A generator keeps the filter from being pushed down, where it would extract the tags a second time.
+            records = records.select(F.inline_outer(F.array(F.struct(*columns, tags))))
+            records, columns = records.where(~is_parsed() | has_key(audit.keys[0])), [*columns, "tags"]
+        self._records = materialize(records.select(*columns), audit.kind)
+
+    def records(self, kind: str, key: str | None = None, cut_kinds: Sequence[str] = ()) -> DataFrame:
+        return self._records
 
 
 class StagedInputs(ReportInputs):
-    """Inputs for several passes: each is parsed whole by the first thread that asks, and then stored."""
+    """Inputs for many reports: the first thread that asks cuts and parses the files once, and stores the result."""
 
     def __init__(self, spark: SparkSession, extracts: str, trips: str | None = None, station_key: str | None = None):
         super().__init__(spark, extracts, trips, station_key)
@@ -61,17 +105,27 @@ class StagedInputs(ReportInputs):
         self._locks: dict[str, Lock] = {}
 
     def tags(self, key: str | None) -> DataFrame:
-        tags = self._staged("tags", super().tags, None)
+        tags = self.records("tag").select("k", "v")
         return tags if key is None else filter_tags(tags, key)
 
-    def records(self, kind: str, key: str | None = None) -> DataFrame:
-        return self._staged(kind, super().records, kind)
+    def records(self, kind: str, key: str | None = None, cut_kinds: Sequence[str] = ()) -> DataFrame:
+        return self._staged("extracts", self._records_and_tags).where(F.col("kind") == kind)
 
     def trips(self) -> DataFrame:
         return self._staged("trips", super().trips)
 
-    def _staged(self, name: str, parse: Callable[..., DataFrame], *arguments: str | None) -> DataFrame:
+    def _records_and_tags(self) -> DataFrame:
+        records, tags = cut_records_and_tags(self._markup, ["node", "way"])
+        return union_all(_parsed(records), parse_tags(tags).select(F.lit("tag").alias("kind"), "k", "v"))
+
+    def _staged(self, name: str, parse: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name not in self._tables:
-                self._tables[name] = materialize(parse(*arguments), name)
+                self._tables[name] = materialize(parse(), name)
             return self._tables[name]
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    malformed_text = F.when(~is_parsed(), F.col("xml_text")).alias("malformed_text")
+    columns = ["doc", "kind", "parsed_kind", "id", "version", "node_refs", "tags", malformed_text]
+    return with_node_count(parse_records(records).select(*columns))

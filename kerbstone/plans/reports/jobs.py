@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.filesystem import published
-from kerbstone.functions.tags import BUILDING, HIGHWAY, HUMP, STREET
+from kerbstone.functions.tags import BUILDING, HIGHWAY, HUMP, LIFT_GATE, STREET
 from kerbstone.functions.text import format_label
 from kerbstone.operators.ordering import preview_rows, sort_by_key
 from kerbstone.plans.reports import answers
-from kerbstone.plans.reports.inputs import ReportInputs, StagedInputs
+from kerbstone.plans.reports.inputs import Audit, AuditedInputs, ReportInputs
 from kerbstone.sinks.text import key_value_line, write_lines
 from kerbstone.workspace import materialize
 
@@ -53,25 +53,25 @@ class TextFormat:
 class Report:
     """A report is written to a folder if it has a `text` format, and otherwise printed.
 
-    `audited` is the kind of record whose malformed instances are listed beside the text.
+    `audit` says which malformed records are listed beside the text.
     `preview` is the number of rows to print where a result has no bound of its own.
     """
 
     name: str
     answer: Callable[[ReportInputs], DataFrame]
     text: TextFormat | None = None
-    audited: str | None = None
+    audit: Audit | None = None
     preview: int | None = None
     reads_trips: bool = False
 
     def write_text(self, rows: DataFrame, inputs: ReportInputs, folder: str) -> None:
         """Write the report lines, and the list of skipped records, to a new folder."""
         self.text.write(rows, folder)
-        if self.audited:
+        if self.audit:
             seen = Observation()
-            skipped = inputs.skipped(self.audited).observe(seen, F.count("*").alias("n"))
+            skipped = inputs.skipped(self.audit.kind).observe(seen, F.count("*").alias("n"))
             skipped.write.json(f"{folder}/{SKIPPED_FOLDER}")
-            log.info("%s skipped %d malformed %s records", self.name, seen.get["n"], self.audited)
+            log.info("%s skipped %d malformed %s records", self.name, seen.get["n"], self.audit.kind)
 
     def show(self, rows: DataFrame) -> None:
         """Print the result. Rankings keep their order and have at most the 20 rows that are shown."""
@@ -100,7 +100,7 @@ NODE_ADDR_TAGS_PER_STREET = Report(
     "node_addr_tags_per_street",
     lambda inputs: answers.node_addr_tags_per_street(inputs.elements("node")),
     text=TextFormat("n", key="street"),
-    audited="node",
+    audit=Audit("node", keys=[STREET]),
 )
 MOST_UPDATED_NODE = Report(
     "most_updated_node",
@@ -110,7 +110,7 @@ MOST_UPDATED_NODE_PER_DOCUMENT = Report(
     "most_updated_node_per_document",
     lambda inputs: answers.most_updated_node_per_document(inputs.elements("node")),
     text=TextFormat("version", key="node_id", label=MOST_UPDATED_LABEL),
-    audited="node",
+    audit=Audit("node", ["id", "version"]),
 )
 TOP_HIGHWAYS_BY_NODES = Report(
     "top_highways_by_nodes",
@@ -120,7 +120,7 @@ HIGHWAY_NODE_COUNTS = Report(
     "highway_node_counts",
     lambda inputs: answers.highway_node_counts(inputs.elements("way")),
     text=TextFormat("node_count", key="way_id"),
-    audited="way",
+    audit=Audit("way", ["id", "node_count"], [HIGHWAY]),
 )
 AVG_BUILDING_NODES = Report(
     "avg_building_nodes",
@@ -130,7 +130,7 @@ AVG_BUILDING_NODES_TRUNCATED = Report(
     "avg_building_nodes_truncated",
     lambda inputs: answers.avg_building_nodes_truncated(inputs.elements("way")),
     text=TextFormat("avg_nodes", label=AVERAGE_NODES_LABEL),
-    audited="way",
+    audit=Audit("way", ["id", "node_count"], [BUILDING]),
 )
 LIFT_GATE_WAYS_BY_TYPE = Report(
     "lift_gate_ways_by_type",
@@ -141,11 +141,13 @@ LIFT_GATE_WAYS_BY_TYPE_ORDERED = Report(
     "lift_gate_ways_by_type_ordered",
     lambda inputs: answers.lift_gate_ways_by_type_ordered(inputs.elements("way")),
     text=TextFormat("n", key="highway_type", label=LIFT_GATE_LABEL),
-    audited="way",
+    audit=Audit("way", keys=[HIGHWAY, LIFT_GATE.k]),
 )
 TOP_WAYS_BY_HUMPS = Report(
     "top_ways_by_humps",
-    lambda inputs: answers.top_ways_by_humps(inputs.elements("way"), inputs.elements("node", HUMP.k)),
+    lambda inputs: answers.top_ways_by_humps(
+        inputs.elements("way", cut_kinds=["node", "way"]), inputs.elements("node", HUMP.k, cut_kinds=["node", "way"])
+    ),
 )
 TOP_BIKE_START_PLACES = Report(
     "top_bike_start_places",
@@ -193,13 +195,15 @@ def run_report(
 
     `output` must not exist, and it appears only once it is complete.
     """
-    inputs = (StagedInputs if report.audited else ReportInputs)(spark, extracts, trips, station_key)
+    inputs = ReportInputs(spark, extracts, trips, station_key)
     if report.text is None:
         return report.answer(inputs)
     if output is None:
         raise ValueError(f"{report.name} needs an output folder")
     with published(spark, output) as draft:
         # The rows are both written and returned, so either they or their input must be stored.
-        rows = report.answer(inputs) if report.audited else materialize(report.answer(inputs), report.name)
+        if report.audit:
+            inputs = AuditedInputs(spark, extracts, report.audit)
+        rows = report.answer(inputs) if report.audit else materialize(report.answer(inputs), report.name)
         report.write_text(rows, inputs, draft)
     return rows

@@ -86,3 +86,14 @@ def test_a_second_run_keeps_finished_reports_and_redoes_the_rest(spark, mini_fil
 
     assert_same_rows(run_reports(spark, *mini_files, str(tmp_path), names), [(names[0], 1), (names[1], 2)])
     assert sorted((tmp_path / "building_count").rglob("*")) == finished
+
+
+def test_a_stored_report_is_never_passed_off_for_other_options_or_files(spark, mini_files, tmp_path):
+    extract, store, names = tmp_path / "in.osm", str(tmp_path / "store"), ["top_bike_start_places"]
+    extract.write_text('<osm><node><tag k="name" v="Torget"/></node></osm>')
+    run_reports(spark, str(extract), mini_files[1], store, names)
+    with pytest.raises(ValueError, match="other files or options"):
+        run_reports(spark, str(extract), mini_files[1], store, names, station_key="addr:street")
+    extract.write_text("<osm/>")
+    with pytest.raises(ValueError, match="other files or options"):
+        run_reports(spark, str(extract), mini_files[1], store, names)

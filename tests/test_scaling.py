@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.catalog import all_queries, sql_of
+from kerbstone.filesystem import exists
 from kerbstone.operators.joins import lookup
-from kerbstone.workspace import materialize, shared_folder
+from kerbstone.plans.loading import inference
+from kerbstone.plans.reports import inputs
+from kerbstone.workspace import discard, materialize, shared_folder
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -43,11 +46,27 @@ def test_rankings_from_raw_files_stay_in_the_jvm_and_sort_nothing_globally(spark
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|rangepartitioning|SinglePartition", plan)
 
 
+def test_xml_without_a_schema_is_read_in_the_jvm(spark, dirty_dir, capsys, monkeypatch):
+    monkeypatch.setattr(inference, "materialize", lambda rows, label: rows)
+    for name in ("xml_extract", "infer_xml_schema"):
+        assert not re.search("Python|Arrow", plan_of(QUERIES[name](spark, dirty_dir), capsys))
+
+
+def test_all_reports_together_cut_the_extracts_once(spark, dirty_dir, capsys, monkeypatch):
+    staged = []
+    monkeypatch.setattr(inputs, "materialize", lambda rows, label: staged.append(rows) or rows)
+    shared = inputs.StagedInputs(spark, f"{dirty_dir}/extract_lines.parquet")
+    for rows in (shared.tags(None), shared.elements("node"), shared.elements("way")):
+        assert rows.columns and len(staged) == 1
+    staged[0].toArrow()
+    assert plan_of(staged[0], capsys).split("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_a_record_is_parsed_only_once(spark, dirty_dir, capsys):
     assert plan_of(QUERIES["scan_xml_ways"](spark, dirty_dir), capsys).count("from_xml(") == 1
 
 
-@pytest.mark.parametrize("name", ["scan_xml_ways", "scan_xml_records", "export_highway_extract"])
+@pytest.mark.parametrize("name", ["scan_xml_ways", "scan_xml_records", "export_highway_extract", "top_ways_by_humps"])
 def test_the_text_of_the_extracts_is_read_and_shuffled_only_once(spark, dirty_dir, capsys, name):
     rows = QUERIES[name](spark, dirty_dir)
     rows.toArrow()
@@ -74,9 +93,14 @@ def test_results_hold_with_many_partitions_and_no_broadcast(spark, dirty_dir, sp
     assert_same_rows(QUERIES[name](spark, dirty_dir), run_sql(dirty_dir, sql_of(QUERIES[name])))
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
+def test_intermediate_tables_go_to_the_shared_folder_and_only_they_can_be_discarded(spark):
+    table = materialize(spark.range(3), "numbers")
+    files = table.inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(*files))
+    discard(table)
+    assert not any(exists(spark, path) for path in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
