@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +14,7 @@ from kerbstone.functions.tags import BUILDING, HIGHWAY, HUMP, first_value
 from kerbstone.operators.aggregates import count_by
 from kerbstone.operators.elements import distinct_node_refs, located_nodes, nodes_with_tag, ways_with_key
 from kerbstone.operators.joins import lookup_nodes
-from kerbstone.operators.ordering import top_k
 from kerbstone.operators.outlines import with_points
-from kerbstone.parallelism import side_by_side
 from kerbstone.workspace import materialize
 
 BUILDING_TYPES = ("house", "garage", "apartments", "retail", "industrial")
@@ -24,9 +22,8 @@ BUILDING_TYPES = ("house", "garage", "apartments", "retail", "industrial")
 TRAINING_END = datetime(2021, 1, 1, tzinfo=UTC)
 
 _SPEED_KEY = "maxspeed"
-# The commonest keys and tags become features. A label is a building type or a speed of up to three digits.
-_TAG_FEATURES = 64
-_MAX_LABELS = 1000
+# Every key and tag is hashed into one of this many features.
+_TAG_FEATURES = 256
 _UNKNOWN = -1
 
 
@@ -82,25 +79,17 @@ def _tag_words(hidden_key: str) -> Column:
     return F.array_distinct(F.flatten(words))
 
 
-def _commonest(values: DataFrame, limit: int) -> list[str]:
-    return [row["value"] for row in top_k(count_by(values.toDF("value"), "value"), "n", "value", limit).collect()]
-
-
 def _classify(examples: DataFrame, measures: Sequence[str], is_training: Column) -> DataFrame:
     """Fit a random forest to `words` and `measures`, and return `(way_id, label, predicted)` for the other rows."""
     columns = ["way_id", "label", "words", *measures, is_training.eqNullSafe(True).alias("is_training")]
     examples = materialize(examples.select(*columns).fillna(_UNKNOWN, list(measures)), "examples")
-    training = examples.where("is_training")
-    labels, words = side_by_side(
-        examples.sparkSession,
-        lambda: _commonest(training.select("label"), _MAX_LABELS),
-        lambda: _commonest(training.select(F.explode("words")), _TAG_FEATURES),
-    )
+    # A label is one of a few building types or a speed of up to three digits.
+    labels = sorted(row["label"] for row in examples.where("is_training").select("label").distinct().collect())
     if len(labels) < 2:
         only_choice = F.lit(next(iter(labels), None)).cast("string")
         return examples.where("NOT is_training").select("way_id", "label", only_choice.alias("predicted"))
 
-    vectorizer = CountVectorizerModel.from_vocabulary(words or [""], inputCol="words", outputCol="tags")
+    vectorizer = HashingTF(numFeatures=_TAG_FEATURES, binary=True, inputCol="words", outputCol="tags")
     assembler = VectorAssembler(inputCols=["tags", *measures], outputCol="features")
     encoded = assembler.transform(vectorizer.transform(examples))
     # "keep" adds a class that never occurs. A forest of just two classes would take the whole session
