@@ -1,5 +1,8 @@
 """Exact joins by Levenshtein distance, in code points. Texts meet only through shared signatures."""
 
+import itertools
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +10,9 @@ from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.parallelism import spread_out
 
 # Up to this length a text is signed by its deletions, which tell even very similar texts apart. Their
-# number grows with a power of the length, so longer texts are signed by a few segments instead.
+# number grows with a power of the length, so longer texts lose whole segments instead.
 _SHORT = 40
+_SEGMENTS = 12
 # The same goes for wildcard patterns, which are fewer.
 _LONGEST_PATTERN = 256
 
@@ -77,20 +81,29 @@ def _deletions(text: Column, limit: int) -> Column:
 
 
 def _segments(text: Column, limit: int, slack: int) -> Column:
-    """Hashes of `limit + 1` segments, of which `limit` edits leave one untouched.
+    """Hashes of what is left after deleting `limit` of `_SEGMENTS` equal segments, in which all edits may lie.
 
-    The probing side allows for `slack` in the other text's length and in where the segment lies.
+    Texts meet only if they agree everywhere else, so a common beginning is not enough. The probing
+    side allows for those segments being up to `slack` characters longer or shorter than in the other text.
     """
-    offsets = f"sequence({-slack}, {slack})"
-    choices = F.expr(
-        f"flatten(flatten(transform(sequence(0, {limit}), part -> transform({offsets}, growth -> "
-        f"transform({offsets}, shift -> struct(part AS part, growth AS growth, shift AS shift))))))"
-    )
+    resizings = itertools.product(range(-slack, slack + 1), repeat=limit)
+    choices = [
+        {"growth": sum(growths), "cuts": [[parts[n], sum(growths[:n]), growths[n]] for n in reversed(range(limit))]}
+        for growths in resizings
+        if sum(map(abs, growths)) <= slack
+        for parts in itertools.combinations(range(_SEGMENTS), limit)
+    ]
 
     def signature(choice: Column) -> Column:
-        length = F.length(text) + choice["growth"]
-        width = (length / (limit + 1)).cast("int")
-        start = choice["part"] * width + choice["shift"] + 1
-        return F.xxhash64(length, choice["part"], F.substring(text, start, width))
+        length = F.length(text) - choice["growth"]
+
+        def without(rest: Column, cut: Column) -> Column:
+            part, shift, growth = cut[0], cut[1], cut[2]
+            start, end = (F.floor(edge * length / _SEGMENTS).cast("int") for edge in (part, part + 1))
+            return F.overlay(rest, F.lit(""), start + shift + 1, end - start + growth)
+
+        cuts = choice["cuts"]
+        return F.xxhash64(length, F.transform(cuts, lambda cut: cut[0]), F.aggregate(cuts, text, without))
 
-    return F.transform(choices, signature)
+    schema = "array<struct<growth: int, cuts: array<array<int>>>>"
+    return F.array_distinct(F.transform(F.from_json(F.lit(json.dumps(choices)), schema), signature))

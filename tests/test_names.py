@@ -54,6 +54,14 @@ def test_the_heaviest_neighbour_is_found(spark, monkeypatch, longest_pattern):
     assert_same_rows(found, [(text, neighbour, -lightness) for text, (lightness, neighbour) in best.items()])
 
 
+def test_long_names_with_a_common_beginning_do_not_all_meet(spark, monkeypatch):
+    rng = random.Random(5)
+    names = [("Avenida Presidente Juscelino " + "".join(rng.choices("abcdefghij", k=16)),) for _ in range(300)]
+    left, right = (spark.createDataFrame(names, f"{name} string") for name in "ab")
+    monkeypatch.setattr(edit_distance.F, "levenshtein", lambda *_: edit_distance.F.lit(0))
+    assert pairs_within_edits(left, "a", right, "b", 2).count() == len(names)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     stem = "".join(random.Random(4).choices("abc", k=5000))
     texts = spark.createDataFrame([(stem, 1), (stem + "x", 9), (stem + "yyy", 99)], "name string, n bigint")
