@@ -1,5 +1,7 @@
 """Positions and distances on a spherical earth. Coordinates are degrees, lengths are metres."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,23 +9,47 @@ EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_195.0
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def is_located() -> Column:
     """Whether the `lat` and `lon` columns hold a possible position. Never null."""
     return F.coalesce((F.abs("lat") <= 90) & (F.abs("lon") <= 180), F.lit(False))
 
 
-def distance_m(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
-    """The great-circle distance between the positions in four columns, or null if one is null."""
-    north = F.sin(F.radians(F.col(other_lat) - F.col(lat)) / 2)
-    east = F.sin(F.radians(F.col(other_lon) - F.col(lon)) / 2)
+def distance_m(lat: Column | str, lon: Column | str, other_lat: Column | str, other_lon: Column | str) -> Column:
+    """The great-circle distance between two positions, or null if one is null."""
+    north = F.sin(F.radians(_column(other_lat) - _column(lat)) / 2)
+    east = F.sin(F.radians(_column(other_lon) - _column(lon)) / 2)
     haversine = north**2 + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * east**2
     # Rounding can take the haversine of opposite points just above 1.
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 
+def in_space(lat: str = "lat", lon: str = "lon") -> list[Column]:
+    """A position as three coordinates in metres from the centre of the earth."""
+    north, east = F.radians(lat), F.radians(lon)
+    return [EARTH_RADIUS_M * part for part in (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))]
+
+
+def passes_within(radius_m: float, point: Sequence[Column], start: Sequence[Column], end: Sequence[Column]) -> Column:
+    """Whether `point` lies beside the great-circle segment from `start` to `end`, within `radius_m`; see `in_space`."""
+
+    def dot(a: Sequence[Column], b: Sequence[Column]) -> Column:
+        return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
+
+    def cross(a: Sequence[Column], b: Sequence[Column]) -> list[Column]:
+        return [a[axis - 2] * b[axis - 1] - a[axis - 1] * b[axis - 2] for axis in range(3)]
+
+    normal = cross(start, end)
+    beside = (dot(cross(start, point), normal) > 0) & (dot(cross(point, end), normal) > 0)
+    return beside & (dot(point, normal) ** 2 <= radius_m**2 * dot(normal, normal))
+
+
 def grid_cell(degrees: Column | str, cells_per_degree: Column | float) -> Column:
     """The row or column of a coordinate in a regular grid. Negative coordinates round down."""
-    return F.floor((F.col(degrees) if isinstance(degrees, str) else degrees) * cells_per_degree)
+    return F.floor(_column(degrees) * cells_per_degree)
 
 
 def z_order(cells_per_degree: int = 4096) -> Column:

@@ -16,10 +16,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.geo import EARTH_RADIUS_M, distance_m
+from kerbstone.functions.geo import EARTH_RADIUS_M, distance_m, in_space, passes_within
 from kerbstone.operators.aggregates import totals
 from kerbstone.operators.elements import union_all
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.workspace import materialize, materialize_all
 
 # A cube with more distinct positions than this is divided, each side into this many parts.
@@ -62,6 +62,29 @@ def totals_within(sites: DataFrame, points: DataFrame, radius_m: float, amounts:
     return _in_reach(sites, points, radius_m, (), totals(*amounts), judge).groupBy("lat", "lon").agg(*totals(*amounts))
 
 
+def beside_segments(sites: DataFrame, segments: DataFrame, radius_m: float, alike: Sequence[str] = ()) -> DataFrame:
+    """The distinct sites that a segment passes within `radius_m` between its ends, which `nearest_point` can miss.
+
+    `segments` also have `next_lat`, `next_lon` and `length_m`. Each is sampled once per `radius_m`,
+    so such a site is less than twice that from a sample. Crowded cubes are not divided here.
+    """
+    site, ends = [*alike, "lat", "lon"], (in_space(), in_space("next_lat", "next_lon"))
+    steps = F.ceil(F.col("length_m") / radius_m)
+    angle, share = F.col("length_m") / EARTH_RADIUS_M, F.col("_step") / steps
+    sample = ((F.sin(angle - angle * share) * a + F.sin(angle * share) * b) / F.sin(angle) for a, b in zip(*ends))
+    passing = (
+        segments.where("length_m > 0")
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), steps)))
+        .withColumns(dict(zip(_AXES, sample, strict=True)))
+        .select(*alike, _cube(2 * radius_m), F.array(*ends[0]), F.array(*ends[1]))
+        .toDF(*alike, "_cube", "_start", "_end")
+    )
+    probes = _cubes_around(sites.select(*site).distinct(), 2 * radius_m).withColumn("_site", F.array(*in_space()))
+    pairs = lookup(never_broadcast(probes), passing.distinct(), ["_cube", *alike])
+    vectors = ([F.col(name)[axis] for axis in range(3)] for name in ("_site", "_start", "_end"))
+    return pairs.where(passes_within(radius_m, *vectors)).select(*site).distinct()
+
+
 def _in_reach(
     sites: DataFrame, points: DataFrame, radius_m: float, alike: Sequence[str], summary: list[Column], judge: Judge
 ) -> DataFrame:
@@ -88,9 +111,7 @@ def _in_reach(
 
 
 def _in_space() -> dict[str, Column]:
-    lat, lon = F.radians("lat"), F.radians("lon")
-    on_unit_sphere = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return {axis: coordinate * EARTH_RADIUS_M for axis, coordinate in zip(_AXES, on_unit_sphere, strict=True)}
+    return dict(zip(_AXES, in_space(), strict=True))
 
 
 def _cube(side_m: float, step: Column | Sequence[int] = (0, 0, 0)) -> Column:

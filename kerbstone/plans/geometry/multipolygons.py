@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.rings import signed_area, square_metres, sum_of
@@ -32,7 +32,7 @@ def multipolygon_areas(relations: DataFrame, ways: DataFrame, nodes: DataFrame)
         lookup(members, _ring_pieces(members, ways, nodes), "way_id", "left")
         .groupBy("relation_id", "role")
         .agg(F.when(all_found, F.sort_array(F.collect_list("piece"))).alias("pieces"), F.min("south").alias("south"))
-        .withColumn("areas", F.arrow_udf(_ring_areas, "array<double>")("pieces"))
+        .withColumn("areas", _areas_of_rings(F.col("pieces")))
     )
     is_outer, area, ring_count = F.col("role").eqNullSafe("outer"), sum_of(F.col("areas")), length_of("areas")
     is_valid = F.bool_or(is_outer) & F.bool_and(F.isnotnull("areas"))
@@ -64,6 +64,14 @@ def _ring_pieces(members: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataF
     return outlines.select("way_id", piece.alias("piece"), F.array_min(points["lat"]).alias("south"))
 
 
+def _areas_of_rings(pieces: Column) -> Column:
+    """Where every ring is one closed way of its own, that way's bulge is its area. Only cut rings need joining."""
+    starts = pieces["start"]["node"]
+    are_whole = (starts == pieces["end"]["node"]) & (F.array_distinct(starts) == starts)
+    joined = F.arrow_udf(_ring_areas, "array<double>")(F.when(~are_whole, pieces))
+    return F.when(are_whole, F.transform(pieces["bulge"], lambda bulge: F.abs(bulge))).otherwise(joined)
+
+
 def _join_rings(pieces: list[dict]) -> list[float] | None:
     """The area of each ring that the pieces form, or None unless every end node is met exactly twice."""
     meeting_at = defaultdict(list)

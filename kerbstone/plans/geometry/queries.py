@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.plans.geometry import buildings, density, multipolygons, roads
+from kerbstone.plans.geometry import buildings, density, multipolygons, roads, shape_history
 from kerbstone.sources.tables import Tables
 
 
@@ -30,6 +30,12 @@ def route_relation_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.route_relation_lengths(tables.relations, tables.ways, tables.nodes)
 
 
+def way_shape_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every shape that each way has had and when, changes through its nodes included."""
+    tables = Tables(spark, data_dir)
+    return shape_history.way_shape_history(tables.nodes, tables.ways, tables.edits)
+
+
 def building_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the area, perimeter and centre of every closed building outline."""
     tables = Tables(spark, data_dir)

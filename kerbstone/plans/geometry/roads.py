@@ -1,6 +1,6 @@
 """The geometry of ways, highways and signposted routes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.geo import is_located
@@ -67,10 +67,15 @@ def road_graph_edges(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 def route_relation_lengths(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each bus line, cycle route or other route relation: its `route` type, `name`, `length_m` and soundness.
 
-    `ways` counts its way members, repeats included, and `missing_ways` those not on the map. A gap
-    lies between two consecutive ways that both exist but share no node.
+    `ways` counts its way members, repeats included but not stops and platforms, and `missing_ways`
+    those not on the map. A gap lies between two consecutive ways that both exist but do not meet end
+    to end. A ring, such as a roundabout, can be met at any of its nodes.
     """
-    way_ids = F.filter("members", lambda member: member["kind"] == "way")["ref"]
+
+    def is_travelled(member: Column) -> Column:
+        return (member["kind"] == "way") & ~member["role"].rlike("^(stop|platform)").eqNullSafe(True)
+
+    way_ids = F.filter("members", is_travelled)["ref"]
     routes = current_where(relations, has_tag(ROUTE), route=first_value("route"), name=first_value(NAME), ways=way_ids)
     route = ("relation_id", "route", "name")
     members = routes.withColumnRenamed("id", "relation_id").select(*route, F.posexplode_outer("ways"))
@@ -80,15 +85,18 @@ def route_relation_lengths(relations: DataFrame, ways: DataFrame, nodes: DataFra
     used = all_ways.join(never_broadcast(members.select("way_id").distinct()), "way_id")
     segments = with_next_segment(resolve_refs(used, located_nodes(nodes)))
     measured = used.join(segments.groupBy("way_id").agg(F.sum("length_m").alias("length_m")), "way_id", "left")
-    refs_before = F.lag("node_refs").over(Window.partitionBy("relation_id").orderBy("pos"))
+    first, last = F.get("node_refs", 0), F.try_element_at("node_refs", F.lit(-1))
+    joints = F.when(first == last, F.col("node_refs")).when(F.isnotnull("node_refs"), F.array(first, last))
+    joints = F.array_compact(joints)
+    joints_before = F.lag(joints).over(Window.partitionBy("relation_id").orderBy("pos"))
     return (
         lookup(members, measured, "way_id", "left")
-        .withColumn("shared_nodes", F.array_size(F.array_compact(F.array_intersect("node_refs", refs_before))))
+        .withColumn("is_gap", ~F.arrays_overlap(joints, joints_before))
         .groupBy(*route)
         .agg(
             F.count("pos").alias("ways"),
             (F.count("pos") - F.count("node_refs")).alias("missing_ways"),
-            F.count_if(F.col("shared_nodes") == 0).alias("gaps"),
+            F.count_if("is_gap").alias("gaps"),
             total("length_m").alias("length_m"),
         )
     )

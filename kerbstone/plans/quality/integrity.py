@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.rings import distinct_ref_count, ends_where_it_starts
 from kerbstone.functions.tags import BUILDING, HIGHWAY, NAME, STREET, first_value, has_key
+from kerbstone.operators.crossings import crossings
 from kerbstone.operators.edits import ELEMENT_KEY, is_deletion
 from kerbstone.operators.elements import (
     all_elements,
@@ -17,8 +18,8 @@ from kerbstone.operators.elements import (
     ways_with_key,
 )
 from kerbstone.operators.joins import lookup, lookup_nodes, never_broadcast
-from kerbstone.operators.outlines import resolve_refs
-from kerbstone.operators.proximity import nearest_point
+from kerbstone.operators.outlines import resolve_refs, with_next_segment
+from kerbstone.operators.proximity import beside_segments, nearest_point
 from kerbstone.workspace import materialize
 
 
@@ -63,16 +64,34 @@ def ways_broken_by_deletions(nodes: DataFrame, ways: DataFrame, edits: DataFrame
 
 
 def addresses_without_street(nodes: DataFrame, ways: DataFrame, radius_m: float = 200) -> DataFrame:
-    """`(node_id, street, lat, lon)` of the address nodes with no node of a highway of that name within `radius_m`.
+    """`(node_id, street, lat, lon)` of the address nodes with no part of a highway of that name within `radius_m`.
 
     Either the address is misspelt or misplaced, or its road is missing or unnamed.
     """
     named_roads = ways_with_key(ways, HIGHWAY, street=first_value(NAME)).dropna(subset="street")
     located = materialize(located_nodes(nodes, street=first_value(STREET)), "located-nodes")
     addresses, spot = located.dropna(subset="street"), ["street", "lat", "lon"]
-    road_points = resolve_refs(named_roads, located.drop("street"), "street").select(*spot, "way_id")
-    served = nearest_point(addresses, road_points, radius_m, alike=["street"])
-    return lookup(addresses, served, spot, "left_anti").select("node_id", *spot)
+    road_points = materialize(resolve_refs(named_roads, located.drop("street"), "street"), "road-points")
+    near_nodes = nearest_point(addresses, road_points.select(*spot, "way_id"), radius_m, alike=["street"])
+    remote = materialize(lookup(addresses, near_nodes, spot, "left_anti"), "remote-addresses")
+    between_nodes = beside_segments(remote, with_next_segment(road_points), radius_m, alike=["street"])
+    return lookup(remote, between_nodes, spot, "left_anti").select("node_id", *spot)
+
+
+def unjoined_road_crossings(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Where two highways cross on the ground without a junction, so that no route can turn there.
+
+    A row has the ways, `way_a` < `way_b`, the places `pos_a` and `pos_b` in their references at which
+    the crossing segments begin, and the point's `lat` and `lon`. Bridges and tunnels are left out.
+    Segments are straight in the plane of longitude and latitude.
+    """
+    off_ground = F.exists("tags", lambda tag: tag["k"].isin("bridge", "tunnel") & (tag["v"] != "no")).eqNullSafe(True)
+    roads = current_where(ways, has_key(HIGHWAY) & ~off_ground, node_refs="node_refs").withColumnRenamed("id", "way_id")
+    steps = with_next_segment(resolve_refs(roads, located_nodes(nodes))).dropna(subset="next_node")
+    key = F.struct("way_id", F.col("pos").cast("bigint").alias("pos"))
+    found = crossings(steps.select(key, "lon", "lat", "next_lon", "next_lat").toDF("key", "x0", "y0", "x1", "y1"))
+    different = found.where("a.way_id != b.way_id").select("a.*", "b.*", "y", "x")
+    return different.toDF("way_a", "pos_a", "way_b", "pos_b", "lat", "lon")
 
 
 def way_defects(ways: DataFrame) -> DataFrame:

@@ -30,6 +30,12 @@ def addresses_without_street(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.addresses_without_street(tables.nodes, tables.ways)
 
 
+def unjoined_road_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the places where two highways cross on the ground without a junction."""
+    tables = Tables(spark, data_dir)
+    return integrity.unjoined_road_crossings(tables.ways, tables.nodes)
+
+
 def way_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the defects of ways that distort building and highway statistics."""
     return integrity.way_defects(Tables(spark, data_dir).ways)
