@@ -4,9 +4,9 @@ Relaxing one arc per Spark job would take as many jobs as the longest route has
 arcs are sorted along a space-filling curve and cut into cells of a fixed size. A region is one cell
 with its closest neighbours. In one pass, every search runs to its end inside the region that it has
 entered. Spark then keeps the best distance to each exit (a vertex with arcs outside the region) and
-hands the improved ones to the regions beyond. Local routes take one pass and long ones a pass per
-region crossed. A task holds one region and one batch of searches, however large the graph or
-crowded the area.
+hands the improved ones to the regions beyond, unless even a straight line from there would reach no
+goal in time. Local routes take one pass and long ones a pass per region crossed. A task holds one
+region and one batch of searches, however large the graph or crowded the area.
 """
 
 from collections.abc import Callable
@@ -16,12 +16,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.geo import z_order
+from kerbstone.functions.geo import in_space, z_order
 from kerbstone.operators import region_search
 from kerbstone.operators.elements import first_per_key, union_all
 from kerbstone.operators.joins import lookup
 from kerbstone.parallelism import spread_out
-from kerbstone.workspace import materialize, read_folders, scratch_path, write_table
+from kerbstone.workspace import discard, materialize, read_folders, scratch_path, write_table
 
 ARCS_PER_CELL = 2**14
 CELLS_PER_REGION = 9
@@ -37,8 +37,8 @@ _LABEL = ("search", "vertex", "distance_m", "origin", "radius_m", "legs")
 class RoadGraph:
     """A graph as stored tables.
 
-    They are the `arcs` with their cell, the `homes` (cells) of each vertex, the cells of the
-    `regions`, and the regions' `exits`, which is None if no region has one.
+    They are the `arcs` with their cell, the `homes` (cells and point in space) of each vertex, the
+    cells of the `regions`, and the regions' `exits`, which is None if no region has one.
     """
 
     arcs: DataFrame
@@ -49,13 +49,18 @@ class RoadGraph:
 
     @classmethod
     def of(cls, arcs: DataFrame, directed: bool) -> "RoadGraph":
-        """Divide arcs of `(tail, head, length_m, lat, lon)` into cells and regions."""
-        along_curve = arcs.select("tail", "head", "length_m", z_order().alias("z")).orderBy("z", "tail", "head")
+        """Divide arcs into cells and regions.
+
+        An arc leads from `tail` at `lat`, `lon` to `head` at `next_lat`, `next_lon`. Its `length_m` is
+        no less than the straight line.
+        """
+        along_curve = arcs.withColumn("z", z_order()).orderBy("z", "tail", "head")
         cell = F.call_function("div", F.monotonically_increasing_id(), F.lit(ARCS_PER_CELL))
         arcs = materialize(along_curve.withColumn("cell", cell).drop("z"), "arcs")
-        ends = arcs.select(F.explode(F.array("tail", "head")).alias("vertex"), "cell")
-        homes = ends.groupBy("vertex").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-        homes = materialize(homes, "homes")
+        ends = arcs.select("tail", "cell", "lat", "lon").union(arcs.select("head", "cell", "next_lat", "next_lon"))
+        point = F.array(*(F.min(coordinate) for coordinate in in_space())).alias("point")
+        cells = F.sort_array(F.collect_set("cell")).alias("cells")
+        homes = materialize(ends.groupBy(F.col("tail").alias("vertex")).agg(cells, point), "homes")
         regions = materialize(_regions(homes), "regions")
         exits = materialize(_exits(homes, regions), "exits")
         return cls(arcs, homes, regions, None if exits.isEmpty() else exits, directed)
@@ -83,9 +88,9 @@ def _regions(homes: DataFrame) -> DataFrame:
 
 
 def _exits(homes: DataFrame, regions: DataFrame) -> DataFrame:
-    """`(region, vertex, beyond)`, where `beyond` are the cells outside the region in which the vertex occurs."""
+    """`(region, vertex, point, beyond)`, where `beyond` are the vertex's cells outside the region."""
     shared = homes.where(F.size("cells") > 1).withColumn("cell", F.explode("cells")).join(regions, "cell")
-    exits = shared.select("region", "vertex", F.array_except("cells", "region_cells").alias("beyond"))
+    exits = shared.select("region", "vertex", "point", F.array_except("cells", "region_cells").alias("beyond"))
     return exits.where(F.size("beyond") > 0)
 
 
@@ -158,7 +163,7 @@ def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> Data
     """Run searches from `seeds` out to their radius, and return every label that a region reported.
 
     The least label of a `(search, vertex)` among the `goals`, or of any without goals, is its true
-    distance. A label with a null vertex says that the search met its radius.
+    distance. A label with a null vertex says that the search was cut short by its radius.
     """
     spark, folder = seeds.sparkSession, scratch_path(seeds.sparkSession, "reached")
     regions = graph.region_arcs()
@@ -167,18 +172,58 @@ def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> Data
     advance = partial(region_search.advance, directed=graph.directed, everywhere=goals is None)
 
     first_requests = materialize(_first_requests(graph, seeds, goals), "requests")
-    requests, known, passes = first_requests, None, []
+    requests, known, passes, given_up = first_requests, None, [], []
     while True:
         passes.append(f"{folder}/{len(passes)}")
         reports = _in_batches(regions, requests, "search", advance, "reached bigint, reached_m double")
         labels = write_table(_as_labels(reports), passes[-1])
         if graph.exits is None:
             return labels
-        known = materialize(_improved(known, lookup(labels, graph.exits, ["vertex", "region"])), "exit-labels")
+        reached = read_folders(spark, passes, labels.schema)
+        leaving = lookup(labels, graph.exits, ["vertex", "region"]).withColumn("is_promising", F.lit(True))
+        if goals is not None:
+            leaving = materialize(_judged(leaving, _outlooks(graph, goals, reached)), "leaving")
+            given_up.append(leaving.where("NOT is_promising").select("search", F.col("radius_m").alias("distance_m")))
+        superseded, known = known, materialize(_improved(known, leaving.where("is_promising")), "exit-labels")
+        if superseded is not None:
+            discard(superseded)
         if known.where("is_new").isEmpty():
-            return read_folders(spark, passes, labels.schema)
+            return union_all(reached, *given_up)
         entering = known.where("is_new").select(F.explode("beyond").alias("region"), *_LABEL)
-        requests = entering.unionByName(first_requests.where(F.isnull("distance_m")))
+        entered = entering.select("region", "search")
+        awaited = lookup(first_requests.where(F.isnull("distance_m")), entered, entered.columns, "left_semi")
+        requests = entering.unionByName(awaited)
+
+
+def _outlooks(graph: RoadGraph, goals: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per search, a few `boxes` in space around its goals, each with the distance `bound_m` that a route must beat.
+
+    The goals are boxed by their direction from the search's start. Those not reached yet have no bound.
+    """
+    best = reached.groupBy("search", "vertex").agg(F.min("distance_m").alias("bound_m"))
+    placed = lookup(goals.join(best, ["search", "vertex"], "left"), graph.homes, "vertex")
+    placed = lookup(placed, graph.homes.selectExpr("vertex AS search", "point AS start"), "search")
+    axes = [F.col("point")[axis] for axis in range(3)]
+    direction = F.zip_with("point", "start", lambda there, here: there > here)
+    box = F.struct(
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
+        F.max("bound_m").alias("bound_m"),
+    )
+    boxes = placed.groupBy("search", direction, F.isnull("bound_m")).agg(box.alias("box"))
+    return boxes.groupBy("search").agg(F.collect_list("box").alias("boxes"))
+
+
+def _judged(leaving: DataFrame, outlooks: DataFrame) -> DataFrame:
+    """Set `is_promising`: whether a straight line on from the label would reach some box within its bound."""
+
+    def is_in_reach(box: Column) -> Column:
+        point = F.col("point")
+        gaps = (F.greatest(box["low"][n] - point[n], point[n] - box["high"][n], F.lit(0.0)) for n in range(3))
+        at_best_m = F.col("distance_m") + F.sqrt(sum(gap**2 for gap in gaps))
+        return at_best_m <= F.coalesce(box["bound_m"], "radius_m")
+
+    return lookup(leaving, outlooks, "search").withColumn("is_promising", F.exists("boxes", is_in_reach)).drop("boxes")
 
 
 def _first_requests(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> DataFrame:

@@ -32,10 +32,11 @@ CLOSED_HIGHWAYS = (
     "corridor",
     "platform",
     "bridleway",
-    "construction",
-    "proposed",
 )
 
+# Highway types that are not there to be ridden, whatever their other tags say.
+UNBUILT_HIGHWAYS = ("proposed", "planned", "construction", "disused", "abandoned", "razed")
+
 # Barriers that a cyclist can pass unless they are locked or access is denied.
 PASSABLE_BARRIERS = (
     "no",
@@ -71,15 +72,19 @@ def _access(*keys: str) -> Column:
 
 
 def may_pass() -> Column:
-    """Whether neither the access tags nor a barrier on an element stop a cyclist. The most specific key decides."""
-    barrier_lets_through = _value("barrier").isNull() | (_is("barrier", *PASSABLE_BARRIERS) & ~_is("locked", "yes"))
-    return F.coalesce(_access("bicycle", "vehicle", "access"), barrier_lets_through)
+    """Whether neither the access tags nor a barrier on an element stop a cyclist.
+
+    The most specific access key decides who may come, but none opens a lock, and only a `bicycle`
+    tag says that a barrier which is usually impassable has a way through.
+    """
+    passable = _value("barrier").isNull() | _is("barrier", *PASSABLE_BARRIERS) | _is("bicycle", *PERMITTING)
+    return F.coalesce(_access("bicycle", "vehicle", "access"), F.lit(True)) & passable & ~_is("locked", "yes")
 
 
 def may_ride() -> Column:
     """Whether a cyclist may ride along a highway."""
     closed_type = _is(HIGHWAY, *CLOSED_HIGHWAYS) | _is("motorroad", "yes")
-    return may_pass() & (~closed_type | _is("bicycle", *PERMITTING))
+    return may_pass() & ~_is(HIGHWAY, *UNBUILT_HIGHWAYS) & (~closed_type | _is("bicycle", *PERMITTING))
 
 
 def directions() -> dict[str, Column]:
@@ -93,9 +98,10 @@ def directions() -> dict[str, Column]:
 
 
 def turn_restrictions(relations: DataFrame) -> DataFrame:
-    """The restrictions at a node that bind cyclists: `from_way`, `via`, `to_ways`, `is_mandatory` and `is_u_turn`.
+    """The restrictions that bind cyclists, with their members by role and in order.
 
-    A mandatory turn (`only_...`) forbids all others; any other (`no_...`) is itself forbidden.
+    The columns are `id`, `from_ways`, `via_nodes`, `via_ways`, `to_ways`, `is_mandatory` and `is_u_turn`.
+    A mandatory turn (`only_...`) must be followed all the way; any other (`no_...`) must not be completed.
     """
 
     def refs(kind: str, role: str) -> Column:
@@ -104,18 +110,13 @@ def turn_restrictions(relations: DataFrame) -> DataFrame:
     rule = F.coalesce(_value("restriction:bicycle"), _value("restriction"))
     exempt = F.coalesce(_value("except").rlike(r"(^|;)\s*bicycle\s*(;|$)"), F.lit(False))
     binding = _is("type", "restriction", "restriction:bicycle") & rule.rlike("^(no|only)_") & ~exempt
-    restrictions = current_where(
+    return current_where(
         relations,
         binding,
-        from_way=refs("way", "from"),
-        via=refs("node", "via"),
+        from_ways=refs("way", "from"),
+        via_nodes=refs("node", "via"),
+        via_ways=refs("way", "via"),
         to_ways=F.array_compact(refs("way", "to")),
         is_mandatory=rule.startswith("only_"),
         is_u_turn=rule.endswith("u_turn"),
     )
-    return (
-        restrictions.where(F.size("to_ways") > 0)
-        .withColumn("from_way", F.explode("from_way"))
-        .withColumn("via", F.explode("via"))
-        .drop("id")
-    )

@@ -12,10 +12,10 @@ from kerbstone.operators.trips import STATION_PAIR
 from kerbstone.parallelism import side_by_side
 from kerbstone.plans.network import cycling_rules
 from kerbstone.plans.network.routes import ridden_pairs, snap_stations
-from kerbstone.workspace import materialize, materialize_all
+from kerbstone.plans.network.turns import restricted_trails, without_forbidden_turns
+from kerbstone.workspace import materialize_all
 
 _ARC = "struct<allowed boolean, tail bigint, lat double, lon double, head bigint, next_lat double, next_lon double>"
-_ARC_KEY = ["way_id", "tail", "head"]
 
 
 def legal_bike_routes(
@@ -26,16 +26,14 @@ def legal_bike_routes(
     A station stands at the nearest node that a cyclist may use. `status` is `ok`, `off_network` if a
     station is unknown or too far from such a node, or `no_legal_route`.
     """
-    arcs, restrictions = materialize_all(
-        arcs=_legal_arcs(ways, nodes), restrictions=cycling_rules.turn_restrictions(relations).distinct()
-    )
-    approaches = _restricted_approaches(arcs, restrictions)
+    arcs, rules = materialize_all(arcs=_legal_arcs(ways, nodes), rules=cycling_rules.turn_restrictions(relations))
+    trails = restricted_trails(arcs, rules, ways)
     graph, pairs = side_by_side(
         trips.sparkSession,
-        lambda: RoadGraph.of(_without_forbidden_turns(arcs, approaches, restrictions), directed=True),
+        lambda: RoadGraph.of(without_forbidden_turns(arcs, trails), directed=True),
         lambda: ridden_pairs(trips, snap_stations(stations, arcs)),
     )
-    stand_ins = approaches.select("vertex", F.col("head").alias("node_id"))
+    stand_ins = trails.select("vertex", F.col("head").alias("node_id")).distinct()
     routed = lookup(pairs, _best_routes(graph, pairs.dropna(), stand_ins), ["source", "target"], "left")
     status = F.when(F.isnotnull("route_m"), "ok").when(F.isnull("radius_m"), "off_network").otherwise("no_legal_route")
     return routed.select(*STATION_PAIR, "trips", status.alias("status"), "route_m", "node_ids")
@@ -52,39 +50,6 @@ def _legal_arcs(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     return segments.select("way_id", "length_m", F.inline(both_ways)).where("allowed").drop("allowed")
 
 
-def _restricted_approaches(arcs: DataFrame, restrictions: DataFrame) -> DataFrame:
-    """The arcs that run into a junction under a restriction, each with a `vertex` id that no node has."""
-    entrances = restrictions.select(F.col("from_way").alias("way_id"), F.col("via").alias("head")).distinct()
-    approaches = lookup(arcs, entrances, ["way_id", "head"]).select(_ARC_KEY).distinct()
-    lowest_node = arcs.agg(F.min(F.least("tail", "head"))).scalar()
-    return materialize(approaches.withColumn("vertex", lowest_node - 1 - F.monotonically_increasing_id()), "approaches")
-
-
-def _without_forbidden_turns(arcs: DataFrame, approaches: DataFrame, restrictions: DataFrame) -> DataFrame:
-    """Lead each restricted approach to its own copy of the junction, from which only the allowed arcs leave."""
-    redirected = arcs.join(approaches, _ARC_KEY, "left").select(
-        "*", F.coalesce("vertex", "head").alias("onward"), F.col("tail").alias("via")
-    )
-    exits = redirected.select("via", "way_id", "head", "onward", "length_m", "lat", "lon")
-    rules = lookup(restrictions, approaches.toDF("from_way", "came_from", "via", "vertex"), ["from_way", "via"])
-
-    # Where a restriction leads back into the way it came from, only the kind of turn tells the two exits apart.
-    turns_back = F.col("head") == F.col("came_from")
-    named = F.array_contains("to_ways", F.col("way_id")) & (
-        (F.col("way_id") != F.col("from_way")) | (turns_back == F.col("is_u_turn"))
-    )
-    mandatory = F.col("is_mandatory")
-    allowed = ~F.bool_or(named & ~mandatory) & (F.bool_or(named & mandatory) | ~F.bool_or(mandatory))
-    turns = (
-        lookup(exits, rules, "via")
-        .groupBy("vertex", "way_id", "onward", "length_m", "lat", "lon")
-        .agg(allowed.alias("allowed"))
-        .where("allowed")
-    )
-    rest = (F.col("onward").alias("head"), "length_m", "lat", "lon")
-    return exits.select(F.col("via").alias("tail"), *rest).union(turns.select("vertex", *rest))
-
-
 def _best_routes(graph: RoadGraph, pairs: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """`(source, target, route_m, node_ids)`. A route may end at its target node or at any copy of it."""
     wanted = pairs.groupBy("source", F.col("target").alias("node_id")).agg(F.max("radius_m").alias("radius_m"))

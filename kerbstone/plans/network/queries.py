@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.plans.network import connectivity, legal_routes, pagerank, relations, routes
+from kerbstone.schemas import KINDS
 from kerbstone.sources.tables import Tables
 
 
@@ -45,7 +46,17 @@ def trip_load_on_roads(spark: SparkSession, data_dir: str) -> DataFrame:
 def legal_bike_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route between stations, obeying one-way streets, access tags, barriers and turn restrictions."""
     tables = Tables(spark, data_dir)
-    found = legal_routes.legal_bike_routes(tables.trips, tables.stations, tables.nodes, tables.ways, tables.relations)
+    return _legal_routes(tables, tables.nodes, tables.ways, tables.relations)
+
+
+def signposted_bike_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the legal bike routes on the map as corrected by the traffic rules recorded on site."""
+    tables = Tables(spark, data_dir)
+    return _legal_routes(tables, *map(tables.with_traffic_rules, KINDS))
+
+
+def _legal_routes(tables: Tables, nodes: DataFrame, ways: DataFrame, restrictions: DataFrame) -> DataFrame:
+    found = legal_routes.legal_bike_routes(tables.trips, tables.stations, nodes, ways, restrictions)
     return found.withColumn("node_ids", F.array_join(F.col("node_ids").cast("array<string>"), ","))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.elements import current_rows
 from kerbstone.operators.joins import lookup
 from kerbstone.schemas import KINDS
-from kerbstone.workspace import materialize
+from kerbstone.workspace import discard, materialize
 
 
 def expand_relations(relations: DataFrame) -> DataFrame:
@@ -23,7 +23,10 @@ def expand_relations(relations: DataFrame) -> DataFrame:
     nested, known_depth = members.where(F.col("kind") == "relation"), 1
     # A longer shortest chain begins with a shortest chain of exactly the known depth.
     while not (deepest := nested.where(F.col("depth") == known_depth)).isEmpty():
-        nested, known_depth = materialize(_extended(nested, through=deepest), "nested-relations"), 2 * known_depth
+        shallower, nested = nested, materialize(_extended(nested, through=deepest), "nested-relations")
+        if known_depth > 1:
+            discard(shallower)
+        known_depth *= 2
     return _extended(members, through=nested)
 
 

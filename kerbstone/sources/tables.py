@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone import schemas
 from kerbstone.filesystem import is_file
 from kerbstone.operators.elements import all_elements
+from kerbstone.operators.joins import lookup
 
 TABLE_SCHEMAS = {
     "extract_lines": schemas.LINES,
@@ -18,6 +19,9 @@ TABLE_SCHEMAS = {
     "map_edits": schemas.EDITS,
     "bike_stations": schemas.STATIONS,
     "bike_trips": schemas.TRIPS,
+    "survey_nodes": schemas.NODES,
+    "survey_ways": schemas.WAYS,
+    "survey_relations": schemas.RELATIONS,
 }
 
 
@@ -36,6 +40,11 @@ class Tables:
         """All rows of `table`."""
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
+    def with_traffic_rules(self, kind: str) -> DataFrame:
+        """The map table of `kind`, in which the elements recorded on site replace those of the same id."""
+        on_site = self.read(f"survey_{kind}s")
+        return lookup(self.read(f"map_{kind}s"), on_site.select("id"), "id", "left_anti").unionByName(on_site)
+
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """`table` as a stream of its present and future files."""
         path = self.path(table)

@@ -39,6 +39,7 @@ ARROW_SCHEMAS = {
         **{"end_station_id": _INT, "end_station_name": _TEXT},
     },
 }
+ARROW_SCHEMAS |= {f"survey_{kind}": ARROW_SCHEMAS[f"map_{kind}"] for kind in ("nodes", "ways", "relations")}
 
 
 def arrow_table(table, rows):

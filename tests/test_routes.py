@@ -221,6 +221,10 @@ def test_the_most_specific_tag_decides_where_a_cyclist_may_ride(spark):
         "highway=service access=yes vehicle=no": (False, True, True),
         "highway=service barrier=lift_gate": (True, True, True),
         "highway=service barrier=gate locked=yes": (False, True, True),
+        "highway=service barrier=gate locked=yes bicycle=yes": (False, True, True),
+        "highway=service barrier=wall access=yes": (False, True, True),
+        "highway=construction bicycle=yes": (False, True, True),
+        "highway=abandoned": (False, True, True),
         "highway=road oneway=yes": (True, True, False),
         "highway=road oneway=-1": (True, False, True),
         "highway=road oneway=yes oneway:bicycle=no": (True, True, True),
