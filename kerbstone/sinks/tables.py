@@ -13,8 +13,10 @@ from kerbstone.operators.elements import union_all
 from kerbstone.parallelism import side_by_side
 from kerbstone.workspace import read_folders
 
-# After this many commits of changes, the next one rewrites the table, which bounds the work of a read.
+# After this many commits of changes, the next one merges them, which bounds the work of a read.
 MAX_CHANGE_COMMITS = 16
+# The table itself is rewritten only once the changes amount to this share of its rows.
+REWRITE_SHARE = 0.25
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -37,9 +39,9 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A table whose rows are replaced by key, one numbered commit at a time, by a single writer.
 
-    A commit is a subfolder with either the `whole` table or just the `changes`, so an upsert costs
-    about as much as the rows it brings. Keys must not be null. Commits before the last whole one
-    are no longer read; the table never deletes them itself.
+    A commit is a subfolder with the `whole` table, just the `changes`, or all changes since the last
+    whole one `merged`, so upserts write in proportion to the rows they bring. Keys must not be null.
+    Commits before the last whole one are no longer read; the table never deletes them itself.
     """
 
     spark: SparkSession
@@ -55,14 +57,7 @@ class KeyedTable:
         """The present rows, or those just `before` the commit with that number."""
         commits = self._live_commits(before)
         whole = self._scan(commits[:1])
-        if len(commits) < 2:
-            return whole
-        numbered = (self._scan([commit]).withColumn("_commit", F.lit(commit.number)) for commit in commits[1:])
-        changes = union_all(*numbered)
-        if len(commits) > 2:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return self._overlaid(whole, changes)
+        return whole if len(commits) < 2 else self._overlaid(whole, self._latest(commits[1:]))
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose keys are in `wanted`. While that is small, the table is scanned but not shuffled."""
@@ -77,10 +72,19 @@ class KeyedTable:
         commits = self._live_commits()
         if not commits:
             self.replace(number, rows)
-        elif len(commits) > MAX_CHANGE_COMMITS:
-            self.replace(number, self._overlaid(self.read(), rows))
-        else:
+        elif len(commits) <= MAX_CHANGE_COMMITS:
             self._commit(_Commit(number, "changes"), rows)
+        elif self._scan(commits[1:]).count() < REWRITE_SHARE * self._scan(commits[:1]).count():
+            self._commit(_Commit(number, "merged"), self._overlaid(self._latest(commits[1:]), rows))
+        else:
+            self.replace(number, self._overlaid(self.read(), rows))
+
+    def _latest(self, commits: Sequence[_Commit]) -> DataFrame:
+        if len(commits) == 1:
+            return self._scan(commits)
+        numbered = union_all(*(self._scan([commit]).withColumn("_commit", F.lit(commit.number)) for commit in commits))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
+        return numbered.withColumn("_age", age).where(F.col("_age") == 1).drop("_commit", "_age")
 
     def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes, list(self.keys), "left_anti")
@@ -100,5 +104,6 @@ class KeyedTable:
         for name in list_names(self.spark, self.folder):
             number, content = name.split("-")
             if before is None or int(number) < before:
-                live = [*(live if content == "changes" else []), _Commit(int(number), content)]
+                kept = {"whole": [], "merged": live[:1], "changes": live}[content]
+                live = [*kept, _Commit(int(number), content)]
         return live

@@ -11,7 +11,6 @@ from kerbstone.functions.times import micros, period_number
 from kerbstone.operators.aggregates import count_by, totals
 from kerbstone.operators.edits import ELEMENT_KEY, is_deletion, superseding, winning_edits
 from kerbstone.operators.elements import all_elements, current_rows, union_all
-from kerbstone.streaming.deduplication import first_deliveries
 from kerbstone.streaming.job import UpsertJob
 from kerbstone.workspace import cached
 
@@ -35,7 +34,7 @@ class LatestElements(UpsertJob):
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         # Counting first sightings, instead of keeping a set of versions, gives every element a state of fixed size.
-        sightings = first_deliveries(feed.select(*ELEMENT_KEY, "version"), *ELEMENT_KEY, "version")
+        sightings = feed.select(*ELEMENT_KEY, "version").dropDuplicates()
         edit = F.struct("version", "edit_id", is_deletion().alias("deleted"), "tags")
         states = feed.select(*ELEMENT_KEY, edit.alias("edit"))
         return (
@@ -97,46 +96,57 @@ class StreetAddressCounts(UpsertJob):
 class EditSessions(UpsertJob):
     """Each editor's working sessions: runs of edits with no pause longer than `gap`.
 
-    Edits are first summed into slots as long as the gap, within which no session can end. A late
-    edit changes one slot, and the sessions of its editor are then read off the slots again. However
-    busy an editor is, the calendar bounds the number of slots.
+    A batch's new edits are summed into slots as long as the gap, within which no session can end.
+    They are merged with just the stored sessions near them, so a batch never rewrites an editor's
+    history. A session that is absorbed by an earlier start stays behind with no edits.
     """
 
-    _SUMMARY = "session_start timestamp, session_end timestamp, edits bigint, creates bigint, deletes bigint"
-
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._gap = gap
-        self._slots = self._table("slots", f"uid bigint, slot bigint, {self._SUMMARY}", ["uid", "slot"])
-        self._sessions = self._table("sessions", f"uid bigint, {self._SUMMARY}", ["uid"])
+        schema = (
+            "uid bigint, session_start timestamp, session_end timestamp, edits bigint, creates bigint, deletes bigint"
+        )
+        self._sessions = self._table("sessions", schema, ["uid", "session_start"])
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().where("edits > 0")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         signed = feed.select("edit_id", "uid", "edited_at", "change_type").dropna(subset="uid")
-        edits = first_deliveries(signed, "edit_id")
-        return edits.groupBy("uid", period_number("edited_at", self._gap).alias("slot")).agg(
+        return signed.dropDuplicates(["edit_id"])
+
+    def _store(self, changes: DataFrame, number: int) -> None:
+        slots = changes.groupBy("uid", period_number("edited_at", self._gap).alias("slot")).agg(
             F.min("edited_at").alias("session_start"),
             F.max("edited_at").alias("session_end"),
             F.count("*").alias("edits"),
             F.count_if(F.col("change_type") == "create").alias("creates"),
             F.count_if(is_deletion()).alias("deletes"),
         )
-
-    def _store(self, changes: DataFrame, number: int) -> None:
-        self._slots.upsert(number, changes)
-        slots = self._slots.read().join(changes.select("uid").distinct(), "uid")
-        in_order = Window.partitionBy("uid").orderBy("slot")
-        pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_order))
-        sessions = (
-            slots.withColumn("after_break", pause > micros(self._gap))
+        stored = self._sessions.read(before=number).where("edits > 0")
+        reach = F.sequence(period_number("session_start", self._gap) - 1, period_number("session_end", self._gap) + 1)
+        near = stored.withColumn("slot", F.explode(reach)).join(slots, ["uid", "slot"], "left_semi")
+        near = near.drop("slot").distinct().withColumn("stored_start", F.col("session_start"))
+
+        merged = self._merged(union_all(slots, near))
+        starts = merged.withColumn("start", F.explode(F.array_union(F.array("session_start"), "stored_starts")))
+        edits = F.when(F.col("start") == F.col("session_start"), F.col("edits")).otherwise(0)
+        rows = starts.withColumns({"session_start": F.col("start"), "edits": edits})
+        self._sessions.upsert(number, rows.select(stored.columns))
+
+    def _merged(self, stretches: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("uid").orderBy("session_start", "stored_start")
+        latest_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.unix_micros("session_start") - F.unix_micros(latest_end)
+        return (
+            stretches.withColumn("after_break", pause > micros(self._gap))
             .withColumn("session", F.count_if("after_break").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("uid", "session")
             .agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 *totals("edits", "creates", "deletes"),
+                F.collect_list("stored_start").alias("stored_starts"),
             )
         )
-        self._sessions.upsert(number, sessions.drop("session"))

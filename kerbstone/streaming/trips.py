@@ -9,16 +9,20 @@ from kerbstone.functions.times import DAY, micros, utc_date, utc_hour_start
 from kerbstone.operators.aggregates import collapse_by_key, total
 from kerbstone.operators.elements import current_rows, union_all
 from kerbstone.operators.ordering import ranked_top_k
-from kerbstone.streaming.deduplication import first_deliveries
 from kerbstone.streaming.job import FeedJob, UpsertJob
 
 
 class TripIngest(FeedJob):
     """Stores every trip once: valid ones in a table divided by `trip_date`, the others in a quarantine.
 
-    Both are partitions of one file sink, by `status`, so each batch reaches them in one commit.
+    Both are partitions of one file sink, by `status`, so each batch reaches them in one commit. A batch
+    writes each date from at most `files_per_date` tasks; raise that for a feed that a few cannot keep up with.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, files_per_date: int = 2):
+        super().__init__(spark, folder)
+        self._files_per_date = files_per_date
+
     def trips(self) -> DataFrame:
         """The valid trips."""
         return self.result().where(F.col("status") == "ok").drop("status")
@@ -44,8 +48,9 @@ class TripIngest(FeedJob):
         )
         # The quarantine is small and is not divided further.
         trip_date = F.when(F.col("status") == "ok", utc_date("started_at"))
-        judged = first_deliveries(feed, "trip_id").withColumn("status", status).withColumn("trip_date", trip_date)
-        sink = judged.writeStream.format("parquet").option("path", f"{self.folder}/trips")
+        judged = feed.dropDuplicates(["trip_id"]).withColumn("status", status).withColumn("trip_date", trip_date)
+        gathered = judged.repartition("status", "trip_date", F.pmod(F.hash("trip_id"), self._files_per_date))
+        sink = gathered.writeStream.format("parquet").option("path", f"{self.folder}/trips")
         return sink.partitionBy("status", "trip_date")
 
 
@@ -65,7 +70,7 @@ class TopStartPlaces(UpsertJob):
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         starts = feed.select("trip_id", F.col("start_station_name").alias("place")).dropna()
-        return first_deliveries(starts, "trip_id").groupBy("place").agg(F.count("*").alias("trip_count"))
+        return starts.dropDuplicates(["trip_id"]).groupBy("place").agg(F.count("*").alias("trip_count"))
 
     def _store(self, changes: DataFrame, number: int) -> None:
         # Counts only grow, so the new leaders are among the old ones and the places that just changed.
@@ -98,7 +103,7 @@ class HourlyDepartures(UpsertJob):
         )
         in_time, duration = ~F.col("is_late"), F.col("duration")
         return (
-            first_deliveries(starts, "trip_id")
+            starts.dropDuplicates(["trip_id"])
             .groupBy("station_id", "hour_start")
             .agg(
                 F.count_if(in_time).alias("departures"),

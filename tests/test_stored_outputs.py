@@ -35,7 +35,9 @@ def test_a_stopped_write_is_never_seen(spark, tmp_path):
     assert list_names(spark, str(tmp_path)) == []
 
 
-def test_a_keyed_table_replaces_all_rows_of_a_key_and_ignores_replays(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rewrite_share", [0.25, 10])
+def test_a_keyed_table_replaces_all_rows_of_a_key_and_ignores_replays(spark, tmp_path, monkeypatch, rewrite_share):
+    monkeypatch.setattr(table_sinks, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(table_sinks, "MAX_CHANGE_COMMITS", 2)
     table, expected = table_sinks.KeyedTable(spark, str(tmp_path), "key string, value int", ["key"]), []
     for number, keys in enumerate(["aabc", "ad", "bbd", "a", "e"]):
@@ -47,6 +49,15 @@ def test_a_keyed_table_replaces_all_rows_of_a_key_and_ignores_replays(spark, tmp
         assert_same_rows(table.read(before=number), before)
 
 
+def test_a_file_that_was_cut_off_is_loaded_anew_once_it_is_complete(spark, tmp_path):
+    warehouse, text = ExtractWarehouse(spark, str(tmp_path)), '<osm><node id="1"/><node id="2"/></osm>'
+    for delivered in (text[:27], text):
+        warehouse.load(frame(spark, "extract_lines", [{"doc": "a.osm", "line_no": 0, "line": delivered}]))
+    assert_same_rows(warehouse.table("nodes").select("id"), [(1,), (2,)])
+    assert_same_rows(warehouse.table("ledger").select("loaded", "malformed", "file_closed"), [(2, 0, True)])
+    assert warehouse.table("quarantine").isEmpty()
+
+
 def test_files_are_loaded_once_and_the_ledger_agrees_with_the_tables(spark, tables, tmp_path):
     at_once, in_steps = (ExtractWarehouse(spark, str(tmp_path / name)) for name in ("at-once", "in-steps"))
     at_once.load(tables.extract_lines)

@@ -10,7 +10,6 @@ from kerbstone.catalog import all_queries, sql_of
 from kerbstone.functions.tags import joined_tags
 from kerbstone.sinks import tables as table_sinks
 from kerbstone.sources.tables import Tables
-from kerbstone.streaming.deduplication import first_deliveries
 from kerbstone.streaming.edits import EditSessions, LatestElements, StreetAddressCounts
 from kerbstone.streaming.extracts import BuildingCounts
 from kerbstone.streaming.trips import HourlyDepartures, TopStartPlaces, TripIngest
@@ -104,7 +103,8 @@ def test_a_stop_between_two_tables_of_one_batch_counts_nothing_twice(spark, dirt
     replay.assert_complete(replay.run())
 
 
-def test_trips_are_stored_by_date_and_the_rest_is_quarantined(spark, dirty_dir, tmp_path):
+def test_trips_are_stored_by_date_and_the_rest_is_quarantined(spark, spark_settings, dirty_dir, tmp_path):
+    spark_settings({"spark.sql.shuffle.partitions": "6"})
     replay = Replay(spark, "stream_trip_ingest", dirty_dir, tmp_path, parts=1)
     assert replay.run().result().count() == 0
     replay.deliver()
@@ -112,15 +112,4 @@ def test_trips_are_stored_by_date_and_the_rest_is_quarantined(spark, dirty_dir,
     assert_same_rows(
         job.trips().select(columns).union(job.quarantine().select(columns)), replay.tables.trips.distinct()
     )
-    assert (tmp_path / "job" / "trips" / "status=ok" / "trip_date=2023-11-19").is_dir()
-
-
-def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
-    spark.range(60_000, numPartitions=2).selectExpr("least(id, 100) AS trip_id").write.parquet(str(tmp_path / "feed"))
-    feed = spark.readStream.schema("trip_id bigint").parquet(str(tmp_path / "feed"))
-    sink = first_deliveries(feed, "trip_id").writeStream.format("noop").trigger(availableNow=True)
-    query = sink.start(checkpointLocation=str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    state = query.recentProgress[0].stateOperators[0]
-    assert state.numRowsTotal == 101
-    assert state.customMetrics["numDroppedDuplicateRows"] < 20
+    assert 1 <= len(list((tmp_path / "job" / "trips" / "status=ok" / "trip_date=2023-11-19").glob("part-*"))) <= 2
