@@ -1 +1,2 @@
-SELECT id, unnest(tags, recursive := true) FROM map_ways
+-- uses: current_ways
+SELECT id, unnest(tags, recursive := true) FROM current_ways

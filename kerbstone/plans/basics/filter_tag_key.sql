@@ -1,2 +1,2 @@
--- uses: tag_rows
-SELECT kind, id, k, v FROM tag_rows WHERE k = 'addr:street'
+-- uses: current_tags
+SELECT kind, id, k, v FROM current_tags WHERE k = 'addr:street'

@@ -1,2 +1,2 @@
--- uses: tag_rows
-SELECT id, k, v FROM tag_rows WHERE kind = 'way' AND k = 'highway' AND v IN ('path', 'service', 'road', 'unclassified')
+-- uses: current_tags
+SELECT id, k, v FROM current_tags WHERE kind = 'way' AND k = 'highway' AND v IN ('path', 'service', 'road', 'unclassified')

@@ -1 +1,2 @@
-SELECT (sum(len(node_refs)) // count(*))::BIGINT AS avg_nodes FROM map_ways HAVING count(*) > 0
+-- uses: current_ways
+SELECT (sum(len(node_refs)) // count(*))::BIGINT AS avg_nodes FROM current_ways HAVING count(*) > 0

@@ -1,3 +1,3 @@
--- uses: tag_rows
+-- uses: current_tags, single_trips
 SELECT kind, id, k, v, trip_count
-FROM tag_rows JOIN (SELECT start_station_name AS v, count(*) AS trip_count FROM bike_trips GROUP BY ALL) USING (v)
+FROM current_tags JOIN (SELECT start_station_name AS v, count(*) AS trip_count FROM single_trips GROUP BY ALL) USING (v)

@@ -1,2 +1,2 @@
--- uses: tag_rows
-SELECT trip_id, start_station_name FROM bike_trips WHERE start_station_name IN (SELECT v FROM tag_rows)
+-- uses: current_tags, single_trips
+SELECT trip_id, start_station_name FROM single_trips WHERE start_station_name IN (SELECT v FROM current_tags)

@@ -1,4 +1,4 @@
--- uses: tag_rows
+-- uses: current_tags
 SELECT kind, id, v, CASE WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN try_cast(v AS BIGINT) END AS number
-FROM tag_rows
+FROM current_tags
 WHERE k = 'addr:housenumber'

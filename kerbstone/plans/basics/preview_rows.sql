@@ -1,2 +1,2 @@
--- uses: tag_rows
-SELECT v AS street, count(*) AS n FROM tag_rows WHERE k = 'addr:street' GROUP BY v ORDER BY v NULLS LAST LIMIT 20
+-- uses: current_tags
+SELECT v AS street, count(*) AS n FROM current_tags WHERE k = 'addr:street' GROUP BY v ORDER BY v NULLS LAST LIMIT 20

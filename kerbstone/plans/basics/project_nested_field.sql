@@ -1 +1,2 @@
-SELECT id, unnest(members).role AS role FROM map_relations
+-- uses: current_elements
+SELECT id, unnest(members).role AS role FROM current_elements WHERE kind = 'relation'

@@ -1,4 +1,4 @@
-"""One question per building block, over the tables as they were loaded: repeated rows count again."""
+"""One question per building block, in which each trip counts once, and each element at its latest version."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from kerbstone.functions import parsing, tags, text
 from kerbstone.functions.tags import BUILDING, HIGHWAY, HUMP, LIFT_GATE, MINOR_HIGHWAY_TYPES, STREET
 from kerbstone.operators import aggregates, elements, ordering
+from kerbstone.operators.elements import current_rows
 from kerbstone.operators.joins import lookup, lookup_nodes
+from kerbstone.operators.trips import distinct_trips
 from kerbstone.plans.reports.answers import BUILDING_TOKEN
 from kerbstone.sinks.text import write_key_values, write_lines
 from kerbstone.sources.lines import read_lines
@@ -14,12 +16,24 @@ from kerbstone.sources.tables import Tables
 from kerbstone.workspace import scratch_path
 
 
+def _ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_rows(Tables(spark, data_dir).ways)
+
+
+def _once_per_extract(rows: DataFrame) -> DataFrame:
+    return elements.first_per_key(rows, ["id", "doc"], ["version"])
+
+
+def _starts(tables: Tables) -> DataFrame:
+    return distinct_trips(tables.trips, "start_station_name")
+
+
 def _all_tags(tables: Tables) -> DataFrame:
-    return elements.explode_tags(tables.elements, "kind", "id").drop("pos")
+    return elements.explode_tags(current_rows(tables.elements), "kind", "id").drop("pos")
 
 
 def _way_tags(tables: Tables) -> DataFrame:
-    return elements.explode_tags(tables.ways, "id").drop("pos")
+    return elements.explode_tags(current_rows(tables.ways), "id").drop("pos")
 
 
 def _way_sizes(ways: DataFrame) -> DataFrame:
@@ -27,7 +41,7 @@ def _way_sizes(ways: DataFrame) -> DataFrame:
 
 
 def _trips_per_name(tables: Tables) -> DataFrame:
-    return aggregates.count_by(tables.trips, "start_station_name", "trip_count")
+    return aggregates.count_by(_starts(tables), "start_station_name", "trip_count")
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +65,13 @@ def sink_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each node's id and version under the names used in reports."""
-    return Tables(spark, data_dir).nodes.select(F.col("id").alias("node_id"), F.col("version").alias("updates"))
+    nodes = current_rows(Tables(spark, data_dir).nodes)
+    return nodes.select(F.col("id").alias("node_id"), F.col("version").alias("updates"))
 
 
 def project_nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the role of every relation member, reading no other field of the members."""
-    return Tables(spark, data_dir).relations.select("id", F.explode("members.role").alias("role"))
+    return current_rows(Tables(spark, data_dir).relations).select("id", F.explode("members.role").alias("role"))
 
 
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +81,7 @@ def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_node_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every node reference of every way."""
-    return elements.explode_node_refs(Tables(spark, data_dir).ways, F.col("id").alias("way_id")).drop("pos")
+    return elements.explode_node_refs(_ways(spark, data_dir), F.col("id").alias("way_id")).drop("pos")
 
 
 def filter_tag_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +108,7 @@ def filter_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_precedes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each highway tag whether a lift-gate tag stands before it."""
-    highways = elements.filter_tags(elements.explode_tags(Tables(spark, data_dir).ways, "id", "tags"), HIGHWAY)
+    highways = elements.filter_tags(elements.explode_tags(_ways(spark, data_dir), "id", "tags"), HIGHWAY)
     return highways.select("id", "v", tags.tag_precedes(LIFT_GATE, F.col("pos")).alias("after_lift_gate"))
 
 
@@ -105,7 +120,7 @@ def join_tags_on_element(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every reference to the latest version of its node. Dangling references drop out."""
     tables = Tables(spark, data_dir)
-    refs = elements.explode_node_refs(tables.ways, F.col("id").alias("way_id"))
+    refs = elements.explode_node_refs(current_rows(tables.ways), F.col("id").alias("way_id"))
     nodes = aggregates.collapse_by_key(tables.nodes, "id", "version").toDF("node_id", "node_version")
     return lookup_nodes(refs, nodes).select("way_id", *nodes.columns)
 
@@ -120,7 +135,7 @@ def join_tags_to_station_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def join_tags_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that start at a name found on the map."""
     tables = Tables(spark, data_dir)
-    mapped = elements.named_by_tags(tables.trips, "start_station_name", _all_tags(tables))
+    mapped = elements.named_by_tags(_starts(tables), "start_station_name", _all_tags(tables))
     return mapped.select("trip_id", "start_station_name")
 
 
@@ -131,27 +146,29 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the node references of each extract's ways."""
-    return Tables(spark, data_dir).ways.groupBy("doc").agg(F.sum(tags.length_of("node_refs")).alias("node_refs"))
+    ways = _once_per_extract(Tables(spark, data_dir).ways)
+    return ways.groupBy("doc").agg(F.sum(tags.length_of("node_refs")).alias("node_refs"))
 
 
 def count_by_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ways that are buildings and those that are not."""
-    return aggregates.count_by(Tables(spark, data_dir).ways, tags.has_key(BUILDING).alias("is_building"))
+    return aggregates.count_by(_ways(spark, data_dir), tags.has_key(BUILDING).alias("is_building"))
 
 
 def count_if_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lift-gate nodes of each extract, zeros included."""
-    return aggregates.count_if_by(Tables(spark, data_dir).nodes, "doc", tags.has_tag(LIFT_GATE), "lift_gates")
+    nodes = _once_per_extract(Tables(spark, data_dir).nodes)
+    return aggregates.count_if_by(nodes, "doc", tags.has_tag(LIFT_GATE), "lift_gates")
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the mean number of nodes in a way."""
-    return _way_sizes(Tables(spark, data_dir).ways).agg(F.avg("node_count").alias("avg_nodes"))
+    return _way_sizes(_ways(spark, data_dir)).agg(F.avg("node_count").alias("avg_nodes"))
 
 
 def integer_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the mean number of nodes in a way as a whole number."""
-    return aggregates.integer_mean(_way_sizes(Tables(spark, data_dir).ways), "node_count", "avg_nodes")
+    return aggregates.integer_mean(_way_sizes(_ways(spark, data_dir)), "node_count", "avg_nodes")
 
 
 def argmax_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +188,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all ways by their number of nodes, longest first."""
-    return ordering.sort_desc(_way_sizes(Tables(spark, data_dir).ways), "node_count", "way_id")
+    return ordering.sort_desc(_way_sizes(_ways(spark, data_dir)), "node_count", "way_id")
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +204,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the highways by the text of their id, as in a key-value report."""
-    return ordering.sort_by_key(_way_sizes(Tables(spark, data_dir).ways.where(tags.has_key(HIGHWAY))), "way_id")
+    return ordering.sort_by_key(_way_sizes(_ways(spark, data_dir).where(tags.has_key(HIGHWAY))), "way_id")
 
 
 def split_on_space(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,14 +223,14 @@ def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the node references of every way."""
-    return _way_sizes(Tables(spark, data_dir).ways)
+    return _way_sizes(_ways(spark, data_dir))
 
 
 def format_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every way in a line of text."""
     values = (F.col("id"), tags.length_of("node_refs"), tags.has_key(BUILDING), tags.first_value(tags.NAME))
     label = text.format_label("Way %s has %s nodes; building: %s; name: %s", *values)
-    return Tables(spark, data_dir).ways.select("id", label.alias("label"))
+    return _ways(spark, data_dir).select("id", label.alias("label"))
 
 
 def parse_int(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1,2 @@
-SELECT concat(start_station_name, chr(9), count(*)) AS line FROM bike_trips GROUP BY start_station_name
+-- uses: single_trips
+SELECT concat(start_station_name, chr(9), count(*)) AS line FROM single_trips GROUP BY start_station_name

@@ -1,4 +1,5 @@
+-- uses: current_ways
 SELECT id AS way_id, len(node_refs) AS node_count
-FROM map_ways
+FROM current_ways
 WHERE list_contains([t.k FOR t IN tags], 'highway')
 ORDER BY id::VARCHAR

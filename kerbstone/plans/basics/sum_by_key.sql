@@ -1 +1 @@
-SELECT doc, sum(len(node_refs))::BIGINT AS node_refs FROM map_ways GROUP BY doc
+SELECT doc, sum(len(node_refs))::BIGINT AS node_refs FROM (SELECT DISTINCT * FROM map_ways) GROUP BY doc
