@@ -108,7 +108,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         for attempt in itertools.count():
             links.append(_verified(_leader_candidates(entries, similarity, attempt), docs, similarity))
             undecided_before = undecided
-            entries, undecided = _without_settled_lists(entries, connected_components(_edges(links)))
+            entries, undecided = _without_settled_lists(entries, connected_components(_edges(links)), similarity)
             if undecided <= affordable or undecided > 0.75 * undecided_before:
                 break
         links.append(_verified(_remaining_candidates(entries, similarity), docs, similarity))
@@ -261,18 +261,27 @@ def _remaining_candidates(entries: DataFrame, similarity: Similarity) -> DataFra
     return _often_enough(once, F.least("doc_id", "other_doc_id"), F.greatest("doc_id", "other_doc_id")).select("a", "b")
 
 
-def _without_settled_lists(entries: DataFrame, groups: DataFrame) -> tuple[DataFrame, float]:
-    """Replace `entries` by those of the lists that span several `groups`, and estimate their undecided pairs."""
-    regrouped = materialize(with_component(entries.drop("group", "outside"), "doc_id", groups, "group"), "regrouped")
+def _without_settled_lists(entries: DataFrame, groups: DataFrame, similarity: Similarity) -> tuple[DataFrame, float]:
+    """Replace `entries` by those that could still join two `groups`, and estimate their undecided pairs.
+
+    An entry is settled if its list holds one group, or if no size that occurs there could make a link.
+    """
+    regrouped = with_component(entries.select("key", "doc_id", "profile"), "doc_id", groups, "group")
+    regrouped = materialize(regrouped, "regrouped")
+    size_range = F.min("smallest").alias("smallest"), F.max("biggest").alias("biggest")
     lists = (
-        regrouped.groupBy("key", "group")
-        .count()
+        regrouped.withColumns({"smallest": F.col("profile.size"), "biggest": F.col("profile.size")})
+        .groupBy("key", "group")
+        .agg(F.count("*").alias("count"), *size_range)
         .groupBy("key")
-        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("length"))
+        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("length"), *size_range)
         .where("largest.count < length")
     )
-    unsettled = lookup(regrouped, lists, "key").withColumn("outside", F.expr("group != largest.group"))
-    unsettled = materialize(unsettled.drop("largest"), "entries")
+    n_shared = F.least(F.expr("profile.size - profile.lost"), "biggest")
+    has_a_chance = similarity.holds(n_shared, F.col("profile.size") + F.greatest(n_shared, "smallest") - n_shared)
+    unsettled = lookup(regrouped, lists, "key").where(has_a_chance)
+    outside = F.expr("group != largest.group AS outside")
+    unsettled = materialize(unsettled.select(*regrouped.columns, outside, "length"), "entries")
     discard(entries, groups, regrouped)
     return unsettled, unsettled.where("outside").agg(F.sum(F.col("length").cast("double"))).first()[0] or 0
 

@@ -51,7 +51,9 @@ def test_all_links_are_found_wherever_the_boundary_lies(spark, monkeypatch, widt
     assert sorted(found.members.collect()) == [(n, len(s), sets.index(s) if s else n) for n, s in enumerate(sets)]
 
 
-def test_groups_are_exact_and_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("pairs_per_entry", [jaccard_join.PAIRS_PER_ENTRY, 0], ids=["one leader", "several leaders"])
+def test_groups_are_exact_and_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch, pairs_per_entry):
+    monkeypatch.setattr(jaccard_join, "PAIRS_PER_ENTRY", pairs_per_entry)
     verified, measure = [], jaccard_join.shingles.measure_pairs
 
     def counting(pairs, width):
