@@ -1,14 +1,13 @@
 """Connected components by repeated local contraction.
 
-Each task finds the components of its own share of the edges and replaces each by one vertex of
-random priority. Vertices that several tasks saw link these into a smaller graph, which is treated
+The edges are divided into shares of bounded size. In each share, every component is replaced by one
+random vertex. Vertices that several shares hold link these into a smaller graph, which is treated
 the same way. The number of passes grows with the logarithm of the graph's size, not with its
 diameter (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions").
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,9 +18,13 @@ from pyspark.sql import functions as F
 from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.workspace import discard, materialize
 
-EDGES_PER_TASK = 2_000_000
-# Each pass has at least the tasks of the pass before, divided by this. The first has one per core.
+EDGES_PER_SHARE = 2_000_000
+# Each pass has at least the shares of the pass before, divided by this. The first has one per core.
 FAN_IN = 8
+# Neighbours tend to have similar ids, so runs of 2**8 ids stay in one share.
+_RUN_BITS = 8
+
+_EDGES = "a bigint, b bigint"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,16 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `component` is the smallest vertex that can be reached. Vertices with no edge to another are left out.
     """
     edges = materialize(edges.toDF("a", "b").where("a != b"), "edges")
-    least_tasks = edges.sparkSession.sparkContext.defaultParallelism
+    least_shares = edges.sparkSession.sparkContext.defaultParallelism
     levels = []
     while edge_count := edges.count():
-        tasks = max(least_tasks, math.ceil(2 * edge_count / EDGES_PER_TASK))
-        levels.append(_contract(edges, tasks, seed=len(levels) + 1))
+        shares = max(least_shares, math.ceil(2 * edge_count / EDGES_PER_SHARE))
+        levels.append(_contract(edges, shares, seed=len(levels) + 1))
         discard(edges)
         links = levels[-1].select(F.array_min("labels").alias("a"), F.explode("labels").alias("b"))
-        edges, least_tasks = materialize(links.where("a != b").distinct(), "edges"), tasks // FAN_IN
+        edges, least_shares = materialize(links.where("a != b").distinct(), "edges"), shares // FAN_IN
     if not levels:
-        return edges.toDF("vertex", "component")
+        return materialize(edges.toDF("vertex", "component"), "components")
 
     components, superseded = _parents(levels[-1]).toDF("vertex", "component"), levels.pop()
     for labels in reversed(levels):
@@ -69,27 +72,27 @@ def _parents(labels: DataFrame) -> DataFrame:
     return labels.select("vertex", F.array_min("labels").alias("parent"))
 
 
-def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """The `labels` that the tasks gave each `vertex`; there is at most one per task.
+def _contract(edges: DataFrame, shares: int, seed: int) -> DataFrame:
+    """The `labels` that the shares gave each `vertex`; there is at most one per share.
 
-    Ranges of whole edges keep a vertex's edges together, as far as a task can take them, and
-    profit from neighbours having similar ids.
+    A share holds all edges of its vertices. Before the shuffle, each batch of edges is replaced by
+    stars around random centres, which leaves a hub one edge per batch.
     """
-    shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
-    labelled = shares.mapInArrow(partial(_label, seed=seed), "vertex bigint, component bigint")
-    return materialize(labelled.groupBy("vertex").agg(F.collect_set("component").alias("labels")), "labels")
+    stars = edges.mapInArrow(lambda batches: (_stars(batch, seed) for batch in batches), _EDGES).where("a != b")
+    both_ways = stars.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    shared_out = both_ways.withColumn("share", F.pmod(F.xxhash64(F.shiftright("a", _RUN_BITS)), shares))
+    by_share = shared_out.repartition(shares, "share").groupBy("share")
+    labelled = by_share.applyInArrow(lambda share: pa.table(_stars(share, seed)), _EDGES)
+    return materialize(labelled.groupBy("a").agg(F.collect_set("b")).toDF("vertex", "labels"), "labels")
 
 
-def _label(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """Name each component of one task's edges by one of its vertices, drawn by `seed`."""
-    pairs = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
-    ends, vertices = pd.factorize(np.concatenate(pairs).ravel())
+def _stars(edges: pa.RecordBatch | pa.Table, seed: int) -> pa.RecordBatch:
+    """An edge from each vertex to the one of its component that comes first in the order drawn by `seed`."""
+    ends, vertices = pd.factorize(np.column_stack([edges["a"].to_numpy(), edges["b"].to_numpy()]).ravel())
     order = np.argsort(pd.util.hash_array(pd.util.hash_array(vertices) + np.uint64(seed)))
     vertices, ends = vertices[order], np.argsort(order)[ends]
     roots = _roots(ends[0::2], ends[1::2], len(vertices))
-    yield pa.record_batch({"vertex": vertices, "component": vertices[roots]})
+    return pa.record_batch({"a": vertices, "b": vertices[roots]})
 
 
 def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:

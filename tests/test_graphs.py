@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame, read_rows, relation
 
 
 def test_components_of_chains_stars_and_crumbs_over_several_contractions(spark, monkeypatch):
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 300)
+    monkeypatch.setattr(components, "EDGES_PER_SHARE", 300)
     rng = random.Random(1)
     ids = rng.sample(range(-(10**12), 10**12), 4000)
     chain, star, crumbs = ids[:2000], ids[2000:3400], [ids[start : start + 3] for start in range(3400, 4000, 3)]
