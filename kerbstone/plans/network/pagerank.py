@@ -1,23 +1,17 @@
 """PageRank of the bike stations: where the flow of trips tends to carry the bikes.
 
 Random jumps and the bikes left at dead ends spread evenly, so the scores are proportional to the
-solution of `weight = 1 + damping * inflow`. That system falls apart by connected group of stations,
-usually a town. Each small group is solved in a task of its own, and larger ones by iterating joins.
+solution of `weight = 1 + damping * inflow`. It is found by iterating a join and a sum.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.aggregates import count_by
-from kerbstone.operators.components import connected_components, with_component
+from kerbstone.operators.aggregates import totals
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.trips import trips_between_stations
-from kerbstone.workspace import materialize
+from kerbstone.workspace import discard, materialize
 
-# A group with more links than this is not given to one task.
-MAX_LINKS_PER_TASK = 2_000_000
 # Iteration ends when no weight changes by more than this share.
 TOLERANCE = 1e-10
 _STEPS_PER_TABLE = 6
@@ -28,37 +22,22 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     flows = materialize(trips_between_stations(trips).toDF("station_id", "to_id", "trips"), "flows")
     departures = flows.groupBy("station_id").agg(F.sum("trips").alias("departures"))
     passed_on = (damping * F.col("trips") / F.col("departures")).alias("passed_on")
-    links = lookup(flows, departures, "station_id").select("station_id", "to_id", passed_on)
-    links = with_component(links, "station_id", connected_components(flows.select("station_id", "to_id")))
-    links = materialize(lookup(links, count_by(links, "component", "group_links"), "component"), "links")
-
-    is_small = F.col("group_links") <= MAX_LINKS_PER_TASK
-    weights = links.where(is_small).groupBy("component").applyInArrow(_solve_group, "station_id bigint, weight double")
-    if not links.where(~is_small).isEmpty():
-        weights = weights.unionByName(_solve_by_joins(links.where(~is_small), damping))
-    weights = materialize(weights, "weights")
+    links = materialize(lookup(flows, departures, "station_id").select("station_id", "to_id", passed_on), "links")
+    weights = _solve(links, damping)
+    discard(flows, links)
     return weights.select("station_id", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("score"))
 
 
-def _solve_group(links: pa.Table) -> pa.Table:
-    stations, ends = np.unique(np.append(links["station_id"], links["to_id"]), return_inverse=True)
-    (origin, destination), passed_on = np.split(ends, 2), links["passed_on"].to_numpy()
-    before, weight = 0, np.ones(len(stations))
-    while np.max(np.abs(weight - before) / weight) > TOLERANCE:
-        before, weight = weight, 1 + np.bincount(destination, weight[origin] * passed_on, len(stations))
-    return pa.table({"station_id": stations, "weight": weight})
-
-
-def _solve_by_joins(links: DataFrame, damping: float) -> DataFrame:
+def _solve(links: DataFrame, damping: float) -> DataFrame:
     stations = links.select(F.explode(F.array("station_id", "to_id")).alias("station_id")).distinct()
-    weights = materialize(stations.withColumn("weight", F.lit(1 / (1 - damping))), "weights")
-    ones = weights.withColumn("weight", F.lit(1.0))
+    stored = materialize(stations.withColumn("weight", F.lit(1 / (1 - damping))), "weights")
     change = 1.0
     while change > TOLERANCE:
-        before = weights.withColumnRenamed("weight", "before")
+        weights, ones = stored, stored.select("station_id", F.lit(1.0).alias("weight"), F.col("weight").alias("before"))
         for _ in range(_STEPS_PER_TABLE):
-            inflow = lookup(links, weights, "station_id").select("to_id", F.col("weight") * F.col("passed_on"))
-            weights = ones.union(inflow).groupBy("station_id").agg(F.sum("weight").alias("weight"))
-        weights = materialize(weights, "weights")
-        change = weights.join(before, "station_id").agg(F.max(F.expr("abs(weight - before) / weight"))).first()[0]
-    return weights
+            inflow = lookup(links, weights, "station_id").selectExpr("to_id", "weight * passed_on", "NULL")
+            weights = ones.union(inflow).groupBy("station_id").agg(*totals("weight", "before"))
+        superseded, stored = stored, materialize(weights, "weights")
+        discard(superseded)
+        change = stored.agg(F.max(F.expr("abs(weight - before) / weight"))).first()[0] or 0
+    return stored

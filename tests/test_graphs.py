@@ -7,10 +7,9 @@ import numpy as np
 import pytest
 
 from kerbstone.operators import components
-from kerbstone.plans.network import pagerank
-from kerbstone.plans.network.queries import station_pagerank
+from kerbstone.plans.network.queries import road_components, station_pagerank
 from kerbstone.plans.network.relations import expand_relations
-from tests.support import assert_same_rows, frame, read_rows, relation
+from tests.support import assert_same_rows, current, frame, read_rows, relation, tags_of
 
 
 def test_components_of_chains_stars_and_crumbs_over_several_contractions(spark, monkeypatch):
@@ -58,6 +57,14 @@ def test_pagerank_solves_its_equations(spark, request, tables):
     assert_same_rows(station_pagerank(spark, folder), solved_pagerank(folder))
 
 
-def test_pagerank_of_a_group_too_large_for_one_task(spark, dirty_dir, monkeypatch):
-    monkeypatch.setattr(pagerank, "MAX_LINKS_PER_TASK", 10)
-    assert_same_rows(station_pagerank(spark, dirty_dir), solved_pagerank(dirty_dir))
+@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
+def test_road_components_equal_a_plain_search(spark, request, tables):
+    folder, groups = request.getfixturevalue(tables), []
+    for way_id, row in current(read_rows(folder, "map_ways")).items():
+        if "highway" in dict(tags_of(row)):
+            members = {("way", way_id), *(("node", ref) for ref in row["node_refs"] if ref is not None)}
+            touched = [group for group in groups if group & members]
+            groups = [group for group in groups if not group & members] + [members.union(*touched)]
+    expected = {frozenset(ref for kind, ref in group if kind == "way") for group in groups}
+    found = road_components(spark, folder).groupBy("component_id").agg({"way_id": "collect_list"})
+    assert {frozenset(way_ids) for _, way_ids in found.collect()} == expected
