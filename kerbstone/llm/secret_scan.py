@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.llm.frames import let, text_or_empty
+from kerbstone.functions.binding import let
+from kerbstone.llm.frames import text_or_empty
 from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.workspace import discard, materialize
 
@@ -32,7 +33,8 @@ class Rule(NamedTuple):
 _GETS = r"""["']? *+[:=] *+["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]++)"
 _MIXED = r"(?=[\w+/-]{20})(?=[\w+/-]*?[0-9])(?=[\w+/-]*?[a-z])(?=[\w+/-]*?[A-Z])"
-_KEY_BLOCK = r"(-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?)"
+_KEY_LABEL = "[A-Z ]{0,30}PRIVATE KEY-----"
+_KEY_BLOCK = rf"(-----BEGIN {_KEY_LABEL}(?:[\w+/=:,\s\\]++|-(?!----))*+(?:-----END {_KEY_LABEL})?)"
 
 # Spans that start at the same place are listed in this order.
 RULES = (

@@ -69,6 +69,7 @@ def test_redaction_masks_spans_and_nothing_else(spark):
         f"{ACCESS} and {HEX}": "# and #",
         "see db://ann:s3@example.com/x now": "see # now",
         HEX: "#",
+        "a -----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,X\n\nbm8=\n-----END RSA PRIVATE KEY----- b": "a # b",
         "write to ann@example.com": "write to ann@example.com",
     } | {text: text for text in ODD_TEXTS}
     docs = documents(spark, [*enumerate(masked), (3, HEX)])
