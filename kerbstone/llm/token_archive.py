@@ -56,7 +56,7 @@ def write_token_archive(
     with freeing_shuffles(spark), published(spark, folder) as draft:
         # Writing the runs fixes the sampled ranges, on which all positions depend.
         runs = materialize(ordered.mapInArrow(tokenize, _RUNS), "token-runs")
-        # The driver gets one number per range and one per id of the vocabulary.
+        # These hold one number per range and one per id of the vocabulary.
         range_starts = offsets_of(_dense_sums(runs.select("range", "n_ids")))
         table = FrequencyTable.from_counts(_dense_sums(runs.select(F.inline(F.arrays_zip("seen", "counts")))))
 

@@ -16,7 +16,7 @@ from kerbstone.catalog import sql_of
 from kerbstone.llm import queries
 from kerbstone.llm.quality import fit_log_ratios, judge_quality
 from kerbstone.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, library_ids, prose, unpack
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, library_ids, prose, unpack
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +36,10 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
 
 
-def write_corpus(folder, texts, items):
+def write_corpus(folder, rows, items):
+    texts = [text for _, text in rows]
     columns = {
-        "doc_id": pa.array(range(len(texts)), pa.int64()),
+        "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
         "text": pa.array(texts, pa.string()),
         "lang": pa.array([None if number % 4 == 3 else "aa" for number in range(len(texts))], pa.string()),
         "source": pa.nulls(len(texts), pa.string()),
@@ -103,7 +104,8 @@ def test_token_queries_agree_with_the_library(spark, sample_dir, sample):
 
 
 def test_base_notices_and_benchmark_overlap_equal_plain_searches(spark, sample_dir, sample):
-    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl"}
+    phrases["all", "rights", "reserved"] = "reserved"
     for row in queries.license_notices(spark, sample_dir).collect():
         own = words(sample[row.doc_id]["text"])
         places = {i: label for i in range(len(own)) for p, label in phrases.items() if tuple(own[i : i + len(p)]) == p}
@@ -122,18 +124,19 @@ def test_base_notices_and_benchmark_overlap_equal_plain_searches(spark, sample_d
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    clean = [prose(seed, 300 * seed + 80) for seed in range(6)]
+    clean = [prose(seed, 300 * seed + 80) for seed in range(6)] + [LONG_TEXT]
     item = prose("item", 20)
     # The password is made up for the test.
     with_secret = f"{prose('secret', 60)} password = swordfish42 end"
     dropped = [clean[0], clean[1].replace(" ", " new ", 3), f"{prose('leak', 90)} {item}", *ODD_TEXTS[:4]]
-    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, [*clean, with_secret, *dropped], [item]))
+    rows = [*enumerate([*clean, with_secret, *dropped]), (2, clean[2]), (None, prose("no id", 50))]
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [item, None]))
 
     packed = defaultdict(list)
     for piece in pieces.orderBy("doc_id", "start").collect():
         packed[piece.doc_id] += unpack(piece.ids)
-    kept = [*clean, with_secret.replace("swordfish42", "[REDACTED]")]
-    assert packed == {doc_id: [*library_ids(text), 1] for doc_id, text in enumerate(kept)}
+    kept = [*enumerate([*clean, with_secret.replace("swordfish42", "[REDACTED]")]), rows[-1]]
+    assert packed == {doc_id: [*library_ids(text), 1] for doc_id, text in kept}
 
 
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
