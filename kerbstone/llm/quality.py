@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.frames import let, texts
+from kerbstone.functions.binding import let
+from kerbstone.llm.frames import texts
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
-# The model reads runs of ASCII punctuation as tokens of their own, since they tell junk from prose.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++|\p{Punct}++"
 # Weights are whole millionths of a nat, so that a sum does not depend on its order or on the machine.
 _UNITS_PER_NAT = 1_000_000
 
@@ -73,29 +72,39 @@ def judge_quality(docs: DataFrame, weights: list[int], rules: QualityRules = Qua
     A null text is empty: its counts and score are 0, and it fails. Repeated rows each get their
     result, ids may be null, and other columns are ignored.
     """
-    text = F.col("text")
+    text, words = F.col("text"), F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    measures = let(
-        F.regexp_extract_all(text, F.lit(_WORD), 0),
-        lambda words: F.struct(
-            F.size(words).cast("bigint").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-            F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint").alias("n_symbols"),
-            let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("bigint").alias("n_dup_lines"),
-            _repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            _log_ratio(weights).alias("log_ratio"),
-        ),
-    )
-    # As a generator's output the measures are computed once, even if a later filter reads several.
-    measured = texts(docs).select("doc_id", F.inline_outer(F.array(measures)))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
+        "n_repeat_words": _repeated_words(words, F.col("windows")),
+    }
+    counts = [count.cast("bigint").alias(name) for name, count in counts.items()]
+    rows = _with_once(texts(docs), "words", _split(text, r"[\x09-\x0D]"))
+    rows = _with_once(rows, "windows", _hashed_windows(words))
+    rows = _with_once(rows, "measures", F.struct(*counts, _log_ratio(weights).alias("log_ratio")))
+    measured = rows.select("doc_id", "measures.*")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     kept = ~base_failed & (F.col("log_ratio") >= rules.min_log_ratio)
     return measured.select(*measured.columns[:-1], base_failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column as a generator's output, which the optimizer never copies into a later lambda or filter."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def _split(text: Column, other_separators: str) -> Column:
+    """Splitting at a plain space costs half as much as matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, other_separators, " "), " "), "")
+
+
 def _tokens() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
+    """The model reads runs of ASCII punctuation as tokens of their own, since they tell junk from prose."""
+    return _split(F.regexp_replace(F.lower("text"), r"\p{Punct}+", " $0 "), r"\p{Cntrl}")
 
 
 def _bucket(buckets: int, *tokens: Column) -> Column:
@@ -116,13 +125,27 @@ def _log_ratio(weights: list[int]) -> Column:
     return let(_tokens(), mean_weight)
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, then measure the union of those that have a twin."""
+def _hashed_windows(words: Column) -> Column:
+    """The window at each word as one number, sorted: its hash in the upper 32 bits and its start in the lower."""
+
+    def packed(word: Column, start: Column) -> Column:
+        digest = F.hash(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(digest.cast("bigint"), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(words, packed))
+
+
+def _repeated_words(words: Column, hashed: Column) -> Column:
+    """The union of the windows that have a twin. Only those with an equal hash are compared by their words."""
+
+    def shares_hash(packed: Column, index: Column) -> Column:
+        return F.shiftright(packed, 32).isin(*(F.shiftright(F.get(hashed, index + step), 32) for step in (-1, 1)))
 
-    def window(word: Column, index: Column) -> Column:
+    def window(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
         # The last two windows are shorter, so they equal no other.
-        joined = F.concat_ws(" ", word, F.get(words, index + 1), F.get(words, index + 2))
-        return F.struct(joined.alias("words"), index.alias("start"))
+        joined = F.concat_ws(" ", *(F.get(words, start + step) for step in range(3)))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, index: Column) -> Column:
@@ -134,4 +157,4 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(3)))
         return F.aggregate(added, F.lit(0), lambda so_far, one: so_far + one)
 
-    return let(let(F.sort_array(F.transform(words, window)), repeated_starts), covered)
+    return let(let(F.sort_array(F.transform(F.filter(hashed, shares_hash), window)), repeated_starts), covered)
