@@ -1,11 +1,12 @@
 """A vocabulary file of `tokenizers` or `sentencepiece`, made ready to encode inside tasks."""
 
 import hashlib
+import itertools
 import json
 import os
 import string
 from array import array
-from collections.abc import Callable, Iterator
+from functools import cached_property
 from importlib.metadata import version
 from pathlib import Path
 
@@ -21,7 +22,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MEMO_FRAGMENTS = 690_000
 
 _LONGEST_REMEMBERED = 40
-_TEXTS_PER_CALL = 256
+_FRAGMENTS_PER_CALL = 1024
 _SPACES = b" \n"
 _STOPS = b".,;:!?"
 # UTF-8 lead bytes under which Unicode has white space.
@@ -45,14 +46,15 @@ class Tokenizer:
         self._content = file.read_bytes()
         config = json.loads(self._content) if self._library == "tokenizers" else {}
         self._by_fragments = _keeps_fragments_apart(config)
-        # A special token ends the text before it, and with it a run of spaces that must then stay whole.
-        special_starts = bytes(token["content"].encode()[0] for token in config.get("added_tokens", []))
-        self._word_starts = _NEVER_SPACE.translate(None, special_starts)
-        self._encode_all = None
         self._memo: dict[str, bytes] = {}
+        if self._by_fragments:
+            self._token_bytes = _bytes_per_token(config)
+            # A special token ends the text before it, and with it a run of spaces that must then stay whole.
+            special_starts = bytes(token["content"].encode()[0] for token in config["added_tokens"])
+            self._word_starts = _NEVER_SPACE.translate(None, special_starts)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_encode_all": None, "_memo": {}}
+        return {name: value for name, value in vars(self).items() if name != "_encoder"} | {"_memo": {}}
 
     @property
     def digest(self) -> str:
@@ -66,27 +68,22 @@ class Tokenizer:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        self._encode_all = self._encode_all or self._load()
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            for ids in self._encode_all(texts[first : first + _TEXTS_PER_CALL]):
-                yield array("I", ids).tobytes()
-
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _unpack(list(self._packed_ids(texts.to_pylist())))
+        if self._library == "sentencepiece":
+            return _unpack([array("I", self._encoder.encode(text)).tobytes() for text in texts.to_pylist()])
+        return _unpack([self._library_ids(text).tobytes() for text in texts.to_pylist()])
 
     def _encode_by_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut where no token can span the cut, and give the library only the fragments it has not seen."""
         data, text_offsets = bytes_of(texts)
         cuts = _fragment_offsets(data.tobytes(), text_offsets, self._word_starts)
         fragments = as_strings(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._memo.get, distinct))
+        packed = list(map(self._memo.get, _as_list(fragments.dictionary)))
         unseen = [slot for slot, ids in enumerate(packed) if ids is None]
-        for slot, ids in zip(unseen, self._packed_ids([distinct[slot] for slot in unseen])):
-            packed[slot] = ids
-            if len(self._memo) < MEMO_FRAGMENTS and len(distinct[slot]) <= _LONGEST_REMEMBERED:
-                self._memo[distinct[slot]] = ids
+        for first in range(0, len(unseen), _FRAGMENTS_PER_CALL):
+            slots = unseen[first : first + _FRAGMENTS_PER_CALL]
+            for slot, ids in zip(slots, self._learn(fragments.dictionary.take(slots))):
+                packed[slot] = ids
 
         ids, id_offsets = _unpack(packed)
         codes = fragments.indices.to_numpy()
@@ -94,15 +91,36 @@ class Tokenizer:
         all_ids = ids.take(ranges(id_offsets.take(codes), lengths))
         return all_ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
-    def _load(self) -> Callable[[list[str]], list[list[int]]]:
+    def _learn(self, fragments: pa.Array) -> list[bytes]:
+        """Encode `fragments` in one call, and tell their ids apart by the number of bytes that each stands for."""
+        spellings, byte_offsets = _as_list(fragments), bytes_of(fragments)[1]
+        ids = self._library_ids(spellings)
+        bounds = np.searchsorted(offsets_of(self._token_bytes.take(ids)), byte_offsets) * ids.itemsize
+        joined = ids.tobytes()
+        packed = [joined[start:end] for start, end in itertools.pairwise(bounds.tolist())]
+        if len(self._memo) < MEMO_FRAGMENTS:
+            are_short = (np.diff(byte_offsets) <= _LONGEST_REMEMBERED).tolist()
+            self._memo.update(itertools.compress(zip(spellings, packed), are_short))
+        return packed
+
+    def _library_ids(self, text: str | list[str]) -> array:
+        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
+        return array("I", self._encoder.encode_batch_fast([text], **options)[0].ids)
+
+    @cached_property
+    def _encoder(self) -> tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor:
         if self._library == "sentencepiece":
-            return sentencepiece.SentencePieceProcessor(model_proto=self._content, num_threads=1).encode
+            return sentencepiece.SentencePieceProcessor(model_proto=self._content)
         # A task owns one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        library = tokenizers.Tokenizer.from_buffer(self._content)
-        library.no_truncation()
-        library.no_padding()
-        return lambda texts: [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
+        encoder = tokenizers.Tokenizer.from_buffer(self._content)
+        encoder.no_truncation()
+        encoder.no_padding()
+        return encoder
+
+
+def _as_list(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +128,13 @@ def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return ids, offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize)
 
 
+def _bytes_per_token(config: dict) -> np.ndarray:
+    """A byte-level vocabulary spells each byte as one character. Its added tokens are plain text."""
+    sizes = {token_id: len(token) for token, token_id in config["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
+    return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)], np.int32)
+
+
 def _keeps_fragments_apart(config: dict) -> bool:
     """Whether this is a plain byte-level BPE, whose split pattern ends a piece at each of our cuts."""
     splitter = config.get("pre_tokenizer") or {}
@@ -119,10 +144,12 @@ def _keeps_fragments_apart(config: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not config["model"].get("dropout")
+        and config["model"].get("type") == "BPE"
+        and not any(map(config["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and config["model"]["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or cut_characters & set(token["content"])
-            for token in config.get("added_tokens", [])
+            for token in config["added_tokens"]
         )
     )
 
