@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.filesystem import published
+from kerbstone.filesystem import published, rename
 from kerbstone.functions.tags import BUILDING, HIGHWAY, HUMP, LIFT_GATE, STREET
 from kerbstone.functions.text import format_label
 from kerbstone.operators.ordering import preview_rows, sort_by_key
+from kerbstone.parallelism import side_by_side
 from kerbstone.plans.reports import answers
 from kerbstone.plans.reports.inputs import Audit, AuditedInputs, ReportInputs
 from kerbstone.sinks.text import key_value_line, write_lines
@@ -65,13 +66,15 @@ class Report:
     reads_trips: bool = False
 
     def write_text(self, rows: DataFrame, inputs: ReportInputs, folder: str) -> None:
-        """Write the report lines, and the list of skipped records, to a new folder."""
-        self.text.write(rows, folder)
-        if self.audit:
-            seen = Observation()
-            skipped = inputs.skipped(self.audit.kind).observe(seen, F.count("*").alias("n"))
-            skipped.write.json(f"{folder}/{SKIPPED_FOLDER}")
-            log.info("%s skipped %d malformed %s records", self.name, seen.get["n"], self.audit.kind)
+        """Write the report lines, and the list of skipped records, to a new folder inside a draft."""
+        if not self.audit:
+            self.text.write(rows, folder)
+            return
+        seen, beside = Observation(), f"{folder}{SKIPPED_FOLDER}"
+        skipped = inputs.skipped(self.audit.kind).observe(seen, F.count("*").alias("n"))
+        side_by_side(inputs.spark, lambda: self.text.write(rows, folder), lambda: skipped.write.json(beside))
+        rename(inputs.spark, beside, f"{folder}/{SKIPPED_FOLDER}")
+        log.info("%s skipped %d malformed %s records", self.name, seen.get["n"], self.audit.kind)
 
     def show(self, rows: DataFrame) -> None:
         """Print the result. Rankings keep their order and have at most the 20 rows that are shown."""
