@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbstone.llm import batches
-from kerbstone.llm.frames import share, text_or_empty, texts
+from kerbstone.llm.frames import lean_steps, share, text_or_empty, texts
 from kerbstone.llm.wu_manber import PatternSet
 from kerbstone.workspace import materialize
 
@@ -114,7 +114,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, block_char
     passes = []
     for items in _item_blocks(benchmark, block_characters):
         block = share(docs.sparkSession, _BenchmarkBlock(items, window_words))
-        passes.append(materialize(corpus.mapInArrow(functools.partial(_findings, block=block), _FINDINGS), "findings"))
+        findings = corpus.mapInArrow(functools.partial(_findings, block=block), _FINDINGS)
+        with lean_steps(docs.sparkSession):
+            passes.append(materialize(findings, "findings"))
         block.unpersist()
     return functools.reduce(DataFrame.union, passes).withColumn("item_ids", F.array_compact("item_ids"))
 

@@ -1,14 +1,19 @@
 """DataFrame helpers that the corpus operators share."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from kerbstone.llm.batches import BATCH_BYTES
+
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES),
+}
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -21,14 +26,6 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once per row.
-
-    The optimizer may copy a column's expression into a lambda, where it would run once per element.
-    """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 class _WithItsClasses:
     def __init__(self, value: object):
         self._value = value
@@ -43,11 +40,13 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each job's shuffle files when it ends, in a block whose steps all write tables."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """For steps that all write tables: each drops its shuffle files at its end and sends Python small batches."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

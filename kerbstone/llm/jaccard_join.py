@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm import shingles
-from kerbstone.llm.frames import freeing_shuffles, text_or_empty, texts
+from kerbstone.llm.frames import lean_steps, text_or_empty, texts
 from kerbstone.operators.components import connected_components, with_component
 from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.workspace import discard, materialize
@@ -83,7 +83,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Lin
     rows are treated as there.
     """
     docs = texts(docs)
-    with freeing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         members, entries = _index(docs, similarity)
         pairs = _verified(_remaining_candidates(entries, similarity), docs, similarity)
     discard(entries)
@@ -101,7 +101,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     component, and other columns are ignored.
     """
     docs = texts(docs)
-    with freeing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         members, entries = _index(docs, similarity)
         affordable, links = PAIRS_PER_ENTRY * entries.count(), []
         undecided = math.inf

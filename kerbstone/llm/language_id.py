@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.llm import batches
-from kerbstone.llm.frames import share, text_or_empty
+from kerbstone.llm.frames import lean_steps, share, text_or_empty
 from kerbstone.operators.joins import lookup
 from kerbstone.parallelism import spread_out
 from kerbstone.workspace import discard, materialize
@@ -88,7 +88,8 @@ def train_language_model(docs: DataFrame, longest_ngram: int = 4, min_share: flo
     counts = words.mapInArrow(
         partial(_count_features, longest=longest_ngram), "lang string, length int, feature binary, n bigint"
     )
-    counts = materialize(counts.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")), "language-counts")
+    with lean_steps(docs.sparkSession):
+        counts = materialize(counts.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")), "language-counts")
     totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
     frequent = lookup(counts, totals, ["lang", "length"]).where(F.col("n") >= F.col("total") * min_share)
     frequent = materialize(frequent, "language-model")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.llm.batches import as_binaries, bounded, offsets_of, ranges
-from kerbstone.llm.frames import share, texts
+from kerbstone.llm.frames import lean_steps, share, texts
 from kerbstone.llm.tokenizer import Tokenizer
 from kerbstone.operators.ordering import number_rows
 from kerbstone.workspace import materialize
@@ -55,7 +55,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     carried = F.struct("*").alias("piece")
     keyed = pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("key"), carried)
-    keyed = materialize(keyed, "pieces")
+    with lean_steps(pieces.sparkSession):
+        keyed = materialize(keyed, "pieces")
     sizes = keyed.select("key", "piece.length", "piece.doc_id", "piece.start")
 
     # Lengths that do not fit are counted together, so there are at most `capacity` + 1 rows.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kerbstone.filesystem import published
 from kerbstone.llm.batches import as_binaries, bounded, offsets_of
 from kerbstone.llm.binary_files import FILES, read_files, write_files
-from kerbstone.llm.frames import freeing_shuffles, share, texts
+from kerbstone.llm.frames import lean_steps, share, texts
 from kerbstone.llm.rans import CorruptBlock, FrequencyTable, decode_block, encode_block
 from kerbstone.llm.tokenizer import Tokenizer
 from kerbstone.parallelism import shuffle_partitions
@@ -53,7 +53,7 @@ def write_token_archive(
     spark = docs.sparkSession
     tokenize = partial(_tokenize, tokenizer=share(spark, tokenizer), end_id=end_id)
     ordered = texts(docs).repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text")
-    with freeing_shuffles(spark), published(spark, folder) as draft:
+    with lean_steps(spark), published(spark, folder) as draft:
         # Writing the runs fixes the sampled ranges, on which all positions depend.
         runs = materialize(ordered.mapInArrow(tokenize, _RUNS), "token-runs")
         # These hold one number per range and one per id of the vocabulary.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.filesystem import list_names, published
 from kerbstone.llm.batches import bounded
-from kerbstone.llm.frames import freeing_shuffles, share, texts
+from kerbstone.llm.frames import lean_steps, share, texts
 from kerbstone.llm.tokenizer import Tokenizer
 from kerbstone.operators.joins import lookup
 from kerbstone.workspace import discard, materialize, read_folders
@@ -38,7 +38,7 @@ def count_tokens(
     text = F.coalesce(normalise(F.col("text")), F.lit("")) if normalise else F.col("text")
     contents = texts(docs).withColumn("text", text).withColumn("content_digest", F.unhex(F.sha2("text", 256)))
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
-    with freeing_shuffles(spark):
+    with lean_steps(spark):
         digests = materialize(contents.select("doc_id", n_bytes, "content_digest"), "digests")
         # One row stands for all copies of a missing text. Fetching it by id keeps the copies spread out.
         misses = digests.groupBy("content_digest").agg(F.min(F.struct("doc_id")).alias("row"))

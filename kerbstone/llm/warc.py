@@ -26,7 +26,7 @@ from kerbstone.filesystem import published
 from kerbstone.llm import warc_format
 from kerbstone.llm.batches import BATCH_BYTES, bounded
 from kerbstone.llm.binary_files import FILES, read_files, write_files
-from kerbstone.llm.frames import freeing_shuffles, text_or_empty
+from kerbstone.llm.frames import lean_steps, text_or_empty
 from kerbstone.operators.joins import lookup
 from kerbstone.workspace import discard, materialize
 
@@ -76,7 +76,7 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout(),
         text_or_empty("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    with freeing_shuffles(pages.sparkSession), published(pages.sparkSession, folder) as draft:
+    with lean_steps(pages.sparkSession), published(pages.sparkSession, folder) as draft:
         large = pages.where(F.length("payload") >= layout.min_revisit_bytes)
         digests = materialize(large.select("page_id", "digest"), "digests")
         responses = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
