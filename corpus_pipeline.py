@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.llm.decontamination import drop_contaminated
-from kerbstone.llm.frames import freeing_shuffles
+from kerbstone.llm.frames import lean_steps
 from kerbstone.llm.jaccard_join import Similarity, drop_near_duplicates
 from kerbstone.llm.language_id import keep_identified, train_language_model
 from kerbstone.llm.packing import cut_pieces, pack_pieces
@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the table `documents` in the folder `sf_dir`, which also holds `benchmark`."""
     docs = read_table(spark, sf_dir, "documents")
     written = []
-    with freeing_shuffles(spark):
+    with lean_steps(spark):
         for name, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir), name)
             discard(*written)
