@@ -45,8 +45,8 @@ def all_queries() -> dict[str, Query]:
 
 def sql_of(query: Query) -> str | None:
     """A DuckDB statement with the result of `query`, over views named like the tables, if there is one."""
-    source = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    if not source.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (source := files(package) / f"{query.__name__}.sql").is_file():
         return None
     statement = source.read_text(encoding="utf-8")
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_subqueries(statement).items())
