@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from kerbstone.functions.parsing import parse_double, parse_int, parse_utc_time
 from kerbstone.operators.joins import lookup
+from kerbstone.parallelism import on_all_cores
 from kerbstone.workspace import materialize
 
 USUAL_COLUMNS = (
@@ -48,7 +49,8 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     headers = lines.groupBy("doc").agg(F.min("line_no").alias("header_no"), names.alias("names"))
     # As a generator of one row, the list is computed once and not again in each later filter.
     fields = F.explode_outer(F.array(_fields(F.col("line")))).alias("fields")
-    return materialize(headers, "headers"), lines.where(F.col("line") != "").select("doc", "line_no", fields)
+    rows = on_all_cores(lines).where(F.col("line") != "").select("doc", "line_no", fields)
+    return materialize(headers, "headers"), rows
 
 
 def below_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
