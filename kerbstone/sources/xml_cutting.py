@@ -5,15 +5,14 @@ the lines of a file are gathered into blocks of neighbouring line numbers, and e
 its start tags. Only the two ragged ends of a block travel further, to be sewn to their neighbours.
 No task ever holds a file, lines may come in any order, and a malformed element costs only itself.
 
-Wherever `lines` are taken, the fragments that `read_markup` gives will do as well.
+Wherever `lines` are taken, the fragments that `read_markup` gives will do as well. The longer
+expressions are SQL text, which reaches the JVM in one call instead of several per operator.
 """
 
-import functools
-import operator
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.ordering import with_running_total
@@ -47,8 +46,7 @@ def cut_numbered_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> Data
     totals = with_running_total(counts, "records", "records_so_far", ["doc"], "block", bucket_bits=ZONE_BITS)
     # Joined apart, the inner pieces stay in the partitions that their blocks already have.
     pieces = inner.join(totals, ["block", "doc"], "left").unionByName(sewn.join(totals, ["block", "doc"], "left"))
-    record_no = F.col("records_so_far") - F.col("records") + F.col("place")
-    return _as_records(pieces, _checked(kinds), record_no.alias("record_no"))
+    return _as_records(pieces, _checked(kinds), "records_so_far - records + place AS record_no")
 
 
 def cut_tags(lines: DataFrame) -> DataFrame:
@@ -89,10 +87,11 @@ def _checked(kinds: Sequence[str]) -> Sequence[str]:
 
 def _blank_out(lines: DataFrame, wanted: Sequence[str], unwanted: Sequence[str]) -> DataFrame:
     """Keep unwanted elements out of the shuffle: a line that only starts those shrinks to a bare start tag."""
-    line = F.col("line")
-    starts_wanted = functools.reduce(operator.or_, (line.contains(f"<{name}") for name in wanted))
-    begins_unwanted = line.rlike(rf"\A[ \t]*<(?:{'|'.join(unwanted)}) ")
-    return lines.withColumn("line", F.when(begins_unwanted & ~starts_wanted, f"<{unwanted[0]} ").otherwise(line))
+    starts_wanted = " OR ".join(f"contains(line, '<{name}')" for name in wanted)
+    starts_unwanted = " OR ".join(f"contains(line, '<{name} ')" for name in unwanted)
+    begins_unwanted = rf"line RLIKE r'\A[ \t]*<(?:{'|'.join(unwanted)}) '"
+    is_blank = f"({starts_unwanted}) AND NOT ({starts_wanted}) AND {begins_unwanted}"
+    return lines.withColumn("line", F.expr(f"IF({is_blank}, '<{unwanted[0]} ', line)"))
 
 
 def _cut(
@@ -105,24 +104,22 @@ def _cut(
     file's first start tag is dropped, or `with_head` given the place 0.
     """
     # Both results read one shuffle only while their scans are equal, so no later join may add this filter to one.
-    lines, separator = _as_lines(lines.where(F.isnotnull("doc")))
+    lines, separator = _as_lines(lines.where("doc IS NOT NULL"))
     name = f"(?:{'|'.join(names)})"
     blank_lines = ""
     if unwanted := [other for other in names if other not in wanted]:
         # A run of blanked lines is swallowed by the cut, rather than becoming as many pieces.
         lines, blank_lines = _blank_out(lines, wanted, unwanted), f"(?:{unwanted[0]} {separator}<)*"
     start_tag = f"<{blank_lines}(?={name}[{_WHITE_SPACE}/>])"
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], separator)
-    blocks = lines.groupBy(F.shiftright("line_no", BLOCK_BITS).alias("block"), "doc").agg(
-        F.split(F.concat(F.lit(separator), text), start_tag).alias("pieces")
+    text = f"array_join(sort_array(collect_list(struct(line_no, line))).line, '{separator}')"
+    blocks = lines.groupBy(F.expr(f"shiftright(line_no, {BLOCK_BITS}) AS block"), "doc").agg(
+        F.expr(f"split('{separator}' || {text}, '{start_tag}') AS pieces")
     )
-    starts = F.size("pieces") - 1
-    inner = blocks.select("doc", "block", F.posexplode(F.slice("pieces", 2, F.greatest(starts - 1, F.lit(0)))))
-    ends = blocks.withColumn("place", F.explode(F.array_distinct(F.array(F.lit(0), starts))))
-    ends = ends.select("doc", "block", "place", F.get("pieces", "place").alias("text"))
+    inner = blocks.selectExpr("doc", "block", "posexplode(slice(pieces, 2, greatest(size(pieces) - 2, 0)))")
+    ends = blocks.selectExpr("*", "explode(array_distinct(array(0, size(pieces) - 1))) AS place")
     return (
-        inner.select("doc", "block", (F.col("pos") + 1).alias("place"), F.col("col").alias("text")),
-        _sew(ends, name, start_tag, with_head),
+        inner.selectExpr("doc", "block", "pos + 1 AS place", "col AS text"),
+        _sew(ends.selectExpr("doc", "block", "place", "get(pieces, place) AS text"), name, start_tag, with_head),
     )
 
 
@@ -132,50 +129,44 @@ def _sew(ends: DataFrame, name: str, start_tag: str, with_head: bool) -> DataFra
     Seams between the first and the last start of a zone are closed within that zone. What is left,
     about one record per zone, goes on to the larger zone, and from there to the null zone of its file.
     """
-    position = F.struct("block", "place")
-    start = F.when(F.col("place") > 0, position)
-    zone = Window.partitionBy("doc", "zone")
-    so_far = zone.orderBy("block", "place").rowsBetween(Window.unboundedPreceding, 0)
-    enclosed = (position >= F.min(start).over(zone)) & (position < F.max(start).over(zone))
+    position, zone = "struct(block, place)", "PARTITION BY doc, zone"
+    start = f"IF(place > 0, {position}, NULL)"
+    so_far = f"{zone} ORDER BY block, place ROWS UNBOUNDED PRECEDING"
+    enclosed = f"{position} >= min({start}) OVER ({zone}) AND {position} < max({start}) OVER ({zone})"
     # A block may end in a bare `<node`, which is a start tag only if another line follows. Sewn
     # texts are therefore cut once more, and the text before a file's first start is kept from there on.
-    may_start = start.isNotNull() | F.col("text").rlike(rf"<{name}\z")
-    smaller_zone, larger_zone = 2 * F.shiftright("block", ZONE_BITS), 2 * F.shiftright("block", 2 * ZONE_BITS) + 1
+    may_start = rf"place > 0 OR text RLIKE r'<{name}\z'"
     seams = (
-        ends.withColumn("zone", smaller_zone)
-        .withColumn("zone", F.when(enclosed, F.col("zone")).otherwise(larger_zone))
-        .withColumn("zone", F.when(enclosed, F.col("zone")))
-        .withColumns({"owner": F.max(start).over(so_far), "started": F.max(may_start).over(so_far)})
-        .where(F.col("started") | with_head)
+        ends.withColumn("zone", F.expr(f"2 * shiftright(block, {ZONE_BITS})"))
+        .withColumn("zone", F.expr(f"IF({enclosed}, zone, 2 * shiftright(block, {2 * ZONE_BITS}) + 1)"))
+        .withColumn("zone", F.expr(f"IF({enclosed}, zone, NULL)"))
+        .selectExpr("*", f"max({start}) OVER ({so_far}) AS owner", f"max({may_start}) OVER ({so_far}) AS started")
+        .where(f"started OR {with_head}")
         .groupBy("doc", "zone", "owner")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "place", "text"))).alias("parts"))
+        .agg(F.expr("sort_array(collect_list(struct(block, place, text))) AS parts"))
     )
-    first = F.col("parts")[0]
     return (
-        seams.select("doc", "parts", F.posexplode(F.split(F.array_join("parts.text", ""), start_tag)))
-        .select(
-            "doc",
-            first["block"].alias("block"),
-            (first["place"] + F.col("pos")).alias("place"),
-            F.col("col").alias("text"),
-        )
-        .where((F.col("place") > 0) | with_head)
+        seams.selectExpr("doc", "parts", f"posexplode(split(array_join(parts.text, ''), '{start_tag}'))")
+        .selectExpr("doc", "parts[0].block AS block", "parts[0].place + pos AS place", "col AS text")
+        .where(f"place > 0 OR {with_head}")
     )
 
 
-def _as_records(pieces: DataFrame, kinds: Sequence[str], *extra: Column) -> DataFrame:
-    text = F.col("text")
-    kind = F.coalesce(*(F.when(text.startswith(kind), kind) for kind in kinds))
-    xml_text = F.concat(F.lit("<"), F.rtrim(F.substring_index(text, FILE_END, 1), F.lit(_WHITE_SPACE)))
-    return pieces.where(kind.isNotNull()).select("doc", *extra, kind.alias("kind"), xml_text.alias("xml_text"))
+def _as_records(pieces: DataFrame, kinds: Sequence[str], *extra: str) -> DataFrame:
+    cases = " ".join(f"WHEN startswith(text, '{kind}') THEN '{kind}'" for kind in kinds)
+    xml_text = f"'<' || trim(TRAILING '{_WHITE_SPACE}' FROM substring_index(text, '{FILE_END}', 1)) AS xml_text"
+    return pieces.selectExpr("doc", *extra, f"CASE {cases} END AS kind", xml_text).where("kind IS NOT NULL")
 
 
 def _as_tags(parents: DataFrame) -> DataFrame:
     """A tag's text ends at the next tag, unless it has children: then it runs to the end of its parent's."""
-    pieces = F.split("text", f"<(?=tag[{_WHITE_SPACE}/>])").alias("pieces")
-    parents = parents.where(F.col("text").contains("<tag"))
-    parents = parents.select("doc", pieces, F.col("text").contains("</tag").alias("has_end_tag"))
-    tags = parents.select("*", F.posexplode_outer("pieces").alias("pos", "piece")).where(F.col("pos") > 0)
-    to_the_end = F.array_join(F.slice("pieces", F.col("pos") + 1, F.size("pieces")), "<")
+    pieces = f"split(text, '<(?=tag[{_WHITE_SPACE}/>])') AS pieces"
+    tags = (
+        parents.where("contains(text, '<tag')")
+        .selectExpr("doc", pieces, "contains(text, '</tag') AS has_end_tag")
+        .selectExpr("*", "posexplode_outer(pieces) AS (pos, piece)")
+        .where("pos > 0")
+    )
+    to_the_end = F.expr("array_join(slice(pieces, pos + 1, size(pieces)), '<')")
     text = F.when(F.col("has_end_tag") & F.col("piece").rlike(_TAG_WITH_CHILDREN), to_the_end).otherwise(F.col("piece"))
     return tags.select("doc", F.concat(F.lit("<"), text).alias("xml_text"))

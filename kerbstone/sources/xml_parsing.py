@@ -77,10 +77,7 @@ def scan_tags(lines: DataFrame, key: str | None = None) -> DataFrame:
 
 def parse_tags(texts: DataFrame) -> DataFrame:
     """`(doc, k, v)` for each row of `cut_tags` that begins with a well-formed tag."""
-    plain = F.struct(plain_markup.attribute("k"), plain_markup.attribute("v"), F.lit(None)).cast(_LONE_TAG)
-    parsed = F.from_xml(_for_parser(), _LONE_TAG, _OPTIONS)
-    tags = _with_fields_of(texts, F.when(plain_markup.begins_with_tag(), plain).otherwise(parsed))
-    return tags.where(F.isnull("_corrupt")).select("doc", F.col("_k").alias("k"), F.col("_v").alias("v"))
+    return _with_fields_of(texts, _lone_tag()).where("_corrupt IS NULL").selectExpr("doc", "_k AS k", "_v AS v")
 
 
 def _with_fields_of(rows: DataFrame, parsed: Column) -> DataFrame:
@@ -97,6 +94,12 @@ def _for_parser() -> Column:
     return F.regexp_replace(F.regexp_replace("xml_text", _CAPITAL_IN_NAME, "$1$2$2"), r"[\x{FFFE}\x{FFFF}]", "\x01")
 
 
+@functools.cache
+def _lone_tag() -> Column:
+    plain = F.struct(plain_markup.attribute("k"), plain_markup.attribute("v"), F.lit(None)).cast(_LONE_TAG)
+    return F.when(plain_markup.begins_with_tag(), plain).otherwise(F.from_xml(_for_parser(), _LONE_TAG, _OPTIONS))
+
+
 def _enveloped() -> Column:
     opened = F.regexp_replace(_for_parser(), _PROLOG, f'$1<{_ENVELOPE} opened="">')
     return F.concat(opened, F.lit(f"</{_ENVELOPE}>"))
