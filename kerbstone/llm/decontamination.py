@@ -1,7 +1,7 @@
 """Find the documents that contain passages of a benchmark, by Wu-Manber search over their words.
 
 The benchmark is taken in blocks of bounded size. Each block is broadcast and the corpus is searched
-where it lies, so only the findings are shuffled. A larger benchmark costs more passes, not more memory.
+where it lies, so only the hits are gathered. A larger benchmark costs more passes, not more memory.
 """
 
 import functools
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm import batches
 from kerbstone.llm.frames import lean_steps, share, text_or_empty, texts
 from kerbstone.llm.wu_manber import PatternSet
+from kerbstone.operators.joins import lookup
 from kerbstone.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -39,7 +40,7 @@ def find_contamination(
     of windows cover, and `n_hit` counts those words. `item_ids` names their items, as sorted strings.
 
     Null and empty texts have no words and match nothing. An item without id hits but is not named.
-    Rows with the same id and text give one result row, ids may be null, and other columns are ignored.
+    Repeated rows each get their result, ids may be null or shared, and other columns are ignored.
     """
 
     def gathered(column: str):
@@ -50,17 +51,21 @@ def find_contamination(
         hit = state["hit"] + reached - F.greatest(state["reached"], span["start"])
         return F.struct(hit.alias("hit"), reached.alias("reached"))
 
-    findings = _search(docs, benchmark, window_words, block_characters)
-    merged = findings.groupBy("doc_id", "text_hash", "n_words").agg(gathered("item_ids"), gathered("spans"))
+    passes = _search(docs, benchmark, window_words, block_characters, with_clean=True)
+    row = F.struct("doc_id", "text_hash").alias("row")
+    hits = _hits(passes).withColumn("item_ids", F.array_compact("item_ids"))
+    hits = materialize(hits.groupBy(row).agg(gathered("item_ids"), gathered("spans")), "hits")
+    found = lookup(passes[0].select(row, "n_words"), hits, "row", "left")
+    found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
     n_hit = F.aggregate("spans", F.expr("struct(0L AS hit, 0L AS reached)"), cover)["hit"]
-    return merged.select("doc_id", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
+    return found.select("row.doc_id", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_characters: int = BLOCK_CHARACTERS
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    hits = _search(docs, benchmark, window_words, block_characters).where(F.size("spans") > 0)
+    hits = _hits(_search(docs, benchmark, window_words, block_characters, with_clean=False))
     hits = materialize(hits.select("doc_id", "text_hash"), "contaminated")
     same_row = docs["doc_id"].eqNullSafe(hits["doc_id"]) & (F.xxhash64(text_or_empty()) == hits["text_hash"])
     return docs.join(hits, same_row, "left_anti")
@@ -108,17 +113,23 @@ class _BenchmarkBlock:
         }
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, block_characters: int) -> DataFrame:
-    """A row of findings for each row of `docs` and each block of the benchmark."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, block_characters: int, with_clean: bool
+) -> list[DataFrame]:
+    """Per block of the benchmark, a table of the rows of `docs` that it hits. `with_clean`, the first has all rows."""
     corpus = texts(docs).withColumn("text_hash", F.xxhash64("text"))
     passes = []
     for items in _item_blocks(benchmark, block_characters):
         block = share(docs.sparkSession, _BenchmarkBlock(items, window_words))
         findings = corpus.mapInArrow(functools.partial(_findings, block=block), _FINDINGS)
         with lean_steps(docs.sparkSession):
-            passes.append(materialize(findings, "findings"))
+            passes.append(materialize(findings if with_clean and not passes else _hits([findings]), "findings"))
         block.unpersist()
-    return functools.reduce(DataFrame.union, passes).withColumn("item_ids", F.array_compact("item_ids"))
+    return passes
+
+
+def _hits(passes: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.union, passes).where(F.size("spans") > 0)
 
 
 def _item_blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list[Row]]:

@@ -45,7 +45,7 @@ def rows():
     parts = [*cuts, "two", "words", "TWO WORDS", prose(5, 10), *(prose(seed, 4) for seed in range(40))]
     texts = [*ODD_TEXTS, f"{LONG_TEXT} {PASSAGE}", *["words two"] * 9]
     texts += [" ".join(rng.choices(parts, k=rng.randint(1, 6))) for _ in range(200)]
-    return [*enumerate(texts), (4, "one"), (4, PASSAGE), (None, PASSAGE), (None, "clean")]
+    return [*enumerate(texts), (4, "one"), (4, PASSAGE), (4, PASSAGE), (None, PASSAGE), (None, "clean")]
 
 
 @pytest.mark.parametrize("length", [1, 2, 3, 5, 10])
@@ -65,7 +65,7 @@ def test_the_search_finds_every_occurrence(length):
 def test_overlap_equals_brute_force_in_one_block_or_several(spark, rows, block_characters):
     found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS), block_characters=block_characters)
     assert Counter((*row[:3], tuple(row.item_ids)) for row in found.collect()) == Counter(
-        (doc_id, *brute_force(text)) for doc_id, text in set(rows)
+        (doc_id, *brute_force(text)) for doc_id, text in rows
     )
 
 
