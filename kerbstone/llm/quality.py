@@ -39,8 +39,7 @@ def fit_log_ratios(
     `smoothing` is added to a bucket's count in the target and to the count that the corpus predicts,
     which pulls rare buckets towards 0. Without any trusted text all weights are 0.
     """
-    ids = trusted.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("is_trusted", F.lit(True))
+    sample = sample_ids(trusted, max_trusted).withColumn("is_trusted", F.lit(True))
     flagged = texts(docs).join(F.broadcast(sample), "doc_id", "left")
     tokens = flagged.select("is_trusted", _tokens().alias("tokens")).select("*", F.posexplode_outer("tokens"))
     token, successor = F.col("col"), F.get("tokens", F.col("pos") + 1)
@@ -61,6 +60,18 @@ def fit_log_ratios(
     return weights
 
 
+def sample_ids(rows: DataFrame, size: int) -> DataFrame:
+    """The `size` distinct values of `doc_id` that have the smallest hashes, or all if there are no more.
+
+    Spark picks the first rows of an order in one task, from `size` rows of every partition. Hashes
+    far too large to be picked are therefore dropped beforehand, which leaves that task about twice `size`.
+    """
+    ids = rows.select(F.col("doc_id").cast("bigint").alias("doc_id")).dropna()
+    share = (2 * size + 100) / max(ids.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    rank = F.xxhash64("doc_id")
+    return ids.where(rank / 2.0**64 + 0.5 <= share).distinct().orderBy(rank, "doc_id").limit(size)
+
+
 def judge_quality(docs: DataFrame, weights: list[int], rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure and judge every whole text of `docs`, without a shuffle. Words are separated by ASCII white space.
 

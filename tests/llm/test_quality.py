@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from kerbstone.llm.quality import QualityRules, fit_log_ratios, judge_quality
+from kerbstone.llm.quality import QualityRules, fit_log_ratios, judge_quality, sample_ids
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents
 
 
@@ -48,3 +48,11 @@ def test_without_documents_or_trusted_text_all_weights_are_zero(spark):
     nothing = documents(spark, [])
     assert not any(fit_log_ratios(nothing, nothing) + fit_log_ratios(documents(spark, [(1, "text")]), nothing))
     assert judge_quality(nothing, [0]).collect() == []
+
+
+def test_the_sample_has_the_distinct_ids_with_the_smallest_hashes(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id % 10000, 7) AS doc_id")
+    hashed = rows.dropna().selectExpr("xxhash64(doc_id)", "doc_id").collect()
+    by_hash = [doc_id for _, doc_id in sorted(set(hashed))]
+    for size in (1, 300, 50_000):
+        assert [row.doc_id for row in sample_ids(rows, size).collect()] == by_hash[:size]
