@@ -3,12 +3,16 @@
 They therefore work on any file system that Spark reaches, and a retried task leaves no second copy.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.filesystem import OwnFolder, list_names, rename
 
 FILES = "name string, content binary"
+# Naming a file is a wait for the file system, so many such waits are overlapped.
+RENAMES_AT_ONCE = 32
 
 
 def write_files(files: DataFrame, folder: str, last_character: str) -> None:
@@ -21,9 +25,13 @@ def write_files(files: DataFrame, folder: str, last_character: str) -> None:
     parts = OwnFolder(spark, folder, "_parts")
     rows = files.select("name", F.substr("content", F.lit(1), F.length("content") - 1).cast("string").alias("value"))
     rows.write.partitionBy("name").text(parts.path, compression="none", lineSep=last_character)
-    for partition in list_names(spark, parts.path):
+
+    def give_name(partition: str) -> None:
         (part,) = list_names(spark, f"{parts.path}/{partition}")
         rename(spark, f"{parts.path}/{partition}/{part}", f"{folder}/{partition.removeprefix('name=')}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(give_name, list_names(spark, parts.path)))
     parts.remove()
 
 
