@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.workspace import materialize
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of `rows` shuffle both its sides.
@@ -33,3 +35,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def lookup_nodes(refs: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Join exploded references to `nodes` on `node_id`. Both grow with the map, so neither is broadcast."""
     return lookup(never_broadcast(refs), nodes, "node_id", how)
+
+
+def refs_to(refs: DataFrame, few_nodes: DataFrame) -> DataFrame:
+    """The exploded references whose `node_id` is among `few_nodes`, such as the humps or gates of a map.
+
+    The nodes are stored first, and only that side of this kind of join can be broadcast. While their
+    measured size allows it, the references are therefore neither shuffled nor sorted.
+    """
+    return lookup(refs, materialize(few_nodes.select("node_id"), "few-nodes"), "node_id", "left_semi")
+
+
+def flag_refs_to(refs: DataFrame, few_nodes: DataFrame, name: str) -> DataFrame:
+    """Like `refs_to`, but keep all references and add the boolean `name`. No id may repeat in `few_nodes`."""
+    flags = materialize(few_nodes.select("node_id"), "few-nodes").withColumn(name, F.lit(True))
+    return lookup(refs, flags, "node_id", "left").fillna({name: False})

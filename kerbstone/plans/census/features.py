@@ -21,7 +21,7 @@ from kerbstone.functions.tags import (
 )
 from kerbstone.operators.aggregates import count_by, totals
 from kerbstone.operators.elements import current_where, distinct_node_refs, nodes_with_tag, union_all, ways_with_key
-from kerbstone.operators.joins import lookup_nodes
+from kerbstone.operators.joins import refs_to
 from kerbstone.operators.ordering import number_rows, ranked_top_k
 from kerbstone.operators.trips import count_trips
 from kerbstone.sinks.text import write_key_values
@@ -61,7 +61,7 @@ def rank_all_highways(ways: DataFrame, folder: str) -> DataFrame:
 def top_highways_by_humps(ways: DataFrame, nodes: DataFrame, k: int = 15) -> DataFrame:
     """The `k` highways with the most distinct speed humps, with their rank, type and street name."""
     highways = ways_with_key(ways, HIGHWAY, highway_type=first_value(HIGHWAY), street=first_value(NAME))
-    humps = lookup_nodes(distinct_node_refs(highways, "way_id"), nodes_with_tag(nodes, HUMP))
+    humps = refs_to(distinct_node_refs(highways, "way_id"), nodes_with_tag(nodes, HUMP))
     ranking = ranked_top_k(count_by(humps, "way_id", "hump_count"), "hump_count", "way_id", k)
     # The ranking has at most k rows.
     labelled = highways.join(F.broadcast(ranking), "way_id")
@@ -76,7 +76,7 @@ def lift_gate_node_ways_by_type(
     own_types = F.array_intersect(all_types, values_of(HIGHWAY))
     highways = current_where(ways, F.size(own_types) > 0, node_refs="node_refs", types=own_types)
     highways = highways.withColumn("highway_type", F.explode("types"))
-    passages = lookup_nodes(distinct_node_refs(highways, "id", "highway_type"), nodes_with_tag(nodes, LIFT_GATE))
+    passages = refs_to(distinct_node_refs(highways, "id", "highway_type"), nodes_with_tag(nodes, LIFT_GATE))
     parts = union_all(
         ways.sparkSession.range(1, numPartitions=1).select(F.explode(all_types).alias("highway_type")),
         highways.select("highway_type", F.lit(1).alias("ways")),
@@ -96,7 +96,7 @@ def street_profile(elements: DataFrame, ways: DataFrame, nodes: DataFrame, trips
     addresses = current_where(elements, has_key(STREET), street=first_value(STREET), is_building=has_key(BUILDING))
     highways = ways_with_key(ways, HIGHWAY, street=first_value(NAME)).where(F.isnotnull("street"))
     hump_nodes = current_where(nodes, first_value(HUMP.k) == HUMP.v).withColumnRenamed("id", "node_id")
-    humps = lookup_nodes(distinct_node_refs(highways, "street"), hump_nodes).distinct()
+    humps = refs_to(distinct_node_refs(highways, "street"), hump_nodes).distinct()
     one = F.lit(1)
     parts = union_all(
         addresses.select("street", one.alias("addresses"), F.col("is_building").cast("int").alias("buildings")),

@@ -13,7 +13,7 @@ from kerbstone.functions.parsing import parse_int
 from kerbstone.functions.tags import BUILDING, HIGHWAY, HUMP, first_value
 from kerbstone.operators.aggregates import count_by
 from kerbstone.operators.elements import distinct_node_refs, located_nodes, nodes_with_tag, ways_with_key
-from kerbstone.operators.joins import lookup_nodes
+from kerbstone.operators.joins import refs_to
 from kerbstone.operators.outlines import with_points
 from kerbstone.workspace import materialize
 
@@ -65,7 +65,7 @@ def predict_speed_limit(ways: DataFrame, nodes: DataFrame, training_end: datetim
         words=_tag_words(_SPEED_KEY),
         lanes=parse_int(first_value("lanes")),
     )
-    humps = lookup_nodes(distinct_node_refs(highways, "way_id"), nodes_with_tag(nodes, HUMP))
+    humps = refs_to(distinct_node_refs(highways, "way_id"), nodes_with_tag(nodes, HUMP))
     examples = highways.join(count_by(humps, "way_id", "humps"), "way_id", "left")
     predictions = _classify(examples, ["humps", "lanes"], (F.col("edited_at") < training_end) & F.isnotnull("label"))
     speeds = predictions.withColumns({name: F.col(name).cast("int") for name in ("label", "predicted")})

@@ -10,7 +10,7 @@ from kerbstone.functions.tags import HIGHWAY, HUMP, LIFT_GATE, NAME, first_value
 from kerbstone.operators.aggregates import count_by, totals
 from kerbstone.operators.components import connected_components, edges_by_shared_key, with_component
 from kerbstone.operators.elements import distinct_node_refs, explode_node_refs, nodes_with_tag, union_all, ways_with_key
-from kerbstone.operators.joins import lookup, lookup_nodes
+from kerbstone.operators.joins import flag_refs_to, lookup
 from kerbstone.operators.outlines import along_way
 from kerbstone.workspace import materialize
 
@@ -36,11 +36,11 @@ def connected_streets(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per chain of touching highways of one name: `street_id`, `street`, `ways`, `node_count`, `hump_count`."""
     named = ways_with_key(ways, HIGHWAY, street=first_value(NAME)).dropna(subset="street")
     streets = _joined_at_nodes(materialize(named, "named-highways"), "street_id", "street")
-    humps = nodes_with_tag(nodes, HUMP).withColumn("hump_count", F.lit(1))
     stops = distinct_node_refs(streets, "street_id", "street").distinct()
+    stops = flag_refs_to(stops, nodes_with_tag(nodes, HUMP), "is_hump")
     parts = union_all(
         streets.select("street_id", "street", F.lit(1).alias("ways")),
-        lookup_nodes(stops, humps, "left").withColumn("node_count", F.lit(1)),
+        stops.withColumns({"node_count": F.lit(1), "hump_count": F.col("is_hump").cast("int")}),
     )
     return parts.groupBy("street_id", "street").agg(*totals("ways", "node_count", "hump_count"))
 
@@ -78,8 +78,7 @@ def _stretches(ways: DataFrame, nodes: DataFrame, main_types: Sequence[str]) ->
     on_main_road = F.size(F.array_intersect(values_of(HIGHWAY), F.lit(list(main_types)))) > 0
     highways = ways_with_key(ways, HIGHWAY, on_main_road=on_main_road, node_count=distinct_ref_count())
     refs = explode_node_refs(highways, "way_id", "on_main_road", "node_count").dropna(subset="node_id")
-    gates = nodes_with_tag(nodes, LIFT_GATE).withColumn("is_gate", F.lit(True))
-    stops = lookup_nodes(refs, gates, "left").fillna({"is_gate": False})
+    stops = flag_refs_to(refs, nodes_with_tag(nodes, LIFT_GATE), "is_gate")
 
     way = along_way()
     adjacent = F.lag("pos").over(way).eqNullSafe(F.col("pos") - 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.catalog import all_queries, sql_of
 from kerbstone.filesystem import exists
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import flag_refs_to, lookup, refs_to
 from kerbstone.plans.loading import inference
 from kerbstone.plans.reports import inputs
 from kerbstone.workspace import discard, materialize, shared_folder
@@ -79,6 +79,19 @@ def test_references_are_not_broadcast_however_small_the_ways_look(spark, dirty_d
     assert "Broadcast" not in plan_of(QUERIES[name](spark, dirty_dir), capsys)
 
 
+@pytest.mark.parametrize(("broadcast_limit", "is_shuffled"), [("10m", False), ("10b", True)])
+def test_references_to_few_nodes_are_shuffled_only_beyond_the_broadcast_limit(
+    spark, spark_settings, capsys, broadcast_limit, is_shuffled
+):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    refs = spark.range(1).selectExpr("explode(array(1L, 2L, 2L, NULL)) AS node_id")
+    humps = spark.range(2, 4).toDF("node_id")
+    kept, flagged = refs_to(refs, humps), flag_refs_to(refs, humps, "is_hump")
+    assert all(("hashpartitioning" in plan_of(rows, capsys)) == is_shuffled for rows in (kept, flagged))
+    assert_same_rows(kept, [(2,), (2,)])
+    assert_same_rows(flagged, [(1, False), (2, True), (2, True), (None, False)])
+
+
 def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(spark, dirty_dir, capsys):
     plan = plan_of(QUERIES["building_footprints"](spark, dirty_dir), capsys)
     assert plan.count("row_number(), 1, Partial") == 2
