@@ -2,12 +2,18 @@
 
 import itertools
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from kerbstone.operators import components
-from kerbstone.plans.network.queries import road_components, station_pagerank
+from kerbstone.plans.network.queries import (
+    connected_streets,
+    road_components,
+    roads_behind_lift_gates,
+    station_pagerank,
+)
 from kerbstone.plans.network.relations import expand_relations
 from tests.support import assert_same_rows, current, frame, read_rows, relation, tags_of
 
@@ -68,3 +74,53 @@ def test_road_components_equal_a_plain_search(spark, request, tables):
     expected = {frozenset(ref for kind, ref in group if kind == "way") for group in groups}
     found = road_components(spark, folder).groupBy("component_id").agg({"way_id": "collect_list"})
     assert {frozenset(way_ids) for _, way_ids in found.collect()} == expected
+
+
+def reachable(starts, neighbours, closed=frozenset()):
+    seen, frontier = set(), set(starts)
+    while frontier := frontier - seen - closed:
+        seen |= frontier
+        frontier = {other for vertex in frontier for other in neighbours[vertex]}
+    return seen
+
+
+def highways_and_tagged_nodes(folder, tag):
+    highways = [row for row in current(read_rows(folder, "map_ways")).values() if "highway" in dict(tags_of(row))]
+    return highways, {ref for ref, row in current(read_rows(folder, "map_nodes")).items() if tag in tags_of(row)}
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
+def test_connected_streets_equal_a_plain_search(spark, request, tables):
+    folder, neighbours, names = request.getfixturevalue(tables), defaultdict(set), {}
+    highways, humps = highways_and_tagged_nodes(folder, ("traffic_calming", "hump"))
+    for row in highways:
+        if (name := next((v for k, v in tags_of(row) if k == "name"), None)) is not None:
+            names[row["id"]] = name
+            for stop in ((name, ref) for ref in row["node_refs"] if ref is not None):
+                neighbours[row["id"]].add(stop)
+                neighbours[stop].add(row["id"])
+
+    expected = set()
+    for way_id, name in names.items():
+        street = reachable([way_id], neighbours)
+        way_ids = street & names.keys()
+        refs = {ref for _, ref in street - way_ids}
+        expected.add((min(way_ids), name, len(way_ids), len(refs), len(refs & humps)))
+    assert_same_rows(connected_streets(spark, folder), list(expected))
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
+def test_roads_behind_gates_are_those_that_a_plain_search_loses_when_the_gates_close(spark, request, tables):
+    folder, neighbours, sources = request.getfixturevalue(tables), defaultdict(set), set()
+    highways, gates = highways_and_tagged_nodes(folder, ("barrier", "lift_gate"))
+    refs = {row["id"]: set(row["node_refs"]) - {None} for row in highways}
+    for row in highways:
+        if any(k == "highway" and v in ("primary", "secondary", "tertiary") for k, v in tags_of(row)):
+            sources |= refs[row["id"]] - gates
+        for a, b in (pair for pair in itertools.pairwise(row["node_refs"]) if None not in pair):
+            neighbours[a].add(b)
+            neighbours[b].add(a)
+
+    behind = reachable(sources, neighbours) - reachable(sources, neighbours, closed=gates) - gates
+    expected = [(way_id, len(own & behind), len(own)) for way_id, own in refs.items() if own & behind]
+    assert_same_rows(roads_behind_lift_gates(spark, folder), expected)
