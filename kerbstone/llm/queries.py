@@ -41,7 +41,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_table(spark, data_dir, "documents"), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
         F.sha2(listed(of_kinds(*BASE_SECRET_KINDS)), 256).alias("base_sha256"),

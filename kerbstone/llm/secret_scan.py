@@ -55,18 +55,21 @@ _SCOPE_BREAK = Rule("scope_break", "break", False, r"(\n[ \t\r]*+(?:\n|\[[^\]\n]
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, linked: boolean>>"
 
 
-def scan_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int = DEFAULT_REACH, whole_assignments: bool = False) -> DataFrame:
     """`(doc_id, spans)` for every row of `docs`.
 
     `spans` lists `(kind, start, end, linked)` by start, in code points from 0 with the end
     excluded. `linked` says that a complementary part is at most `reach` characters away in the
     same scope. A weak candidate that overlaps a strong span of its own role is left out.
 
+    An `assign` span is the assigned value, or with `whole_assignments` all from the keyword to the
+    end of the value. Links and overlaps are judged by the value in both cases.
+
     Null and empty texts have no spans, and texts of any length are scanned whole. Repeated rows
     each get their result, ids may be null or shared, and other columns are ignored.
     """
     spans = F.coalesce("spans", F.array().cast(_SPANS))
-    return _with_spans(docs, ["doc_id"], reach).select("row.doc_id", spans.alias("spans"))
+    return _with_spans(docs, ["doc_id"], reach, whole_assignments).select("row.doc_id", spans.alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = DEFAULT_REACH) -> DataFrame:
@@ -78,17 +81,17 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = DEFAU
     return _with_spans(docs, ["*"], reach).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, columns: list[str], reach: int) -> DataFrame:
+def _with_spans(docs: DataFrame, columns: list[str], reach: int, whole_assignments: bool = False) -> DataFrame:
     """Each row's `columns` as the struct `row`, and its `spans` or null."""
     doc = F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc")
     parts = materialize(_parts(docs.select(doc, text_or_empty().alias("text"))), "credential-parts")
-    found = materialize(_reported_spans(parts, reach), "credentials")
+    found = materialize(_reported_spans(parts, reach, whole_assignments), "credentials")
     discard(parts)
     return lookup(docs.select(doc, F.struct(*columns).alias("row")), found, "doc", "left")
 
 
 def _parts(docs: DataFrame) -> DataFrame:
-    """All candidates as `(doc, scope, rule, start, end)`, where `rule` is an index into `RULES`."""
+    """All candidates as `(doc, scope, rule, match_start, start, end)`, where `rule` is an index into `RULES`."""
     # Nothing is reported without a strong match or a secret, so other texts are not searched further.
     telling = [rule for rule in RULES if rule.strong or rule.role == "secret"]
     suspects = docs.where(functools.reduce(operator.or_, (F.col("text").rlike(rule.pattern) for rule in telling)))
@@ -99,11 +102,12 @@ def _parts(docs: DataFrame) -> DataFrame:
     located = matches.withColumn("end", F.sum("advance").over(by_rule)).withColumn("start", F.expr("end - length"))
     is_break = F.col("rule") == len(RULES)
     scoped = located.withColumn("scope", F.count_if(is_break).over(Window.partitionBy("doc").orderBy("start")))
-    return scoped.where(F.col("length") >= _of_rule("min_length")).select("doc", "scope", "rule", "start", "end")
+    long_enough = scoped.where(F.col("length") >= _of_rule("min_length"))
+    return long_enough.selectExpr("doc", "scope", "rule", "end - match_length AS match_start", "start", "end")
 
 
 def _matches(number: int, rule: Rule) -> Column:
-    """For each match, its span's `length` and how far its end is in `advance` of the end of the one before."""
+    """Per match its `match_length`, its span's `length`, and how far it ends in `advance` of the one before."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -116,6 +120,7 @@ def _matches(number: int, rule: Rule) -> Column:
             F.lit(number).alias("rule"),
             index.alias("match"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
+            F.length(piece["whole"]).alias("match_length"),
             F.length(piece["span"]).alias("length"),
         ),
     )
@@ -126,7 +131,7 @@ def _of_rule(field: str) -> Column:
     return F.get(F.lit([getattr(rule, field) for rule in RULES]), "rule")
 
 
-def _reported_spans(parts: DataFrame, reach: int) -> DataFrame:
+def _reported_spans(parts: DataFrame, reach: int, whole_assignments: bool) -> DataFrame:
     """`(doc, spans)` of the strong parts and of the weak ones that have a complement within `reach`.
 
     The interval join runs on bins of `reach` characters. A part's neighbourhood is wider than a
@@ -148,10 +153,13 @@ def _reported_spans(parts: DataFrame, reach: int) -> DataFrame:
     reported = (
         never_broadcast(parts.select("*", bins(start - reach, end + reach)))
         .join(complements, ["doc", "scope", "is_secret", "bin"], "left")
-        .groupBy("doc", "rule", "start", "end")
+        .groupBy("doc", "rule", "match_start", "start", "end")
         .agg((F.count_if(near) > 0).alias("linked"))
         .where(F.col("linked") | _of_rule("strong"))
     )
+    if whole_assignments:
+        is_assignment = _of_rule("kind") == "assign"
+        reported = reported.withColumn("start", F.when(is_assignment, F.col("match_start")).otherwise(start))
     span = F.struct(_of_rule("kind").alias("kind"), start, end, "linked").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct(start, "rule", span)))
     return reported.groupBy("doc").agg(in_order["span"].alias("spans"))

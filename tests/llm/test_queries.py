@@ -69,12 +69,26 @@ def test_base_secrets_equal_plain_patterns(spark, sample_dir, sample):
     assert len(found) == len(sample) and any(row.n_assign for row in found)
     for row in found:
         text = sample[row.doc_id]["text"]
-        spans = [(kind, *m.span(1)) for kind, p, least in patterns for m in re.finditer(p, text) if len(m[1]) >= least]
+        spans = [(kind, *m.span()) for kind, p, least in patterns for m in re.finditer(p, text) if len(m[1]) >= least]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
         assert row.base_sha256 == sha256(listed) and set(listed) <= set(row.spans.split(","))
         assert list(row[1:4]) == [sum(span[0] == kind for span in spans) for kind, _, _ in patterns]
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        f'😀 token = "{"0a" * 12}"': ["assign:2:35", "hex:11:35"],
+        f"{'0a' * 12}pi_Key:AKIA{'X' * 16}": ["hex:0:24", "assign:23:51", "access:31:51"],
+        "password=short secret:enough": ["assign:15:28"],
+        None: [],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(row.spans, row.base_sha256) for row in sorted(queries.secret_spans(spark, str(tmp_path)).collect())]
+    assert found == [(",".join(spans), sha256(spans)) for spans in expected.values()]
+
+
 def test_held_out_languages_are_predicted(spark, sample_dir, sample):
     found = queries.document_languages(spark, sample_dir).collect()
     assert {row.doc_id for row in found if row.held_out} == {n for n in sample if zlib.crc32(b"%d" % n) % 5 == 0}
