@@ -1,7 +1,8 @@
 """PageRank of the bike stations: where the flow of trips tends to carry the bikes.
 
 Random jumps and the bikes left at dead ends spread evenly, so the scores are proportional to the
-solution of `weight = 1 + damping * inflow`. It is found by iterating a join and a sum.
+solution of `weight = 1 + damping * inflow`. It is found by iterating a join and a sum. No side of
+that join is broadcast, since it would then be gathered on one machine again at every step.
 """
 
 from pyspark.sql import DataFrame
@@ -22,12 +23,17 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     flows = materialize(trips_between_stations(trips).toDF("station_id", "to_id", "trips"), "flows")
     departures = flows.groupBy("station_id").agg(F.sum("trips").alias("departures"))
     passed_on = (damping * F.col("trips") / F.col("departures")).alias("passed_on")
-    links = materialize(lookup(flows, departures, "station_id").select("station_id", "to_id", passed_on), "links")
+    links = materialize(_with_station(flows, departures).select("station_id", "to_id", passed_on), "links")
     weights = _solve(links, damping)
     discard(flows, links)
     return weights.select("station_id", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("score"))
 
 
+def _with_station(links: DataFrame, per_station: DataFrame) -> DataFrame:
+    """Shuffle both sides and hash each partition's stations, so that the links need no sorting."""
+    return lookup(links, per_station.hint("shuffle_hash"), "station_id")
+
+
 def _solve(links: DataFrame, damping: float) -> DataFrame:
     stations = links.select(F.explode(F.array("station_id", "to_id")).alias("station_id")).distinct()
     stored = materialize(stations.withColumn("weight", F.lit(1 / (1 - damping))), "weights")
@@ -35,7 +41,7 @@ def _solve(links: DataFrame, damping: float) -> DataFrame:
     while change > TOLERANCE:
         weights, ones = stored, stored.select("station_id", F.lit(1.0).alias("weight"), F.col("weight").alias("before"))
         for _ in range(_STEPS_PER_TABLE):
-            inflow = lookup(links, weights, "station_id").selectExpr("to_id", "weight * passed_on", "NULL")
+            inflow = _with_station(links, weights).selectExpr("to_id", "weight * passed_on", "NULL")
             weights = ones.union(inflow).groupBy("station_id").agg(*totals("weight", "before"))
         superseded, stored = stored, materialize(weights, "weights")
         discard(superseded)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from kerbstone.operators import components
+from kerbstone.plans.network import pagerank
 from kerbstone.plans.network.queries import (
     connected_streets,
     road_components,
@@ -15,6 +16,7 @@ from kerbstone.plans.network.queries import (
     station_pagerank,
 )
 from kerbstone.plans.network.relations import expand_relations
+from kerbstone.workspace import materialize
 from tests.support import assert_same_rows, current, frame, read_rows, relation, tags_of
 
 
@@ -63,6 +65,14 @@ def test_pagerank_solves_its_equations(spark, request, tables):
     assert_same_rows(station_pagerank(spark, folder), solved_pagerank(folder))
 
 
+def test_no_step_of_pagerank_broadcasts_a_table(spark, capsys, monkeypatch):
+    monkeypatch.setattr(pagerank, "materialize", lambda rows, label: rows.explain() or materialize(rows, label))
+    trips = [{"trip_id": n, "start_station_id": n, "end_station_id": (n + 1) % 4} for n in range(4)]
+    assert_same_rows(pagerank.station_pagerank(frame(spark, "bike_trips", trips)), [(n, 0.25) for n in range(4)])
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
 def test_road_components_equal_a_plain_search(spark, request, tables):
     folder, groups = request.getfixturevalue(tables), []
