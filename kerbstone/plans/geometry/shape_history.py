@@ -2,21 +2,28 @@
 
 Moments are microseconds. An element's state is a struct that sorts by which edit wins, so its state
 at any moment is a running maximum. A way is measured only when it or one of its nodes changes.
+
+A way's history is cut into stretches, each begun by an edit of the way or after a fixed number of
+moments. Its nodes are looked up once per stretch, and the moves within it are replayed on that
+outline. A move thus costs the shuffles one position, not one for each node of the way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.binding import let
 from kerbstone.functions.geo import distance_m, is_located
 from kerbstone.operators.edits import is_deletion
 from kerbstone.operators.elements import current_rows, union_all
 from kerbstone.operators.joins import lookup, lookup_nodes
 from kerbstone.operators.ordering import with_previous, with_running_max, with_running_total
-from kerbstone.workspace import materialize, materialize_all
+from kerbstone.workspace import discard, materialize, materialize_all
 
 _BEFORE_ALL_EDITS = -(2**63)
 # Histories are processed in buckets of 2**36 microseconds, about 19 hours.
 _BUCKET_BITS = 36
+# A stretch has at most 2**7 moments.
+_STRETCH_BITS = 7
 
 
 def way_shape_history(nodes: DataFrame, ways: DataFrame, edits: DataFrame) -> DataFrame:
@@ -34,14 +41,14 @@ def way_shape_history(nodes: DataFrame, ways: DataFrame, edits: DataFrame) -> Da
     )
     first_nodes = first_nodes.select("node_id", F.col("state").alias("first"))
 
-    ever_used = way_states.select("way_id", F.explode("state.content").alias("node_id")).distinct()
-    moments = lookup_nodes(ever_used, _moves(node_edits, first_nodes)).select("way_id", "moment")
-    versions = materialize(_states_at(union_all(way_states, moments), "way_id"), "way-versions")
-    shapes = materialize(_shapes(versions, node_edits, first_nodes), "shapes")
+    moves = materialize(_moves(node_edits, first_nodes), "moves")
+    stretches = _stretches(way_states, moves)
+    shapes = materialize(_replayed(_with_shape(stretches, moves, first_nodes)), "shapes")
 
     changes = with_previous(shapes, ["way_id"], "moment", "shape", bucket_bits=_BUCKET_BITS)
-    changes = changes.where(~F.equal_null("shape", "previous.shape"))
-    changes = materialize(changes.select("way_id", "moment", "version", _length_m().alias("length_m")), "changes")
+    changes = changes.where(F.col("is_step") | ~F.equal_null("shape", "previous.shape"))
+    changes = materialize(changes.select("way_id", "moment", "version", "length_m"), "changes")
+    discard(way_states, moves, stretches, shapes)
     changes = changes.withColumns({"exists": F.isnotnull("length_m").cast("int"), "age": F.bitwise_not("moment")})
     numbered = with_running_total(changes, "exists", "shape_no", ["way_id"], "moment", _BUCKET_BITS)
     periods = with_previous(numbered, ["way_id"], "age", "moment", bucket_bits=_BUCKET_BITS).where("exists = 1")
@@ -79,27 +86,96 @@ def _position(state: str) -> Column:
 
 
 def _moves(node_edits: DataFrame, first_nodes: DataFrame) -> DataFrame:
-    """`(node_id, moment)` whenever a node moves, appears or vanishes."""
+    """`(node_id, moment, point)` whenever a node moves, appears or vanishes."""
     steps = with_previous(_states_at(node_edits, "node_id"), ["node_id"], "moment", "state", bucket_bits=_BUCKET_BITS)
-    moved = ~F.equal_null(_position("state"), _position("previous.state"))
-    return lookup(steps, first_nodes, "node_id", "left").where(moved).select("node_id", "moment")
+    point = _position("state")
+    moved = lookup(steps, first_nodes, "node_id", "left").where(~F.equal_null(point, _position("previous.state")))
+    return moved.select("node_id", "moment", point.alias("point"))
+
 
+def _stretches(way_states: DataFrame, moves: DataFrame) -> DataFrame:
+    """A stored row per stretch: `way_id`, its first `moment`, the way's `version` and `refs`, and the `steps`.
 
-def _shapes(versions: DataFrame, node_edits: DataFrame, first_nodes: DataFrame) -> DataFrame:
-    """`(way_id, moment, version, shape)`, where the shape is null while the way does not exist."""
-    refs = versions.select("way_id", "moment", F.posexplode("state.content").alias("pos", "node_id"))
-    asked = refs.where(F.col("moment") > _BEFORE_ALL_EDITS).select("node_id", "moment")
-    edited = _states_at(union_all(node_edits, asked), "node_id")
-    placed = lookup(lookup_nodes(refs, first_nodes, "left"), edited, ["node_id", "moment"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("pos", _position("state").alias("point"))))
+    A step is a later moment of the stretch at which a node among `refs` moves, with that moment's `moves`.
+    """
+    ever_used = way_states.select("way_id", F.explode("state.content").alias("node_id")).distinct()
+    felt = lookup_nodes(ever_used, moves).select("way_id", "moment", F.struct("node_id", "point").alias("move"))
+    events = union_all(way_states, felt).groupBy("way_id", "moment")
+    events = materialize(events.agg(F.max("state").alias("offer"), F.collect_list("move").alias("moves")), "events")
+
+    # An edit of the way weighs as much as a full stretch, and so always begins one.
+    weighed = events.withColumn("weight", F.when(F.isnull("offer"), 1).otherwise(2**_STRETCH_BITS))
+    weighed = with_running_total(weighed, "weight", "total", ["way_id"], "moment", _BUCKET_BITS)
+    gathered = weighed.groupBy("way_id", F.shiftright("total", _STRETCH_BITS).alias("stretch")).agg(
+        F.min("moment").alias("moment"),
+        F.max("offer").alias("offer"),
+        F.sort_array(F.collect_list(F.struct("moment", "moves"))).alias("steps"),
+    )
+    gathered = materialize(gathered, "gathered-events")
+    refs = F.col("state.content")
+
+    def is_step(step: Column, place: Column) -> Column:
+        return (place > 0) & F.arrays_overlap(step["moves"]["node_id"], refs)
+
+    stretches = with_running_max(gathered, "offer", "state", ["way_id"], "stretch", _STRETCH_BITS).select(
+        "way_id", "moment", "state.version", refs.alias("refs"), F.filter("steps", is_step).alias("steps")
+    )
+    stretches = materialize(stretches, "stretches")
+    discard(events, gathered)
+    return stretches
+
+
+def _with_shape(stretches: DataFrame, moves: DataFrame, first_nodes: DataFrame) -> DataFrame:
+    """Add the `shape` at the first moment of each stretch, which is null while the way does not exist."""
+    refs = stretches.select("way_id", "moment", F.posexplode("refs").alias("pos", "node_id"))
+    is_later = F.col("moment") > _BEFORE_ALL_EDITS
+    offers = moves.select("node_id", "moment", F.struct("moment", "point").alias("state"))
+    last_moves = _states_at(union_all(offers, refs.where(is_later).select("node_id", "moment")), "node_id")
+    later_refs = lookup(refs.where(is_later), last_moves.where(F.isnotnull("state")), ["node_id", "moment"], "left")
+    first_points = first_nodes.select("node_id", F.col("first.content").alias("first_point"))
+    placed = lookup_nodes(union_all(refs.where(~is_later), later_refs), first_points, "left")
+    point = F.when(F.isnull("state"), F.col("first_point")).otherwise(F.col("state.point"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", point.alias("point"))))
     outlines = placed.groupBy("way_id", "moment").agg(in_order["point"].alias("points"))
-    shape = F.when(F.isnotnull("state.content"), F.coalesce("points", F.array())).alias("shape")
-    return versions.join(outlines, ["way_id", "moment"], "left").select("way_id", "moment", "state.version", shape)
+    shape = F.when(F.isnotnull("refs"), F.coalesce("points", F.array())).alias("shape")
+    return stretches.join(outlines, ["way_id", "moment"], "left").select(*stretches.columns, shape)
+
+
+def _replayed(stretches: DataFrame) -> DataFrame:
+    """`(way_id, moment, version, length_m, is_step, shape)` for the start and each step of the `stretches`.
+
+    A step always changes the shape, so `shape` is only kept at the two ends, to compare neighbouring stretches.
+    """
+
+    def moved(shape: Column, moves: Column) -> Column:
+        def placed(ref: Column, point: Column) -> Column:
+            return F.when(F.array_contains(F.map_keys(moves), ref), F.try_element_at(moves, ref)).otherwise(point)
+
+        return F.zip_with("refs", shape, placed)
+
+    def measured(shape: Column, lengths: Column) -> Column:
+        return F.struct(shape.alias("last_shape"), F.concat(lengths, F.array(_length_m(shape))).alias("lengths"))
+
+    def advance(so_far: Column, moves: Column) -> Column:
+        return let(moved(so_far["last_shape"], moves), lambda shape: measured(shape, so_far["lengths"]))
+
+    all_moves = F.transform("steps", lambda step: F.map_from_entries(step["moves"]))
+    outcome = F.aggregate(all_moves, measured(F.col("shape"), F.array()), advance)
+    rows = stretches.select("*", F.inline(F.array(outcome)))
+    step = F.col("step")
+    return rows.select("*", F.posexplode("lengths").alias("step", "length_m")).select(
+        "way_id",
+        F.coalesce(F.get("steps", step - 1)["moment"], "moment").alias("moment"),
+        "version",
+        "length_m",
+        (step > 0).alias("is_step"),
+        F.when(step == 0, F.col("shape")).when(step == F.size("steps"), F.col("last_shape")).alias("shape"),
+    )
 
 
-def _length_m() -> Column:
+def _length_m(shape: Column) -> Column:
     def step(here: Column, pos: Column) -> Column:
-        ahead = F.get("shape", pos + 1)
+        ahead = F.get(shape, pos + 1)
         return F.coalesce(distance_m(here["lat"], here["lon"], ahead["lat"], ahead["lon"]), F.lit(0.0))
 
-    return F.aggregate(F.transform("shape", step), F.lit(0.0), lambda so_far, length: so_far + length)
+    return F.aggregate(F.transform(shape, step), F.lit(0.0), lambda so_far, length: so_far + length)
