@@ -117,20 +117,43 @@ def _lists(steps: list[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values[np.argsort(numbers, kind="stable")])
 
 
-def advance(graph: pa.Table, requests: pa.Table, directed: bool, everywhere: bool) -> pa.Table:
+def pack_cell(arcs: pa.Table) -> pa.Table:
+    """The `arcs` of one cell as one row `(cell, arcs)`. Opposite arcs are put side by side, which compresses best."""
+    tails, heads = arcs["tail"].to_numpy(), arcs["head"].to_numpy()
+    paired = arcs.drop_columns("cell").take(np.lexsort((tails, np.maximum(tails, heads), np.minimum(tails, heads))))
+    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, paired.schema, options=options) as writer:
+        writer.write_table(paired)
+    return pa.table({"cell": arcs["cell"][:1], "arcs": [packed.getvalue().to_pybytes()]})
+
+
+def _unpacked(cells: pa.Table, backward: bool) -> pa.Table:
+    arcs = pa.concat_tables(pa.ipc.open_stream(cell).read_all() for cell in cells["arcs"].drop_null().to_pylist())
+    swapped = {"tail": "head", "head": "tail"} if backward else {}
+    return arcs.rename_columns([swapped.get(name, name) for name in arcs.column_names])
+
+
+def _as_shown(vertices: pa.Array, arcs: pa.Table) -> pa.Array:
+    """`vertices`, with each one replaced by the `alias` that the arcs to it have, if any."""
+    renaming = arcs.filter(pc.is_valid(arcs["alias"]))
+    heads, aliases = (renaming[name].combine_chunks() for name in ("head", "alias"))
+    return pc.coalesce(aliases.take(pc.index_in(vertices, value_set=heads)), vertices)
+
+
+def advance(graph: pa.Table, requests: pa.Table, directed: bool, backward: bool, everywhere: bool) -> pa.Table:
     """Search from the `requests` that have a distance, and report what they reach.
 
-    Reported are the vertices of the other requests, the exits (the rows of `graph` without a head)
+    Reported are the vertices of the other requests, the exits (the rows of `graph` without arcs)
     and, if `everywhere`, all others. Each report is its seed's row plus the vertex `reached` and its
     distance `reached_m`. A seed whose search was cut short by its radius also reports a null vertex,
     at the least distance that it had to refuse.
     """
-    is_seed, is_arc = pc.is_valid(requests["distance_m"]), pc.is_valid(graph["head"])
+    is_seed = pc.is_valid(requests["distance_m"])
     all_seeds = requests.filter(is_seed).sort_by([("origin", "ascending"), ("vertex", "ascending")])
     if not len(all_seeds):
         return _reports(all_seeds, np.array([], np.int64), np.array([], np.float64))
-    all_goals, exits = requests.filter(pc.invert(is_seed)), graph["tail"].filter(pc.invert(is_arc))
-    region = _Region(graph.filter(is_arc), directed, None if everywhere else np.append(requests["vertex"], exits))
+    all_goals, exits = requests.filter(pc.invert(is_seed)), graph["exit"].drop_null()
+    region = _Region(_unpacked(graph, backward), directed, None if everywhere else np.append(requests["vertex"], exits))
     always_wanted, reports = everywhere | np.isin(region.vertices, exits), []
     for seeds, searches in region.in_chunks(all_seeds, "search"):
         starts = region.slots(searches, seeds["search"], seeds["vertex"])
@@ -151,10 +174,11 @@ def _reports(seeds: pa.Table, vertices: np.ndarray, distances: np.ndarray) -> pa
     return seeds.append_column("reached", reached).append_column("reached_m", pa.array(distances))
 
 
-def trace(arcs: pa.Table, all_legs: pa.Table, directed: bool) -> pa.Table:
+def trace(cells: pa.Table, all_legs: pa.Table, directed: bool, backward: bool) -> pa.Table:
     """Add to each leg its `path`: the vertices after `entry` on a shortest way through the region to `exit`."""
     if not len(all_legs):
         return all_legs.append_column("path", pa.array([], pa.list_(pa.int64())))
+    arcs = _unpacked(cells, backward)
     region, traced = _Region(arcs, directed, np.append(all_legs["entry"], all_legs["exit"])), []
     for legs, entries in region.in_chunks(all_legs, "entry"):
         slot, radii = region.slots(entries, legs["entry"], legs["exit"]), np.zeros(len(entries))
@@ -170,6 +194,6 @@ def trace(arcs: pa.Table, all_legs: pa.Table, directed: bool) -> pa.Table:
         # Each leg's list of links starts with the -1 at which its walk ended; that one passes no vertex.
         links = _lists(steps[::-1])
         passed = region.passed.take(pc.if_else(pc.less(links.values, 0), None, links.values))
-        paths = pa.ListArray.from_arrays(passed.offsets.take(links.offsets), passed.values)
+        paths = pa.ListArray.from_arrays(passed.offsets.take(links.offsets), _as_shown(passed.values, arcs))
         traced.append(legs.append_column("path", paths))
     return pa.concat_tables(traced)

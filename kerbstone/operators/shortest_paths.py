@@ -6,7 +6,8 @@ with its closest neighbours. In one pass, every search runs to its end inside th
 entered. Spark then keeps the best distance to each exit (a vertex with arcs outside the region) and
 hands the improved ones to the regions beyond, unless even a straight line from there would reach no
 goal in time. Local routes take one pass and long ones a pass per region crossed. A task holds one
-region and one batch of searches, however large the graph or crowded the area.
+region and one batch of searches, however large the graph or crowded the area. Every pass sends a cell
+to each region that needs it, so its arcs are compressed once and travel as a single value.
 """
 
 from collections.abc import Callable
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from kerbstone.functions.geo import in_space, z_order
 from kerbstone.operators import region_search
 from kerbstone.operators.elements import first_per_key, union_all
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, never_broadcast
 from kerbstone.parallelism import spread_out
-from kerbstone.workspace import discard, materialize, read_folders, scratch_path, write_table
+from kerbstone.workspace import discard, materialize, materialize_all, read_folders, scratch_path, write_table
 
 ARCS_PER_CELL = 2**14
 CELLS_PER_REGION = 9
@@ -37,41 +38,51 @@ _LABEL = ("search", "vertex", "distance_m", "origin", "radius_m", "legs")
 class RoadGraph:
     """A graph as stored tables.
 
-    They are the `arcs` with their cell, the `homes` (cells and point in space) of each vertex, the
-    cells of the `regions`, and the regions' `exits`, which is None if no region has one.
+    They are the `cells` with their packed arcs, the `homes` (cells and point in space) of each vertex,
+    the cells of the `regions`, and the regions' `exits`, which is None if no region has one.
     """
 
-    arcs: DataFrame
+    cells: DataFrame
     homes: DataFrame
     regions: DataFrame
     exits: DataFrame | None
     directed: bool
+    backward: bool = False
 
     @classmethod
     def of(cls, arcs: DataFrame, directed: bool) -> "RoadGraph":
         """Divide arcs into cells and regions.
 
         An arc leads from `tail` at `lat`, `lon` to `head` at `next_lat`, `next_lon`. Its `length_m` is
-        no less than the straight line.
+        no less than the straight line. If it has an `alias`, paths show that in place of its head.
         """
+        alias = F.col("alias") if "alias" in arcs.columns else F.lit(None).cast("bigint").alias("alias")
+        arcs = arcs.select("tail", "lat", "lon", "head", "next_lat", "next_lon", "length_m", alias)
         along_curve = arcs.withColumn("z", z_order()).orderBy("z", "tail", "head")
         cell = F.call_function("div", F.monotonically_increasing_id(), F.lit(ARCS_PER_CELL))
         arcs = materialize(along_curve.withColumn("cell", cell).drop("z"), "arcs")
         ends = arcs.select("tail", "cell", "lat", "lon").union(arcs.select("head", "cell", "next_lat", "next_lon"))
         point = F.array(*(F.min(coordinate) for coordinate in in_space())).alias("point")
         cells = F.sort_array(F.collect_set("cell")).alias("cells")
-        homes = materialize(ends.groupBy(F.col("tail").alias("vertex")).agg(cells, point), "homes")
+        by_cell = arcs.select("cell", "tail", "head", "length_m", "alias").groupBy("cell")
+        homes, packed = materialize_all(
+            homes=ends.groupBy(F.col("tail").alias("vertex")).agg(cells, point),
+            cells=by_cell.applyInArrow(region_search.pack_cell, "cell bigint, arcs binary"),
+        )
+        discard(arcs)
         regions = materialize(_regions(homes), "regions")
         exits = materialize(_exits(homes, regions), "exits")
-        return cls(arcs, homes, regions, None if exits.isEmpty() else exits, directed)
+        return cls(packed, homes, regions, None if exits.isEmpty() else exits, directed)
 
     def reversed(self) -> "RoadGraph":
         """The graph with every arc turned the other way."""
-        return replace(self, arcs=self.arcs.withColumns({"tail": F.col("head"), "head": F.col("tail")}))
+        return replace(self, backward=not self.backward)
 
     def region_arcs(self) -> DataFrame:
-        """`(region, tail, head, length_m)`."""
-        return self.arcs.join(self.regions, "cell").select("region", "tail", "head", "length_m")
+        """`(region, arcs)`, with a row for the packed arcs of each of its cells."""
+        users = self.regions.groupBy("cell").agg(F.collect_list("region").alias("regions"))
+        # The outer join and outer explosion leave only the small side to be broadcast.
+        return self.cells.join(users, "cell", "left").select(F.explode_outer("regions").alias("region"), "arcs")
 
 
 def _regions(homes: DataFrame) -> DataFrame:
@@ -125,7 +136,7 @@ def shortest_routes(graph: RoadGraph, pairs: DataFrame) -> DataFrame:
 
 def with_paths(graph: RoadGraph, legs: DataFrame) -> DataFrame:
     """Add to rows of `(region, entry, exit, length_m, ...)` the `path`: the leg's vertices after its entry."""
-    trace = partial(region_search.trace, directed=graph.directed)
+    trace = partial(region_search.trace, directed=graph.directed, backward=graph.backward)
     return _in_batches(graph.region_arcs(), materialize(legs, "legs"), "entry", trace, "path array<bigint>")
 
 
@@ -166,11 +177,15 @@ def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> Data
     distance. A label with a null vertex says that the search was cut short by its radius.
     """
     spark, folder = seeds.sparkSession, scratch_path(seeds.sparkSession, "reached")
-    regions = graph.region_arcs()
+    regions = graph.region_arcs().withColumn("exit", F.lit(None).cast("bigint"))
     if graph.exits is not None:
-        regions = union_all(regions, graph.exits.select("region", F.col("vertex").alias("tail")))
-    advance = partial(region_search.advance, directed=graph.directed, everywhere=goals is None)
+        regions = union_all(regions, graph.exits.select("region", F.col("vertex").alias("exit")))
+    advance = partial(region_search.advance, directed=graph.directed, backward=graph.backward, everywhere=goals is None)
 
+    seeds = seeds.join(graph.homes, "vertex")
+    if goals is not None:
+        seeds = materialize(seeds, "seeds")
+        goals = materialize(_placed(graph, seeds, goals), "goals")
     first_requests = materialize(_first_requests(graph, seeds, goals), "requests")
     requests, known, passes, given_up = first_requests, None, [], []
     while True:
@@ -182,7 +197,7 @@ def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> Data
         reached = read_folders(spark, passes, labels.schema)
         leaving = lookup(labels, graph.exits, ["vertex", "region"]).withColumn("is_promising", F.lit(True))
         if goals is not None:
-            leaving = materialize(_judged(leaving, _outlooks(graph, goals, reached)), "leaving")
+            leaving = materialize(_judged(leaving, _outlooks(goals, reached, labels)), "leaving")
             given_up.append(leaving.where("NOT is_promising").select("search", F.col("radius_m").alias("distance_m")))
         superseded, known = known, materialize(_improved(known, leaving.where("is_promising")), "exit-labels")
         if superseded is not None:
@@ -195,22 +210,31 @@ def _spread(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> Data
         requests = entering.unionByName(awaited)
 
 
-def _outlooks(graph: RoadGraph, goals: DataFrame, reached: DataFrame) -> DataFrame:
+def _placed(graph: RoadGraph, seeds: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each goal with its `cells`, its `point` and its `direction` from the start of its search."""
+    placed = lookup(goals, graph.homes, "vertex")
+    placed = lookup(placed, seeds.selectExpr("search", "point AS start"), "search", "left")
+    direction = F.zip_with("point", "start", lambda there, here: there > here)
+    return placed.select("search", "vertex", "cells", "point", direction.alias("direction"))
+
+
+def _outlooks(goals: DataFrame, reached: DataFrame, latest: DataFrame) -> DataFrame:
     """Per search, a few `boxes` in space around its goals, each with the distance `bound_m` that a route must beat.
 
     The goals are boxed by their direction from the search's start. Those not reached yet have no bound.
+    Only the searches among the `latest` labels are still moving, so the others are not shuffled again.
     """
+    moving = latest.select("search").distinct()
+    goals, reached = (lookup(rows, moving, "search", "left_semi") for rows in (goals, reached))
     best = reached.groupBy("search", "vertex").agg(F.min("distance_m").alias("bound_m"))
-    placed = lookup(goals.join(best, ["search", "vertex"], "left"), graph.homes, "vertex")
-    placed = lookup(placed, graph.homes.selectExpr("vertex AS search", "point AS start"), "search")
+    placed = never_broadcast(goals).join(best, ["search", "vertex"], "left")
     axes = [F.col("point")[axis] for axis in range(3)]
-    direction = F.zip_with("point", "start", lambda there, here: there > here)
     box = F.struct(
         F.array(*map(F.min, axes)).alias("low"),
         F.array(*map(F.max, axes)).alias("high"),
         F.max("bound_m").alias("bound_m"),
     )
-    boxes = placed.groupBy("search", direction, F.isnull("bound_m")).agg(box.alias("box"))
+    boxes = placed.groupBy("search", "direction", F.isnull("bound_m")).agg(box.alias("box"))
     return boxes.groupBy("search").agg(F.collect_list("box").alias("boxes"))
 
 
@@ -229,10 +253,9 @@ def _judged(leaving: DataFrame, outlooks: DataFrame) -> DataFrame:
 def _first_requests(graph: RoadGraph, seeds: DataFrame, goals: DataFrame | None) -> DataFrame:
     """A seed goes to the region around its own cell, and a goal, which has no distance, to all that hold it."""
     start = {"region": F.get("cells", 0), "distance_m": F.lit(0.0), "legs": F.array().cast(_LEGS)}
-    requests = seeds.join(graph.homes, "vertex").withColumns(start)
+    requests = seeds.withColumns(start)
     if goals is not None:
-        placed = lookup(goals, graph.homes, "vertex").withColumn("cell", F.explode("cells"))
-        requests = union_all(requests, lookup(placed, graph.regions, "cell"))
+        requests = union_all(requests, lookup(goals.withColumn("cell", F.explode("cells")), graph.regions, "cell"))
     return requests.select("region", *_LABEL)
 
 
@@ -262,7 +285,8 @@ def _improved(known: DataFrame | None, leaving: DataFrame) -> DataFrame:
 def _in_batches(regions: DataFrame, requests: DataFrame, search: str, task: Callable, added_columns: str) -> DataFrame:
     """Call `task` on each requested region and batch of its searches. A crowded region is copied to many tasks."""
     searches = requests.dropna().groupBy("region").agg(F.approx_count_distinct(search, 0.2).alias("searches"))
-    batches = searches.select("region", F.ceil(F.col("searches") / SEARCHES_PER_TASK).alias("batch"))
+    # This is one number per region. Broadcasting it keeps the regions without requests out of the shuffle.
+    batches = F.broadcast(searches.select("region", F.ceil(F.col("searches") / SEARCHES_PER_TASK).alias("batch")))
     copies = regions.join(batches, "region").withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batch") - 1)))
     shares = lookup(requests, batches, "region").withColumn("batch", F.pmod(F.xxhash64(search), "batch"))
     group = ("region", "batch")

@@ -30,7 +30,7 @@ def legal_bike_routes(
     trails = restricted_trails(arcs, rules, ways)
     graph, pairs = side_by_side(
         trips.sparkSession,
-        lambda: RoadGraph.of(without_forbidden_turns(arcs, trails), directed=True),
+        lambda: _legal_graph(arcs, trails),
         lambda: ridden_pairs(trips, snap_stations(stations, arcs)),
     )
     stand_ins = trails.select("vertex", F.col("head").alias("node_id")).distinct()
@@ -50,6 +50,12 @@ def _legal_arcs(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     return segments.select("way_id", "length_m", F.inline(both_ways)).where("allowed").drop("allowed")
 
 
+def _legal_graph(arcs: DataFrame, trails: DataFrame) -> RoadGraph:
+    """The graph without forbidden turns, whose paths show each copy of a node as the node itself."""
+    allowed = without_forbidden_turns(arcs.withColumn("alias", F.col("head")), trails)
+    return RoadGraph.of(allowed.withColumn("alias", F.nullif("alias", "head")), directed=True)
+
+
 def _best_routes(graph: RoadGraph, pairs: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """`(source, target, route_m, node_ids)`. A route may end at its target node or at any copy of it."""
     wanted = pairs.groupBy("source", F.col("target").alias("node_id")).agg(F.max("radius_m").alias("radius_m"))
@@ -60,11 +66,6 @@ def _best_routes(graph: RoadGraph, pairs: DataFrame, stand_ins: DataFrame) -> Da
 
     route = ("source", "destination", "distance_m")
     legs = best.select(*route, F.posexplode("legs").alias("leg_no", "leg")).select(*route, "leg_no", "leg.*")
-    steps = with_paths(graph, legs).select(*route, "leg_no", F.posexplode_outer("path").alias("pos", "vertex"))
-    stop = F.struct("leg_no", "pos", F.coalesce("node_id", "vertex").alias("node_id"))
-    return (
-        lookup(steps, stand_ins, "vertex", "left")
-        .groupBy(*route)
-        .agg(F.array_compact(F.concat(F.array("source"), F.sort_array(F.collect_list(stop))["node_id"])))
-        .toDF("source", "target", "route_m", "node_ids")
-    )
+    paths = F.sort_array(F.collect_list(F.struct("leg_no", "path")))["path"]
+    routed = with_paths(graph, legs).groupBy(*route).agg(F.concat(F.array("source"), F.flatten(paths)))
+    return routed.toDF("source", "target", "route_m", "node_ids")

@@ -209,6 +209,21 @@ def test_legal_routes_equal_a_search_over_turns(town_dir, town_runs):
     assert_same_rows(town_runs[queries.legal_bike_routes].result(), expected)
 
 
+def test_a_cell_travels_as_one_small_value_and_paths_show_aliases(spark):
+    rng, size = random.Random(1), 1000
+    arcs = [
+        (tail, 0.0, tail / 1e5, head, 0.0, head / 1e5, length, -2 if head == 2 else None)
+        for start, length in enumerate(rng.uniform(2, 3) for _ in range(size))
+        for tail, head in ((start, start + 1), (start + 1, start))
+    ]
+    columns = "tail long, lat double, lon double, head long, next_lat double, next_lon double, length_m double"
+    graph = shortest_paths.RoadGraph.of(spark.createDataFrame(arcs, f"{columns}, alias long"), directed=True)
+    (cell,) = graph.region_arcs().collect()
+    assert len(cell.arcs) < 10 * len(arcs)
+    legs = spark.createDataFrame([(cell.region, 0, 3, 9.0)], "region long, entry long, exit long, length_m double")
+    assert [leg.path for leg in shortest_paths.with_paths(graph, legs).collect()] == [[1, -2, 3]]
+
+
 def test_the_most_specific_tag_decides_where_a_cyclist_may_ride(spark):
     expected = {
         "highway=residential": (True, True, True),
