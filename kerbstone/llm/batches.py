@@ -25,15 +25,22 @@ class Words(NamedTuple):
 def bounded(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts in `columns` exceed `BATCH_BYTES` by at most one row.
 
-    At the end, freed memory is returned to the system, since a worker outlives its task.
+    Arrow is made to share numpy's allocator, so that each can reuse what the other has freed. At the
+    end, freed memory is returned to the system, since a worker outlives its task.
     """
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)
         firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // BATCH_BYTES, prepend=-1))
         for first, length in zip(firsts, np.diff(firsts, append=len(batch))):
             yield batch.slice(first, length)
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return to the system what this worker has freed."""
+    for backend in pa.supported_memory_backends():
+        getattr(pa, f"{backend}_memory_pool")().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

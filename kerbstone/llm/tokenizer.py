@@ -1,7 +1,6 @@
 """A vocabulary file of `tokenizers` or `sentencepiece`, made ready to encode inside tasks."""
 
 import hashlib
-import itertools
 import json
 import os
 import string
@@ -15,14 +14,15 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from kerbstone.llm.batches import as_strings, bytes_of, is_one_of, offsets_of, ranges
+from kerbstone.llm.batches import as_lists, as_strings, bytes_of, index_in, is_one_of, offsets_of, release_memory
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# A worker remembers the ids of this many fragments, in about 150 bytes each.
+# A worker remembers the ids of this many fragments, in about 35 bytes each.
 MEMO_FRAGMENTS = 690_000
 
 _LONGEST_REMEMBERED = 40
 _FRAGMENTS_PER_CALL = 1024
+_FRAGMENTS_PER_BLOCK = 2**15
 _SPACES = b" \n"
 _STOPS = b".,;:!?"
 # UTF-8 lead bytes under which Unicode has white space.
@@ -30,6 +30,31 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _NEVER_SPACE = bytes(code for code in range(0x21, 256) if code not in _WIDE_SPACE_LEADS)
 
 
+class _Memo:
+    """The ids of the fragments seen so far, in blocks of flat arrays rather than two Python objects each."""
+
+    def __init__(self):
+        self._blocks: list[tuple[pa.Array, pa.ListArray]] = []
+
+    def find(self, fragments: pa.Array) -> tuple[list[np.ndarray], list[pa.ListArray]]:
+        """In matching parts, the places among the distinct `fragments` of those that are known, and their ids."""
+        if not self._blocks:
+            return [], []
+        known, ids = zip(*self._blocks)
+        places = np.split(index_in(pa.chunked_array(known), fragments), np.cumsum([*map(len, known)]))[:-1]
+        return [part[part >= 0] for part in places], [lists.filter(part >= 0) for lists, part in zip(ids, places)]
+
+    def add(self, fragments: pa.Array, ids: pa.ListArray) -> None:
+        """Remember the short ones of these new `fragments`, while there is room."""
+        if sum(len(known) for known, _ in self._blocks) >= MEMO_FRAGMENTS:
+            return
+        are_short = np.diff(bytes_of(fragments)[1]) <= _LONGEST_REMEMBERED
+        block = fragments.filter(are_short), ids.filter(are_short)
+        if self._blocks and len(self._blocks[-1][0]) < _FRAGMENTS_PER_BLOCK:
+            block = tuple(map(pa.concat_arrays, zip(self._blocks.pop(), block)))
+        self._blocks.append(block)
+
+
 class Tokenizer:
     """Encodes as the vocabulary's library does, without added special tokens, truncation or padding.
 
@@ -46,7 +71,7 @@ class Tokenizer:
         self._content = file.read_bytes()
         config = json.loads(self._content) if self._library == "tokenizers" else {}
         self._by_fragments = _keeps_fragments_apart(config)
-        self._memo: dict[str, bytes] = {}
+        self._memo = _Memo()
         if self._by_fragments:
             self._token_bytes = _bytes_per_token(config)
             # A special token ends the text before it, and with it a run of spaces that must then stay whole.
@@ -54,7 +79,7 @@ class Tokenizer:
             self._word_starts = _NEVER_SPACE.translate(None, special_starts)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_encoder"} | {"_memo": {}}
+        return {name: value for name, value in vars(self).items() if name != "_encoder"} | {"_memo": _Memo()}
 
     @property
     def digest(self) -> str:
@@ -76,32 +101,29 @@ class Tokenizer:
     def _encode_by_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut where no token can span the cut, and give the library only the fragments it has not seen."""
         data, text_offsets = bytes_of(texts)
+        if not len(data):
+            return np.array([], np.uint32), text_offsets
         cuts = _fragment_offsets(data.tobytes(), text_offsets, self._word_starts)
         fragments = as_strings(data, cuts).dictionary_encode()
-        packed = list(map(self._memo.get, _as_list(fragments.dictionary)))
-        unseen = [slot for slot, ids in enumerate(packed) if ids is None]
+        slots, lists = self._memo.find(fragments.dictionary)
+        is_unseen = np.ones(len(fragments.dictionary), np.bool_)
+        for known in slots:
+            is_unseen[known] = False
+        unseen = np.flatnonzero(is_unseen)
         for first in range(0, len(unseen), _FRAGMENTS_PER_CALL):
-            slots = unseen[first : first + _FRAGMENTS_PER_CALL]
-            for slot, ids in zip(slots, self._learn(fragments.dictionary.take(slots))):
-                packed[slot] = ids
+            slots.append(unseen[first : first + _FRAGMENTS_PER_CALL])
+            lists.append(self._learn(fragments.dictionary.take(slots[-1])))
 
-        ids, id_offsets = _unpack(packed)
-        codes = fragments.indices.to_numpy()
-        lengths = np.diff(id_offsets).take(codes)
-        all_ids = ids.take(ranges(id_offsets.take(codes), lengths))
-        return all_ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        in_order = pa.concat_arrays(lists).take(np.argsort(np.concatenate(slots))).take(fragments.indices)
+        offsets = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return in_order.values.to_numpy(), offsets.astype(np.int64)
 
-    def _learn(self, fragments: pa.Array) -> list[bytes]:
+    def _learn(self, fragments: pa.Array) -> pa.ListArray:
         """Encode `fragments` in one call, and tell their ids apart by the number of bytes that each stands for."""
-        spellings, byte_offsets = _as_list(fragments), bytes_of(fragments)[1]
-        ids = self._library_ids(spellings)
-        bounds = np.searchsorted(offsets_of(self._token_bytes.take(ids)), byte_offsets) * ids.itemsize
-        joined = ids.tobytes()
-        packed = [joined[start:end] for start, end in itertools.pairwise(bounds.tolist())]
-        if len(self._memo) < MEMO_FRAGMENTS:
-            are_short = (np.diff(byte_offsets) <= _LONGEST_REMEMBERED).tolist()
-            self._memo.update(itertools.compress(zip(spellings, packed), are_short))
-        return packed
+        ids = np.frombuffer(self._library_ids(_as_list(fragments)), np.uint32)
+        lists = as_lists(ids, np.searchsorted(offsets_of(self._token_bytes.take(ids)), bytes_of(fragments)[1]))
+        self._memo.add(fragments, lists)
+        return lists
 
     def _library_ids(self, text: str | list[str]) -> array:
         options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
@@ -116,6 +138,7 @@ class Tokenizer:
         encoder = tokenizers.Tokenizer.from_buffer(self._content)
         encoder.no_truncation()
         encoder.no_padding()
+        release_memory()
         return encoder
 
 

@@ -1,6 +1,7 @@
 """The tokenizer, the count cache, the entropy coder and the token archive against the tokenizer libraries."""
 
 import itertools
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -39,6 +40,22 @@ def test_encoding_by_fragments_equals_encoding_whole_texts(tokenizer, texts):
     assert encoded(tokenizer, texts) == [library_ids(text) for text in texts]
 
 
+def test_a_remembered_fragment_takes_few_bytes_and_is_not_encoded_again(monkeypatch):
+    tokenizer, words = Tokenizer(), list(map("".join, itertools.product("aeinorstl", repeat=5)))
+    text = " ".join(words)
+    encoded(tokenizer, ["load the vocabulary"])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoded(tokenizer, [text])
+        kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert kept < 50 * len(words)
+    monkeypatch.setattr(tokenizer, "_encoder", None)
+    assert encoded(tokenizer, [text]) == [library_ids(text)]
+
+
 def test_other_vocabularies_give_the_ids_of_their_library():
     texts = [text or "" for text in ODD_TEXTS]
     pieces, words = vocabulary_path("piece_bpe_32k.model"), vocabulary_path("word_bpe_49k.json")
