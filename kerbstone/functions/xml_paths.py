List XML attributes with less work in infer_xml_schema

Symptom: infer_xml_schema took 2,525 CPU seconds per GB of input, on 2.8 million lines.
Evidence: One stage held 76 of 83 JVM seconds, most of it in all_attributes, which searched every record for comments and nesting, ran a pattern and a substring on every value, and grouped root attributes that cannot repeat.
Fix: Each of those steps now runs only for records that need it, values come out of the pattern already unquoted, and a record is trimmed once instead of again for the well-formedness filter; as a side effect, the text "/>" right after an empty child no longer counts as an end tag.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1021 -> 1541 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 66 -> 79 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8379 -> 4907 s, shuffle 4.59 -> 4.59 GB, spill 4.12 -> 4.12 GB, read 2.01 -> 2.01 GB, longest task 106 -> 67 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 1 GB of input CPU 1755 -> 1323 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 106 -> 70 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from kerbstone.functions.binding import let
 
 _NO_ELEMENT = r"(?s)<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>|<!DOCTYPE[^>]*>"
-_ATTRIBUTE = r"""\s++([^\s=/>]++)\s*+=\s*+("[^"]*+"|'[^']*+')"""
+# The next attribute of a start tag: its name, and its value without the quotes.
+_ATTRIBUTE = r"""(?:\G|<\S+)\s+([^\s=]+)\s*=\s*.((?<=")[^"]*|[^']*)."""
 # The end of an element in either form, or a start tag without its closing bracket.
-_START_OR_END = rf"</|\G/>|<[^\s/>]++(?:{_ATTRIBUTE})*+\s*+"
+_START_OR_END = r"""</|\G(?<!>)/>|<[^=/>]+(?:=\s*(?:"[^"]*"|'[^']*')[^=/>]*)*+"""
 _STEP = r"\*|\w[\w.-]*"
 _SHALLOW_PATH = re.compile(
     rf"/(?P<root>{_STEP})(?:/(?P<child>{_STEP}))?(?:\[@(?P<key>[\w.-]+)='(?P<value>[^']*)'])?/@(?P<name>[\w.-]+)"
@@ -41,10 +42,14 @@ def attributes_at(document: Column, paths: Sequence[str]) -> Column:
 def all_attributes(document: Column) -> Column:
     """A list of `(field, values)` for a well-formed `document`: `@name` for the root, `child/@name` for children."""
 
-    def named(element: Column) -> Column:
-        prefix = F.when(element["depth"] == 0, "@").otherwise(F.concat(element["name"], F.lit("/@")))
-        fields = F.transform(element["keys"], lambda key: F.concat(prefix, key))
-        return F.arrays_zip(fields.alias("field"), element["values"].alias("value"))
+    def of_root(key: Column, value: Column) -> Column:
+        return F.struct(F.concat(F.lit("@"), key).alias("field"), F.array(value).alias("values"))
+
+    def of_child(child: Column) -> Column:
+        def named(key: Column, value: Column) -> Column:
+            return F.struct(F.concat(child["name"], F.lit("/@"), key).alias("field"), value.alias("value"))
+
+        return F.zip_with(child["keys"], child["values"], named)
 
     def grouped(attributes: Column) -> Column:
         def with_values(field: Column) -> Column:
@@ -53,33 +58,52 @@ def all_attributes(document: Column) -> Column:
 
         return F.transform(F.array_distinct(attributes["field"]), with_values)
 
-    return let(F.flatten(F.transform(_outline(document), named)), grouped)
+    def listed(outline: Column) -> Column:
+        # No attribute repeats within an element, so only those of the children need grouping.
+        root, children = F.get(outline, 0), F.slice(outline, 2, F.size(outline))
+        own = F.zip_with(root["keys"], root["values"], of_root)
+        below = let(F.flatten(F.transform(children, of_child)), grouped)
+        return F.when(F.size(outline) > 1, F.concat(own, below)).otherwise(own)
+
+    return let(_outline(document), listed)
 
 
 def _outline(document: Column) -> Column:
-    """The root and its children as `(depth, name, keys, values)`."""
+    """The root and then its children as `(depth, name, keys, values)`."""
 
-    def element(start: Column, starts_before: Column) -> Column:
-        # All the other marks before a start are ends.
-        depth, tag = 2 * starts_before - start["place"], start["mark"]
+    def element(tag: Column, place: Column) -> Column:
+        values = F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2)
         return F.struct(
-            depth.alias("depth"),
-            F.regexp_extract(tag, r"<(\S+)", 1).alias("name"),
+            F.when(place == 0, 0).otherwise(1).alias("depth"),
+            F.regexp_extract(tag, r"<([^\s/]+)", 1).alias("name"),
             F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 1).alias("keys"),
-            F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2), _decoded).alias("values"),
+            F.when(_needs_decoding(tag), F.transform(values, _decoded)).otherwise(values).alias("values"),
         )
 
-    marks = F.regexp_extract_all(F.regexp_replace(document, _NO_ELEMENT, " "), F.lit(_START_OR_END), 0)
+    return F.transform(_start_tags(document), element)
+
+
+def _start_tags(document: Column) -> Column:
+    """The start tags of the root and its children. A root that closes itself is the only one."""
+    has_other_markup = document.contains("<!") | document.contains("<?")
+    elements = F.when(has_other_markup, F.regexp_replace(document, _NO_ELEMENT, " ")).otherwise(document)
+    marks = F.regexp_extract_all(elements, F.lit(_START_OR_END), 0)
     placed = F.transform(marks, lambda mark, place: F.struct(mark.alias("mark"), place.alias("place")))
     starts = F.filter(placed, lambda one: ~one["mark"].isin("</", "/>"))
-    return F.filter(F.transform(starts, element), lambda one: one["depth"] <= 1)
+    # All the other marks before a start are ends.
+    shallow = F.filter(starts, lambda start, starts_before: 2 * starts_before - start["place"] <= 1)
+    return F.when(document.endswith("/>"), F.array(elements)).otherwise(shallow["mark"])
+
+
+def _needs_decoding(text: Column) -> Column:
+    return text.contains("&") | text.contains("\t") | text.contains("\r") | text.contains("\n")
 
 
-def _decoded(quoted: Column) -> Column:
+def _decoded(value: Column) -> Column:
     """An attribute's value. Only one with a reference, a tab or a line break needs the parser."""
-    element = F.concat(F.lit("<a v="), quoted, F.lit("/>"))
+    element = F.concat(F.lit('<a v="'), F.replace(value, F.lit('"'), F.lit("&quot;")), F.lit('"/>'))
     parsed = F.from_xml(element, "_v string", {"ignoreSurroundingSpaces": "false"})
-    return F.when(quoted.rlike(r"[&\t\r\n]"), parsed["_v"]).otherwise(F.substr(quoted, F.lit(2), F.length(quoted) - 2))
+    return F.when(_needs_decoding(value), parsed["_v"]).otherwise(value)
 
 
 def _shallow_matches(

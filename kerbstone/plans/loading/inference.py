@@ -47,9 +47,9 @@ def infer_xml_schema(lines: DataFrame) -> DataFrame:
     `records` counts those that have the field, `required` tells whether all do, `max_repeats` is its
     most occurrences in one record, and `inferred_type` fits all its non-empty values.
     """
-    records = cut_records(lines).where(is_well_formed())
     # Every record gets one more, nameless field, whose count is the number of records of its kind.
-    fields = records.select("kind", F.inline_outer(F.concat(all_attributes(F.col("xml_text")), F.array(F.lit(None)))))
+    attributes = F.concat(all_attributes(F.col("xml_text")), F.array(F.lit(None)))
+    fields = cut_records(lines).select("kind", F.inline(F.when(is_well_formed(), attributes)))
     values = fields.select("kind", "field", length_of("values").alias("repeats"), F.posexplode_outer("values"))
     summary = (
         values.withColumn("fit", _first_fit(F.col("col"), parse_iso_time, with_int=False))

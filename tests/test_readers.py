@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.functions.xml_paths import all_attributes
-from kerbstone.plans.loading.inference import read_trip_file
+from kerbstone.plans.loading.inference import infer_xml_schema, read_trip_file
 from kerbstone.plans.loading.splitting import split_extracts
 from kerbstone.plans.loading.xml_columns import USUAL_FIELDS, extract_fields, parse_and_report
 from kerbstone.sources import xml_cutting
@@ -58,6 +58,8 @@ AWKWARD_RECORDS = [
     '<way id="1"><nd ref="1"/></node>',
     '<osm><node id="1"/></osm>',
     '<node id="9223372036854775807" version="9223372036854775808"/>',
+    """<!-- <x a="1"/> --> <node id\n=\n'1' user='say "a=&amp;" />' note="it's b='2'" />""",
+    '<way><nd ref="1"/>/><tag k="a"><nd ref="2"/></tag> v="b"/></way>',
 ]
 
 
@@ -169,6 +171,32 @@ def test_paths_and_attribute_lists_equal_those_of_pythons_parser(texts, records)
     assert_same_rows(listed.withColumn("values", F.explode("values")), attributes)
 
 
+def test_a_schema_is_inferred_despite_null_repeated_and_malformed_lines(spark):
+    texts = [
+        *['<node id="1" lat="2" note=""/>'] * 2,
+        None,
+        "<node id='&#50;' lat = '2.5' at='2024-02-29T00:00:00Z' />",
+        "<node/>",
+        '<node id="x" id="y"/>',
+        '<way id="3"><nd ref="1"/><!-- <nd ref="x"/> --><tag k="1"><nd ref="x"/></tag><nd ref="2"/></way>',
+        '<way id=" 4" at="2023-02-29T00:00:00Z"><nd/></way>',
+    ]
+    lines = [{"doc": "a", "line_no": number // 2, "line": text} for number, text in enumerate(texts)]
+    lines.append({"doc": None, "line_no": 0, "line": '<relation id="5"/>'})
+    expected = [
+        ("node", "@id", 3, False, 1, "bigint"),
+        ("node", "@lat", 3, False, 1, "double"),
+        ("node", "@note", 2, False, 1, "string"),
+        ("node", "@at", 1, False, 1, "timestamp"),
+        ("way", "@id", 2, True, 1, "string"),
+        ("way", "@at", 1, False, 1, "string"),
+        ("way", "nd/@ref", 1, False, 2, "bigint"),
+        ("way", "tag/@k", 1, False, 1, "bigint"),
+    ]
+    assert_same_rows(infer_xml_schema(frame(spark, "extract_lines", lines)), expected)
+    assert_same_rows(infer_xml_schema(frame(spark, "extract_lines", [])), [])
+
+
 def test_exactly_the_well_formed_elements_are_parsed(spark, texts, records, tmp_path):
     roots = {number: root_of(text) for number, text in enumerate(texts)}
     expected = {

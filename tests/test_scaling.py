@@ -52,6 +52,16 @@ def test_xml_without_a_schema_is_read_in_the_jvm(spark, dirty_dir, capsys, monke
         assert not re.search("Python|Arrow", plan_of(QUERIES[name](spark, dirty_dir), capsys))
 
 
+def test_schema_inference_trims_and_checks_a_record_once(spark, dirty_dir, capsys, monkeypatch):
+    staged = []
+    monkeypatch.setattr(inference, "materialize", lambda rows, label: staged.append(rows) or rows)
+    QUERIES["infer_xml_schema"](spark, dirty_dir)
+    plan = plan_of(staged[0], capsys)
+    # One trim is for the records inside blocks, the other for those sewn across them.
+    assert plan.count("rtrim(") == 2
+    assert not re.search("Condition.*from_xml", plan)
+
+
 def test_all_reports_together_cut_the_extracts_once(spark, dirty_dir, capsys, monkeypatch):
     staged = []
     monkeypatch.setattr(inputs, "materialize", lambda rows, label: staged.append(rows) or rows)
