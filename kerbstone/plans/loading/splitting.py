@@ -10,6 +10,8 @@ from kerbstone.sources.xml_cutting import cut_numbered_records
 from kerbstone.sources.xml_parsing import is_well_formed
 from kerbstone.workspace import materialize
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def split_extracts(markup: DataFrame, folder: str, files: int | None = None) -> DataFrame:
     """Write the records of extracts, as `read_markup` gives them, to a new `folder`.
@@ -21,7 +23,7 @@ def split_extracts(markup: DataFrame, folder: str, files: int | None = None) ->
     spark = markup.sparkSession
     with published(spark, folder) as draft:
         status = F.when(is_well_formed(), "written").otherwise("quarantined")
-        records = materialize(cut_numbered_records(markup).withColumn("status", status), "records")
+        records = _stored_by_status(cut_numbered_records(markup).withColumn("status", status))
         one_line = F.regexp_replace("xml_text", r"\r\n?|\n", " ").alias("markup")
         sound = records.where("status = 'written'").select("kind", F.struct("doc", "record_no").alias("id"), one_line)
         side_by_side(
@@ -30,3 +32,15 @@ def split_extracts(markup: DataFrame, folder: str, files: int | None = None) ->
             lambda: records.where("status = 'quarantined'").drop("status").write.parquet(f"{draft}/quarantine"),
         )
     return records
+
+
+def _stored_by_status(records: DataFrame) -> DataFrame:
+    """Store the two statuses apart, so that each output reads only its own records."""
+    settings = records.sparkSession.conf
+    before = settings.get(_OPEN_FILES_SETTING)
+    # A task would sort all its records by status, unless it may open more files than there are statuses.
+    settings.set(_OPEN_FILES_SETTING, 3)
+    try:
+        return materialize(records, "records", partition_by="status")
+    finally:
+        settings.set(_OPEN_FILES_SETTING, before)

@@ -22,6 +22,7 @@ from kerbstone.schemas import KINDS
 # at most 2**18 to a file, so no level is crowded however the line numbers are spaced.
 BLOCK_BITS = 12
 ZONE_BITS = 17
+_BEFORE_ALL_BLOCKS = -(2**63)
 
 _WHITE_SPACE = " \t\r\n"
 FILE_END = "</osm>"
@@ -41,8 +42,10 @@ def cut_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
 def cut_numbered_records(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Like `cut_records`, with `record_no`: the place among the file's records of all kinds, from 1."""
     inner, sewn = _cut(lines, KINDS, wanted=KINDS)
+    # If `block` could be null, each join of the running total would filter, and so sew and count, the ends anew.
+    block = F.coalesce("block", F.lit(_BEFORE_ALL_BLOCKS)).alias("block")
     # The last record of every block is among the sewn ones, and its place is the block's count.
-    counts = sewn.groupBy("doc", "block").agg(F.max("place").alias("records"))
+    counts = sewn.groupBy("doc", block).agg(F.max("place").alias("records"))
     totals = with_running_total(counts, "records", "records_so_far", ["doc"], "block", bucket_bits=ZONE_BITS)
     # Joined apart, the inner pieces stay in the partitions that their blocks already have.
     pieces = inner.join(totals, ["block", "doc"], "left").unionByName(sewn.join(totals, ["block", "doc"], "left"))

@@ -45,20 +45,21 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as Parquet to a new `path` and return a scan of them."""
-    rows.write.parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write `rows` as Parquet to a new `path` and return a scan of them, with any column `partition_by` last."""
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder and return a scan of them.
 
     The rows are computed once, outlive any executor and start a new lineage. Unlike a checkpoint,
     the table also tells the planner its true size, so it is broadcast only while it is small.
+    Each value of the column `partition_by` gets its own files, so that a filter on it reads no others.
     """
     folder = _scratch_folder(rows.sparkSession, label)
-    table = write_table(rows, folder.path)
+    table = write_table(rows, folder.path, partition_by)
     _folder_of_table[table] = folder
     return table
 

@@ -21,7 +21,7 @@ from kerbstone.sources.xml_cutting import cut_numbered_records, cut_records
 from kerbstone.sources.xml_parsing import is_well_formed, scan_elements, scan_tags
 from tests import mini_city
 from tests.made_up_tables import xml_element
-from tests.support import assert_same_rows, frame, rows_of, text_lines
+from tests.support import assert_same_rows, frame, rows_of, text_lines, written_text
 
 AWKWARD_FILES = [
     '<osm>\n<node\n id="1"/>\n<way\n\n id="2"\n/><node\n/>\n</osm>',
@@ -138,6 +138,30 @@ def test_a_file_of_one_line_is_cut_by_many_tasks_and_split_into_sound_files(spar
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("doc"), [(100, "way", "<way id=5>")])
 
 
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        ([], []),
+        ([("a", 0, "<way>")], [("a", 1, "way", "<way>", "quarantined")]),
+        (
+            [("a", 0, "<way/>"), ("a", 0, "<way/>"), ("a", 1, None), (None, 0, "<node/>")],
+            [("a", 1, "way", "<way/>", "written"), ("a", 2, "way", "<way/>", "written")],
+        ),
+        (
+            [("a", None, "<node>"), ("a", -5, "<way/>")],
+            [("a", None, "node", "<node>", "quarantined"), ("a", 2, "way", "<way/>", "written")],
+        ),
+    ],
+)
+def test_empty_null_and_repeated_lines_are_split(spark, tmp_path, lines, expected):
+    lines = frame(spark, "extract_lines", [dict(zip(("doc", "line_no", "line"), line)) for line in lines])
+    assert_same_rows(split_extracts(lines, str(tmp_path / "out"), files=1), expected)
+    written = written_text(tmp_path / "out" / "extracts").splitlines()[2:-1]
+    assert written == [text for *_, text, status in expected if status == "written"]
+    quarantined = [record[:-1] for record in expected if record[-1] == "quarantined"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), quarantined)
+
+
 def test_ways_agree_with_sparks_own_reader_on_a_sound_file(spark, mini_files):
     schema = "_id bigint, nd array<struct<_ref: bigint>>, tag array<struct<_k: string, _v: string>>"
     native = spark.read.schema(schema).xml(mini_files[0], rowTag="way").select("_id", "nd._ref", "tag._k", "tag._v")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from kerbstone.catalog import all_queries, sql_of
 from kerbstone.filesystem import exists
 from kerbstone.operators.joins import flag_refs_to, lookup, refs_to
-from kerbstone.plans.loading import inference
+from kerbstone.plans.loading import inference, splitting
 from kerbstone.plans.reports import inputs
+from kerbstone.sources.lines import read_markup
 from kerbstone.workspace import discard, materialize, shared_folder
 from tests.support import assert_same_rows, run_sql
 
@@ -84,6 +85,22 @@ def test_the_text_of_the_extracts_is_read_and_shuffled_only_once(spark, dirty_di
     assert len(re.findall("Scan (?:parquet|text)", final_plan)) == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_records_of_a_block_are_counted_only_once(spark, dirty_dir, spark_settings, capsys, broadcast_limit):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = QUERIES["scan_xml_records"](spark, dirty_dir)
+    rows.toArrow()
+    rows.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("partial_max(place") == 1
+
+
+def test_each_output_of_a_split_reads_only_its_own_records(spark, mini_files, tmp_path, capsys):
+    settings = spark.conf.get(splitting._OPEN_FILES_SETTING)
+    records = splitting.split_extracts(read_markup(spark, mini_files[0]), str(tmp_path / "out"))
+    assert re.search(r"PartitionFilters: .*quarantined", plan_of(records.where("status = 'quarantined'"), capsys))
+    assert spark.conf.get(splitting._OPEN_FILES_SETTING) == settings
+
+
 @pytest.mark.parametrize("name", ["resolve_way_nodes", "road_graph_edges", "unused_nodes", "top_ways_by_humps"])
 def test_references_are_not_broadcast_however_small_the_ways_look(spark, dirty_dir, capsys, name):
     assert "Broadcast" not in plan_of(QUERIES[name](spark, dirty_dir), capsys)
