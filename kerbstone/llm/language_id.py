Shuffle the vocabulary once when language_id trains its model

Symptom: Language identification (document_languages) wrote and read 374 MB of shuffle for 0.51 GB of documents.
Evidence: The vocabulary was shuffled four times: to sum words (169 MB), to spread them (50 MB), with the n-grams (103 MB), and for a join with 20 totals that was then broadcast anyway (the remaining 52 MB).
Fix: Words are summed in one shuffle, in order of length so that it compresses better, and stored; only n-grams are shuffled after that, and the totals, one row per language and length, are stored so that the join knows their size beforehand.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 770 -> 736 s, shuffle 0.33 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.26 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3397 -> 3132 s, shuffle 1.64 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.30 GB, longest task 50 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 748 -> 756 s, shuffle 0.21 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -84,21 +84,26 @@ def train_language_model(docs: DataFrame, longest_ngram: int = 4, min_share: flo
     """
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty()).toDF("lang", "text").dropna()
     words = labelled.mapInArrow(_count_words, "lang string, word string, n bigint")
-    words = spread_out(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word")
-    counts = words.mapInArrow(
-        partial(_count_features, longest=longest_ngram), "lang string, length int, feature binary, n bigint"
-    )
+    # With the same keys, one shuffle serves both the sum and the spreading.
+    words = spread_out(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "lang", "word")
     with lean_steps(docs.sparkSession):
+        words = materialize(words, "language-words")
+        counts = words.mapInArrow(
+            partial(_count_features, longest=longest_ngram), "lang string, length int, feature binary, n bigint"
+        )
         counts = materialize(counts.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")), "language-counts")
-    totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
-    frequent = lookup(counts, totals, ["lang", "length"]).where(F.col("n") >= F.col("total") * min_share)
+    # One row per language and length. Once stored, they are known to be few before any feature is shuffled.
+    totals = materialize(counts.groupBy("lang", "length").agg(F.sum("n").alias("total")), "language-totals")
+    whole_words = words.selectExpr("lang", f"{_WORDS} AS length", "CAST(word AS binary) AS feature", "n")
+    features = whole_words.unionByName(counts.where(F.col("length") != _WORDS))
+    frequent = lookup(features, totals, ["lang", "length"]).where(F.col("n") >= F.col("total") * min_share)
     frequent = materialize(frequent, "language-model")
 
     size = frequent.agg(F.sum(F.length("feature")) + 8 * F.count("*") * F.count_distinct("lang")).first()[0] or 0
     if size > MAX_MODEL_BYTES:
         raise ValueError(f"the language model could take {size} bytes; raise min_share")
     model = _assemble(frequent.toArrow(), longest_ngram, -np.log(min_share * _UNSEEN_DISCOUNT))
-    discard(counts, frequent)
+    discard(words, counts, totals, frequent)
     return model
 
 
@@ -152,17 +157,21 @@ def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, batch in _by_language(rows, "text"):
         vocabulary, codes, _ = _words(batch["text"])
         word = vocabulary.cast(pa.string())
-        yield pa.record_batch({"lang": pa.repeat(lang, len(word)), "word": word, "n": np.bincount(codes)})
+        counts = pa.record_batch({"lang": pa.repeat(lang, len(word)), "word": word, "n": np.bincount(codes)})
+        # Rows of the same size compress better side by side, which makes their shuffle smaller.
+        yield counts.take(pc.sort_indices(pc.binary_length(word)))
 
 
 def _count_features(rows: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams of counted words. The words' own counts are final, so only their sum is passed on."""
+
     def counted(lang: pa.Scalar, length: int, features: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         lengths = np.full(len(features), length, np.int32)
         return pa.record_batch({"lang": pa.repeat(lang, len(features)), "length": lengths, "feature": features, "n": n})
 
     for lang, batch in _by_language(rows, "word"):
         n = batch["n"].to_numpy()
-        yield counted(lang, _WORDS, batch["word"].cast(pa.binary()), n)
+        yield counted(lang, _WORDS, pa.nulls(1, pa.binary()), n.sum(keepdims=True))
         for length in range(1, longest + 1):
             ngrams, offsets = _ngrams(batch["word"], length)
             ngrams = ngrams.dictionary_encode()

@@ -9,6 +9,7 @@ import regex
 
 from kerbstone.llm import language_id
 from kerbstone.llm.language_id import keep_identified, predict_language, train_language_model
+from kerbstone.workspace import materialize
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, table
 
 SYLLABLES = {"aa": "ba de ki lo mu na pe ri so tu", "bb": "ba de schö ung ßi Äu", "cc": "жи ра по ki"}
@@ -70,6 +71,38 @@ def test_odd_texts_get_their_defined_results(spark, model):
     assert [row.text for row in keep_identified(docs, model).collect()] == [late_evidence] * 2
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_costs_equal_plain_counts_of_odd_and_repeated_rows(spark, spark_settings, broadcast_limit):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = [*TRAINING, *TRAINING[:7], (None, "zzz"), ("aa", None), ("aa", ""), ("dd", "123"), ("", "ba ba de")]
+    model = train_language_model(labelled(spark, rows), min_share=MIN_SHARE)
+    assert model.languages == ["aa", "bb", "cc", ""]
+    for length, (known, costs) in enumerate(model.tables):
+        known = [feature.decode("utf-32-le" if length else "utf-8") for feature in known.to_pylist()]
+        for lang, found in zip(model.languages, costs.T, strict=True):
+            counts = Counter(f for own, t in rows if own == lang for w in words(t or "") for f in features(w, length))
+            expected = dict.fromkeys(known, -math.log(MIN_SHARE / 20))
+            expected |= {f: math.log(counts.total() / n) for f, n in counts.items() if n >= counts.total() * MIN_SHARE}
+            assert dict(zip(known, found, strict=True)) == pytest.approx(expected)
+
+
+def test_words_are_shuffled_only_once(spark, monkeypatch, capsys):
+    plans, counted_words = {}, []
+
+    def watched(rows, label):
+        rows.explain()
+        plans[label] = capsys.readouterr().out
+        if label == "language-counts":
+            counted_words.extend(rows.where("length = 0 AND feature IS NOT NULL").collect())
+        return materialize(rows, label)
+
+    monkeypatch.setattr(language_id, "materialize", watched)
+    train_language_model(labelled(spark, TRAINING))
+    assert len(regex.findall(r"Exchange hashpartitioning\(.*word#", "".join(plans.values()))) == 1
+    assert not counted_words
+    assert "hashpartitioning" not in plans["language-model"]
+
+
 def test_a_model_of_no_documents_determines_nothing(spark):
     model = train_language_model(labelled(spark, []))
     assert model.classify(pa.array(["text"])).to_pylist() == [{"lang_pred": "und", "score": 0.0}]
